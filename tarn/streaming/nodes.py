@@ -1,26 +1,22 @@
 """Alerts about nodes, raised from the stream of their heartbeats."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tarn.functions.numbers import floor_div
-from tarn.functions.times import epoch_micros, from_epoch_micros, micros
+from tarn.functions.columns import holds
+from tarn.functions.times import floor_time
 from tarn.health.heartbeats import NODE_TIMEOUT, is_over_limit
-from tarn.streaming.runtime import open_source, start_appending
+from tarn.sources.versions import VERSION, AppendTable
+from tarn.streaming.runtime import open_source, start_appending, start_batches
 
 ALERTS = (
     "node_id bigint, sent_at timestamp_ntz, used_bytes bigint, host string, rack string, "
     "model string"
 )
-TRANSITIONS = "node_id bigint, changed_at timestamp_ntz, new_state string"
-_TIMEOUT = micros(NODE_TIMEOUT)
+_TRANSITION, _LAST_BEAT = "transition", "last_beat"
 
 
 def raise_disk_alerts(
@@ -44,64 +40,64 @@ def raise_disk_alerts(
 def follow_liveness(
     spark: SparkSession, source: str, destination: str, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Append a row of ``TRANSITIONS`` whenever a node comes alive or is silent for too long.
+    """Add to ``node_transitions`` whenever a node comes alive or is silent for too long.
 
-    Batches must come in order of ``sent_at``. The clock is the newest heartbeat of any node,
-    and only live nodes have state.
+    Batches must come in order of ``sent_at``. The state is the last beat of each live node.
+    It is committed with the transitions, in one version, and not kept in Spark's state store,
+    whose timers cannot tell a silence of 90 seconds from one a microsecond longer.
     """
-    at = epoch_micros("sent_at")
-    beats = open_source(spark, source, "node_heartbeats").select(
-        "node_id", floor_div(at, _TIMEOUT).alias("period"), at.alias("at")
-    )
-    # Timers count milliseconds. Letting each microsecond pass for one makes them exact, and
-    # holding the clock back by one keeps beats that tie with the newest from being late.
-    stretches = (
-        beats.mapInArrow(_stretches, "node_id bigint, first bigint, last bigint")
-        .withColumn("clock", F.timestamp_millis("last"))
-        .withWatermark("clock", "1 millisecond")
-    )
-    changes = stretches.groupBy("node_id").applyInPandasWithState(
-        _transitions,
-        "node_id bigint, at bigint, new_state string",
-        "last bigint",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    rows = changes.select("node_id", from_epoch_micros("at").alias("changed_at"), "new_state")
-    return start_appending(rows, destination, interval)
 
+    def write(beats: DataFrame, batch: int) -> None:
+        table = AppendTable(beats.sparkSession, destination)
+        if table.has_version(batch):
+            return
+        # No silence within one timeout's length matters, so a node needs one row for each.
+        stretches = beats.groupBy("node_id", floor_time("sent_at", NODE_TIMEOUT)).agg(
+            F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+        )
+        stretches = stretches.select("node_id", "first", "last")
+        if table.exists():
+            remembered = table.read(with_version=True).where(
+                (F.col("kind") == _LAST_BEAT) & (F.col(VERSION) == table.latest_version())
+            )
+            stretches = stretches.unionByName(
+                remembered.select("node_id", F.col("at").alias("last")), allowMissingColumns=True
+            )
+        table.append(_advance(stretches), version=batch, partition_by=["kind"])
+
+    heartbeats = open_source(spark, source, "node_heartbeats")
+    return start_batches(heartbeats, write, destination, interval)
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ahead of the shuffle, keep a node's first and last beat of each period of one timeout.
 
-    No silence within a period is long enough to matter.
+def node_transitions(spark: SparkSession, destination: str) -> DataFrame:
+    rows = AppendTable(spark, destination).read().where(F.col("kind") == _TRANSITION)
+    return rows.select("node_id", F.col("at").alias("changed_at"), "new_state")
+
+
+def _advance(stretches: DataFrame) -> DataFrame:
+    """The transitions around stretches of beats, and the last beat of each node still alive.
+
+    A remembered stretch has no ``first``. The clock is the newest beat of any node.
     """
-    for batch in batches:
-        grouped = pa.table(batch).group_by(["node_id", "period"], use_threads=False)
-        ends = grouped.aggregate([("at", "min"), ("at", "max")])
-        ends = ends.select(["node_id", "at_min", "at_max"])
-        yield from ends.rename_columns(["node_id", "first", "last"]).to_batches()
-
-
-def _transitions(
-    key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    last = state.get[0] if state.exists else None
-    changes = []
-    if state.hasTimedOut:
-        changes.append((last + _TIMEOUT, "dead"))
-        state.remove()
-    else:
-        stretches = (zip(frame["first"].tolist(), frame["last"].tolist()) for frame in frames)
-        for start, end in sorted(stretch for batch in stretches for stretch in batch):
-            if last is not None and start - last > _TIMEOUT:
-                changes.append((last + _TIMEOUT, "dead"))
-                last = None
-            if last is None:
-                changes.append((start, "live"))
-            last = end if last is None else max(last, end)
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last + _TIMEOUT - 1, state.getCurrentWatermarkMs()))
-    if changes:
-        rows = [(key[0], *change) for change in changes]
-        yield pd.DataFrame(rows, columns=["node_id", "at", "new_state"])
+    in_order = Window.partitionBy("node_id").orderBy(F.asc_nulls_first("first"))
+    clock, timeout = stretches.agg(F.max("last")).scalar(), F.lit(NODE_TIMEOUT)
+    linked = stretches.withColumns(
+        {
+            "before": F.lag("last").over(in_order),
+            "after": F.lead("first").over(in_order),
+            "clock": clock,
+        }
+    )
+    first, last = F.col("first"), F.col("last")
+    comes_alive = ~holds(first - F.col("before") <= timeout)
+    dies = F.coalesce("after", "clock") - last > timeout
+    rows = [
+        (_TRANSITION, F.when(comes_alive, first), "live"),
+        (_TRANSITION, F.when(dies, last + timeout), "dead"),
+        (_LAST_BEAT, F.when(~dies & F.col("after").isNull(), last), "live"),
+    ]
+    candidates = [
+        F.struct(F.lit(kind).alias("kind"), at.alias("at"), F.lit(state).alias("new_state"))
+        for kind, at, state in rows
+    ]
+    return linked.select("node_id", F.inline(F.array(*candidates))).dropna(subset="at")

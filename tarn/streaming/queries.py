@@ -78,7 +78,7 @@ def stream_node_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a node between live and dead under the 90-second timeout."""
     beats = read_table(spark, data_dir, "node_heartbeats")
     destination = replay(beats, in_time_order(beats, "sent_at"), nodes.follow_liveness)
-    return spark.read.schema(nodes.TRANSITIONS).parquet(destination)
+    return nodes.node_transitions(spark, destination)
 
 
 def refresh_application_history(spark: SparkSession, data_dir: str) -> DataFrame:
