@@ -9,7 +9,8 @@ from tarn.functions.numbers import or_zero, sum_or_zero
 from tarn.functions.text import is_below
 from tarn.operators.joins import lookup
 
-LIVE = "LIVE"
+LIVE, RETIRING = "LIVE", "RETIRING"
+DEFAULT_RACK = "/default-rack"
 
 
 def live_nodes(nodes: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def live_copies(replicas: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def with_live_replicas(blocks: DataFrame, replicas: DataFrame, nodes: DataFrame) -> DataFrame:
     """The blocks, each with its number of ``live_replicas``."""
-    counts = live_copies(replicas, nodes).groupBy("block_id").agg(F.count("*").alias("live_replicas"))
+    copies = live_copies(replicas, nodes)
+    counts = copies.groupBy("block_id").agg(F.count("*").alias("live_replicas"))
     return blocks.join(counts, "block_id", "left").withColumn(
         "live_replicas", or_zero("live_replicas")
     )
@@ -33,7 +35,7 @@ def with_live_replicas(blocks: DataFrame, replicas: DataFrame, nodes: DataFrame)
 def audit_replicas(
     blocks: DataFrame, replicas: DataFrame, nodes: DataFrame, scopes: Sequence[str] = ("/",)
 ) -> DataFrame:
-    """Per folder in ``scopes`` and cluster, the blocks that are missing, under, on or over target."""
+    """Per folder of ``scopes`` and cluster, the blocks missing, under, on and over target."""
     # The scopes of a block are worked out first, so that its path is not shuffled.
     containing = F.array(*[F.when(is_below("path", scope), scope) for scope in scopes])
     scoped = blocks.select(
@@ -136,3 +138,79 @@ def nodes_without_containers(
         .join(computing, "node_id", "anti")
         .select("node_id", "cluster_id", "host", "state")
     )
+
+
+def files_to_repair(blocks: DataFrame, replicas: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The files with a block below its target, and the copying that would set them right.
+
+    A file is 'corrupt' if a block has no live copy to be copied from, 'last_copy' if a block
+    that should have more hangs on a single one, and otherwise 'under_replicated'.
+    """
+    live, target = F.col("live_replicas"), F.col("target_replicas")
+    lacking = F.when(live > 0, target - live)
+    state = (
+        F.when(F.min(live) == 0, "corrupt")
+        .when(F.min(live) == 1, "last_copy")
+        .otherwise("under_replicated")
+    )
+    return (
+        with_live_replicas(blocks, replicas, nodes)
+        .where((live == 0) | (live < target))
+        .groupBy("cluster_id", "path")
+        .agg(
+            state.alias("state"),
+            F.count_if(live == 0).alias("missing_blocks"),
+            F.count_if(live > 0).alias("under_replicated_blocks"),
+            sum_or_zero(lacking).alias("copies_to_make"),
+            sum_or_zero(lacking * F.col("size_bytes")).alias("bytes_to_copy"),
+        )
+    )
+
+
+def rack_exposure(blocks: DataFrame, replicas: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per cluster and rack, the blocks whose live copies are all in that rack.
+
+    ``misplaced_blocks`` are those among them with several copies, which could have been
+    spread. A node without a rack is in the default one.
+    """
+    rack = F.coalesce("rack", F.lit(DEFAULT_RACK)).alias("rack")
+    reports = replicas.select("block_id", "node_id")
+    placed = lookup(reports, live_nodes(nodes).select("node_id", rack), ["node_id"])
+    is_misplaced = F.min("node_id") < F.max("node_id")
+    return (
+        placed.groupBy("block_id")
+        .agg(F.min("rack").alias("rack"), F.max("rack").alias("last"), is_misplaced.alias("many"))
+        .where(F.col("rack") == F.col("last"))
+        .join(blocks, "block_id")
+        .groupBy("cluster_id", "rack")
+        .agg(
+            F.count("*").alias("blocks"),
+            sum_or_zero("size_bytes").alias("bytes"),
+            F.count_if("many").alias("misplaced_blocks"),
+        )
+    )
+
+
+def retirement_progress(blocks: DataFrame, replicas: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per retiring node, its blocks that live nodes do not yet hold as often as they should."""
+    retiring = nodes.where(F.col("state") == RETIRING).select("node_id", "cluster_id", "host")
+    reports = replicas.select("block_id", "node_id")
+    held = lookup(reports, retiring.select("node_id"), ["node_id"], "semi").distinct()
+    counted = with_live_replicas(
+        blocks.select("block_id", "size_bytes", "target_replicas"), replicas, nodes
+    )
+    is_waiting = F.col("live_replicas") < F.greatest("target_replicas", F.lit(1))
+    progress = (
+        lookup(held, counted, ["block_id"])
+        .groupBy("node_id")
+        .agg(
+            F.count("*").alias("blocks_held"),
+            F.count_if(is_waiting).alias("blocks_waiting"),
+            F.sum(F.when(is_waiting, F.col("size_bytes"))).alias("bytes_waiting"),
+        )
+    )
+    return (
+        retiring.join(progress, "node_id", "left")
+        .fillna(0, ["blocks_held", "blocks_waiting", "bytes_waiting"])
+        .withColumn("can_stop", F.col("blocks_waiting") == 0)
+    )

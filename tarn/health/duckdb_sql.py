@@ -117,6 +117,46 @@ SELECT node_id, n.cluster_id, host, count(block_id) AS blocks_held,
 FROM datanodes n LEFT JOIN held USING (node_id) WHERE state = 'LIVE' GROUP BY ALL
 """
 
+FILES_TO_REPAIR = f"""
+WITH {_LIVE_COPIES}, counted AS (
+    SELECT *, (SELECT count(*) FROM copies c WHERE c.block_id = b.block_id) AS live FROM fs_blocks b
+)
+SELECT cluster_id, path,
+       CASE WHEN bool_or(live = 0) THEN 'corrupt' WHEN bool_or(live = 1) THEN 'last_copy'
+            ELSE 'under_replicated' END AS state,
+       count(*) FILTER (live = 0) AS missing_blocks,
+       count(*) FILTER (live > 0) AS under_replicated_blocks,
+       coalesce(sum(target_replicas - live) FILTER (live > 0), 0)::bigint AS copies_to_make,
+       coalesce(sum((target_replicas - live) * size_bytes) FILTER (live > 0), 0)::bigint
+           AS bytes_to_copy
+FROM counted WHERE live = 0 OR live < target_replicas GROUP BY cluster_id, path
+"""
+
+RACK_LOSS_EXPOSURE = f"""
+WITH {_LIVE_COPIES}, confined AS (
+    SELECT block_id, list(DISTINCT coalesce(rack, '/default-rack')) AS racks, count(*) AS holders
+    FROM copies JOIN datanodes USING (node_id) GROUP BY block_id HAVING len(racks) = 1
+)
+SELECT cluster_id, racks[1] AS rack, count(*) AS blocks,
+       coalesce(sum(size_bytes), 0)::bigint AS bytes,
+       count(*) FILTER (holders > 1) AS misplaced_blocks
+FROM confined JOIN fs_blocks USING (block_id) GROUP BY ALL
+"""
+
+NODE_RETIREMENT_PROGRESS = f"""
+WITH {_LIVE_COPIES}, held AS (
+    SELECT node_id, size_bytes, greatest(target_replicas, 1)
+           > (SELECT count(*) FROM copies c WHERE c.block_id = r.block_id) AS waiting
+    FROM (SELECT DISTINCT block_id, node_id FROM block_replicas) r JOIN fs_blocks USING (block_id)
+)
+SELECT node_id, cluster_id, host, count(waiting) AS blocks_held,
+       count(*) FILTER (waiting) AS blocks_waiting,
+       coalesce(sum(size_bytes) FILTER (waiting), 0)::bigint AS bytes_waiting,
+       blocks_waiting = 0 AS can_stop
+FROM datanodes LEFT JOIN held USING (node_id) WHERE state = 'RETIRING'
+GROUP BY node_id, cluster_id, host
+"""
+
 RECONCILE_BLOCKS_AND_REPLICAS = """
 SELECT block_id, path, count(DISTINCT node_id) AS holders,
        CASE WHEN path IS NULL THEN 'orphan' WHEN holders = 0 THEN 'unreported'
@@ -201,6 +241,15 @@ FROM node_heartbeats WHERE used_bytes IS NOT NULL AND capacity_bytes > 0
 QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY sent_at DESC, received_at) = 1
 """
 
+DISK_BALANCE = f"""
+SELECT node_id, cluster_id, used_pct, cluster_pct,
+       CASE WHEN used_pct > cluster_pct + 10 THEN used_pct - cluster_pct - 10
+            WHEN used_pct < cluster_pct - 10 THEN used_pct - cluster_pct + 10
+            ELSE 0 END / 100 * capacity_bytes AS bytes_to_move
+FROM (SELECT *, 100 * sum(used_bytes) OVER w / sum(capacity_bytes) OVER w AS cluster_pct
+      FROM ({DISK_PRESSURE}) WINDOW w AS (PARTITION BY cluster_id))
+"""
+
 DISK_FILL_FORECAST = f"""
 WITH {BEATS}, points AS (
     SELECT *, (epoch_us(sent_at) - epoch_us(min(sent_at) OVER (PARTITION BY node_id)))::hugeint AS x

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import or_zero, wide
 from tarn.functions.times import elapsed_millis, epoch_micros
+from tarn.operators.joins import lookup
 from tarn.operators.latest import first_per_key, last_per_key
 from tarn.operators.ordered import following, opening, previous, recent, scan, total
+from tarn.plans.workspace import checkpoint
 
 # The clusters give a node up after two rechecks of 30 s and ten missed beats of 3 s, and
 # call a disk unhealthy above 99 percent.
@@ -69,6 +71,26 @@ def latest_disk_use(heartbeats: DataFrame, limit_pct: int = DISK_LIMIT_PCT) -> D
     )
 
 
+def disk_balance(heartbeats: DataFrame, tolerance_pct: int = 10) -> DataFrame:
+    """Each node's latest disk use against its cluster's, as the storage balancer sees it.
+
+    ``bytes_to_move`` would bring the node within the tolerance: positive to move away from
+    it, negative to move to it, and 0 if it is there already.
+    """
+    disks = checkpoint(latest_disk_use(heartbeats))
+    fill = F.sum(wide("used_bytes")).cast("double") / F.sum(wide("capacity_bytes")).cast("double")
+    clusters = disks.groupBy("cluster_id").agg((100 * fill).alias("cluster_pct"))
+    gap = F.col("used_pct") - F.col("cluster_pct")
+    excess = F.signum(gap) * F.greatest(F.abs(gap) - tolerance_pct, F.lit(0.0))
+    return lookup(disks, clusters, ["cluster_id"]).select(
+        "node_id",
+        "cluster_id",
+        "used_pct",
+        "cluster_pct",
+        (excess / 100 * F.col("capacity_bytes")).alias("bytes_to_move"),
+    )
+
+
 def fill_forecast(heartbeats: DataFrame, limit_pct: int = DISK_LIMIT_PCT) -> DataFrame:
     """Fit a straight line to each node's disk use and extend it to the limit.
 

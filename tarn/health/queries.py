@@ -45,6 +45,21 @@ def node_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.loss_exposure(*read_tables(spark, data_dir, *INVENTORY))
 
 
+def files_to_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files behind the replication backlog, by urgency, with the bytes left to copy."""
+    return blocks.files_to_repair(*read_tables(spark, data_dir, *INVENTORY))
+
+
+def rack_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data that would be gone if a whole rack failed now."""
+    return blocks.rack_exposure(*read_tables(spark, data_dir, *INVENTORY))
+
+
+def node_retirement_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each retiring node can be switched off, and what must be copied before it can."""
+    return blocks.retirement_progress(*read_tables(spark, data_dir, *INVENTORY))
+
+
 def reconcile_blocks_and_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned, unreported and wrongly sized blocks."""
     return blocks.reconcile(*read_tables(spark, data_dir, "fs_blocks", "block_replicas"))
@@ -98,6 +113,11 @@ def disk_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return heartbeats.latest_disk_use(read_table(spark, data_dir, "node_heartbeats"))
 
 
+def disk_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes to move from or to each node to even out its cluster's disks."""
+    return heartbeats.disk_balance(read_table(spark, data_dir, "node_heartbeats"))
+
+
 def disk_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each disk fills, and the seconds left until it reaches the limit."""
     return heartbeats.fill_forecast(read_table(spark, data_dir, "node_heartbeats"))

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.columns import any_of
 from tarn.operators.ordered import nearest, scan
-from tarn.plans.sizing import fits_broadcast, shuffle_partitions
+from tarn.plans.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
 from tarn.plans.workspace import checkpoint
 
 HOT_SHARE = 0.001
@@ -24,9 +24,14 @@ def lookup(
     facts of each frequent key are dealt out over all tasks, and its dimension row is copied
     to each of them.
     """
-    on = list(on)
-    if fits_broadcast(dimension):
+    on, limit = list(on), broadcast_limit(facts.sparkSession)
+    if estimated_bytes(dimension) <= limit:
         return facts.join(dimension, on, how)
+    # An aggregate of a large table is estimated as large, but often is not.
+    if limit >= 0:
+        dimension = checkpoint(dimension)
+        if measured_bytes(dimension) <= limit:
+            return facts.join(F.broadcast(dimension), on, how)
 
     ways = shuffle_partitions(facts.sparkSession)
     hot = F.broadcast(_frequent_keys(facts, on).withColumn("_hot", F.lit(True)))
@@ -87,7 +92,7 @@ def range_join(
     # At most 32 grids exist.
     scales = [row["_scale"] for row in scaled.select("_scale").distinct().collect()]
 
-    def cell(position):
+    def cell(position: Column) -> Column:
         return F.call_function("shiftright", position, F.col("_scale"))
 
     filed = scaled.withColumn(

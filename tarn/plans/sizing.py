@@ -1,6 +1,9 @@
 """Choices that depend on how large the data is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_FIELD_BYTES = 8
 
 
 def _sql_settings(spark: SparkSession):
@@ -12,9 +15,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, taken generously from their text. Reads them once."""
+    size = F.octet_length(F.to_json(F.struct("*"))) + _FIELD_BYTES * (len(rows.columns) + 1)
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,7 +37,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > _sql_settings(spark).filesMaxPartitionBytes():
+    if estimated_bytes(rows) > _sql_settings(spark).filesMaxPartitionBytes():
         return rows
     return rows.repartition(cores)
 

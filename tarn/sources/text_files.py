@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import or_zero
+from tarn.operators.joins import lookup
+from tarn.operators.ordered import scan, total
+from tarn.plans.workspace import checkpoint
 from tarn.sources.storage import Storage
 
 
@@ -15,6 +18,31 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lines.select(source_path(), F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Like ``read_lines``, with each line's ``line_no`` in its file, counted from 1.
+
+    A large file is read in many splits. Only their line counts are put in order, so the
+    lines themselves are not sorted.
+    """
+    if not Storage(spark).has_match(pattern):
+        return spark.createDataFrame([], "source string, line_no bigint, line string")
+    split = ["source", "split"]
+    lines = checkpoint(
+        spark.read.text(pattern, recursiveFileLookup=True).select(
+            source_path(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    )
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    offsets = scan(sizes, ["source"], ["split"], up_to=total("lines")).select(
+        *split, (F.col("up_to") - F.col("last")).alias("offset")
+    )
+    line_no = (F.col("place") + F.col("offset")).alias("line_no")
+    return lookup(lines, offsets, split).select("source", line_no, "line")
+
+
 def read_whole(spark: SparkSession, pattern: str) -> DataFrame:
     """``source`` and the bytes in ``content`` for every selected file that is not empty."""
     if not Storage(spark).has_match(pattern):

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarn.functions.times import micros
+from tarn.plans.workspace import is_on_one_machine
 from tarn.session import temporary_settings
 from tarn.sources.schemas import SCHEMAS
 from tarn.sources.storage import Storage
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_UPLOAD_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def open_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,12 +67,11 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration(interval))
-    # State is not repartitioned as it grows, and every partition costs files in every batch.
-    # It gets one partition per core and, unless the session says otherwise, lives off the heap.
-    state = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        _PROVIDER: spark.conf.get(_PROVIDER, _ROCKSDB),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    with temporary_settings(spark, {**state, **settings}):
+    # Unless the session says otherwise, state lives on disk and only its changes are uploaded.
+    defaults = {_PROVIDER: _ROCKSDB, _UPLOAD_CHANGES: "true"}
+    if is_on_one_machine(spark):
+        # Every partition of the state costs files in every batch; Spark's default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    chosen = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+    with temporary_settings(spark, {**chosen, **settings}):
         return writer.option("checkpointLocation", checkpoint_folder(destination)).start()

@@ -64,25 +64,34 @@ COLUMN_STATS = " UNION ALL ".join(
     for name, text in _AS_TEXT.items()
 )
 
-QUEUE_USAGE = """
-WITH runs AS (
-    SELECT cluster_id, queue, started_at, coalesce(ended_at, TIMESTAMP '2025-03-10') AS until,
-           coalesce(memory_mb, 0) AS mb, coalesce(vcores, 0) AS cores
-    FROM container_allocations WHERE queue IN ('default', 'spring', 'jupyter') AND started_at < until
+_KNOWN_QUEUE = "queue IN ('default', 'spring', 'jupyter')"
+_CAPACITY = """(
+    SELECT cluster_id, sum(memory_mb) AS total_mb, sum(vcores) AS total_cores FROM datanodes
+    GROUP BY cluster_id HAVING total_mb > 0 AND total_cores > 0)"""
+
+
+def _held(keys: str, condition: str) -> str:
+    """What the containers hold at each instant at which one starts or ends, and for how long."""
+    return f"""
+runs AS (
+    SELECT {keys}, started_at, coalesce(ended_at, TIMESTAMP '2025-03-10') AS until,
+           memory_mb, vcores
+    FROM container_allocations WHERE {condition} AND started_at < until
 ), instants AS (
-    SELECT cluster_id, queue, started_at AS t FROM runs
-    UNION SELECT cluster_id, queue, until FROM runs
+    SELECT {keys}, started_at AS t FROM runs UNION SELECT {keys}, until FROM runs
 ), held AS (
-    SELECT i.cluster_id, i.queue, t, coalesce(sum(mb), 0) AS mb, coalesce(sum(cores), 0) AS cores,
-           epoch_us(lead(t) OVER (PARTITION BY i.cluster_id, i.queue ORDER BY t)) - epoch_us(t) AS us
-    FROM instants i LEFT JOIN runs r
-      ON r.cluster_id = i.cluster_id AND r.queue = i.queue AND started_at <= t AND t < until
-    GROUP BY i.cluster_id, i.queue, t
-), shares AS (
-    SELECT *, greatest(mb / total_mb, cores / total_cores) AS share FROM held
-    JOIN (SELECT cluster_id, sum(memory_mb) AS total_mb, sum(vcores) AS total_cores
-          FROM datanodes GROUP BY cluster_id) USING (cluster_id)
-    WHERE total_mb > 0 AND total_cores > 0
+    SELECT {keys}, count(*) FILTER (running) AS n, coalesce(sum(memory_mb * running::int), 0) AS mb,
+           coalesce(sum(vcores * running::int), 0) AS cores,
+           epoch_us(lead(t) OVER (PARTITION BY {keys} ORDER BY t)) - epoch_us(t) AS us
+    FROM (SELECT *, started_at <= t AND t < until AS running FROM instants JOIN runs USING ({keys}))
+    GROUP BY {keys}, t
+)"""
+
+
+QUEUE_USAGE = f"""
+WITH {_held("cluster_id, queue", _KNOWN_QUEUE)}, shares AS (
+    SELECT *, greatest(mb / total_mb, cores / total_cores) AS share
+    FROM held JOIN {_CAPACITY} USING (cluster_id)
 )
 SELECT cluster_id, queue, max(mb)::bigint AS peak_memory_mb, max(cores)::bigint AS peak_vcores,
        max(share) AS peak_share,
@@ -91,6 +100,23 @@ SELECT cluster_id, queue, max(mb)::bigint AS peak_memory_mb, max(cores)::bigint
 FROM shares GROUP BY cluster_id, queue
 """
 
+APPLICATION_MASTER_LIMITS = f"""
+WITH {_held("cluster_id, queue", f"is_master AND {_KNOWN_QUEUE}")}
+SELECT cluster_id, queue, max(n) AS peak_masters, max(mb)::bigint AS peak_memory_mb, limit_mb,
+       coalesce(sum(us) FILTER (mb > limit_mb), 0) / 1e6 AS seconds_above
+FROM (SELECT *, total_mb * CASE queue WHEN 'spring' THEN 20 ELSE 50 END / 100 AS limit_mb
+      FROM held JOIN {_CAPACITY} USING (cluster_id))
+GROUP BY ALL
+"""
+
+NODE_OVERCOMMIT = f"""
+WITH {_held("node_id", "true")}
+SELECT node_id, memory_mb AS offered_mb, vcores AS offered_vcores,
+       max(mb)::bigint AS peak_memory_mb, max(cores)::bigint AS peak_vcores,
+       coalesce(sum(us) FILTER (mb > memory_mb OR cores > vcores), 0) / 1e6 AS seconds_over
+FROM held JOIN datanodes USING (node_id) GROUP BY ALL
+"""
+
 CONTAINERS_DURING_POLLS = """
 SELECT p.cluster_id, polled_at, count(container_id) AS containers,
        coalesce(sum(memory_mb), 0)::bigint AS memory_mb, coalesce(sum(vcores), 0)::bigint AS vcores

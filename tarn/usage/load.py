@@ -55,6 +55,47 @@ def queue_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) ->
     )
 
 
+def master_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) -> DataFrame:
+    """Per queue, the memory that application masters held against what they may hold.
+
+    Above that limit the scheduler starts no further application in the queue.
+    """
+    masters = containers.where(F.col("is_master") & F.col("queue").isin(*QUEUES))
+    loads = {"masters": F.lit(1), "memory_mb": F.col("memory_mb")}
+    held = load_over_time(_until(masters, horizon), ["cluster_id", "queue"], *RUN, loads)
+    limit = _per_queue("max_master_pct")
+    return (
+        lookup(held, cluster_capacity(nodes), ["cluster_id"])
+        .groupBy("cluster_id", "queue")
+        .agg(
+            F.max("masters").alias("peak_masters"),
+            F.max("memory_mb").alias("peak_memory_mb"),
+            F.max(F.col("total_mb") * limit / 100).alias("limit_mb"),
+            _seconds_while(_exceeds("memory_mb", limit, "total_mb")).alias("seconds_above"),
+        )
+    )
+
+
+def node_overcommit(containers: DataFrame, nodes: DataFrame, horizon: datetime) -> DataFrame:
+    """Per node that ran containers, its peak load and the time it gave out more than it has."""
+    placed = _until(containers.where(F.col("node_id").isNotNull()), horizon)
+    offers = nodes.select(
+        "node_id", F.col("memory_mb").alias("offered_mb"), F.col("vcores").alias("offered_vcores")
+    )
+    is_over = (F.col("memory_mb") > F.col("offered_mb")) | (
+        F.col("vcores") > F.col("offered_vcores")
+    )
+    return (
+        lookup(load_over_time(placed, ["node_id"], *RUN, _resources()), offers, ["node_id"])
+        .groupBy(*offers.columns)
+        .agg(
+            F.max("memory_mb").alias("peak_memory_mb"),
+            F.max("vcores").alias("peak_vcores"),
+            _seconds_while(is_over).alias("seconds_over"),
+        )
+    )
+
+
 def load_at_polls(captures: DataFrame, containers: DataFrame) -> DataFrame:
     """The containers, memory and cores that a cluster carried at each of its health polls."""
     loads = {"containers": F.lit(1), **_resources()}

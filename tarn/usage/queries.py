@@ -57,6 +57,18 @@ def queue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.queue_shares(_allocations(spark, data_dir), nodes, END_OF_WEEK)
 
 
+def application_master_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long application masters took more of a cluster than their queue allows them."""
+    nodes = read_table(spark, data_dir, "datanodes")
+    return load.master_shares(_allocations(spark, data_dir), nodes, END_OF_WEEK)
+
+
+def node_overcommit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's peak load, and how long its containers held more than it offers."""
+    nodes = read_table(spark, data_dir, "datanodes")
+    return load.node_overcommit(_allocations(spark, data_dir), nodes, END_OF_WEEK)
+
+
 def containers_during_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load that each cluster carried at the instant of each health poll."""
     captures = read_table(spark, data_dir, "report_captures")

@@ -1,10 +1,11 @@
 """Analyses written as for pandas, run by Spark on the whole table."""
 
 from collections.abc import Callable
+from datetime import date
 from typing import TYPE_CHECKING
 
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 if TYPE_CHECKING:
     import pyspark.pandas as ps
@@ -29,26 +30,35 @@ def analyse(
 def daily_trend(containers: "ps.DataFrame") -> "ps.DataFrame":
     """Containers per cluster and day, without gaps, with their change, mean, sum and share.
 
-    The grouped steps run on a cluster's days, not on its containers.
+    Spark counts the containers. Plain pandas then gets one cluster's days at a time.
     """
+    import pyspark.pandas as ps
+
+    figures = [
+        ("cluster_id", "int64"),
+        ("day", date),
+        ("containers", "int64"),
+        ("day_change", pd.Int64Dtype()),
+        ("rolling_mean", "float64"),
+        ("cumulative", "int64"),
+        ("cluster_share", "float64"),
+    ]
+
+    def trend(cluster) -> ps.DataFrame[figures]:
+        counts = cluster.set_index(pd.DatetimeIndex(cluster["day"], dtype="datetime64[s]"))
+        counts = counts["containers"].sort_index().asfreq("D", fill_value=0)
+        return pd.DataFrame(
+            {
+                "cluster_id": cluster["cluster"].iloc[0],
+                "day": counts.index.date,
+                "containers": counts,
+                "day_change": counts.astype("Int64").diff(),
+                "rolling_mean": counts.rolling(ROLLING_DAYS, min_periods=1).mean(),
+                "cumulative": counts.cumsum(),
+                "cluster_share": counts / counts.sum(),
+            }
+        )
+
     containers = containers.assign(day=containers["requested_at"].dt.date)
     daily = containers.groupby(["cluster_id", "day"]).size().rename("containers").reset_index()
-
-    spans = daily.groupby("cluster_id").agg(
-        first=("day", "min"), last=("day", "max"), total=("containers", "sum")
-    )
-    spans["day"] = spans["first"].spark.transform(
-        lambda first: F.sequence(first, spans["last"].spark.column)
-    )
-    calendar = spans[["day", "total"]].explode("day").reset_index()
-
-    trend = calendar.merge(daily, on=["cluster_id", "day"], how="left").fillna({"containers": 0})
-    trend = trend.sort_values(["cluster_id", "day"])
-    trend["day_change"] = trend.groupby("cluster_id")["containers"].diff()
-    trend["cumulative"] = trend.groupby("cluster_id")["containers"].cumsum()
-    days = (trend.groupby("cluster_id")["containers"].cumcount() + 1).clip(upper=ROLLING_DAYS)
-    before = trend.groupby("cluster_id")["cumulative"].shift(ROLLING_DAYS, fill_value=0)
-    trend["rolling_mean"] = (trend["cumulative"] - before) / days
-    trend["cluster_share"] = trend["containers"] / trend["total"]
-    figures = ["containers", "day_change", "rolling_mean", "cumulative", "cluster_share"]
-    return trend[["cluster_id", "day", *figures]]
+    return daily.assign(cluster=daily["cluster_id"]).groupby("cluster_id").apply(trend)

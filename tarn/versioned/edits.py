@@ -1,13 +1,13 @@
 """UPDATE, DELETE and the replacement of a slice.
 
-Each is one pass without a shuffle, writes a new version and records its counts with it.
+Each counts the rows that meet its condition, which reads only the condition's columns, and
+writes a new version without a shuffle. An update or delete that finds no row writes nothing.
 A row for which a condition is null does not meet it.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.columns import holds
@@ -26,19 +26,21 @@ def create_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -
 def update(table: SnapshotTable, where: Column, assignments: Mapping[str, Column]) -> int:
     """Assign values in the rows that meet the condition. Every value sees the row as it was."""
     check_columns(table, assignments)
-    counts, types = Observation(), table.schema()
-    rows = table.read().observe(counts, F.count_if(where).alias("updated"))
+    rows = table.read()
     assigned = {
-        name: F.when(where, value.cast(types[name].dataType)).otherwise(F.col(name))
+        name: F.when(where, value.cast(rows.schema[name].dataType)).otherwise(F.col(name))
         for name, value in assignments.items()
     }
-    return commit_edit(table, "update", rows.withColumns(assigned), counts)["updated"]
+    if updated := rows.where(where).count():
+        _commit(table, rows.withColumns(assigned), operation="update", updated=updated)
+    return updated
 
 
 def delete(table: SnapshotTable, where: Column) -> int:
-    counts = Observation()
-    rows = table.read().observe(counts, F.count_if(where).alias("deleted"))
-    return commit_edit(table, "delete", rows.where(~holds(where)), counts)["deleted"]
+    rows = table.read()
+    if deleted := rows.where(where).count():
+        _commit(table, rows.where(~holds(where)), operation="delete", deleted=deleted)
+    return deleted
 
 
 def replace_where(table: SnapshotTable, where: Column, rows: DataFrame) -> int:
@@ -46,12 +48,12 @@ def replace_where(table: SnapshotTable, where: Column, rows: DataFrame) -> int:
 
     If a new row does not meet it, nothing is written: a second run would not replace that row.
     """
-    rows = conform(rows, table.schema())
-    if not rows.where(~holds(where)).isEmpty():
+    old, new = table.read(), conform(rows, table.schema())
+    if not new.where(~holds(where)).isEmpty():
         raise ValueError("Some of the new rows lie outside the slice that they are to replace")
-    counts = Observation()
-    kept = table.read().observe(counts, F.count_if(where).alias("deleted")).where(~holds(where))
-    return commit_edit(table, "replace", kept.unionByName(rows), counts)["deleted"]
+    deleted = old.where(where).count()
+    _commit(table, old.where(~holds(where)).unionByName(new), operation="replace", deleted=deleted)
+    return deleted
 
 
 def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> None:
@@ -59,19 +61,5 @@ def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> No
         raise SchemaMismatchError(f"Unknown columns: {', '.join(sorted(unknown))}")
 
 
-def commit_edit(
-    table: SnapshotTable,
-    operation: str,
-    rows: DataFrame,
-    counts: Observation,
-    keep_layout: bool = True,
-) -> dict[str, Any]:
-    """Write the edited rows in the table's partitioning, with the counts observed on the way."""
-    table.write(
-        rows,
-        partition_by=table.partition_columns(),
-        notes={"operation": operation},
-        review=lambda _: counts.get,
-        keep_layout=keep_layout,
-    )
-    return counts.get
+def _commit(table: SnapshotTable, rows: DataFrame, **notes: str | int) -> None:
+    table.write(rows, partition_by=table.partition_columns(), notes=notes, keep_layout=True)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 from tarn.functions.columns import any_of
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import SnapshotTable
-from tarn.versioned.edits import check_columns, commit_edit
+from tarn.versioned.edits import check_columns
 
 
 class AmbiguousMergeError(ValueError):
@@ -100,7 +100,13 @@ def merge(
         .where(ends_as("inserted") | (F.col("target").isNotNull() & ~ends_as("deleted")))
         .select(*map(merged, table.schema()))
     )
-    return commit_edit(table, "merge", rows, counts, keep_layout=False)
+    table.write(
+        rows,
+        partition_by=table.partition_columns(),
+        notes={"operation": "merge"},
+        review=lambda _: counts.get,
+    )
+    return counts.get
 
 
 def _pair_up(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

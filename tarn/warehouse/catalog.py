@@ -1,6 +1,7 @@
 """Creating and filling the tables of a catalog."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,7 @@ def swap_in(rows: DataFrame, database: str, name: str, partition_by: Sequence[st
     has a part of the new rows.
     """
     spark, staged = rows.sparkSession, unique_name(name)
-    folder = f"{spark.catalog.getDatabase(database).locationUri}/{staged}"
+    folder = f"{unquote(spark.catalog.getDatabase(database).locationUri)}/{staged}"
     gather_for_folders(rows, list(partition_by)).write.saveAsTable(
         identifier(database, staged), "parquet", partitionBy=list(partition_by), path=folder
     )
