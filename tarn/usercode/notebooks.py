@@ -1,7 +1,6 @@
 """Analyses written as for pandas, run by Spark on the whole table."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
 from typing import TYPE_CHECKING
 
 import pandas as pd
@@ -11,54 +10,54 @@ if TYPE_CHECKING:
     import pyspark.pandas as ps
 
 ROLLING_DAYS = 3
+TREND = (
+    "cluster_id bigint, day date, containers bigint, day_change bigint, rolling_mean double, "
+    "cumulative bigint, cluster_share double"
+)
 
 
 def analyse(
     rows: DataFrame, index: str, analysis: Callable[["ps.DataFrame"], "ps.DataFrame"]
 ) -> DataFrame:
-    """Hand the rows to ``analysis`` as a pandas-style frame, and return its result's columns.
+    """Hand all rows to ``analysis`` as a distributed frame with the interface of pandas.
 
-    The frame is indexed by an existing column, and frames made along the way get a cheap
-    index, because consecutive row numbers would cost a pass over the data each time.
+    The frame is indexed by an existing column, because numbering its rows would cost a pass
+    over the data. The result's index becomes columns again.
     """
-    import pyspark.pandas as ps
-
-    with ps.option_context("compute.default_index_type", "distributed"):
-        return analysis(rows.pandas_api(index_col=index)).to_spark()
+    result = analysis(rows.pandas_api(index_col=index))
+    return result.to_spark(index_col=list(result.index.names))
 
 
-def daily_trend(containers: "ps.DataFrame") -> "ps.DataFrame":
-    """Containers per cluster and day, without gaps, with their change, mean, sum and share.
+def analyse_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    analysis: Callable[[pd.DataFrame], pd.DataFrame],
+    returns: str,
+) -> DataFrame:
+    """Hand each group to ``analysis`` as a real pandas frame.
 
-    Spark counts the containers. Plain pandas then gets one cluster's days at a time.
+    A group has to fit in memory, so use this on what ``analyse`` has already condensed.
     """
-    import pyspark.pandas as ps
-
-    figures = [
-        ("cluster_id", "int64"),
-        ("day", date),
-        ("containers", "int64"),
-        ("day_change", pd.Int64Dtype()),
-        ("rolling_mean", "float64"),
-        ("cumulative", "int64"),
-        ("cluster_share", "float64"),
-    ]
+    return rows.groupBy(*keys).applyInPandas(analysis, returns)
 
-    def trend(cluster) -> ps.DataFrame[figures]:
-        counts = cluster.set_index(pd.DatetimeIndex(cluster["day"], dtype="datetime64[s]"))
-        counts = counts["containers"].sort_index().asfreq("D", fill_value=0)
-        return pd.DataFrame(
-            {
-                "cluster_id": cluster["cluster"].iloc[0],
-                "day": counts.index.date,
-                "containers": counts,
-                "day_change": counts.astype("Int64").diff(),
-                "rolling_mean": counts.rolling(ROLLING_DAYS, min_periods=1).mean(),
-                "cumulative": counts.cumsum(),
-                "cluster_share": counts / counts.sum(),
-            }
-        )
 
+def daily_counts(containers: "ps.DataFrame") -> "ps.DataFrame":
     containers = containers.assign(day=containers["requested_at"].dt.date)
-    daily = containers.groupby(["cluster_id", "day"]).size().rename("containers").reset_index()
-    return daily.assign(cluster=daily["cluster_id"]).groupby("cluster_id").apply(trend)
+    return containers.groupby(["cluster_id", "day"]).size().to_frame("containers")
+
+
+def daily_trend(cluster: pd.DataFrame) -> pd.DataFrame:
+    """One cluster's ``daily_counts`` without gaps, with their change, mean, sum and share."""
+    days = pd.DatetimeIndex(cluster["day"], dtype="datetime64[s]")
+    counts = cluster.set_index(days)["containers"].sort_index().asfreq("D", fill_value=0)
+    return pd.DataFrame(
+        {
+            "cluster_id": cluster["cluster_id"].iloc[0],
+            "day": counts.index.date,
+            "containers": counts,
+            "day_change": counts.astype("Int64").diff(),
+            "rolling_mean": counts.rolling(ROLLING_DAYS, min_periods=1).mean(),
+            "cumulative": counts.cumsum(),
+            "cluster_share": counts / counts.sum(),
+        }
+    )

@@ -71,7 +71,8 @@ def notebook_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "container_allocations").select(
         "container_id", "cluster_id", "requested_at"
     )
-    return notebooks.analyse(requests, "container_id", notebooks.daily_trend)
+    counts = notebooks.analyse(requests, "container_id", notebooks.daily_counts)
+    return notebooks.analyse_groups(counts, ["cluster_id"], notebooks.daily_trend, notebooks.TREND)
 
 
 def word_count_index(spark: SparkSession, data_dir: str) -> DataFrame:
