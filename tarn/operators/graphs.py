@@ -1,7 +1,9 @@
 """Paths through graphs that are stored as tables. Neither search has a limit on depth."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import floor_div
@@ -95,7 +97,7 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
     )
 
 
-def _way(hops, origin):
+def _way(hops: Column, origin: Column) -> Column:
     return F.struct(hops.cast("long").alias("hops"), origin.alias("origin"))
 
 
@@ -109,7 +111,7 @@ def _relax(state: DataFrame, edges: DataFrame) -> DataFrame:
     )
     links = edges.withColumns({"span": F.lit(1), "is_shortcut": F.lit(False)}).unionByName(shortcuts)
 
-    def extended(way: str):
+    def extended(way: str) -> Column:
         longer = _way(F.col(f"{way}.hops") + F.col("span"), F.col(f"{way}.origin"))
         return F.when(F.col(way).isNotNull(), longer)
 
@@ -137,20 +139,25 @@ def _relax(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _solve_blocks(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("graph", "block").applyInArrow(_solve_block, nodes.schema)
-
-
-def _solve_block(block: pa.Table) -> pa.Table:
-    """Extend chains in node order. The depths and lengths given are lower bounds."""
-    block = block.sort_by("node")
-    depths: dict[int, int] = {}
-    lengths: dict[int, int] = {}
-    columns = (block[name].to_pylist() for name in ("node", "weight", "parents", "depth", "length"))
-    for node, weight, parents, depth, length in zip(*columns):
-        known = [parent for parent in parents or () if parent in depths]
-        depths[node] = max(depth, 1 + max((depths[parent] for parent in known), default=0))
-        lengths[node] = max(length, weight + max((lengths[parent] for parent in known), default=0))
-    for name, values in (("depth", depths), ("length", lengths)):
-        index = block.schema.get_field_index(name)
-        block = block.set_column(index, name, pa.array(list(values.values()), pa.int64()))
-    return block
+    in_order = nodes.repartition("graph", "block").sortWithinPartitions("graph", "block", "node")
+    return in_order.mapInArrow(_extend_chains, nodes.schema)
+
+
+def _extend_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through sorted blocks, remembering one at a time. Given chains are lower bounds."""
+    current, chains = None, {}
+    for batch in batches:
+        names = ("graph", "block", "node", "weight", "parents", "depth", "length")
+        depths, lengths = [], []
+        for *block, node, weight, parents, depth, length in zip(
+            *(batch[name].to_pylist() for name in names)
+        ):
+            if block != current:
+                current, chains = block, {}
+            known = [chains[parent] for parent in parents or () if parent in chains] or [(0, 0)]
+            depths.append(max(depth, 1 + max(chain[0] for chain in known)))
+            lengths.append(max(length, weight + max(chain[1] for chain in known)))
+            chains[node] = depths[-1], lengths[-1]
+        for name, values in (("depth", depths), ("length", lengths)):
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
+        yield batch

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.text import empty_to_null
-from tarn.sources.text_files import read_numbered_lines
+from tarn.sources.text_files import read_lines
 
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's rolling event logs below ``spark.eventLog.dir``, as ``event_log_lines``."""
     place = r"/eventlog_v2_([^/]+)/events_(\d+)_[^/]*\z"
-    return read_numbered_lines(spark, f"{folder}/eventlog_v2_*/events_*").select(
+    return read_lines(spark, f"{folder}/eventlog_v2_*/events_*").select(
         F.regexp_extract("source", place, 1).alias("app_id"),
         F.regexp_extract("source", place, 2).cast("int").alias("file_no"),
         "line_no",
@@ -21,7 +21,7 @@ def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
 def read_text_logs(spark: SparkSession, pattern: str) -> DataFrame:
     """Text logs as ``log_lines``. The application comes from the path; loggers are unknown."""
     application = F.regexp_extract("source", r"/(application_\d+_\d+)/", 1)
-    return read_numbered_lines(spark, pattern).select(
+    return read_lines(spark, pattern).select(
         F.col("source").alias("log_file"),
         "line_no",
         empty_to_null(application).alias("app_id"),

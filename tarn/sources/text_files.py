@@ -1,4 +1,7 @@
-"""Folders of text files, read by line or whole, with the file that each row came from."""
+"""Folders of text files, read by line or whole, with the file that each row came from.
+
+Files are selected by a glob pattern. A pattern that selects a folder selects all below it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,62 +12,56 @@ from tarn.operators.ordered import scan, total
 from tarn.plans.workspace import checkpoint
 from tarn.sources.storage import Storage
 
-
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``source`` and ``line`` for every line of the files that a glob pattern selects."""
-    if not Storage(spark).has_match(pattern):
-        return spark.createDataFrame([], "source string, line string")
-    lines = spark.read.text(pattern, recursiveFileLookup=True)
-    return lines.select(source_path(), F.col("value").alias("line"))
+_SPLIT = ["uri", "split"]
+_COLUMNS = {"text": ("value", "string"), "binaryFile": ("content", "binary")}
 
 
-def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Like ``read_lines``, with each line's ``line_no`` in its file, counted from 1.
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """``source``, ``line_no`` (from 1) and ``line`` for every line of the selected files.
 
     A large file is read in many splits. Only their line counts are put in order, so the
     lines themselves are not sorted.
     """
-    if not Storage(spark).has_match(pattern):
-        return spark.createDataFrame([], "source string, line_no bigint, line string")
-    split = ["source", "split"]
-    lines = checkpoint(
-        spark.read.text(pattern, recursiveFileLookup=True).select(
-            source_path(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
+    lines = _open(spark, pattern, "text").withColumn("id", F.monotonically_increasing_id())
+    lines = checkpoint(lines)
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    offsets = scan(sizes, ["uri"], ["split"], up_to=total("lines")).select(
+        *_SPLIT, _source(), (F.col("up_to") - F.col("last_id")).alias("offset")
     )
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
-    offsets = scan(sizes, ["source"], ["split"], up_to=total("lines")).select(
-        *split, (F.col("up_to") - F.col("last")).alias("offset")
+    return lookup(lines, offsets, _SPLIT).select(
+        "source", (F.col("id") + F.col("offset")).alias("line_no"), F.col("value").alias("line")
     )
-    line_no = (F.col("place") + F.col("offset")).alias("line_no")
-    return lookup(lines, offsets, split).select("source", line_no, "line")
 
 
 def read_whole(spark: SparkSession, pattern: str) -> DataFrame:
     """``source`` and the bytes in ``content`` for every selected file that is not empty."""
-    if not Storage(spark).has_match(pattern):
-        return spark.createDataFrame([], "source string, content binary")
-    files = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
-    return files.select(source_path(), "content")
+    return _open(spark, pattern, "binaryFile").select(_source(), "content")
 
 
 def inventory(spark: SparkSession, pattern: str) -> DataFrame:
     """Lines, bytes and SHA-256 of each selected file."""
-    counts = read_lines(spark, pattern).groupBy("source").agg(F.count("*").alias("line_count"))
+    counts = _open(spark, pattern, "text").groupBy("uri").count().select(_source(), "count")
     digests = read_whole(spark, pattern).select(
         "source",
         F.length("content").cast("long").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
     )
     return digests.join(counts, "source", "left").select(
-        "source", or_zero("line_count").alias("line_count"), "size_bytes", "sha256"
+        "source", or_zero("count").alias("line_count"), "size_bytes", "sha256"
+    )
+
+
+def _open(spark: SparkSession, pattern: str, file_format: str) -> DataFrame:
+    name, kind = _COLUMNS[file_format]
+    if not Storage(spark).has_match(pattern):
+        return spark.createDataFrame([], f"uri string, split bigint, {name} {kind}")
+    return spark.read.load(pattern, file_format, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        name,
     )
 
 
-def source_path() -> Column:
-    """The path of a row's file. Spark reports a URI, in which a plus sign stands for itself."""
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(uri).alias("source")
+def _source() -> Column:
+    """The path behind a file's URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("source")

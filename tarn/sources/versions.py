@@ -137,12 +137,13 @@ class AppendTable(_NumberedFolders):
 
         Columns are matched by name, and missing ones are null. New columns are refused
         unless ``evolve`` is set; a changed type always is. ``partition_by`` counts only for
-        the first version, and later ones follow it.
+        the first version, and later ones follow it. An append seldom spans many partitions,
+        so its rows are not shuffled to gather them.
         """
-        if self.exists():
-            partition_by = self.partition_columns()
-            rows = conform(rows, self.schema(), allow_new_columns=evolve)
-        rows = gather_for_folders(rows, list(partition_by))
+        if versions := self.versions():
+            details = self._details(versions[-1])
+            partition_by = details["partition_by"]
+            rows = conform(rows, StructType.fromJson(details["schema"]), allow_new_columns=evolve)
         return self._commit(rows, version, partition_by, notes, review)
 
     def read(self, with_version: bool = False) -> DataFrame:

@@ -18,8 +18,7 @@ JOB_DEADLINE = timedelta(seconds=60)
 
 _JOB = ["app_id", "job_id"]
 _FINDINGS = "app_id string, job_id bigint, submitted_at timestamp_ntz, completed_at timestamp_ntz"
-# One of Spark's bitmaps has this many bits.
-_IDS_PER_PAGE = 2**15
+_IDS_PER_PAGE = 2**12
 
 
 def application_history(destination: str) -> Upserts:
@@ -34,9 +33,10 @@ def refresh_history(
 ) -> StreamingQuery:
     """Keep ``application_history`` current from the new files of the event logs.
 
-    The job and task ids seen so far are bits in the stream's state, so an event that is
-    delivered again changes nothing. Bits are kept in pages, which spreads a huge application
-    over many keys. Each refresh stores the pages that changed and adds up their applications.
+    The job and task ids seen so far are the stream's state, so an event that is delivered
+    again changes nothing. They are kept in pages of consecutive ids, which spreads a huge
+    application over many keys. Each refresh stores the counts of the pages that changed, and
+    adds up the pages of their applications.
     """
     kinds = ["ApplicationStart", "ApplicationEnd", "JobStart", "TaskEnd"]
     fields = ["app_name", "user_name", "timestamp", "job_id", "task_id"]
@@ -45,8 +45,7 @@ def refresh_history(
     number = F.when(is_job, F.col("job_id")).when(is_task, F.col("task_id"))
 
     def distinct_numbers(condition: Column) -> Column:
-        bit = F.when(condition, F.pmod(number, F.lit(_IDS_PER_PAGE)))
-        return F.bitmap_count(F.bitmap_construct_agg(bit))
+        return F.size(F.collect_set(F.when(condition, number))).cast("long")
 
     page = F.coalesce(floor_div(number, _IDS_PER_PAGE), F.lit(0))
     progress = events.groupBy("app_id", page.alias("page")).agg(

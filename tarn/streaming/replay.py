@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.times import epoch_micros
-from tarn.plans.sizing import gather_for_folders
 from tarn.plans.workspace import new_folder
 from tarn.sources.storage import Storage
 
@@ -37,8 +36,7 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[..., StreamingQuer
     spark, storage = rows.sparkSession, Storage(rows.sparkSession)
     folder = new_folder(spark, "replay")
     waiting, landing, destination = (f"{folder}/{name}" for name in ("waiting", "landing", "table"))
-    numbered = gather_for_folders(rows.withColumn(_DELIVERY, delivery), [_DELIVERY])
-    numbered.write.parquet(waiting, partitionBy=_DELIVERY)
+    rows.withColumn(_DELIVERY, delivery).write.parquet(waiting, partitionBy=_DELIVERY)
 
     prefix = f"{_DELIVERY}="
     names = [name for name in storage.names_in(waiting) if name.startswith(prefix)]

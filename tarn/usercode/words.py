@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.plans.sizing import spread
-
 _WORD = r"[\p{L}\p{N}]+"
 
 
 def inverted_index(documents: DataFrame) -> DataFrame:
-    """How often each lower-cased run of letters and numbers occurs in each document."""
+    """How often each lower-cased run of letters and numbers occurs in each document.
+
+    The texts are shuffled by document, not their counted words, which take thrice the space.
+    """
     words = F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0))
     return (
-        spread(documents.select("doc_id", "text"))
+        documents.repartition("doc_id")
         .select("doc_id", words.alias("word"))
         .groupBy(F.lower("word").alias("word"), "doc_id")
         .count()
