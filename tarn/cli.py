@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.functions.times import utc_now
 from tarn.health import namespace, reports
@@ -15,7 +17,7 @@ from tarn.sources import log_folders
 from tarn.sources.database import DatabaseTable
 from tarn.sources.schemas import SCHEMAS
 from tarn.sources.tables import read_table
-from tarn.sources.versions import AppendTable, publish
+from tarn.sources.versions import AppendTable, SnapshotTable, publish
 from tarn.streaming import applications, ingest
 from tarn.trades.promotion import promote
 from tarn.versioned.changelog import ChangeLog
@@ -39,9 +41,16 @@ def status(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
-    """Keep the replication status of one path current as captures land."""
+    """Keep the replication status of one path current as captures land, and show its lines."""
     query = ingest.watch_path(spark, args.source, args.destination, _interval(args), args.path)
-    query.awaitTermination()
+    table, shown, has_ended = AppendTable(spark, args.destination), None, False
+    while not has_ended:
+        has_ended = query.awaitTermination(math.ceil(args.interval))
+        if table.exists() and table.latest_version() != shown:
+            shown = table.latest_version()
+            newest = table.read([shown]).orderBy(F.desc("polled_at")).take(SHOWN_ROWS)
+            for row in reversed(newest):
+                print(f"cluster {row.cluster_id}  {row.status_line}", flush=True)
 
 
 def history(spark: SparkSession, args: Arguments) -> None:
@@ -89,6 +98,11 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return layout.compact(spark.read.parquet(args.source), args.destination, args.by)
 
 
+def versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the versions of a table that a job wrote, with what the job noted about each."""
+    return SnapshotTable(spark, args.table).history()
+
+
 def as_of(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read a change log as it was at a version or a time."""
     return ChangeLog.open(AppendTable(spark, args.log)).state(args.version, args.time)
@@ -146,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("census", take_census, "database")
     command("promote", promote_trades, "raw", "processed")
     command("compact", compact, "source", "destination")("--by", nargs="*", default=[])
+    command("versions", versions, "table")
     option = command("as-of", as_of, "log")
     option("--version", type=int)
     option("--time", type=datetime.fromisoformat)

@@ -65,7 +65,7 @@ def marked_type(value: Column) -> Column:
 
 
 def _parse_enveloped(text: Column, schema: DataType) -> Column:
-    """Parse the text inside a list, ahead of a flag that only balanced JSON lets the parser reach."""
+    """Parse the text inside a list, ahead of a flag that is reached only after balanced JSON."""
     envelope = (
         StructType()
         .add("values", ArrayType(schema))

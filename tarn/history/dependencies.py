@@ -28,7 +28,7 @@ def critical_paths(lines: DataFrame) -> DataFrame:
         F.col("app_id").alias("graph"),
         F.col("completed_stage_id").alias("node"),
         F.greatest(F.try_subtract("stage_completed", "stage_submitted"), F.lit(0)).alias("weight"),
-        F.col("parent_ids").try_cast("array<bigint>").alias("parents"),
+        F.transform("parent_ids", lambda text: text.try_cast("long")).alias("parents"),
         *POSITION,
     )
     stages = last_per_key(completions.dropna(subset="node"), ["graph", "node"], POSITION)

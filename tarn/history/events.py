@@ -62,7 +62,12 @@ FIELDS: dict[str, Field] = {
     "spill_bytes": (_LONG, "Task Metrics", "Disk Bytes Spilled"),
     "input_bytes": (_LONG, "Task Metrics", "Input Metrics", "Bytes Read"),
     "shuffle_read_bytes": (_LONG, "Task Metrics", "Shuffle Read Metrics", "Remote Bytes Read"),
-    "shuffle_write_bytes": (_LONG, "Task Metrics", "Shuffle Write Metrics", "Shuffle Bytes Written"),
+    "shuffle_write_bytes": (
+        _LONG,
+        "Task Metrics",
+        "Shuffle Write Metrics",
+        "Shuffle Bytes Written",
+    ),
     "execution_id": (_LONG, "executionId"),
     "description": (_TEXT, "description"),
     "plan": (_TEXT, "physicalPlanDescription"),

@@ -1,6 +1,7 @@
 """The log reports stated as plain DuckDB SQL, which the tests compare them with."""
 
-_HEADER = r"(?s)^(\d\d/\d\d/\d\d \d\d:\d\d:\d\d) (TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^ :]+): (.*)$"
+_STAMP = r"\d\d/\d\d/\d\d \d\d:\d\d:\d\d"
+_HEADER = rf"(?s)^({_STAMP}) (TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^ :]+): (.*)$"
 
 PARSED_LINES = f"""
 split_lines AS (

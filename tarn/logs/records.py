@@ -68,10 +68,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         first_no=opening("line_no"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(F.col("line_no").alias("no"), "text")))
+    detail = F.array_join(in_order["text"], "\n")
     details = (
         owned.where(~is_header)
         .groupBy("log_file", F.coalesce("header_no", "first_no").alias("record_no"))
-        .agg(F.count("*").alias("extra_lines"), F.array_join(in_order["text"], "\n").alias("detail"))
+        .agg(F.count("*").alias("extra_lines"), detail.alias("detail"))
         .withColumnRenamed("record_no", "line_no")
     )
     heads = headers(lines).select(*LINE, *_HEADER_FIELDS).distinct()

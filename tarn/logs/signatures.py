@@ -17,9 +17,10 @@ def signature(message: ColumnOrName) -> Column:
 
 def count_signatures(lines: DataFrame) -> DataFrame:
     """Per signature of ERROR and FATAL records: how often, in how many files, and when."""
-    errors = error_headers(lines).select(*LINE, "logged_at", signature("message").alias("signature"))
     return (
-        errors.distinct()
+        error_headers(lines)
+        .select(*LINE, "logged_at", signature("message").alias("signature"))
+        .distinct()
         .groupBy("signature")
         .agg(
             F.sha2("signature", 256).alias("signature_hash"),

@@ -21,7 +21,7 @@ def longest_paths(nodes: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame
 
     Each graph is cut into blocks of ``block_nodes`` consecutive numbers, which are solved
     side by side. A block is solved again only if a chain from an earlier block improves it,
-    so the rounds follow the blocks that a chain crosses, not the length of the chain.
+    so the passes follow the blocks that a chain crosses, not the length of the chain.
     """
     key, block = ["graph", "node"], ["graph", "block"]
     nothing = F.lit(0).cast("long")
@@ -71,7 +71,7 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
     ``source``, the least source at that distance; the last two are null if none reaches it.
 
     Besides its edges, every node listens to one distant ancestor, whose distance doubles
-    each round. Chains and trees thus take a logarithmic number of rounds. A shortcut is a
+    each pass. Chains and trees thus take a logarithmic number of passes. A shortcut is a
     real path, so it never gives a wrong distance.
     """
     edges = checkpoint(edges.select("tail", "head"))
@@ -109,14 +109,15 @@ def _relax(state: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("shortcut.hops").alias("span"),
         F.lit(True).alias("is_shortcut"),
     )
-    links = edges.withColumns({"span": F.lit(1), "is_shortcut": F.lit(False)}).unionByName(shortcuts)
+    steps = edges.withColumns({"span": F.lit(1), "is_shortcut": F.lit(False)})
 
     def extended(way: str) -> Column:
         longer = _way(F.col(f"{way}.hops") + F.col("span"), F.col(f"{way}.origin"))
         return F.when(F.col(way).isNotNull(), longer)
 
     offers = (
-        links.join(state.withColumnRenamed("node", "tail"), "tail")
+        steps.unionByName(shortcuts)
+        .join(state.withColumnRenamed("node", "tail"), "tail")
         .where(F.col("improved") | F.col("is_shortcut"))
         .select(
             F.col("head").alias("node"),

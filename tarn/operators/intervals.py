@@ -71,8 +71,8 @@ def trailing_totals(
     # At equal times, a row first counts for its period, then asks, then counts for the next.
     own, asking, earlier = range(3)
     role = F.col("_role")
-    cast = rows.select("*", at.alias("_at"), F.explode(F.lit([own, asking, earlier])).alias("_role"))
-    series = cast.withColumns(
+    roles = F.explode(F.lit([own, asking, earlier]))
+    series = rows.select("*", at.alias("_at"), roles.alias("_role")).withColumns(
         {
             "_period": floor_div("_at", width) + (role == earlier).cast("long"),
             "_phase": F.pmod("_at", F.lit(width)),

@@ -120,22 +120,14 @@ def scan(
     ``order`` must tell apart the rows of a key, and null is a key like any other.
     """
     inside = Window.partitionBy(SLICE, *keys)
-    forwards = inside.orderBy(_PLACE)
+    windows = {name: _directed(inside, _PLACE, figure) for name, figure in figures.items()}
+    folded = {name: figure.fold(figure.value, windows[name]) for name, figure in figures.items()}
+    closes_part = F.lead(_PLACE).over(inside.orderBy(_PLACE)).isNull()
     local = checkpoint(
-        in_slices(rows, [*keys, *order]).withColumns(
-            {
-                **{
-                    name: figure.fold(figure.value, _directed(inside, _PLACE, figure))
-                    for name, figure in figures.items()
-                },
-                "_opens": F.lag(_PLACE).over(forwards).isNull(),
-                "_closes": F.lead(_PLACE).over(forwards).isNull(),
-            }
-        )
+        in_slices(rows, [*keys, *order]).withColumns({**folded, "_closes_part": closes_part})
     )
     same_part = all_of(F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in [SLICE, *keys])
-    # Only the first and the last key of a slice can run on into another one, so there are
-    # at most two carried rows per slice, however many rows and keys there are.
+    # There are at most two carried rows per slice, however many rows and keys there are.
     joined = local.join(F.broadcast(_carried(local, keys, figures)), same_part, "left")
     return joined.select(
         *[name for name in rows.columns if name not in figures],
@@ -155,7 +147,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
         .agg(F.count("*").alias("_rows"))
         .select(SLICE, or_zero(F.sum("_rows").over(earlier)).alias("_offset"))
     )
-    number = F.col("_offset") + F.col(_PLACE).bitwiseAND(2**_ROW_BITS - 1) + 1
+    number = F.col("_offset") + _row_in_slice() + 1
     # One offset per slice.
     return placed.join(F.broadcast(offsets), SLICE).select(number.alias(name), *rows.columns)
 
@@ -170,27 +162,45 @@ def in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _carried(local: DataFrame, keys: Sequence[str], figures: dict[str, Running]) -> DataFrame:
-    """What each part of a series that spans slices takes over from the other parts."""
+    """What the first and the last series of each slice take over from the other slices.
+
+    No other series can run on. A slice passes its last row's figures to the slices after it,
+    and its first row's backward figures to those before it.
+    """
+
+    def end_row(choose: Callable[[Column, str], Column], backwards: bool) -> Column:
+        passed_on = [
+            F.when(F.lit(figure.is_backwards == backwards), F.col(name)).alias(name)
+            for name, figure in figures.items()
+        ]
+        return choose(F.struct(*keys, *passed_on), _PLACE)
+
+    ends = (
+        local.where((_row_in_slice() == 0) | F.col("_closes_part"))
+        .groupBy(SLICE)
+        .agg(F.array(end_row(F.min_by, True), end_row(F.max_by, False)).alias("_ends"))
+        .select(SLICE, F.inline("_ends"))
+    )
+    # The two rows of a slice that lies within one series become one. They are so few that a
+    # single task puts them in order.
+    parts = (
+        ends.coalesce(1)
+        .groupBy(SLICE, *keys)
+        .agg(*[F.any_value(name, True).alias(name) for name in figures])
+    )
     across = Window.partitionBy(*keys)
     windows = {name: _directed(across, SLICE, figure) for name, figure in figures.items()}
-    final_values = [
-        F.any_value(
-            F.when(F.col("_opens" if figure.is_backwards else "_closes"), F.col(name)), True
-        ).alias(name)
-        for name, figure in figures.items()
-    ]
-    parts = local.where(F.col("_opens") | F.col("_closes")).groupBy(SLICE, *keys).agg(*final_values)
-    return (
-        parts.withColumn("_parts", F.count("*").over(across))
-        .where(F.col("_parts") > 1)
-        .withColumns({name: figures[name].fold(F.col(name), windows[name]) for name in figures})
-        .select(
-            *[F.col(name).alias(f"_of{name}") for name in [SLICE, *keys]],
-            *[F.lag(name).over(windows[name]).alias(f"_carried{name}") for name in figures],
-        )
+    folded = {name: figure.fold(F.col(name), windows[name]) for name, figure in figures.items()}
+    return parts.withColumns(folded).select(
+        *[F.col(name).alias(f"_of{name}") for name in [SLICE, *keys]],
+        *[F.lag(name).over(windows[name]).alias(f"_carried{name}") for name in figures],
     )
 
 
+def _row_in_slice() -> Column:
+    return F.col(_PLACE).bitwiseAND(2**_ROW_BITS - 1)
+
+
 def _directed(window: WindowSpec, place: str, figure: Running) -> WindowSpec:
     return window.orderBy(F.desc(place) if figure.is_backwards else F.asc(place))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FIELD_BYTES = 8
+_TINY_BYTES = 512 * 1024
 
 
 def _sql_settings(spark: SparkSession):
@@ -33,13 +34,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is too small to be split when it is read.
 
-    Use it ahead of expensive parsing. A large input has enough splits and is not shuffled.
+    Use it ahead of expensive parsing. A large input has enough splits and is not shuffled,
+    nor is one so tiny that the shuffle would take longer than the parsing.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > _sql_settings(spark).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores)
+    if _TINY_BYTES < estimated_bytes(rows) <= _sql_settings(spark).filesMaxPartitionBytes():
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def gather_for_folders(rows: DataFrame, partition_by: list[str]) -> DataFrame:

@@ -6,13 +6,16 @@ takes one writer per table and a file system that renames folders in one step, a
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tarn.functions.times import utc_now
 from tarn.plans.sizing import gather_for_folders
 from tarn.plans.workspace import unique_name
 from tarn.sources.storage import Storage
@@ -61,6 +64,22 @@ class _NumberedFolders:
     def schema(self, version: int | None = None) -> StructType:
         return StructType.fromJson(self._details(version)["schema"])
 
+    def history(self) -> DataFrame:
+        """Each version with the time at which it was written and its notes as JSON."""
+        details = {version: self._details(version) for version in self.versions()}
+        return self.spark.createDataFrame(
+            [(n, _written_at(found), json.dumps(found["notes"])) for n, found in details.items()],
+            "version bigint, written_at timestamp_ntz, notes string",
+        )
+
+    def version_at(self, time: datetime) -> int:
+        """The version that was the latest at a time, in UTC."""
+        versions = self.versions()
+        written = bisect_right(versions, time, key=lambda n: _written_at(self._details(n)))
+        if not written:
+            raise FileNotFoundError(f"There was no table at {self.root} at {time}")
+        return versions[written - 1]
+
     def partition_columns(self) -> list[str]:
         return self._details(None)["partition_by"]
 
@@ -85,6 +104,7 @@ class _NumberedFolders:
         rows.write.partitionBy(*partition_by).parquet(draft)
         found = review(self._read_folder(draft, rows.schema)) if review else None
         details = {
+            "written_at": utc_now(),
             "schema": rows.schema.jsonValue(),
             "partition_by": list(partition_by),
             "notes": {**(notes or {}), **(found or {})},
@@ -140,18 +160,25 @@ class AppendTable(_NumberedFolders):
         the first version, and later ones follow it. An append seldom spans many partitions,
         so its rows are not shuffled to gather them.
         """
-        if versions := self.versions():
-            details = self._details(versions[-1])
+        follows_on = version is not None and self.has_version(version - 1)
+        previous = version - 1 if follows_on else max(self.versions(), default=None)
+        if previous is not None:
+            details = self._details(previous)
             partition_by = details["partition_by"]
             rows = conform(rows, StructType.fromJson(details["schema"]), allow_new_columns=evolve)
         return self._commit(rows, version, partition_by, notes, review)
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        """All rows, under the latest schema; optionally with their version in ``VERSION``."""
-        schema = self.schema()
+    def read(self, versions: Sequence[int] | None = None, with_version: bool = False) -> DataFrame:
+        """The rows of all versions, or of the given ones, under the schema of the last of them.
+
+        ``with_version`` adds each row's version as the column ``VERSION``.
+        """
+        schema = self.schema(max(versions) if versions else None)
         stored = StructType([*schema, StructField("version", LongType())])
-        rows = self.spark.read.schema(stored).parquet(self.root)
-        return rows.select(*schema.names, *([rows["version"].alias(VERSION)] * with_version))
+        folders = [self.root] if versions is None else map(self.folder, versions)
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders)
+        rows = rows.withColumnRenamed("version", VERSION)
+        return rows.select(*schema.names, *([VERSION] if with_version else []))
 
 
 def conform(rows: DataFrame, schema: StructType, allow_new_columns: bool = False) -> DataFrame:
@@ -172,3 +199,7 @@ def publish(rows: DataFrame, destination: str, partition_by: Sequence[str] = ())
     """Write the rows as the next version of the table at ``destination``, and read them back."""
     table = SnapshotTable(rows.sparkSession, destination)
     return table.read(table.write(rows, partition_by=partition_by))
+
+
+def _written_at(details: Mapping[str, Any]) -> datetime:
+    return datetime.fromisoformat(details["written_at"])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.functions.numbers import floor_div
 from tarn.functions.times import from_epoch_millis, from_instant
 from tarn.history.events import first_of_kind, read_events
-from tarn.sources.versions import VERSION, AppendTable
+from tarn.sources.versions import AppendTable
 from tarn.streaming.runtime import duration, open_source, start_appending, start_batches
 from tarn.streaming.sinks import Upserts
 
@@ -58,9 +58,8 @@ def refresh_history(
 
     def write(changed: DataFrame, batch: int) -> None:
         pages.write(changed, batch)
-        stored = AppendTable(changed.sparkSession, pages.root).read(with_version=True)
-        touched = stored.where(F.col(VERSION) == batch).select("app_id").distinct()
-        current = pages.read(changed.sparkSession).join(touched, "app_id", "semi")
+        touched = AppendTable(changed.sparkSession, pages.root).read([batch]).select("app_id")
+        current = pages.read(changed.sparkSession, batch).join(touched.distinct(), "app_id", "semi")
         application_history(destination).write(_applications(current), batch)
 
     return start_batches(progress, write, destination, interval, "update")

@@ -36,7 +36,8 @@ WITH slotted AS (
     FROM node_heartbeats
 ), judged AS (
     SELECT *, coalesce(window_start + INTERVAL 30 SECOND <= (
-        SELECT max(sent_at) - INTERVAL 30 SECOND FROM slotted e WHERE e.slot < s.slot), false) AS late
+               SELECT max(sent_at) - INTERVAL 30 SECOND FROM slotted e WHERE e.slot < s.slot
+           ), false) AS late
     FROM slotted s
 )
 SELECT window_start, cluster_id, count(*) FILTER (NOT late) AS accepted,
@@ -50,9 +51,8 @@ WITH marked AS (
     FROM container_allocations WHERE user_name IS NOT NULL
     WINDOW w AS (PARTITION BY cluster_id, user_name ORDER BY requested_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY cluster_id, user_name ORDER BY requested_at)
-           AS burst
-    FROM marked
+    SELECT *, count(*) FILTER (opens) OVER w AS burst FROM marked
+    WINDOW w AS (PARTITION BY cluster_id, user_name ORDER BY requested_at)
 )
 SELECT cluster_id, user_name, min(requested_at) AS session_start,
        max(requested_at) AS last_request_at, count(*) AS requests,
@@ -99,9 +99,11 @@ FROM summed
 """
 
 STREAM_JOB_DEADLINES = f"""
-WITH {EVENTS},
-starts AS (SELECT app_id, {JOB_ID} AS job_id, {SUBMITTED} AS ms FROM logged WHERE kind = 'JobStart'),
-ends AS (SELECT app_id, {JOB_ID} AS job_id, {COMPLETED} AS ms FROM logged WHERE kind = 'JobEnd')
+WITH {EVENTS}, starts AS (
+    SELECT app_id, {JOB_ID} AS job_id, {SUBMITTED} AS ms FROM logged WHERE kind = 'JobStart'
+), ends AS (
+    SELECT app_id, {JOB_ID} AS job_id, {COMPLETED} AS ms FROM logged WHERE kind = 'JobEnd'
+)
 SELECT s.app_id, s.job_id, epoch_ms(s.ms) AS submitted_at, epoch_ms(min(e.ms)) AS completed_at,
        count(e.ms) = 0 AS overdue
 FROM starts s LEFT JOIN ends e

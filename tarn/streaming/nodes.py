@@ -9,13 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.functions.columns import holds
 from tarn.functions.times import floor_time
 from tarn.health.heartbeats import NODE_TIMEOUT, is_over_limit
-from tarn.sources.versions import VERSION, AppendTable
-from tarn.streaming.runtime import open_source, start_appending, start_batches
+from tarn.operators.joins import lookup
+from tarn.sources.versions import AppendTable
+from tarn.streaming.runtime import open_source, start_batches
 
-ALERTS = (
-    "node_id bigint, sent_at timestamp_ntz, used_bytes bigint, host string, rack string, "
-    "model string"
-)
 _TRANSITION, _LAST_BEAT = "transition", "last_beat"
 
 
@@ -27,14 +24,22 @@ def raise_disk_alerts(
     *,
     nodes: DataFrame,
 ) -> StreamingQuery:
-    """Append a row of ``ALERTS`` for every heartbeat that shows a disk above the limit."""
-    alerts = (
-        open_source(spark, source, "node_heartbeats")
-        .where(is_over_limit())
-        .select("node_id", "sent_at", "used_bytes")
-        .join(nodes.select("node_id", "host", "rack", "hardware.model"), "node_id", "left")
-    )
-    return start_appending(alerts, destination, interval)
+    """Add to ``disk_alerts`` for every heartbeat that shows a disk above the limit."""
+    inventory = nodes.select("node_id", "host", "rack", "hardware.model")
+
+    def write(alerts: DataFrame, batch: int) -> None:
+        table = AppendTable(alerts.sparkSession, destination)
+        if not table.has_version(batch):
+            table.append(lookup(alerts, inventory, ["node_id"], "left"), version=batch)
+
+    too_full = open_source(spark, source, "node_heartbeats").where(is_over_limit())
+    alerts = too_full.select("node_id", "sent_at", "used_bytes")
+    return start_batches(alerts, write, destination, interval)
+
+
+def disk_alerts(spark: SparkSession, destination: str) -> DataFrame:
+    """The alerts with their node's host, rack and model, which are null for an unknown node."""
+    return AppendTable(spark, destination).read()
 
 
 def follow_liveness(
@@ -56,10 +61,8 @@ def follow_liveness(
             F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
         )
         stretches = stretches.select("node_id", "first", "last")
-        if table.exists():
-            remembered = table.read(with_version=True).where(
-                (F.col("kind") == _LAST_BEAT) & (F.col(VERSION) == table.latest_version())
-            )
+        if batch:
+            remembered = table.read([batch - 1]).where(F.col("kind") == _LAST_BEAT)
             stretches = stretches.unionByName(
                 remembered.select("node_id", F.col("at").alias("last")), allowMissingColumns=True
             )

@@ -71,7 +71,7 @@ def stream_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     beats, inventory = read_tables(spark, data_dir, "node_heartbeats", "datanodes")
     start = partial(nodes.raise_disk_alerts, nodes=inventory)
     destination = replay(beats, in_time_order(beats, "received_at"), start)
-    return spark.read.schema(nodes.ALERTS).parquet(destination)
+    return nodes.disk_alerts(spark, destination)
 
 
 def stream_node_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

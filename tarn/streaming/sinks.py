@@ -1,4 +1,8 @@
-"""Tables that take each batch as one version, so that a replayed batch changes nothing."""
+"""Tables that take each batch as one version, so that a replayed batch changes nothing.
+
+Batches are numbered without gaps. Each of them opens only the few versions that it needs,
+so its cost does not grow with the age of the stream.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +23,7 @@ class InsertOnce:
 
     The table is its own memory, so no state grows with the stream. It has a folder per day
     of ``time``, which rows with the same key share, and a batch is checked only against the
-    days that it touches.
+    days that it touches. The first and last version of each day are kept in the notes.
     """
 
     root: str
@@ -32,10 +36,17 @@ class InsertOnce:
         if table.has_version(batch):
             return
         rows = rows.withColumn(_DAY, day_of(self.time))
-        if table.exists():
-            days = rows.agg(F.collect_set(_DAY)).first()[0]
-            rows = rows.join(table.read().where(F.col(_DAY).isin(days)), list(self.keys), "anti")
-        table.append(rows, version=batch, partition_by=[_DAY])
+        days = rows.agg(F.collect_set(_DAY)).first()[0]
+        spans = table.notes(batch - 1)["days"] if batch else {}
+        earlier = set()
+        for day in map(str, days):
+            first, last = spans.get(day, (batch, batch - 1))
+            earlier.update(range(first, last + 1))
+            spans[day] = first, batch
+        if earlier:
+            known = table.read(sorted(earlier)).where(F.col(_DAY).isin(days))
+            rows = rows.join(known, list(self.keys), "anti")
+        table.append(rows, version=batch, partition_by=[_DAY], notes={"days": spans})
 
     def read(self, spark: SparkSession) -> DataFrame:
         return AppendTable(spark, self.root).read().drop(_DAY)
@@ -43,10 +54,15 @@ class InsertOnce:
 
 @dataclass(frozen=True)
 class Upserts:
-    """Keeps the newest row of each key. A batch writes only the rows that it changed."""
+    """Keeps the newest row of each key.
+
+    A batch writes only the rows that it changed, except that every ``full_every``-th version
+    holds all rows. Versions before the latest such one are no longer read.
+    """
 
     root: str
     keys: Sequence[str]
+    full_every: int = 256
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """``rows`` has each key at most once."""
@@ -54,9 +70,20 @@ class Upserts:
         if table.has_version(batch):
             # State is saved only when its batch is computed, so a replay must run it too.
             rows.write.format("noop").mode("append").save()
-        else:
-            table.append(rows, version=batch)
+            return
+        if batch and batch % self.full_every == 0:
+            newest = rows.withColumn(VERSION, F.lit(batch))
+            rows = self._latest(self._versions_up_to(table, batch - 1).unionByName(newest))
+        table.append(rows, version=batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        versions = AppendTable(spark, self.root).read(with_version=True)
+    def read(self, spark: SparkSession, batch: int | None = None) -> DataFrame:
+        """The table after a batch, by default the latest."""
+        table = AppendTable(spark, self.root)
+        batch = table.latest_version() if batch is None else batch
+        return self._latest(self._versions_up_to(table, batch))
+
+    def _versions_up_to(self, table: AppendTable, batch: int) -> DataFrame:
+        return table.read(range(batch - batch % self.full_every, batch + 1), with_version=True)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [VERSION]).drop(VERSION)

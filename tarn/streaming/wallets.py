@@ -10,6 +10,7 @@ from tarn.functions.columns import holds
 from tarn.functions.times import moment, utc_now
 from tarn.sources.versions import AppendTable
 from tarn.streaming.runtime import open_source, start_batches
+from tarn.streaming.sinks import Upserts
 from tarn.versioned.changelog import DELETE, OP, TIME, VERSION, ChangeLog, operation
 from tarn.versioned.wallets import CHANGE_ORDER, KEY, last_changes
 
@@ -17,38 +18,43 @@ from tarn.versioned.wallets import CHANGE_ORDER, KEY, last_changes
 def apply_changes(
     spark: SparkSession, source: str, destination: str, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Commit each batch of the feed to the log that ``wallet_log`` reads."""
+    """Commit each batch of the feed as one version of ``wallet_log``.
+
+    Changes are compared with a narrow index of each wallet's newest one, not with the whole
+    log. A delete stays in that index, so an older update cannot bring the wallet back.
+    """
+    index = Upserts(f"{destination}/newest", KEY)
 
     def write(feed: DataFrame, batch: int) -> None:
-        commit_batch(AppendTable(feed.sparkSession, destination), feed, batch)
+        log = _log_table(feed.sparkSession, destination)
+        if not log.has_version(batch):
+            known = index.read(feed.sparkSession, batch - 1) if batch else _as_index(feed.limit(0))
+            rows = _log_rows(last_changes(feed), known, batch)
+            log.append(rows, version=batch, notes=ChangeLog(rows, KEY).notes())
+        index.write(_as_index(log.read([batch])), batch)
 
     return start_batches(open_source(spark, source, "wallet_feed"), write, destination, interval)
 
 
-def commit_batch(table: AppendTable, feed: DataFrame, batch: int) -> None:
-    """Append, as version ``batch``, the changes that are newer than what the log has.
+def wallet_log(spark: SparkSession, destination: str) -> ChangeLog:
+    return ChangeLog.open(_log_table(spark, destination))
 
-    A delete stays in the log with its time, so an older update cannot bring the wallet back.
-    """
-    if table.has_version(batch):
-        return
-    changes, was_present = last_changes(feed), F.lit(False)
-    if table.exists():
-        known = table.read().groupBy(*KEY).agg(
-            F.max(F.struct(*CHANGE_ORDER)).alias("newest"), F.max_by(OP, VERSION).alias("last_op")
-        )
-        is_stale = holds(F.col("newest") >= F.struct(*CHANGE_ORDER))
-        changes = changes.join(known, KEY, "left").where(~is_stale)
-        was_present = F.col("last_op") != DELETE
-    rows = changes.withColumns(
-        {
-            OP: operation(was_present, F.col(OP) != DELETE),
-            VERSION: F.lit(batch).cast("long"),
-            TIME: moment(utc_now()),
-        }
-    ).drop("newest", "last_op")
-    table.append(rows, version=batch, notes=ChangeLog(rows, KEY).notes())
 
+def _log_table(spark: SparkSession, destination: str) -> AppendTable:
+    return AppendTable(spark, f"{destination}/log")
 
-def wallet_log(spark: SparkSession, destination: str) -> ChangeLog:
-    return ChangeLog.open(AppendTable(spark, destination))
+
+def _as_index(changes: DataFrame) -> DataFrame:
+    is_present = (F.col(OP) != DELETE).alias("was_present")
+    return changes.select(*KEY, F.struct(*CHANGE_ORDER).alias("newest"), is_present)
+
+
+def _log_rows(changes: DataFrame, known: DataFrame, version: int) -> DataFrame:
+    is_stale = holds(F.col("newest") >= F.struct(*CHANGE_ORDER))
+    stamped = {
+        OP: operation(F.col("was_present"), F.col(OP) != DELETE),
+        VERSION: F.lit(version).cast("long"),
+        TIME: moment(utc_now()),
+    }
+    fresh = changes.join(known, KEY, "left").where(~is_stale)
+    return fresh.withColumns(stamped).drop("newest", "was_present")

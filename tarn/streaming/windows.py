@@ -92,7 +92,7 @@ def count_until_closed(
         table = AppendTable(beats.sparkSession, destination)
         if table.has_version(batch):
             return
-        noted = table.notes()["newest"] if table.exists() else None
+        noted = table.notes(batch - 1)["newest"] if batch else None
         newest = noted and datetime.fromisoformat(noted)
         start = floor_time("sent_at", HALF_MINUTE)
         is_late = start <= moment(newest - lateness - HALF_MINUTE) if newest else F.lit(False)

@@ -2,7 +2,7 @@
 
 PROMOTE_LANDED_TRADES = r"""
 WITH shaped AS MATERIALIZED (
-    SELECT * FROM (SELECT *, [trim(f, ' ') FOR f IN string_split(line, ',')] AS f FROM landed_trades)
+    SELECT *, [trim(field, ' ') FOR field IN string_split(line, ',')] AS f FROM landed_trades
     WHERE len(f) = 6 AND regexp_full_match(f[1], '\d{1,18}') AND f[2] <> ''
       AND regexp_full_match(f[3], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}')
       AND regexp_full_match(f[4], '\d{1,10}(\.\d{1,8})?')
@@ -10,7 +10,8 @@ WITH shaped AS MATERIALIZED (
 )
 SELECT f[1]::bigint AS trade_id, upper(f[2]) AS market,
        try_strptime(f[3], '%Y-%m-%d %H:%M:%S.%g') AS traded_at, f[4]::decimal(18,8) AS price,
-       f[5]::decimal(18,8) AS quantity, lower(f[6]) AS side, traded_at::date AS trade_date, file_name
+       f[5]::decimal(18,8) AS quantity, lower(f[6]) AS side, traded_at::date AS trade_date,
+       file_name
 FROM shaped WHERE year(traded_at) > 0 AND price > 0 AND quantity > 0
 QUALIFY row_number() OVER (PARTITION BY trade_id
                            ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1

@@ -5,10 +5,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.columns import holds
 from tarn.functions.text import ascii_lower, empty_to_null
 from tarn.functions.times import day_of
 from tarn.operators.latest import last_per_key
+from tarn.plans.sizing import spread
 from tarn.plans.workspace import checkpoint
 from tarn.sources.schemas import SCHEMAS
 from tarn.sources.versions import SnapshotTable
@@ -48,8 +48,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *[F.when(F.col(name).isNull(), f"invalid {name}") for name in TRADE],
     )
     # Exploding the one-element array makes Spark split each line once, not once per use.
-    split = lines.withColumn("_fields", F.explode(F.array(F.split("line", ",", len(TRADE) + 1))))
-    return split.withColumns(typed).withColumn("reason", reason).drop("_fields")
+    split = F.explode(F.array(F.split("line", ",", len(TRADE) + 1)))
+    parsed = spread(lines).withColumn("_fields", split).withColumns(typed)
+    return parsed.withColumn("reason", reason).drop("_fields")
 
 
 def latest_trades(parsed: DataFrame) -> DataFrame:
@@ -98,4 +99,5 @@ def _typed(text: Column, shape: str, kind: str) -> Column:
 
 
 def _amount(text: Column) -> Column:
-    return F.when(holds(text.rlike("[1-9]")), _typed(text, r"\d{1,10}(\.\d{1,8})?", "decimal(18,8)"))
+    """A number above zero."""
+    return _typed(text, r"(?=.*[1-9])\d{1,10}(\.\d{1,8})?", "decimal(18,8)")

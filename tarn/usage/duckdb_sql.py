@@ -1,6 +1,8 @@
 """The usage reports stated as plain DuckDB SQL, which the tests compare them with."""
 
-TIDY_QUEUE = "translate(trim(queue, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+TIDY_QUEUE = f"translate(trim(queue, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 WAIT_MS = "floor((epoch_us(started_at) - epoch_us(requested_at)) / 1000)::bigint"
 
 CLASSIFY_CONTAINERS = f"""

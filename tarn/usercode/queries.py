@@ -55,7 +55,7 @@ def udtf_split_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "container_allocations").where(has_run())
     return run_sql(
         spark,
-        "SELECT container_id, hours.* FROM {runs}, LATERAL split_by_hour(started_at, ended_at) hours",
+        "SELECT container_id, h.* FROM {runs}, LATERAL split_by_hour(started_at, ended_at) AS h",
         views={"runs": runs.select("container_id", "started_at", "ended_at")},
     )
 

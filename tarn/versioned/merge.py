@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tarn.functions.columns import any_of
+from tarn.plans.sizing import gather_for_folders
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import SnapshotTable
 from tarn.versioned.edits import check_columns
 
+_OUTCOME = "_outcome"
+_COUNTED = ("inserted", "updated", "deleted")
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row."""
@@ -78,37 +82,39 @@ def merge(
         raise AmbiguousMergeError(f"More than one source row matches a target row: {clash}")
 
     chosen = F.coalesce(*[F.when(clause.applies(), n) for n, clause in enumerate(clauses)])
-
-    def ends_as(outcome: str) -> Column:
-        numbers = [n for n, clause in enumerate(clauses) if clause.outcome == outcome]
-        return any_of(F.col("clause").eqNullSafe(n) for n in numbers)
-
-    def merged(column: StructField) -> Column:
-        value = F.col("target").getField(column.name)
-        for number, clause in enumerate(clauses):
-            if column.name in clause.values:
-                assigned = clause.values[column.name].cast(column.dataType)
-                value = F.when(F.col("clause") == number, assigned).otherwise(value)
-        return value.alias(column.name)
-
-    counts = Observation()
-    tallies = [F.count_if(ends_as(name)).alias(name) for name in ("inserted", "updated", "deleted")]
-    rows = (
+    outcome = F.coalesce(
+        F.get(F.lit([clause.outcome for clause in clauses]), "clause"),
+        F.when(F.col("target").isNotNull(), "kept"),
+    )
+    judged = (
         _pair_up(target, source, keys)
         .withColumn("clause", chosen)
-        .observe(counts, *tallies)
-        .where(ends_as("inserted") | (F.col("target").isNotNull() & ~ends_as("deleted")))
-        .select(*map(merged, table.schema()))
+        .select(*[_merged(column, clauses) for column in target.schema], outcome.alias(_OUTCOME))
+    )
+    # Counting after the last shuffle keeps a task that is run again from counting twice.
+    counts, partition_by = Observation(), table.partition_columns()
+    rows = gather_for_folders(judged, partition_by).observe(
+        counts, *[F.count_if(F.col(_OUTCOME) == name).alias(name) for name in _COUNTED]
     )
     table.write(
-        rows,
-        partition_by=table.partition_columns(),
+        rows.where(F.col(_OUTCOME) != "deleted").drop(_OUTCOME),
+        partition_by=partition_by,
         notes={"operation": "merge"},
         review=lambda _: counts.get,
+        keep_layout=True,
     )
     return counts.get
 
 
+def _merged(column: StructField, clauses: Sequence[Clause]) -> Column:
+    value = F.col("target").getField(column.name)
+    for number, clause in enumerate(clauses):
+        if column.name in clause.values:
+            assigned = clause.values[column.name].cast(column.dataType)
+            value = F.when(F.col("clause") == number, assigned).otherwise(value)
+    return value.alias(column.name)
+
+
 def _pair_up(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """A full join. Rows with a null key go around it, or they would all meet in one task."""
     has_null_key = any_of(F.col(key).isNull() for key in keys)

@@ -43,9 +43,9 @@ WITH measured AS (
     FROM fs_blocks
 ), scaled AS (
     SELECT *,
-           coalesce((a - min(a) OVER ()) * 65535 // nullif(max(a) OVER () - min(a) OVER (), 0), 0) x,
-           coalesce((b - min(b) OVER ()) * 65535 // nullif(max(b) OVER () - min(b) OVER (), 0), 0) y
-    FROM measured
+           coalesce((a - min(a) OVER w) * 65535 // nullif(max(a) OVER w - min(a) OVER w, 0), 0) x,
+           coalesce((b - min(b) OVER w) * 65535 // nullif(max(b) OVER w - min(b) OVER w, 0), 0) y
+    FROM measured WINDOW w AS ()
 )
 SELECT block_id, size_bytes, modified_at,
        list_sum([(((x >> i) & 1) + 2 * ((y >> i) & 1)) << (2 * i) FOR i IN range(16)])::bigint

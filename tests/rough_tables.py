@@ -22,11 +22,22 @@ AWKWARD_TEXTS = [
     "<a href='x'>&amp;]]>",
     "Ǆé市場٣😀",
 ]
-AWKWARD_PATHS = ["/", "//a//b/", "bare", "/datasets", "/datasets/cryptodb2/x.", "/a\tb\\c/.hid", "/0/00"]
+AWKWARD_PATHS = [
+    "/",
+    "//a//b/",
+    "bare",
+    "/datasets",
+    "/datasets/cryptodb2/x.",
+    "/a\tb\\c/.hid",
+    "/0/00",
+]
 AWKWARD_REPORTS = [
     ("UNDER REPLICATED blocks:\t7 \r\nLive datanodes (02):", "Under-replicated blocks:3 (1 %)"),
     ("Under replicated blocks:7\nUnder replicated: 9", "Under-replicated blocks: 3 (1.5 %"),
-    ("Live datanodes (x)\nLive datanodes (3)\nDead datanodes (1)", "under-replicated blocks: 1 (1 %)"),
+    (
+        "Live datanodes (x)\nLive datanodes (3)\nDead datanodes (1)",
+        "under-replicated blocks: 1 (1 %)",
+    ),
     ("Under replicated 99999999999999999999\nLive datanodes (0)\nDead datanodes (", ""),
     ("Under replicated ٣\nUnder replicated 4", "Under-replicated blocks: 1 (2,5 %)"),
 ]
@@ -61,7 +72,7 @@ def _event(kind: str, **fields) -> str:
 
 def _awkward_events() -> list[str]:
     start = _event("JobStart", Job_ID=1, Submission_Time=1741487400000)
-    broken = [start[:-1], start + "}", start + " x", start + start, f"{start},{start}", f"[{start}]"]
+    broken = [start[:-1], start + "}", start + " x", start * 2, f"{start},{start}", f"[{start}]"]
     lines = [
         *[line.replace('"Job ID": 1', '"Job ID": 9') for line in broken],
         start.replace('"', "'"),
@@ -73,7 +84,9 @@ def _awkward_events() -> list[str]:
         _event("JobStart", Job_ID="2", Submission_Time=5),
         _event("JobStart", Job_ID=3, Submission_Time=1.5, Stage_IDs=7, time=-1),
         _event("JobEnd", Job_ID=3, Job_Result="flat"),
-        _event("TaskEnd", Stage_ID=0, Task_Info={"Launch Time": "x", "Task ID": 40000, "Failed": 1}),
+        _event(
+            "TaskEnd", Stage_ID=0, Task_Info={"Launch Time": "x", "Task ID": 40000, "Failed": 1}
+        ),
         _event("TaskEnd", Task_Metrics=[1], Task_Info={"Task ID": -1, "Executor ID": ""}),
         _event("EnvironmentUpdate", Spark_Properties={"spark.driver.memory": " 512M "}),
         '{"Event":"a.b.","say \\"x\\"":"5","":[],"n":-1e9,"t":false,"path":"c:\\\\"}',
@@ -84,8 +97,8 @@ def _awkward_events() -> list[str]:
         times = {"Submission Time": 9, "Completion Time": stage % 37}
         lines.append(_event("StageCompleted", Stage_Info={**info, **times}))
     # A long chain of tables, a way back into it, and a ring that no source reaches.
-    loads = [(f"t{n}", f"t{n + 1}") for n in range(40)] + [("t30", "t5"), ("r1", "r2"), ("r2", "r1")]
-    for read, written in loads:
+    chain = [(f"t{n}", f"t{n + 1}") for n in range(40)]
+    for read, written in [*chain, ("t30", "t5"), ("r1", "r2"), ("r2", "r1")]:
         plan = f"InsertIntoHiveTable {written}\n+- Scan parquet {read}"
         lines.append(_event("SQLExecutionStart", physicalPlanDescription=plan))
     return lines
@@ -116,7 +129,8 @@ _REWRITES = {
         FROM (SELECT * REPLACE (
                   if(container_id % 5 = 0, TIMESTAMP '2025-03-09 02:30:00'
                      + to_minutes(container_id % 4 * 30), requested_at) AS requested_at,
-                  if(container_id % 10 = 0, TIMESTAMP '2025-03-09 02:31:00', started_at) AS started_at,
+                  if(container_id % 10 = 0, TIMESTAMP '2025-03-09 02:31:00', started_at)
+                     AS started_at,
                   if(container_id % 10 = 0, TIMESTAMP '2025-03-09 02:31:00'
                      + to_seconds(container_id % 7 * 1740), ended_at) AS ended_at)
               FROM source)""",
@@ -154,7 +168,8 @@ _REWRITES = {
     "catalog_history": f"""
         SELECT * REPLACE (if(hash(entry_id, commit_version) % 9 = 0, 'D', op) AS op) FROM source
         UNION ALL BY NAME
-        SELECT 1 AS entry_id, n AS commit_version, TIMESTAMP '2025-03-03' + to_hours(n) committed_at,
+        SELECT 1 AS entry_id, n AS commit_version,
+               TIMESTAMP '2025-03-03' + to_hours(n) AS committed_at,
                ['I', 'U', 'U', 'D'][(hash(n) % 4)::int + 1] AS op, n // 7 AS row_count
         FROM range(1000) versions(n)""",
     "log_lines": """
@@ -164,7 +179,8 @@ _REWRITES = {
         FROM range(2200) lines(n)""",
     "landed_trades": """
         SELECT * FROM source UNION ALL
-        SELECT name, generate_subscripts($trades, 1), TIMESTAMP '2025-03-09 02:30:00', unnest($trades)
+        SELECT name, generate_subscripts($trades, 1), TIMESTAMP '2025-03-09 02:30:00',
+               unnest($trades)
         FROM unnest(['a b+%2F/é.csv', '_x.csv', 'other.CSV']) names(name)""",
     "event_log_lines": """
         SELECT * FROM source UNION ALL

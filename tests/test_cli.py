@@ -42,7 +42,8 @@ def test_a_warehouse_is_started_backed_up_and_restored(spark, tarn, data_dir, fo
 
 def test_a_watch_can_run_once(spark, frame, tarn, folder):
     frame("report_captures", (1, 1, at(), "/"), (2, 1, at(), "/a")).write.parquet(f"{folder}/in")
-    tarn("watch", f"{folder}/in", f"{folder}/out", "--once")
+    shown = tarn("watch", f"{folder}/in", f"{folder}/out", "--once")
+    assert shown.startswith("cluster 1  [2025-03-09 02:00:00]  live=n/a") and shown.count("\n") == 1
     assert rows_of(status_table(f"{folder}/out").read(spark), "path") == [("/",)]
 
 

@@ -72,10 +72,10 @@ def test_the_run_time_model_beats_the_mean_on_later_tasks(spark, data_dir, folde
     assert error < np.sqrt(((training.actual_ms.mean() - later.actual_ms) ** 2).mean())
     notes = SnapshotTable(spark, folder).notes()
     assert notes["held_out"]["root_mean_square_ms"] == pytest.approx(error)
-    assert set(regression.LinearModel(**notes["model"]).coefficients) == set(regression.TASK_VOLUMES)
+    assert tuple(regression.LinearModel(**notes["model"]).coefficients) == regression.TASK_VOLUMES
 
 
-def test_failures_of_later_containers_are_predicted_better_than_by_their_rate(spark, data_dir, folder):
+def test_later_failures_are_predicted_better_than_by_their_rate(spark, data_dir, folder):
     containers = read_table(spark, data_dir, "container_allocations")
     scores = failures.score_later_containers(containers, TRAINING_CUTOFF, folder).toPandas()
     assert scores.probability.between(0, 1).all()
@@ -93,7 +93,8 @@ def test_failures_of_later_containers_are_predicted_better_than_by_their_rate(sp
 
 
 def test_without_failures_to_learn_from_there_is_still_a_probability(frame, folder):
-    rows = [{"container_id": n, "requested_at": at(n), "started_at": at(), "exit_code": 0} for n in range(3)]
+    success = {"started_at": at(), "exit_code": 0}
+    rows = [{"container_id": n, "requested_at": at(n), **success} for n in range(3)]
     scores = failures.score_later_containers(frame("container_allocations", *rows), at(2), folder)
     assert rows_of(scores) == [(2, False, pytest.approx(0.25))]
 

@@ -37,8 +37,8 @@ def test_status_lines(frame, folder):
 
 
 def test_an_episode_spans_failed_polls_and_may_stay_open(frame):
-    readings = [0, 5, "?", 9, 9, 0, 2]
-    captures = [(n, 1, at(30 * n), "/", f"Under replicated blocks: {r}") for n, r in enumerate(readings)]
+    texts = [f"Under replicated blocks: {reading}" for reading in (0, 5, "?", 9, 9, 0, 2)]
+    captures = [(n, 1, at(30 * n), "/", text) for n, text in enumerate(texts)]
     assert rows_of(reports.backlog_episodes(frame("report_captures", *captures))) == [
         (1, at(30), 3, 9, at(90), at(150), pytest.approx(0.15)),
         (1, at(180), 1, 2, at(180), None, None),
@@ -70,7 +70,8 @@ def test_the_census_takes_the_last_of_a_repeated_name_and_copes_with_long_texts(
 
 
 def test_a_stack_trace_stays_with_its_record(frame):
-    texts = ["orphan", "25/03/09 02:00:00 ERROR A$b:  x: y", "\tat z", "", "25/02/30 02:00:00 INFO A: "]
+    no_such_day = "25/02/30 02:00:00 INFO A: "
+    texts = ["orphan", "25/03/09 02:00:00 ERROR A$b:  x: y", "\tat z", "", no_such_day]
     lines = [("f", 10 * n, None, None, text) for n, text in enumerate(texts)]
     assert rows_of(assemble_records(frame("log_lines", *lines, *lines))) == [
         ("f", 0, False, None, None, None, None, 1, "orphan"),
@@ -86,8 +87,8 @@ def test_the_nearest_configured_ancestor_sets_a_loggers_threshold(frame):
 
 
 def test_messages_that_differ_in_paths_numbers_and_case_share_a_signature(frame):
-    messages = ["Lost  /a/1 after 3 Tries ", "lost /b after 41 tries"]
-    lines = [("f", n, None, None, f"25/03/09 02:00:00 FATAL L: {m}") for n, m in enumerate(messages)]
+    texts = ["Lost  /a/1 after 3 Tries ", "lost /b after 41 tries"]
+    lines = [("f", n, None, None, f"25/03/09 02:00:00 FATAL L: {m}") for n, m in enumerate(texts)]
     signatures = count_signatures(frame("log_lines", *lines))
     assert rows_of(signatures, "signature", "records") == [("lost <path> after # tries", 2)]
 
@@ -107,7 +108,7 @@ def test_promotion_accounts_for_every_line_and_can_be_run_again(spark, frame, fo
 
     assert counts == promotion.Promotion(lines=5, kept=1, rejected=3, superseded=1)
     trades = promotion.processed_trades(spark, f"{folder}/processed")
-    assert rows_of(trades.read(), "trade_id", "market", "price", "side") == [(1, "ABC", 2.5, "sell")]
+    assert rows_of(trades.read(), *promotion.TRADE) == [(1, "ABC", at(), 2.5, 1, "sell")]
     assert {file.parent.name for file in data_files(trades.root)} == {"trade_date=2025-03-09"}
     rejected = SnapshotTable(spark, f"{folder}/processed/rejected").read()
     assert rows_of(rejected, "line_no", "reason") == [

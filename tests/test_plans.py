@@ -26,7 +26,7 @@ def shuffled_columns(plan: str) -> set[str]:
 
 def test_a_filtered_scan_reads_few_columns_and_pushes_its_filters_down(plan):
     text = plan("scan_large_containers")
-    read, pushed = (re.search(rf"{part}: (.*)", text)[1] for part in ("ReadSchema", "PushedFilters"))
+    read, pushed = re.search("ReadSchema.*", text)[0], re.search("PushedFilters.*", text)[0]
     assert "diagnostics" not in read and "tags" not in read
     assert all(name in pushed for name in ("requested_at", "queue", "memory_mb", "user_name"))
 

@@ -2,9 +2,10 @@
 
 import gzip
 import hashlib
+import random
 import subprocess
 import sys
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -26,7 +27,10 @@ from tests.rough_tables import AWKWARD_TEXTS
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "xml", "orc", "parquet"])
 def test_a_format_keeps_every_value(spark, frame, folder, file_format):
-    texts = [*AWKWARD_TEXTS, None, "text", '"', ",", "\n", " "]
+    texts = [*AWKWARD_TEXTS, None, "text", '"', ",", "\n", "\u2028"]
+    rng = random.Random(4)
+    alphabet = ['"', "'", ",", "\\", " ", "\t", "\n", "\r", "#", "<", "&", "N", "\x85", "\ufeff"]
+    texts += ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(2_000)]
     rows = [(text, n, Decimal("-0.00000001"), at(0, n), text) for n, text in enumerate(texts)]
     table = frame("text string, n int, d decimal(20,8), t timestamp_ntz, last string", *rows)
     formats.export_files(table, f"{folder}/files", file_format)
@@ -40,7 +44,8 @@ def test_malformed_records_are_kept_aside_with_their_text(spark, frame, folder):
     schema = frame("n int, text string").schema
     table = formats.load_files(spark, f"{folder}/in.csv", "csv", schema, f"{folder}/table")
     assert rows_of(table.accepted(), "n", "text") == [(1, "fine")]
-    assert rows_of(table.quarantined(), formats.RAW_RECORD) == [("2,too,many",), ("x,not a number",)]
+    kept_aside = rows_of(table.quarantined(), formats.RAW_RECORD)
+    assert kept_aside == [("2,too,many",), ("x,not a number",)]
     assert table.versions.notes() == {"accepted": 1, "quarantined": 2}
 
 
@@ -60,6 +65,18 @@ def test_a_failed_or_refused_write_leaves_the_last_version(spark, folder):
     assert (table.read(0).count(), table.read().count()) == (3, 5)
 
 
+def test_a_version_is_found_by_the_time_at_which_it_was_current(spark, folder):
+    table = SnapshotTable(spark, folder)
+    for size in (1, 2):
+        table.write(spark.range(size), notes={"size": size})
+    first, second = table.history().collect()
+    assert (first.version, second.notes) == (0, '{"size": 2}')
+    just_before = second.written_at - timedelta(microseconds=1)
+    assert (table.version_at(just_before), table.version_at(second.written_at)) == (0, 1)
+    with pytest.raises(FileNotFoundError):
+        table.version_at(datetime.min)
+
+
 def test_appending_evolves_only_on_request_and_leaves_old_files(spark, frame, folder):
     table = AppendTable(spark, folder)
     table.append(frame("a int, b string", (1, "x")))
@@ -84,7 +101,8 @@ def test_partitions_are_found_pruned_and_replaced_one_by_one(spark, frame, folde
         dataset.replace_partitions(frame("n int, day date", (9, tuesday)))
     assert rows_of(dataset.read()) == [(1, monday), (3, wednesday), (9, tuesday)]
     assert data_files(f"{folder}/day={monday}") == untouched
-    assert "PartitionFilters: [isnotnull(day" in plan_of(dataset.read().where(F.col("day") == monday))
+    one_day = dataset.read().where(F.col("day") == monday)
+    assert "PartitionFilters: [isnotnull(day" in plan_of(one_day)
 
 
 def test_a_database_table_is_replaced_and_read_whole_whatever_the_bounds(spark, frame):

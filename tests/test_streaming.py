@@ -8,6 +8,7 @@ import pytest
 
 from tarn.sources.versions import AppendTable
 from tarn.streaming import applications, ingest, nodes, wallets, windows
+from tarn.streaming.sinks import InsertOnce, Upserts
 from tests.helpers import at, data_files, rows_of
 
 
@@ -90,6 +91,26 @@ def test_a_heartbeat_keeps_its_first_delivery_however_late_the_next(spark, strea
     assert rows_of(stored, "received_at", "transfers") == [(at(1), None)]
 
 
+def test_a_batch_is_checked_against_all_versions_of_its_days_and_no_others(spark, frame, folder):
+    sink = InsertOnce(folder, ["n"], "t")
+    monday, tuesday = at(), at(86_400)
+    batches = [[(1, monday)], [(2, tuesday)], [], [(3, monday)], [(1, monday), (3, monday)]]
+    for number, rows in enumerate(batches):
+        sink.write(frame("n int, t timestamp_ntz", *rows), number)
+    assert rows_of(sink.read(spark), "n") == [(1,), (2,), (3,)]
+    spans = AppendTable(spark, folder).notes()["days"]
+    assert spans == {"2025-03-09": [0, 4], "2025-03-10": [1, 1]}
+
+
+def test_upserts_are_read_from_their_latest_full_version_on(spark, frame, folder):
+    sink = Upserts(folder, ["key"], full_every=2)
+    for number, key in enumerate("abacd"):
+        sink.write(frame("key string, n int", (key, number)), number)
+    assert rows_of(sink.read(spark, 3)) == [("a", 2), ("b", 1), ("c", 3)]
+    assert rows_of(sink.read(spark)) == [("a", 2), ("b", 1), ("c", 3), ("d", 4)]
+    assert all("version=4" in path for path in sink.read(spark).inputFiles())
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, stream):
     job = stream("node_heartbeats", windows.track_transfers)
     job.deliver(beat(1, at(3600), transfers=1))
@@ -136,7 +157,7 @@ def test_alerts_are_neither_lost_nor_repeated(spark, frame, stream):
     job.deliver(*[beat(1, at(), used_bytes=used, capacity_bytes=100) for used in (99, 100, 100)])
     job.crash_before_commit()
     job.deliver(beat(2, at(), used_bytes=2**62, capacity_bytes=2**62))
-    alerts = spark.read.parquet(job.destination)
+    alerts = nodes.disk_alerts(spark, job.destination)
     assert rows_of(alerts, "node_id", "host") == [(1, "known"), (1, "known"), (2, None)]
 
 
@@ -161,7 +182,8 @@ def test_history_counts_each_id_once_and_prefers_the_earliest_line(spark, stream
     job = stream("event_log_lines", applications.refresh_history)
     job.deliver(event(5, "ApplicationStart", {"User": "late"}), task(6, 1), task(7, 32_769))
     job.crash_before_commit()
-    job.deliver(event(1, "ApplicationStart", {"User": "u"}), event(9, "ApplicationEnd", {}), task(8, 1))
+    start, end = event(1, "ApplicationStart", {"User": "u"}), event(9, "ApplicationEnd", {})
+    job.deliver(start, end, task(8, 1))
     history = applications.application_history(job.destination).read(spark)
     assert rows_of(history, "user_name", "completed", "jobs", "tasks") == [("u", True, 0, 2)]
 
@@ -191,6 +213,6 @@ def test_each_batch_is_one_version_and_a_delete_outlives_older_updates(spark, st
     job.crash_before_commit()
     job.deliver((4, 1, "U", at(4)), (5, 2, "U", at(5)), (6, 3, "D", at(6)), (7, None, "U", at()))
     log = wallets.wallet_log(spark, job.destination)
-    assert AppendTable(spark, job.destination).versions() == [0, 1]
+    assert AppendTable(spark, f"{job.destination}/log").versions() == [0, 1]
     assert rows_of(log.state(0), "wallet_id", "change_id") == [(2, 2), (3, 3)]
     assert rows_of(log.state(), "wallet_id", "change_id") == [(2, 5)]

@@ -43,7 +43,8 @@ def test_a_program_gets_nulls_and_can_fail_the_job(frame):
 
 
 def test_words_are_runs_of_letters_and_numbers_in_any_script(frame):
-    documents = frame("doc_id long, text string", (1, "Été_été 市場² ΟΔΟΣ"), (2, "été,ÉTÉ"), (3, None))
+    texts = [(1, "Été_été 市場² ΟΔΟΣ"), (2, "été,ÉTÉ"), (3, None)]
+    documents = frame("doc_id long, text string", *texts)
     assert rows_of(words.word_counts(words.inverted_index(documents))) == [
         ("été", 4, 2, 1),
         ("οδος", 1, 1, 1),

@@ -1,10 +1,12 @@
 """Edits, merges and change logs."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.functions.times import moment
 from tarn.sources.versions import SchemaMismatchError, SnapshotTable
 from tarn.versioned import constraints, edits, merge, wallets
 from tarn.versioned.changelog import ChangeLog, ExpiredVersionError, roll_back
@@ -32,8 +34,9 @@ def log(frame):
         (2, 3, "I", "c", 5),
         (1, 3, "U", "b", None),
     ]
-    schema = "id int, commit_version long, op string, name string, size long, committed_at timestamp_ntz"
-    return ChangeLog(frame(schema, *[(*change, at(change[1])) for change in changes]), ["id"])
+    rows = frame("id int, commit_version long, op string, name string, size long", *changes)
+    committed_at = moment(at()) + F.lit(timedelta(seconds=1)) * F.col("commit_version")
+    return ChangeLog(rows.withColumn("committed_at", committed_at), ["id"])
 
 
 def state(log: ChangeLog, version: int | None = None) -> list[tuple]:

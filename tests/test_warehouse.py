@@ -46,7 +46,8 @@ def test_an_empty_table_is_loaded_in_its_own_partitioning(spark, frame, folder):
     name = unique_name("lake")
     catalog.create_database(spark, name, f"{folder}/it's a lake")
     spark.sql(f"CREATE TABLE {name}.t (n int, part int) USING parquet PARTITIONED BY (part)")
-    started = bootstrap.start_warehouse(spark, folder, name, {"t": frame("part int, n int", (1, 2))})
+    sources = {"t": frame("part int, n int", (1, 2))}
+    started = bootstrap.start_warehouse(spark, folder, name, sources)
     assert started == [("t", "loaded", 1)] and rows_of(spark.table(f"{name}.t")) == [(2, 1)]
     assert catalog.partition_columns(spark, f"{name}.t") == ["part"]
     stored = data_files(f"{folder}/it's a lake")
@@ -78,7 +79,7 @@ def test_a_stopped_backup_is_ignored_until_it_is_run_again(spark, database, fold
 
 
 def test_a_database_comes_back_with_its_partitions_and_empty_tables(spark, frame, database, folder):
-    rows = frame("t timestamp_ntz, tags array<string>, part int", (at(), [None], 1), (None, None, None))
+    rows = frame("t timestamp_ntz, tags array<string>, part int", (at(), [None], 1), {})
     catalog.save_table(rows, f"{database}.parted", ["part"])
     catalog.save_table(rows.limit(0), f"{database}.bare", ["part"])
     backup.back_up_database(spark, database, folder, NOON)
@@ -136,7 +137,8 @@ def test_compaction_keeps_the_rows_and_splits_only_large_folders(spark, as_at_sc
     rows.write.parquet(f"{folder}/small", partitionBy="part")
     target = sum(file.stat().st_size for file in data_files(f"{folder}/small/part=0")) // 3 + 1
 
-    compacted = layout.compact(spark.read.parquet(f"{folder}/small"), f"{folder}/big", ["part"], target)
+    fragments = spark.read.parquet(f"{folder}/small")
+    compacted = layout.compact(fragments, f"{folder}/big", ["part"], target)
     assert rows_of(compacted) == rows_of(rows)
     assert rows_of(layout.files_per_folder(compacted, ["part"], "files")) == [(0, 3), (1, 1)]
 
