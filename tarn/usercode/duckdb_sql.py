@@ -69,7 +69,8 @@ WITH daily AS (
     GROUP BY ALL
 ), filled AS (
     SELECT cluster_id, day, coalesce(n, 0) AS containers
-    FROM (SELECT cluster_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::date day
+    FROM (SELECT cluster_id,
+                 unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::date AS day
           FROM daily GROUP BY cluster_id)
     LEFT JOIN daily USING (cluster_id, day)
 )

@@ -68,7 +68,7 @@ def _embedded_session(context: SparkContext) -> SparkSession:
         {
             "spark.sql.catalogImplementation": "hive",
             "spark.sql.warehouse.dir": new_folder(plain, "warehouse"),
-            "spark.hadoop.javax.jdo.option.ConnectionURL": embedded_database_url(plain),
+            "javax.jdo.option.ConnectionURL": embedded_database_url(plain),
             "spark.sql.shuffle.partitions": plain.conf.get("spark.sql.shuffle.partitions"),
         }
     )

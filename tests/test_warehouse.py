@@ -170,6 +170,13 @@ def test_pages_of_files_fit_together(spark, data_dir):
     assert pages == rows_of(largest_files(blocks, 14))
 
 
+def test_the_embedded_hive_catalog_leaves_nothing_in_the_working_directory(spark):
+    before = set(Path.cwd().iterdir())
+    session = hive.hive_session(spark)
+    assert session.catalog.databaseExists(catalog.new_database(session, "test"))
+    assert set(Path.cwd().iterdir()) == before
+
+
 def test_a_compiled_function_is_gone_after_its_block(spark):
     session = hive.hive_session(spark)
     with hive.compiled_function(session, hive.MASK_CLASS) as mask:
