@@ -46,6 +46,7 @@ def total(value: ColumnOrName) -> Running:
         column(value),
         lambda values, window: F.sum(values).over(_so_far(window)),
         lambda earlier, later: or_zero(earlier) + or_zero(later),
+        or_zero,
     )
 
 
@@ -126,15 +127,15 @@ def scan(
     local = checkpoint(
         in_slices(rows, [*keys, *order]).withColumns({**folded, "_closes_part": closes_part})
     )
-    same_part = all_of(F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in [SLICE, *keys])
-    # There are at most two carried rows per slice, however many rows and keys there are.
-    joined = local.join(F.broadcast(_carried(local, keys, figures)), same_part, "left")
-    return joined.select(
+    states = {name: F.col(name) for name in figures}
+    if not local.where(F.col(SLICE) > 0).isEmpty():
+        same_part = all_of(F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in [SLICE, *keys])
+        # There are at most two carried rows per slice, however many rows and keys there are.
+        local = local.join(F.broadcast(_carried(local, keys, figures)), same_part, "left")
+        states = {n: figures[n].merge(F.col(f"_carried{n}"), own) for n, own in states.items()}
+    return local.select(
         *[name for name in rows.columns if name not in figures],
-        *[
-            figure.finish(figure.merge(F.col(f"_carried{name}"), F.col(name))).alias(name)
-            for name, figure in figures.items()
-        ],
+        *[figure.finish(states[name]).alias(name) for name, figure in figures.items()],
     )
 
 

@@ -58,6 +58,10 @@ class Storage:
         system.mkdirs(located.getParent())
         if not system.rename(self._path_class(source), located):
             raise OSError(f"Could not move {source} to {target}")
+        # If another writer took the name just now, Hadoop has moved the folder into theirs.
+        nested = self._path_class(located, self._path_class(source).getName())
+        if system.getFileStatus(located).isDirectory() and system.exists(nested):
+            raise FileExistsError(target)
 
     def _locate(self, path: str):
         located = self._path_class(path)

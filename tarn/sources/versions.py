@@ -1,8 +1,9 @@
 """Parquet tables that change only by gaining a numbered folder.
 
-A write goes to a hidden folder, which is renamed to ``version=N`` when it is complete. A job
-that is stopped halfway thus leaves the table as it was, and no job ever deletes data. This
-takes one writer per table and a file system that renames folders in one step, as HDFS does.
+A write goes to a hidden folder, which is renamed to ``table_version=N`` when it is complete.
+A job that is stopped halfway thus leaves the table as it was, and no job ever deletes data. Of
+two writers that want the same number, the second fails. This takes a file system that renames
+a folder in one step, as HDFS does.
 """
 
 import json
@@ -20,8 +21,8 @@ from tarn.plans.sizing import gather_for_folders
 from tarn.plans.workspace import unique_name
 from tarn.sources.storage import Storage
 
-VERSION = "_version"
-_FOLDER_PREFIX = "version="
+VERSION = "table_version"
+_FOLDER_PREFIX = f"{VERSION}="
 _DETAILS_FILE = "_commit.json"
 
 Review = Callable[[DataFrame], Mapping[str, Any] | None]
@@ -121,6 +122,7 @@ class SnapshotTable(_NumberedFolders):
         self,
         rows: DataFrame,
         *,
+        replaces: int | None = None,
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
         review: Review | None = None,
@@ -128,12 +130,15 @@ class SnapshotTable(_NumberedFolders):
     ) -> int:
         """Make the rows the next version, and return its number.
 
-        ``review`` sees the written rows before any reader can. It may raise to refuse them,
-        or return further notes. ``keep_layout`` writes the partitions of ``rows`` as they are.
+        ``replaces`` is the version that the rows were made from; the write fails if another
+        has followed it in the meantime. ``review`` sees the written rows before any reader can,
+        and may raise to refuse them or return further notes. ``keep_layout`` writes the
+        partitions of ``rows`` as they are.
         """
         if not keep_layout:
             rows = gather_for_folders(rows, list(partition_by))
-        return self._commit(rows, None, partition_by, notes, review)
+        version = None if replaces is None else replaces + 1
+        return self._commit(rows, version, partition_by, notes, review)
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
@@ -174,10 +179,9 @@ class AppendTable(_NumberedFolders):
         ``with_version`` adds each row's version as the column ``VERSION``.
         """
         schema = self.schema(max(versions) if versions else None)
-        stored = StructType([*schema, StructField("version", LongType())])
+        stored = StructType([*schema, StructField(VERSION, LongType())])
         folders = [self.root] if versions is None else map(self.folder, versions)
         rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders)
-        rows = rows.withColumnRenamed("version", VERSION)
         return rows.select(*schema.names, *([VERSION] if with_version else []))
 
 

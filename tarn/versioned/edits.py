@@ -5,7 +5,7 @@ writes a new version without a shuffle. An update or delete that finds no row wr
 A row for which a condition is null does not meet it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tarn.functions.columns import holds
 from tarn.sources.versions import SchemaMismatchError, SnapshotTable, conform
 
+Commit = Callable[[DataFrame, Callable[[], Mapping[str, int]]], None]
+
 
 def create_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> SnapshotTable:
     """Start a table with the rows as its first version."""
@@ -26,20 +28,20 @@ def create_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -
 def update(table: SnapshotTable, where: Column, assignments: Mapping[str, Column]) -> int:
     """Assign values in the rows that meet the condition. Every value sees the row as it was."""
     check_columns(table, assignments)
-    rows = table.read()
+    rows, commit = begin(table, "update")
     assigned = {
         name: F.when(where, value.cast(rows.schema[name].dataType)).otherwise(F.col(name))
         for name, value in assignments.items()
     }
     if updated := rows.where(where).count():
-        _commit(table, rows.withColumns(assigned), operation="update", updated=updated)
+        commit(rows.withColumns(assigned), lambda: {"updated": updated})
     return updated
 
 
 def delete(table: SnapshotTable, where: Column) -> int:
-    rows = table.read()
+    rows, commit = begin(table, "delete")
     if deleted := rows.where(where).count():
-        _commit(table, rows.where(~holds(where)), operation="delete", deleted=deleted)
+        commit(rows.where(~holds(where)), lambda: {"deleted": deleted})
     return deleted
 
 
@@ -48,18 +50,36 @@ def replace_where(table: SnapshotTable, where: Column, rows: DataFrame) -> int:
 
     If a new row does not meet it, nothing is written: a second run would not replace that row.
     """
-    old, new = table.read(), conform(rows, table.schema())
+    old, commit = begin(table, "replace")
+    new = conform(rows, old.schema)
     if not new.where(~holds(where)).isEmpty():
         raise ValueError("Some of the new rows lie outside the slice that they are to replace")
     deleted = old.where(where).count()
-    _commit(table, old.where(~holds(where)).unionByName(new), operation="replace", deleted=deleted)
+    commit(old.where(~holds(where)).unionByName(new), lambda: {"deleted": deleted})
     return deleted
 
 
+def begin(table: SnapshotTable, operation: str) -> tuple[DataFrame, Commit]:
+    """The table's rows, and a function that writes their edited form as the next version.
+
+    That function is given the counts to record once the rows are written. It fails if
+    someone else has changed the table since the rows were read.
+    """
+    version, partition_by = table.latest_version(), table.partition_columns()
+
+    def commit(rows: DataFrame, counts: Callable[[], Mapping[str, int]]) -> None:
+        table.write(
+            rows,
+            replaces=version,
+            partition_by=partition_by,
+            notes={"operation": operation},
+            review=lambda _: counts(),
+            keep_layout=True,
+        )
+
+    return table.read(version), commit
+
+
 def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> None:
     if unknown := set(assignments) - set(table.schema().names):
         raise SchemaMismatchError(f"Unknown columns: {', '.join(sorted(unknown))}")
-
-
-def _commit(table: SnapshotTable, rows: DataFrame, **notes: str | int) -> None:
-    table.write(rows, partition_by=table.partition_columns(), notes=notes, keep_layout=True)

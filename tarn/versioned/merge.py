@@ -15,7 +15,7 @@ from tarn.functions.columns import any_of
 from tarn.plans.sizing import gather_for_folders
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import SnapshotTable
-from tarn.versioned.edits import check_columns
+from tarn.versioned.edits import begin, check_columns
 
 _OUTCOME = "_outcome"
 _COUNTED = ("inserted", "updated", "deleted")
@@ -76,7 +76,8 @@ def merge(
     """
     for clause in clauses:
         check_columns(table, clause.values)
-    keys, target, source = list(keys), table.read(), checkpoint(source)
+    keys, source = list(keys), checkpoint(source)
+    target, commit = begin(table, "merge")
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
     if not repeated.isEmpty() and (clash := repeated.join(target, keys, "semi").first()):
         raise AmbiguousMergeError(f"More than one source row matches a target row: {clash}")
@@ -92,17 +93,11 @@ def merge(
         .select(*[_merged(column, clauses) for column in target.schema], outcome.alias(_OUTCOME))
     )
     # Counting after the last shuffle keeps a task that is run again from counting twice.
-    counts, partition_by = Observation(), table.partition_columns()
-    rows = gather_for_folders(judged, partition_by).observe(
+    counts = Observation()
+    rows = gather_for_folders(judged, table.partition_columns()).observe(
         counts, *[F.count_if(F.col(_OUTCOME) == name).alias(name) for name in _COUNTED]
     )
-    table.write(
-        rows.where(F.col(_OUTCOME) != "deleted").drop(_OUTCOME),
-        partition_by=partition_by,
-        notes={"operation": "merge"},
-        review=lambda _: counts.get,
-        keep_layout=True,
-    )
+    commit(rows.where(F.col(_OUTCOME) != "deleted").drop(_OUTCOME), lambda: counts.get)
     return counts.get
 
 

@@ -25,7 +25,7 @@ def series(count: int) -> list[tuple]:
     return [(rng.choice(KEYS), n, rng.choice([None, *range(-3, 9)])) for n in range(count)]
 
 
-@pytest.mark.parametrize(("count", "slices"), [(300, 4), (40, 25)])
+@pytest.mark.parametrize(("count", "slices"), [(300, 4), (40, 25), (40, 1)])
 def test_scan_equals_a_loop_over_each_series(spark, frame, count, slices):
     rows = series(count)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):

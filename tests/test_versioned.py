@@ -12,7 +12,7 @@ from tarn.versioned import constraints, edits, merge, wallets
 from tarn.versioned.changelog import ChangeLog, ExpiredVersionError, roll_back
 from tarn.versioned.merge import Found
 from tarn.versioned.totals import StoredTotals
-from tests.helpers import at, rows_of
+from tests.helpers import at, data_files, rows_of
 
 PAIRS = "key int, value int"
 
@@ -59,6 +59,21 @@ def test_a_delete_keeps_rows_for_which_its_condition_is_unknown(table):
     assert [edits.delete(table, F.lit(True)) for _ in range(2)] == [1, 0]
 
 
+def test_of_two_edits_of_the_same_version_the_later_one_fails(table):
+    rows, commit = edits.begin(table, "slow")
+    edits.delete(table, F.col("key") == 1)
+    with pytest.raises(FileExistsError):
+        commit(rows, dict)
+    assert table.read().count() == 2
+
+
+def test_a_merge_keeps_the_tables_partitioning(frame, folder):
+    table = edits.create_table(frame(PAIRS, (1, 10), (2, 20)), folder, ["value"])
+    clauses = [merge.update(Found.IN_BOTH, merge.from_source("value"))]
+    assert merge.merge(table, frame(PAIRS, (1, 20)), ["key"], clauses)["updated"] == 1
+    assert {file.parent.name for file in data_files(table.folder(1))} == {"value=20"}
+
+
 def test_a_slice_takes_only_rows_that_lie_in_it(table, frame):
     in_slice = F.col("key") >= 2
     for outside in (1, None):
