@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarn.functions.times import micros
+from tarn.plans.sizing import shuffle_partitions
 from tarn.plans.workspace import is_on_one_machine
 from tarn.session import temporary_settings
 from tarn.sources.schemas import SCHEMAS
@@ -69,9 +70,10 @@ def _start(
         writer = writer.trigger(processingTime=duration(interval))
     # Unless the session says otherwise, state lives on disk and only its changes are uploaded.
     defaults = {_PROVIDER: _ROCKSDB, _UPLOAD_CHANGES: "true"}
-    if is_on_one_machine(spark):
-        # Every partition of the state costs files in every batch; Spark's default is 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     chosen = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+    if is_on_one_machine(spark):
+        # Each partition of the state costs files in every batch, and one machine cannot grow.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        chosen["spark.sql.shuffle.partitions"] = str(partitions)
     with temporary_settings(spark, {**chosen, **settings}):
         return writer.option("checkpointLocation", checkpoint_folder(destination)).start()

@@ -3,6 +3,10 @@
 The reports, logs and trades are made up for the tests, and many are broken on purpose.
 """
 
+import json
+import random
+from contextlib import suppress
+
 import pytest
 
 from tarn.health import reports
@@ -61,6 +65,36 @@ def test_only_whole_json_objects_are_events_and_the_rest_is_quarantined(spark, f
     assert table.versions.notes() == {"accepted": 2, "quarantined": len(bad)}
 
 
+def test_damaged_lines_are_judged_as_a_strict_json_parser_judges_them(frame, folder):
+    intact = (
+        '{"Event":"SparkListenerTaskEnd","Stage ID":3,"Other":[1.5,{"a":"\\u00e9\\n"},null],'
+        '"Task Info":{"Failed":true,"Task ID":12},"Job ID":7}'
+    )
+    rng, texts = random.Random(6), []
+    for _ in range(5_000):
+        text = intact
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(text) + 1)
+            inserted = rng.choice(["", "", "\t", *'{}[]",:\\ 0-.e\''])
+            text = text[:place] + inserted + text[place + rng.choice([0, 1, 1, 9, 99]) :]
+        texts.append(text)
+
+    def integer(holder, name):
+        value = holder.get(name) if isinstance(holder, dict) else None
+        return value if type(value) is int else None
+
+    expected = []
+    for number, text in enumerate(texts):
+        with suppress(ValueError):
+            event = json.loads(text)
+            if isinstance(event, dict) and isinstance(event.get("Event"), str):
+                ids = integer(event, "Job ID"), integer(event, "Stage ID")
+                expected.append((number, *ids, integer(event.get("Task Info"), "Task ID")))
+    lines = frame("event_log_lines", *[("app", 1, n, text) for n, text in enumerate(texts)])
+    loaded = events.load_events(lines, folder)
+    assert rows_of(loaded, "line_no", "job_id", "stage_id", "task_id") == expected
+
+
 def test_the_census_takes_the_last_of_a_repeated_name_and_copes_with_long_texts(frame):
     long_text = "\\\\n" * 200_000
     line = f'{{"Event":1,"a":[],"\\u0061":"5","b":{{"c":1,"c":2}},"Event":"E","d":"{long_text}"}}'

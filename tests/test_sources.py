@@ -30,6 +30,8 @@ def test_a_format_keeps_every_value(spark, frame, folder, file_format):
     texts = [*AWKWARD_TEXTS, None, "text", '"', ",", "\n", "\u2028"]
     rng = random.Random(4)
     alphabet = ['"', "'", ",", "\\", " ", "\t", "\n", "\r", "#", "<", "&", "N", "\x85", "\ufeff"]
+    if file_format != "xml":
+        alphabet += ["\x00", "\x01", "\x1a"]
     texts += ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(2_000)]
     rows = [(text, n, Decimal("-0.00000001"), at(0, n), text) for n, text in enumerate(texts)]
     table = frame("text string, n int, d decimal(20,8), t timestamp_ntz, last string", *rows)
