@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.times import utc_now
 from tarn.health import namespace, reports
-from tarn.jobs import AREAS, all_jobs, jobs_of
+from tarn.jobs import all_jobs, describe_jobs
 from tarn.session import build_session
 from tarn.sources import log_folders
 from tarn.sources.database import DatabaseTable
@@ -175,10 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for area in AREAS:
-            print(area)
-            for name, job in jobs_of(area).items():
-                print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
+        print(describe_jobs())
         return
 
     settings = dict(pair.split("=", 1) for pair in args.conf)

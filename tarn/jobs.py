@@ -39,3 +39,16 @@ def jobs_of(area: str) -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
+
+
+def describe_jobs() -> str:
+    """What each job gives, as Markdown. ``docs/jobs.md`` is a copy of it."""
+    lines = ["# Jobs"]
+    for area in AREAS:
+        lines += ["", f"## {area}", "", _summary(import_module(f"tarn.{area}")), ""]
+        lines += [f"- `{name}`: {_summary(job)}" for name, job in jobs_of(area).items()]
+    return "\n".join(lines)
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]

@@ -16,6 +16,7 @@ Point = list[float]
 
 
 def application_traits(containers: DataFrame) -> DataFrame:
+    """The ``TRAITS`` of each application, from its containers that ran and had memory."""
     run_seconds = F.sum(elapsed_seconds("started_at", "ended_at")).cast("double")
     return (
         containers.where(has_run() & (F.col("memory_mb") > 0))

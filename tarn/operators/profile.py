@@ -1,6 +1,6 @@
 """Statistics for each column of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
         ]
         return F.struct(F.lit(name).alias("column_name"), *values)
 
-    def extreme(aggregate) -> Column:
+    def extreme(aggregate: Callable[[str], Column]) -> Column:
         return F.coalesce(*[_as_text(aggregate(slot), kind) for slot, kind in slots.items()])
 
     has_value = any_of(F.col(slot).isNotNull() for slot in slots)

@@ -1,20 +1,25 @@
 """The declared schema of every input table. All times are UTC, stored without a zone."""
 
 SCHEMAS = {
+    # Lines of the applications' event logs; each should be one JSON object.
     "event_log_lines": "app_id string, file_no int, line_no bigint, line string",
+    # The raw output of the three probes that a replication watcher runs at each poll.
     "report_captures": (
         "capture_id bigint, cluster_id bigint, polled_at timestamp_ntz, path string, "
         "admin_text string, fsck_text string, safemode_text string"
     ),
+    # Worker nodes, with the memory and cores that they offer to containers.
     "datanodes": (
         "node_id bigint, cluster_id bigint, host string, rack string, state string, "
         "memory_mb bigint, vcores int, labels array<string>, "
         "hardware struct<model: string, disk_gb: bigint>"
     ),
+    # Due every three seconds; a beat may be delivered late or more than once.
     "node_heartbeats": (
         "node_id bigint, cluster_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, "
         "used_bytes bigint, capacity_bytes bigint, transfers int"
     ),
+    # The blocks that should exist, and then those that the nodes report holding.
     "fs_blocks": (
         "block_id bigint, cluster_id bigint, path string, block_index int, size_bytes bigint, "
         "target_replicas int, owner_name string, modified_at timestamp_ntz"
@@ -22,19 +27,23 @@ SCHEMAS = {
     "block_replicas": (
         "block_id bigint, node_id bigint, replica_bytes bigint, reported_at timestamp_ntz"
     ),
+    # One row per container. It has no start if never granted, and no end while it runs.
     "container_allocations": (
         "container_id bigint, cluster_id bigint, app_id string, queue string, user_name string, "
         "is_master boolean, node_id bigint, requested_at timestamp_ntz, "
         "started_at timestamp_ntz, ended_at timestamp_ntz, memory_mb bigint, vcores int, "
         "peak_memory_mb bigint, exit_code int, tags array<string>, diagnostics string"
     ),
+    # Lines of text logs, and lines of the comma-separated files dropped into the raw zone.
     "log_lines": "log_file string, line_no bigint, app_id string, logger string, line string",
     "landed_trades": "file_name string, line_no bigint, landed_at timestamp_ntz, line string",
+    # The change log of a table that lists the warehouse's partitions.
     "catalog_history": (
         "entry_id bigint, commit_version bigint, committed_at timestamp_ntz, op string, "
         "table_name string, partition_name string, row_count bigint, total_bytes bigint, "
         "owner_name string"
     ),
+    # A mutable table, and the changes that arrive for it.
     "wallets": (
         "wallet_id bigint, asset string, balance decimal(20,8), status string, note string, "
         "updated_at timestamp_ntz"
@@ -43,6 +52,7 @@ SCHEMAS = {
         "change_id bigint, wallet_id bigint, op string, changed_at timestamp_ntz, asset string, "
         "balance decimal(20,8), status string, note string, tier int"
     ),
+    # Data that users keep in the lake: sales, click events, texts and vectors.
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": (

@@ -73,6 +73,7 @@ def follow_liveness(
 
 
 def node_transitions(spark: SparkSession, destination: str) -> DataFrame:
+    """Each change of a node to 'live' or 'dead', with the time at which it took effect."""
     rows = AppendTable(spark, destination).read().where(F.col("kind") == _TRANSITION)
     return rows.select("node_id", F.col("at").alias("changed_at"), "new_state")
 

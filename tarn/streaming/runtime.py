@@ -15,11 +15,16 @@ from tarn.sources.storage import Storage
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _UPLOAD_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def open_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Follow the Parquet files below a folder, which have the schema of the named table."""
+    """Follow the Parquet files below a folder, which have the schema of the named table.
+
+    A file must be complete when it appears. Spark passes over one that is dated more than a
+    week before the newest it has seen.
+    """
     if not Storage(spark).exists(folder):
         raise FileNotFoundError(f"Cannot follow {table}: there is no folder {folder}")
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
@@ -53,7 +58,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch and its number to ``write``, which may see a batch again after a crash."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(write)
-    return _start(rows.sparkSession, writer, destination, interval, {})
+    # These jobs hold no result back, so a batch without rows would have nothing to write.
+    return _start(rows.sparkSession, writer, destination, interval, {_EMPTY_BATCHES: "false"})
 
 
 def _start(

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.columns import ColumnOrName
 from tarn.functions.numbers import or_zero, sum_or_zero
 from tarn.functions.times import format_seconds, moment
 from tarn.operators.joins import lookup
@@ -18,6 +19,7 @@ SKETCH_PRECISION = 14
 
 
 def daily_summary(containers: DataFrame) -> DataFrame:
+    """Containers, failures, run time and largest size per day, cluster and queue."""
     return containers.groupBy(request_day(), "cluster_id", "queue").agg(
         F.count("*").alias("containers"),
         F.count_if(has_failed()).alias("failed"),
@@ -29,11 +31,11 @@ def daily_summary(containers: DataFrame) -> DataFrame:
 def local_daily_usage(containers: DataFrame, zone: str) -> DataFrame:
     """Exact numbers of applications, users and nodes per cluster and calendar day in ``zone``."""
 
-    def local(time):
+    def local(time: ColumnOrName) -> Column:
         return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
-    days = containers.groupBy("cluster_id", local("requested_at").cast("date").alias("local_day"))
-    return days.agg(
+    local_day = local("requested_at").cast("date").alias("local_day")
+    return containers.groupBy("cluster_id", local_day).agg(
         F.date_sub("local_day", F.weekday("local_day")).alias("week_start"),
         (F.weekday("local_day") + 1).alias("weekday"),
         F.right(format_seconds(local(F.min("requested_at"))), F.lit(8)).alias("first_local_time"),
@@ -45,7 +47,7 @@ def local_daily_usage(containers: DataFrame, zone: str) -> DataFrame:
 def daily_sketches(containers: DataFrame) -> DataFrame:
     """Per day, small summaries of the applications, users and nodes seen, which can be merged."""
 
-    def sketch(source: str):
+    def sketch(source: str) -> Column:
         # A sketch ignores the empty text, but not its hash.
         hashed = F.when(F.col(source).isNotNull(), F.xxhash64(source))
         return F.hll_sketch_agg(hashed, SKETCH_PRECISION)
@@ -103,6 +105,7 @@ def queues_side_by_side(containers: DataFrame) -> DataFrame:
 
 
 def queues_as_rows(side_by_side: DataFrame) -> DataFrame:
+    """The long form of ``queues_side_by_side``, with its zeros."""
     return side_by_side.unpivot(["cluster_id", "day"], None, "queue_column", "containers")
 
 

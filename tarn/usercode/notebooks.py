@@ -42,6 +42,7 @@ def analyse_groups(
 
 
 def daily_counts(containers: "ps.DataFrame") -> "ps.DataFrame":
+    """Containers per cluster and day on which it had a request."""
     containers = containers.assign(day=containers["requested_at"].dt.date)
     return containers.groupby(["cluster_id", "day"]).size().to_frame("containers")
 

@@ -3,7 +3,7 @@
 A change costs only its own rows, so this suits tables that change often.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tarn.functions.columns import holds
 from tarn.functions.numbers import or_zero
 from tarn.functions.times import moment
+from tarn.operators.joins import lookup
 from tarn.operators.latest import last_per_key
 from tarn.operators.ordered import following, previous, scan, total
+from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import AppendTable
 
 VERSION, TIME, OP = "commit_version", "committed_at", "op"
@@ -65,7 +67,8 @@ class ChangeLog:
         return [name for name in self.rows.columns if name not in {*self.keys, VERSION, TIME, OP}]
 
     def latest_version(self) -> int | None:
-        return self.rows.agg(F.max(VERSION)).first()[0]
+        newest = self.rows.agg(F.max(VERSION)).first()[0]
+        return self.base_version if newest is None else newest
 
     def state(self, version: int | None = None, time: datetime | None = None) -> DataFrame:
         """The table as of a version or a time, both inclusive; by default as it is now."""
@@ -183,22 +186,52 @@ def operation(was_present: Column, is_present: Column) -> Column:
     return F.when(~is_present, DELETE).when(holds(was_present), UPDATE).otherwise(INSERT)
 
 
+def upsert(
+    table: AppendTable, rows: DataFrame, time: datetime, is_delete: Column | None = None
+) -> int:
+    """Append the rows as the log's next version, and return its number.
+
+    Each row replaces or inserts its key, or deletes it if it meets ``is_delete``. Only the
+    history of those keys is shuffled.
+    """
+    rows = checkpoint(rows)
+    stays = F.lit(True) if is_delete is None else ~holds(is_delete)
+
+    def changes(log: ChangeLog) -> DataFrame:
+        keys = list(log.keys)
+        if repeated := rows.groupBy(*keys).count().where(F.col("count") > 1).first():
+            raise ValueError(f"A version can change a key only once: {repeated}")
+        course = lookup(log.rows.select(*keys, VERSION, OP), rows.select(*keys), keys, "semi")
+        present = replace(log, rows=course).state().select(*keys, F.lit(True).alias("_present"))
+        return rows.join(present, keys, "left").select(
+            *keys,
+            operation(F.col("_present"), stays).alias(OP),
+            *[F.when(stays, F.col(name)).alias(name) for name in log.values],
+        )
+
+    return _append_version(table, changes, time, {"operation": "upsert"})
+
+
 def roll_back(table: AppendTable, version: int, time: datetime) -> int:
     """Append a version that makes the table what it was at ``version``, and return its number.
 
     History is kept, so the rollback can itself be rolled back.
     """
-    log = ChangeLog.open(table)
+
+    def changes(log: ChangeLog) -> DataFrame:
+        op = operation(F.col("old").isNotNull(), F.col("new").isNotNull())
+        return log.differences(None, version).select(*log.keys, op.alias(OP), "new.*")
+
+    return _append_version(table, changes, time, {"operation": "rollback", "to": version})
+
+
+def _append_version(
+    table: AppendTable, changes: Callable[[ChangeLog], DataFrame], time: datetime, notes: dict
+) -> int:
+    """Choosing the folder before reading makes the later of two simultaneous writers fail."""
+    folder_number, log = table.latest_version() + 1, ChangeLog.open(table)
     latest = log.latest_version()
     number = 0 if latest is None else latest + 1
-    table.append(
-        log.differences(None, version).select(
-            *log.keys,
-            F.lit(number).cast("long").alias(VERSION),
-            moment(time).alias(TIME),
-            operation(F.col("old").isNotNull(), F.col("new").isNotNull()).alias(OP),
-            "new.*",
-        ),
-        notes={"rolled_back_to": version},
-    )
+    stamps = {VERSION: F.lit(number).cast("long"), TIME: moment(time)}
+    table.append(changes(log).withColumns(stamps), version=folder_number, notes=notes)
     return number

@@ -1,5 +1,7 @@
 """The command line, inside the test session."""
 
+from pathlib import Path
+
 import pytest
 
 from tarn.cli import main
@@ -21,9 +23,10 @@ def tarn(spark, monkeypatch, capsys):
     return run
 
 
-def test_every_job_is_listed_with_its_purpose(tarn):
+def test_every_job_is_listed_and_the_documented_list_is_current(tarn):
     listed = tarn("list")
-    assert all(f"  {name}: " in listed for name in all_jobs())
+    assert all(f"`{name}`: " in listed for name in all_jobs())
+    assert listed == (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
 
 
 def test_a_result_can_be_written(spark, tarn, data_dir, folder):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarn.functions.times import moment
 from tarn.sources.versions import SchemaMismatchError, SnapshotTable
 from tarn.versioned import constraints, edits, merge, wallets
-from tarn.versioned.changelog import ChangeLog, ExpiredVersionError, roll_back
+from tarn.versioned.changelog import ChangeLog, ExpiredVersionError, roll_back, upsert
 from tarn.versioned.merge import Found
 from tarn.versioned.totals import StoredTotals
 from tests.helpers import at, data_files, rows_of
@@ -138,6 +138,17 @@ def test_the_changes_between_two_states_lead_from_one_to_the_other(log):
     assert rows_of(log.state(time=at(1))) == rows_of(log.state(1))
 
 
+def test_an_upsert_writes_only_its_own_rows_with_the_operation_that_they_are(log, frame, folder):
+    table = log.save(folder)
+    rows = frame("id int, name string, size long", (1, "x", 1), (3, "y", 3), (4, "gone", -1))
+    assert upsert(table, rows, at(9), is_delete=F.col("size") < 0) == 4
+    added = rows_of(table.read([1]), "id", "op", "name")
+    assert added == [(1, "U", "x"), (3, "I", "y"), (4, "D", None)]
+    assert state(ChangeLog.open(table)) == [(1, "x", 1), (2, "c", 5), (3, "y", 3)]
+    with pytest.raises(ValueError, match="only once"):
+        upsert(table, rows.union(rows), at(10))
+
+
 def test_a_rollback_reinstates_a_state_and_keeps_all_others(log, folder):
     table = log.save(folder)
     assert roll_back(table, 0, at(9)) == 4

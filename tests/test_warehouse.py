@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarn.health.namespace import export_listing, largest_files
 from tarn.plans.workspace import unique_name
 from tarn.sources.tables import read_table
+from tarn.sources.versions import SnapshotTable
 from tarn.warehouse import backup, bootstrap, catalog, census, hive, layout, queries, reports
 from tests.duckdb_check import run_sql
 from tests.helpers import at, data_files, plan_of, rows_of
@@ -143,6 +144,13 @@ def test_compaction_keeps_the_rows_and_splits_only_large_folders(spark, as_at_sc
     assert rows_of(layout.files_per_folder(compacted, ["part"], "files")) == [(0, 3), (1, 1)]
 
 
+def test_a_versioned_table_is_compacted_into_its_own_next_version(spark, folder):
+    table = SnapshotTable(spark, folder)
+    table.write(spark.range(100, numPartitions=5))
+    assert layout.compact(table.read(), folder, []).count() == 100
+    assert [len(data_files(table.folder(version))) for version in table.versions()] == [5, 1]
+
+
 def test_z_order_lets_a_filter_on_either_column_skip_files(spark, as_at_scale, folder):
     grid = spark.range(4096).selectExpr("id", "id % 64 AS x", "id div 64 AS y")
     clustered = layout.write_z_ordered(grid, ["x", "y"], "id", folder)
