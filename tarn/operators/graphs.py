@@ -1,164 +1,135 @@
-"""Paths through graphs that are stored as tables. Neither search has a limit on depth."""
+"""Paths through graphs that are stored as tables. Neither search has a limit on depth.
 
-from collections.abc import Iterator
+A join per step would take as many passes as a path is long. Instead the graph is sorted and
+cut into blocks of bounded size, within which paths are followed to their end, side by side.
+A block is searched again only if a path from another block improves it, so the passes follow
+the blocks that a path crosses.
+"""
+
+import heapq
+from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import floor_div
-from tarn.plans.workspace import checkpoint
+from tarn.operators.joins import lookup
+from tarn.operators.ordered import BLOCK, in_blocks
+from tarn.plans.workspace import checkpoint, written_down
 
-BLOCK_NODES = 2**14
-_LONGEST_SHORTCUT = 2**30
+BLOCK_ROWS = 2**16
+_OFFERS = "node string, hops long, source string, entered long"
 
 
-def longest_paths(nodes: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def longest_paths(nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The longest chain that ends in each node, by ``depth`` and by summed weight (``length``).
 
     ``nodes`` has a text ``graph``, and integers ``node``, ``weight`` and ``parents``. Parents
     count if they are nodes of the same graph with a smaller number.
-
-    Each graph is cut into blocks of ``block_nodes`` consecutive numbers, which are solved
-    side by side. A block is solved again only if a chain from an earlier block improves it,
-    so the passes follow the blocks that a chain crosses, not the length of the chain.
     """
-    key, block = ["graph", "node"], ["graph", "block"]
-    nothing = F.lit(0).cast("long")
-    solved = _solve_blocks(
-        nodes.select(
-            *key,
-            "weight",
-            "parents",
-            floor_div("node", block_nodes).alias("block"),
-            nothing.alias("depth"),
-            nothing.alias("length"),
-        )
+    key, nothing = ["graph", "node"], F.lit(0).cast("long")
+    blocks = in_blocks(nodes.select(*key, "weight", "parents"), key, block_rows).withColumns(
+        {"depth": nothing, "length": nothing, "outside": F.col("parents")}
     )
-    solved = changed = checkpoint(solved)
-    crossings = solved.select("graph", "node", "block", F.explode("parents").alias("parent")).where(
-        floor_div("parent", block_nodes) < F.col("block")
-    )
-    while not crossings.isEmpty():
+    solved = changed = written_down(_extend_in_blocks(blocks))
+    parent = F.explode("outside").alias("node")
+    crossings = solved.select("graph", F.col("node").alias("child"), parent)
+    has_crossings = not crossings.isEmpty()
+    while has_crossings:
         offers = (
-            crossings.join(
-                changed.select("graph", F.col("node").alias("parent"), "depth", "length"),
-                ["graph", "parent"],
-            )
-            .groupBy(*key)
+            lookup(crossings, changed.select(*key, "depth", "length"), key)
+            .groupBy("graph", F.col("child").alias("node"))
             .agg(F.max("depth").alias("parent_depth"), F.max("length").alias("parent_length"))
         )
         depth = F.greatest("depth", F.col("parent_depth") + 1)
         length = F.greatest("length", F.col("parent_length") + F.col("weight"))
         offered = solved.join(offers, key, "left")
-        stale = checkpoint(
-            offered.where((depth > F.col("depth")) | (length > F.col("length")))
-            .select(*block)
-            .distinct()
-        )
+        is_improved = (depth > F.col("depth")) | (length > F.col("length"))
+        stale = checkpoint(offered.where(is_improved).select(BLOCK).distinct())
         if stale.isEmpty():
             break
         raised = offered.withColumns({"depth": depth, "length": length}).select(*solved.columns)
-        changed = checkpoint(_solve_blocks(raised.join(stale, block, "semi")))
-        solved = checkpoint(solved.join(stale, block, "anti").unionByName(changed))
+        changed = written_down(_extend_in_blocks(raised.join(stale, BLOCK, "semi")))
+        solved = written_down(solved.join(stale, BLOCK, "anti").unionByName(changed))
     return solved.select(*key, "weight", "depth", "length")
 
 
-def nearest_sources(edges: DataFrame) -> DataFrame:
-    """For each node of the distinct ``edges`` (``tail``, ``head``), the way from a source.
+def nearest_sources(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For each node of the distinct text ``edges`` (``tail``, ``head``), the way from a source.
 
     A source is a node that no edge leads to. Returns ``node``, ``inputs``, ``hops`` and
     ``source``, the least source at that distance; the last two are null if none reaches it.
-
-    Besides its edges, every node listens to one distant ancestor, whose distance doubles
-    each pass. Chains and trees thus take a logarithmic number of passes. A shortcut is a
-    real path, so it never gives a wrong distance.
     """
-    edges = checkpoint(edges.select("tail", "head"))
-    ends = F.array(
-        F.struct(F.col("tail").alias("node"), F.when(F.lit(False), F.col("tail")).alias("input")),
-        F.struct(F.col("head").alias("node"), F.col("tail").alias("input")),
+    blocks = checkpoint(in_blocks(edges.select("tail", "head"), ["head", "tail"], block_rows))
+    entries = blocks.select(F.col("tail").alias("node"), F.col(BLOCK).alias("entered")).distinct()
+    ends = F.posexplode(F.array("tail", "head")).alias("is_head", "node")
+    degrees = blocks.select(ends).groupBy("node").agg(F.sum("is_head").alias("inputs"))
+    is_source = F.col("inputs") == 0
+    way = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("source"))
+    # ``found_in`` is set for the ways that are new. That block has already followed them on.
+    state = degrees.withColumns(
+        {"way": F.when(is_source, way), "found_in": F.when(is_source, F.lit(-1).cast("long"))}
     )
-    is_source = F.count("input") == 0
-    state = checkpoint(
-        edges.select(F.inline(ends))
-        .groupBy("node")
-        .agg(
-            F.count("input").alias("inputs"),
-            F.when(is_source, _way(F.lit(0), F.col("node"))).alias("best"),
-            F.when(~is_source, _way(F.lit(1), F.min("input"))).alias("shortcut"),
-            is_source.alias("improved"),
+    while True:
+        state = written_down(state)
+        news = state.where(F.col("found_in").isNotNull()).select("node", "way.*", "found_in")
+        starts = checkpoint(
+            lookup(entries, news, ["node"]).where(F.col("entered") != F.col("found_in"))
         )
-    )
-    while not state.where("improved").isEmpty():
-        state = checkpoint(_relax(state, edges))
-    return state.select(
-        "node", "inputs", F.col("best.hops").alias("hops"), F.col("best.origin").alias("source")
-    )
+        if starts.isEmpty():
+            return state.select("node", "inputs", "way.*")
+        searched = blocks.join(starts.select(F.col("entered").alias(BLOCK)), BLOCK, "semi")
+        offers = searched.groupBy(BLOCK).cogroup(starts.groupBy("entered"))
+        state = _with_offers(state, offers.applyInArrow(_search, _OFFERS))
 
 
-def _way(hops: Column, origin: Column) -> Column:
-    return F.struct(hops.cast("long").alias("hops"), origin.alias("origin"))
-
-
-def _relax(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Pass every node's best way along its edges and shortcuts, and double the shortcuts."""
-    shortcuts = state.where(F.col("shortcut.hops") < _LONGEST_SHORTCUT).select(
-        F.col("shortcut.origin").alias("tail"),
-        F.col("node").alias("head"),
-        F.col("shortcut.hops").alias("span"),
-        F.lit(True).alias("is_shortcut"),
-    )
-    steps = edges.withColumns({"span": F.lit(1), "is_shortcut": F.lit(False)})
-
-    def extended(way: str) -> Column:
-        longer = _way(F.col(f"{way}.hops") + F.col("span"), F.col(f"{way}.origin"))
-        return F.when(F.col(way).isNotNull(), longer)
-
-    offers = (
-        steps.unionByName(shortcuts)
-        .join(state.withColumnRenamed("node", "tail"), "tail")
-        .where(F.col("improved") | F.col("is_shortcut"))
-        .select(
-            F.col("head").alias("node"),
-            extended("best").alias("offer"),
-            F.when(F.col("is_shortcut"), extended("shortcut")).alias("doubled"),
-        )
-    )
-    best = F.least(F.min("best"), F.min("offer"))
+def _with_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
+    known, best = F.min("way"), F.least(F.min("way"), F.min("offer"))
     return (
-        state.select("node", "inputs", "best")
-        .unionByName(offers, allowMissingColumns=True)
+        offers.select("node", F.struct("hops", "source").alias("offer"), "entered")
+        .unionByName(state, allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.max("inputs").alias("inputs"),
-            best.alias("best"),
-            F.min("doubled").alias("shortcut"),
-            (~best.eqNullSafe(F.min("best"))).alias("improved"),
+            best.alias("way"),
+            F.when(~best.eqNullSafe(known), F.min_by("entered", "offer")).alias("found_in"),
         )
     )
 
 
-def _solve_blocks(nodes: DataFrame) -> DataFrame:
-    in_order = nodes.repartition("graph", "block").sortWithinPartitions("graph", "block", "node")
-    return in_order.mapInArrow(_extend_chains, nodes.schema)
-
-
-def _extend_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through sorted blocks, remembering one at a time. Given chains are lower bounds."""
-    current, chains = None, {}
-    for batch in batches:
-        names = ("graph", "block", "node", "weight", "parents", "depth", "length")
-        depths, lengths = [], []
-        for *block, node, weight, parents, depth, length in zip(
-            *(batch[name].to_pylist() for name in names)
-        ):
-            if block != current:
-                current, chains = block, {}
-            known = [chains[parent] for parent in parents or () if parent in chains] or [(0, 0)]
-            depths.append(max(depth, 1 + max(chain[0] for chain in known)))
-            lengths.append(max(length, weight + max(chain[1] for chain in known)))
-            chains[node] = depths[-1], lengths[-1]
-        for name, values in (("depth", depths), ("length", lengths)):
-            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
-        yield batch
+def _extend_in_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(BLOCK).applyInArrow(_extend, blocks.schema)
+
+
+def _extend(block: pa.Table) -> pa.Table:
+    """Extend chains in node order, from the depths and lengths that are known so far.
+
+    ``outside`` gets the parents that may lie in an earlier block.
+    """
+    nodes = sorted(block.to_pylist(), key=lambda row: (row["graph"], row["node"]))
+    first, done = nodes[0], {}
+    for row in nodes:
+        graph, parents = row["graph"], [p for p in row["parents"] or () if p is not None]
+        known = [done[graph, parent] for parent in parents if (graph, parent) in done]
+        row["depth"] = max(row["depth"], 1 + max((p["depth"] for p in known), default=0))
+        longest = max((p["length"] for p in known), default=0)
+        row["length"] = max(row["length"], row["weight"] + longest)
+        row["outside"] = [p for p in parents if graph == first["graph"] and p < first["node"]]
+        done[graph, row["node"]] = row
+    return pa.Table.from_pylist(nodes, block.schema)
+
+
+def _search(edges: pa.Table, starts: pa.Table) -> pa.Table:
+    """The best way to each node that a block's edges lead to from the given starts."""
+    heads = defaultdict(list)
+    for tail, head in zip(edges["tail"].to_pylist(), edges["head"].to_pylist()):
+        heads[tail].append(head)
+    waiting = sorted((row["hops"], row["source"], row["node"]) for row in starts.to_pylist())
+    entered, ways = starts["entered"][0].as_py(), {}
+    while waiting:
+        hops, source, node = heapq.heappop(waiting)
+        if node not in ways:
+            ways[node] = {"node": node, "hops": hops, "source": source, "entered": entered}
+            for head in heads[node]:
+                heapq.heappush(waiting, (hops + 1, source, head))
+    return pa.Table.from_pylist(list(ways.values()))

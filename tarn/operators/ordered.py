@@ -15,7 +15,7 @@ from tarn.functions.columns import ColumnOrName, all_of, column
 from tarn.functions.numbers import or_zero
 from tarn.plans.workspace import checkpoint
 
-SLICE = "_slice"
+SLICE, BLOCK = "_slice", "_block"
 _PLACE = "_place"
 # monotonically_increasing_id keeps the partition above this bit and the row below it.
 _ROW_BITS = 33
@@ -162,6 +162,12 @@ def in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return placed.withColumn(SLICE, F.shiftright(_PLACE, _ROW_BITS))
 
 
+def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
+    """Like ``in_slices``, but into runs of at most ``size`` rows, numbered upwards in ``BLOCK``."""
+    first_place = F.col(_PLACE) - _row_in_slice() % size
+    return in_slices(rows, order).select(*rows.columns, first_place.alias(BLOCK))
+
+
 def _carried(local: DataFrame, keys: Sequence[str], figures: dict[str, Running]) -> DataFrame:
     """What the first and the last series of each slice take over from the other slices.
 

@@ -39,3 +39,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where the loss of an executor does not matter."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_down(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a table in the shared folder, whose true size Spark knows.
+
+    A checkpoint keeps the estimate of the plan behind it, which a loop of joins would square
+    on every pass.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarn.operators.joins import lookup
-from tarn.operators.ordered import SLICE, in_slices
+from tarn.operators.ordered import BLOCK, in_blocks
 from tarn.plans.workspace import checkpoint
 
 WeightedPick = Callable[[np.ndarray, np.ndarray], float]
+_BLOCK_VALUES = 2**18
 
 
 def register_scalar(
@@ -51,8 +52,8 @@ def aggregate_weighted(
 
     ``pick`` gets rising values and their weights and returns one of the values. Its choice
     may depend on the weight below and above a value, but not on how that is divided up.
-    That lets it work without seeing a whole group: it first chooses among slices of the
-    sorted group, each lumped into one value, and then again with only that slice opened up.
+    That lets it work without seeing a whole group: it first chooses among blocks of the
+    sorted group, each lumped into one value, and then again with only that block opened up.
 
     Returns the keys, the number of ``rows`` and the chosen value as ``name``.
     """
@@ -66,14 +67,14 @@ def aggregate_weighted(
     tallies = rows.groupBy(F.struct(*keys).alias("group"), F.col(value).alias("value")).agg(
         F.sum(weight).alias("weight"), F.count("*").alias("rows")
     )
-    fine = checkpoint(in_slices(tallies, ["group", "value"]))
-    lumps = fine.groupBy("group", SLICE).agg(
+    fine = checkpoint(in_blocks(tallies, ["group", "value"], _BLOCK_VALUES))
+    lumps = fine.groupBy("group", BLOCK).agg(
         F.max("value").alias("value"), F.sum("weight").alias("weight"), F.sum("rows").alias("rows")
     )
     chosen = lumps.groupBy("group").agg(choose("value", "weight").alias("chosen"))
     lumps = checkpoint(lumps.join(chosen, "group"))
     is_opened = F.col("value") == F.col("chosen")
-    opened = lookup(fine, lumps.where(is_opened).select("group", SLICE), ["group", SLICE], "semi")
+    opened = lookup(fine, lumps.where(is_opened).select("group", BLOCK), ["group", BLOCK], "semi")
     return (
         opened.unionByName(lumps.where(~is_opened), allowMissingColumns=True)
         .groupBy("group")

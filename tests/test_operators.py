@@ -169,7 +169,7 @@ def test_longest_paths_cross_blocks(frame):
     for graph, n, weight, parents in nodes:
         chains = [best[graph, p] for p in parents if (graph, p) in best] or [(0, 0)]
         best[graph, n] = 1 + max(c[0] for c in chains), weight + max(c[1] for c in chains)
-    found = rows_of(graphs.longest_paths(table, block_nodes=8), "graph", "node", "depth", "length")
+    found = rows_of(graphs.longest_paths(table, block_rows=12), "graph", "node", "depth", "length")
     assert found == sorted((*node, *chain) for node, chain in best.items())
 
 
@@ -177,7 +177,8 @@ def test_nearest_sources_equal_a_breadth_first_search(frame):
     rng = random.Random(8)
     edges = {(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}") for _ in range(70)}
     edges = {(tail, head) for tail, head in edges if tail != head} | {("x", "y"), ("y", "x")}
-    edges |= {(f"chain{n}", f"chain{n + 1}") for n in range(200)}
+    edges |= {(f"rung{n:03}", f"rung{n + step:03}") for n in range(200) for step in (1, 2)}
+    edges |= {(f"rung{n + 9:03}", f"rung{n:03}") for n in range(5, 190, 20)}
     heads = defaultdict(list)
     for tail, head in edges:
         heads[tail].append(head)
@@ -189,7 +190,7 @@ def test_nearest_sources_equal_a_breadth_first_search(frame):
             ways[head] = ways[node][0] + 1, ways[node][1]
             waiting.append(head)
 
-    found = graphs.nearest_sources(frame("tail string, head string", *edges))
+    found = graphs.nearest_sources(frame("tail string, head string", *edges), block_rows=60)
     nodes = sorted({node for edge in edges for node in edge})
     assert rows_of(found, "node", "hops", "source") == [
         (node, *ways.get(node, (None, None))) for node in nodes
