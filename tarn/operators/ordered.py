@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.columns import ColumnOrName, all_of, column
 from tarn.functions.numbers import or_zero
+from tarn.plans.sizing import task_count
 from tarn.plans.workspace import checkpoint
 
 SLICE, BLOCK = "_slice", "_block"
@@ -124,9 +125,10 @@ def scan(
     windows = {name: _directed(inside, _PLACE, figure) for name, figure in figures.items()}
     folded = {name: figure.fold(figure.value, windows[name]) for name, figure in figures.items()}
     closes_part = F.lead(_PLACE).over(inside.orderBy(_PLACE)).isNull()
-    local = checkpoint(
-        in_slices(rows, [*keys, *order]).withColumns({**folded, "_closes_part": closes_part})
-    )
+    # Spark cannot tell that a slice is already in one place. Dealing the slices out by their
+    # number moves each as one block, and no two share a task by chance, as hashed ones would.
+    sliced = in_slices(rows, [*keys, *order]).repartitionById(task_count(rows), SLICE)
+    local = checkpoint(sliced.withColumns({**folded, "_closes_part": closes_part}))
     states = {name: F.col(name) for name in figures}
     if not local.where(F.col(SLICE) > 0).isEmpty():
         same_part = all_of(F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in [SLICE, *keys])
@@ -159,7 +161,7 @@ def in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     The boundaries come from a sample, so checkpoint the result before reading it twice.
     """
     placed = rows.orderBy(*order).withColumn(_PLACE, F.monotonically_increasing_id())
-    return placed.withColumn(SLICE, F.shiftright(_PLACE, _ROW_BITS))
+    return placed.withColumn(SLICE, F.shiftright(_PLACE, _ROW_BITS).cast("int"))
 
 
 def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:

@@ -31,6 +31,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a shuffle that Spark will not resize: the session's number, or fewer if small."""
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _TINY_BYTES)
+    return min(shuffle_partitions(spark), useful)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is too small to be split when it is read.
 
