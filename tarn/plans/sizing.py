@@ -31,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads at most."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
 def task_count(rows: DataFrame) -> int:
     """Tasks for a shuffle that Spark will not resize: the session's number, or fewer if small."""
     spark = rows.sparkSession
@@ -45,7 +50,7 @@ def spread(rows: DataFrame) -> DataFrame:
     nor is one so tiny that the shuffle would take longer than the parsing.
     """
     spark = rows.sparkSession
-    if _TINY_BYTES < estimated_bytes(rows) <= _sql_settings(spark).filesMaxPartitionBytes():
+    if _TINY_BYTES < estimated_bytes(rows) <= split_bytes(spark):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

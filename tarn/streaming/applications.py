@@ -1,7 +1,9 @@
 """Following the event logs of running applications."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,7 +85,7 @@ def match_job_ends(
         timed = read_events(lines, [kind], "job_id", field).where(
             F.col("job_id").isNotNull() & from_epoch_millis(field).isNotNull()
         )
-        rows = timed.select(*_JOB, F.timestamp_millis(field).alias(field))
+        rows = _thinned(timed.select(*_JOB, field)).withColumn(field, F.timestamp_millis(field))
         return rows if lateness is None else rows.withWatermark(field, duration(lateness))
 
     def period(time: str) -> Column:
@@ -115,6 +117,16 @@ def job_deadlines(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop copies that lie close together. A stream's own deduplication shuffles them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _applications(pages: DataFrame) -> DataFrame:
     start, end = F.min("start"), F.min("end")
     return pages.groupBy("app_id").agg(

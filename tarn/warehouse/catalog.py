@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tarn.functions.columns import any_of
 from tarn.functions.numbers import BLOCK_BYTES
-from tarn.plans.sizing import estimated_bytes, gather_for_folders
+from tarn.plans.sizing import estimated_bytes, gather_for_folders, split_bytes
 from tarn.plans.workspace import new_folder, unique_name
 
 # The greatest power of two within spark.sql.sources.bucketing.maxBuckets.
 _MAX_BUCKETS = 2**16
+_SWOLLEN = 3
 
 
 def identifier(*parts: str) -> str:
@@ -48,6 +49,17 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return [row["data_type"] for row in details if row["col_name"] == "Location"][-1]
+
+
+def table_files(spark: SparkSession, table: str) -> DataFrame:
+    """The ``path`` and ``length`` of a table's data files; none of them is opened."""
+    files = spark.read.load(table_location(spark, table), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length")
+
+
 def save_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a managed table, and return it as read by name."""
     gather_for_folders(rows, list(partition_by)).write.saveAsTable(
@@ -86,7 +98,22 @@ def save_bucketed(rows: DataFrame, table: str, key: str, buckets: int) -> DataFr
     gathered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
     writer = gathered.hint("rebalance", "_bucket").drop("_bucket").write
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(table, "parquet", "overwrite")
-    return rows.sparkSession.table(table)
+    return read_bucketed(rows.sparkSession, table)
+
+
+def read_bucketed(spark: SparkSession, table: str) -> DataFrame:
+    """The table by its buckets or, if one key has swollen a bucket, by its files.
+
+    One task reads a whole bucket. Read as plain files the swollen one is split, at the price
+    of a shuffle for this table alone.
+    """
+    bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*\z", 1)
+    sizes = table_files(spark, table).groupBy(bucket).agg(F.sum("length").alias("bytes"))
+    largest, typical = sizes.agg(F.max("bytes"), F.median("bytes")).first()
+    rows = spark.table(table)
+    if largest and largest > max(_SWOLLEN * typical, split_bytes(spark)):
+        return spark.read.schema(rows.schema).parquet(table_location(spark, table))
+    return rows
 
 
 def route(rows: DataFrame, database: str, routes: Mapping[str, Column]) -> dict[str, DataFrame]:

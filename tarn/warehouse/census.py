@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import sum_or_zero
-from tarn.warehouse.catalog import identifier, table_names
+from tarn.warehouse.catalog import identifier, table_files, table_names
 
 _SCHEMA = "table_name string, row_count long, column_count int, file_count long, size_bytes long"
 
@@ -32,12 +32,9 @@ def take_census(spark: SparkSession, database: str) -> DataFrame:
 def _tallies(spark: SparkSession, database: str, name: str) -> list[DataFrame]:
     table, label = identifier(database, name), F.lit(name).alias("table_name")
     rows = spark.table(table)
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    location = [row["data_type"] for row in details if row["col_name"] == "Location"][-1]
-    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
     width = F.lit(len(rows.columns)).alias("column_count")
     return [
         spark.range(1, numPartitions=1).select(label, width),
         rows.select(label, F.lit(True).alias("is_row")),
-        files.select(label, "length"),
+        table_files(spark, table).select(label, "length"),
     ]

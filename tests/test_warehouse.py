@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.health.namespace import export_listing, largest_files
+from tarn.operators.fingerprint import fingerprint
 from tarn.plans.workspace import unique_name
+from tarn.session import temporary_settings
 from tarn.sources.tables import read_table
 from tarn.sources.versions import SnapshotTable
 from tarn.warehouse import backup, bootstrap, catalog, census, hive, layout, queries, reports
@@ -126,6 +128,16 @@ def test_bucketed_tables_join_and_group_without_a_shuffle(spark, as_at_scale, da
     assert "Exchange" not in plan_of(queries.bucketed_order_totals(spark, data_dir))
 
 
+def test_a_bucket_that_one_key_has_swollen_is_not_left_to_one_task(spark, database):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(8_000).select(key, F.md5(F.expr("string(id)")).alias("text"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        stored = catalog.save_bucketed(rows, f"{database}.t", "key", 8)
+        assert "Bucketed: true" not in plan_of(stored.groupBy("key").count())
+    assert "Bucketed: true" in plan_of(spark.table(f"{database}.t").groupBy("key").count())
+    assert fingerprint(stored) == fingerprint(rows)
+
+
 def test_parameters_are_values_and_never_sql(spark, frame):
     views, sly = {"t": frame("name string", ("a",), ("x' OR '1'='1",))}, "x' OR '1'='1"
     found = reports.run_sql(spark, "SELECT name FROM {t} WHERE name = :name", {"name": sly}, views)
