@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.columns import any_of
 from tarn.operators.ordered import nearest, scan
 from tarn.plans.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
 from tarn.plans.workspace import checkpoint
 
-HOT_SHARE = 0.001
+_MOST_HOT_KEYS = 1_000
+_HOT_TASK_SHARE = 0.25
+_SALTS_PER_TASK = 64
 _BITS_PER_SCALE = 2
 
 
@@ -21,8 +22,8 @@ def lookup(
     """Join many facts to at most one dimension row each: inner, left, semi or anti.
 
     A dimension within the session's broadcast limit is broadcast. With a larger one, the
-    facts of each frequent key are dealt out over all tasks, and its dimension row is copied
-    to each of them.
+    facts of each frequent key, null included, are dealt out over many salts, and its
+    dimension row is copied for each of them.
     """
     on, limit = list(on), broadcast_limit(facts.sparkSession)
     if estimated_bytes(dimension) <= limit:
@@ -33,17 +34,20 @@ def lookup(
         if measured_bytes(dimension) <= limit:
             return facts.join(F.broadcast(dimension), on, how)
 
-    ways = shuffle_partitions(facts.sparkSession)
-    hot = F.broadcast(_frequent_keys(facts, on).withColumn("_hot", F.lit(True)))
+    # Equal keys of different widths would hash differently.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
+    # The sketch bounds the number of hot keys.
+    hot = F.broadcast(_hot_keys(facts, key_hash))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, key_hash == F.col("_hash"), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates exact copies. It is the same when a task is run again.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(ways)).cast("int")
-    is_crowded = F.col("_hot") | any_of(F.col(key).isNull() for key in on)
-    salted = facts.join(hot, on, "left").withColumn("_salt", F.when(is_crowded, dealt).otherwise(0))
-    last_salt = F.when(F.col("_hot"), ways - 1).otherwise(0)
-    copied = dimension.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
-    )
-    return salted.drop("_hot").join(copied.drop("_hot"), [*on, "_salt"], how).drop("_salt")
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    copies = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_salt(facts, dealt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def as_of_join(
@@ -107,7 +111,17 @@ def range_join(
     )
 
 
-def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """At most ``1 / HOT_SHARE`` keys, among them all that hold that share of the rows."""
-    found = rows.select(F.struct(*keys).alias("key")).stat.freqItems(["key"], HOT_SHARE)
-    return checkpoint(found.select(F.inline("key_freqItems")).distinct())
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The ``_hash`` of each key that would fill a good part of a task, with its ``_salts``.
+
+    A sketch finds them in one pass without a shuffle. Each gets salts in proportion to its
+    rows, enough of them that hashing spreads them evenly.
+    """
+    top = F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))
+    counted = rows.agg(F.count("*").alias("rows"), top.alias("top")).select("rows", F.inline("top"))
+    tasks = F.col("count") / F.col("rows") * shuffle_partitions(rows.sparkSession)
+    return checkpoint(
+        counted.where(tasks > _HOT_TASK_SHARE).select(
+            F.col("item").alias("_hash"), F.ceil(tasks * _SALTS_PER_TASK).alias("_salts")
+        )
+    )

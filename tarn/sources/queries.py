@@ -52,7 +52,7 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     containers = read_table(spark, data_dir, "container_allocations").select(
         "container_id", "cluster_id", "node_id", "queue", "memory_mb"
     )
-    table = DatabaseTable(embedded_database_url(spark), "containers")
+    table = DatabaseTable(embedded_database_url(spark.sparkContext), "containers")
     table.replace_rows(containers)
     low, high = containers.agg(F.min("node_id"), F.max("node_id")).first()
     return table.read(spark, "node_id", (low or 0, high or 0), ranges=8)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.text import controls_to_spaces
-from tarn.plans.workspace import new_folder, unique_name
+from tarn.plans.sizing import shuffle_partitions
+from tarn.plans.workspace import shared_folder, unique_name
 from tarn.sources.database import embedded_database_url
 from tarn.sources.versions import SnapshotTable
 from tarn.warehouse.catalog import identifier, literal
@@ -26,7 +27,9 @@ def hive_session(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.catalogImplementation") == "hive":
         return spark
-    return _embedded_session(spark.sparkContext)
+    sibling = _embedded_session(spark.sparkContext, shared_folder(spark))
+    sibling.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    return sibling
 
 
 def hand_over(rows: DataFrame, spark: SparkSession, destination: str) -> DataFrame:
@@ -61,15 +64,14 @@ def compiled_function(spark: SparkSession, class_name: str) -> Iterator[Callable
 
 
 @cache
-def _embedded_session(context: SparkContext) -> SparkSession:
-    plain = SparkSession(context)
+def _embedded_session(context: SparkContext, folder: str) -> SparkSession:
     settings = context._jvm.java.util.HashMap()
     settings.putAll(
         {
+            "spark.checkpoint.dir": folder,
             "spark.sql.catalogImplementation": "hive",
-            "spark.sql.warehouse.dir": new_folder(plain, "warehouse"),
-            "javax.jdo.option.ConnectionURL": embedded_database_url(plain),
-            "spark.sql.shuffle.partitions": plain.conf.get("spark.sql.shuffle.partitions"),
+            "spark.sql.warehouse.dir": f"{folder}/{unique_name('warehouse')}",
+            "javax.jdo.option.ConnectionURL": embedded_database_url(context),
         }
     )
     session_class = context._jvm.org.apache.spark.sql.classic.SparkSession

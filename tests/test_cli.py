@@ -7,9 +7,11 @@ import pytest
 from tarn.cli import main
 from tarn.jobs import all_jobs
 from tarn.plans.workspace import unique_name
+from tarn.sources.database import embedded_database_url
 from tarn.sources.versions import SnapshotTable
 from tarn.streaming.ingest import status_table
-from tests.helpers import at, rows_of
+from tarn.versioned.changelog import ChangeLog
+from tests.helpers import at, data_files, rows_of
 
 
 @pytest.fixture
@@ -53,3 +55,28 @@ def test_a_watch_can_run_once(spark, frame, tarn, folder):
 def test_sql_takes_tables_and_parameters(tarn, data_dir):
     text = "SELECT lower(r_name) FROM {region} WHERE r_name = :name"
     assert "asia" in tarn("sql", data_dir, text, "--set", "name=ASIA")
+
+
+def test_raw_lines_are_promoted_and_the_counts_can_be_looked_up(tarn, data_dir, folder):
+    assert "Promotion(lines=" in tarn("promote", f"{data_dir}/landed_trades.parquet", folder)
+    assert '"superseded"' in tarn("versions", f"{folder}/trades")
+
+
+def test_a_dataset_is_compacted_and_copied_to_a_database(spark, tarn, folder):
+    spark.range(9, numPartitions=3).write.parquet(f"{folder}/small")
+    tarn("compact", f"{folder}/small", f"{folder}/large")
+    assert len(data_files(f"{folder}/large")) == 1
+    url = embedded_database_url(spark.sparkContext)
+    assert tarn("to-database", f"{folder}/small", url, "numbers") == "Wrote 9 rows\n"
+
+
+def test_a_change_log_is_read_as_of_a_time(frame, tarn, folder):
+    changes = frame("catalog_history", (1, 0, at(), "I", "early"), (1, 1, at(9), "U", "late"))
+    ChangeLog(changes, ["entry_id"]).save(folder)
+    assert "early" in tarn("as-of", folder, "--time", at(8).isoformat())
+
+
+def test_reports_take_their_options(tarn, data_dir, folder):
+    page = tarn("largest-files", data_dir, "--page-size", "2", "--offset", "70")
+    assert "|71 " in page and "|73 " not in page
+    assert "|/ " not in tarn("status", data_dir, folder, "--path", "/datasets")

@@ -101,6 +101,22 @@ def test_salted_lookup_equals_a_plain_join(frame, how):
     assert rows_of(looked_up) == rows_of(facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_salted_lookup_spreads_a_hot_key_among_many_rare_ones(spark, hot):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id").cast("string"))
+    facts = spark.range(40_000).select("id", key.alias("key"))
+    joined = joins.lookup(facts, facts.select("key").distinct(), ["key"], "left")
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and max(row["count"] for row in sizes) < 12_000
+
+
+def test_salted_lookup_copes_with_keys_of_another_width_and_with_no_facts(spark, frame):
+    facts = spark.range(500).select("id", F.lit(7).cast("long").alias("key"))
+    dimension = frame("key int, label string", (7, "seven"))
+    assert joins.lookup(facts, dimension, ["key"]).count() == 500
+    assert joins.lookup(facts.where("id < 0"), dimension, ["key"]).isEmpty()
+
+
 def test_lookup_broadcasts_only_what_it_has_found_small(spark):
     facts = spark.range(50_000).withColumn("key", F.col("id") % 3)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):

@@ -109,7 +109,7 @@ def test_partitions_are_found_pruned_and_replaced_one_by_one(spark, frame, folde
 
 def test_a_database_table_is_replaced_and_read_whole_whatever_the_bounds(spark, frame):
     rows = frame("n long, text string", (None, "a "), (-5, None), (3, "A"), (99, ""))
-    table = DatabaseTable(embedded_database_url(spark), "numbers")
+    table = DatabaseTable(embedded_database_url(spark.sparkContext), "numbers")
     assert [table.replace_rows(rows) for _ in range(2)] == [4, 4]
     back = table.read(spark, "n", (0, 4), ranges=8)
     assert back.rdd.getNumPartitions() == 8 and rows_of(back) == rows_of(rows)
