@@ -154,6 +154,15 @@ SELECT host, count(*) AS tasks, count(*) FILTER (duration > 1.5 * middle) AS str
 FROM compared GROUP BY host
 """
 
+FAILING_HOSTS = f"""
+WITH {TASKS}
+SELECT host, count(*) AS tasks, count(*) FILTER (failed) AS failed_tasks,
+       failed_tasks / count(*) AS failure_share, count(DISTINCT app_id) AS apps,
+       count(DISTINCT app_id) FILTER (failed) AS apps_with_failures,
+       coalesce(sum(run_ms) FILTER (failed), 0)::bigint AS lost_ms
+FROM tasks WHERE host IS NOT NULL GROUP BY host
+"""
+
 STAGE_CRITICAL_PATH = f"""
 WITH RECURSIVE {EVENTS}, stages AS MATERIALIZED (
     SELECT * FROM {_first("StageCompleted", "app_id, stage_id", f'''

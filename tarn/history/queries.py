@@ -53,6 +53,11 @@ def straggler_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.stragglers_by_host(_event_lines(spark, data_dir))
 
 
+def failing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts on which tasks fail, and across how many applications they do."""
+    return tasks.failures_by_host(_event_lines(spark, data_dir))
+
+
 def approx_task_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail of task durations for each locality."""
     return tasks.duration_quantiles(_event_lines(spark, data_dir))

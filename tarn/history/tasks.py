@@ -93,6 +93,32 @@ def stragglers_by_host(lines: DataFrame, slowdown: float = 1.5, min_tasks: int =
     )
 
 
+def failures_by_host(lines: DataFrame) -> DataFrame:
+    """Per host, its failed tasks and the run time that they cost.
+
+    Failures in many applications point at the host; in a single one, at that application.
+    """
+    failed = F.col("failed")
+    per_application = (
+        read_tasks(lines, "host", "failed", "run_ms")
+        .dropna(subset="host")
+        .groupBy("host", "app_id")
+        .agg(
+            F.count("*").alias("tasks"),
+            F.count_if(failed).alias("failed_tasks"),
+            F.sum(F.when(failed, F.col("run_ms"))).alias("lost_ms"),
+        )
+    )
+    return per_application.groupBy("host").agg(
+        F.sum("tasks").alias("tasks"),
+        F.sum("failed_tasks").alias("failed_tasks"),
+        (F.sum("failed_tasks") / F.sum("tasks")).alias("failure_share"),
+        F.count("*").alias("apps"),
+        F.count_if(F.col("failed_tasks") > 0).alias("apps_with_failures"),
+        sum_or_zero("lost_ms").alias("lost_ms"),
+    )
+
+
 def duration_quantiles(lines: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per locality, the median and tail of task durations to within 1 / ``accuracy`` in rank."""
     fractions = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}

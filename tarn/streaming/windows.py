@@ -142,7 +142,10 @@ def follow_sessions(
 
 
 def user_sessions(spark: SparkSession, destination: str) -> DataFrame:
-    """The sessions that have ended, from the table, and the open ones, from the job's state."""
+    """The sessions that have ended, from the table, and the open ones, from the job's state.
+
+    Read it between batches: a session that ends during the read would be in both.
+    """
     state = spark.read.format("statestore").load(checkpoint_folder(destination))
     still_open = _as_sessions(state.select("value.*"))
     return spark.read.schema(still_open.schema).parquet(destination).unionByName(still_open)

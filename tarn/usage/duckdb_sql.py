@@ -111,6 +111,25 @@ FROM (SELECT *, total_mb * CASE queue WHEN 'spring' THEN 20 ELSE 50 END / 100 AS
 GROUP BY ALL
 """
 
+QUEUE_BACKLOG = """
+WITH waits AS (
+    SELECT *, coalesce(started_at, ended_at, TIMESTAMP '2025-03-10') AS until
+    FROM container_allocations WHERE requested_at < until
+), instants AS (
+    SELECT cluster_id, queue, requested_at AS t FROM waits
+    UNION SELECT cluster_id, queue, until FROM waits
+), waiting AS (
+    SELECT i.cluster_id, i.queue, count(container_id) AS n, coalesce(sum(memory_mb), 0) AS mb,
+           epoch_us(lead(t) OVER (PARTITION BY i.cluster_id, i.queue ORDER BY t)) - epoch_us(t) us
+    FROM instants i LEFT JOIN waits w ON w.cluster_id = i.cluster_id
+         AND w.queue IS NOT DISTINCT FROM i.queue AND requested_at <= t AND t < until
+    GROUP BY i.cluster_id, i.queue, t
+)
+SELECT cluster_id, queue, max(n) AS peak_requests, max(mb)::bigint AS peak_memory_mb,
+       sum(us) FILTER (n > 0) / 1e6 AS seconds_waiting
+FROM waiting GROUP BY ALL
+"""
+
 NODE_OVERCOMMIT = f"""
 WITH {_held("node_id", "true")}
 SELECT node_id, memory_mb AS offered_mb, vcores AS offered_vcores,

@@ -76,6 +76,24 @@ def master_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) ->
     )
 
 
+def waiting_requests(containers: DataFrame, horizon: datetime) -> DataFrame:
+    """Per cluster and queue, the most requests and memory that waited at once, and for how long.
+
+    A request waits until it is granted, or else until it is withdrawn or ``horizon`` comes.
+    """
+    waits = containers.withColumn("left_at", F.coalesce("started_at", "ended_at", moment(horizon)))
+    loads = {"requests": F.lit(1), "memory_mb": F.col("memory_mb")}
+    return (
+        load_over_time(waits, ["cluster_id", "queue"], "requested_at", "left_at", loads)
+        .groupBy("cluster_id", "queue")
+        .agg(
+            F.max("requests").alias("peak_requests"),
+            F.max("memory_mb").alias("peak_memory_mb"),
+            _seconds_while(F.col("requests") > 0).alias("seconds_waiting"),
+        )
+    )
+
+
 def node_overcommit(containers: DataFrame, nodes: DataFrame, horizon: datetime) -> DataFrame:
     """Per node that ran containers, its peak load and the time it gave out more than it has."""
     placed = _until(containers.where(F.col("node_id").isNotNull()), horizon)

@@ -63,6 +63,11 @@ def application_master_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.master_shares(_allocations(spark, data_dir), nodes, END_OF_WEEK)
 
 
+def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests waited in each queue at its worst, and how long any had to wait."""
+    return load.waiting_requests(_allocations(spark, data_dir), END_OF_WEEK)
+
+
 def node_overcommit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's peak load, and how long its containers held more than it offers."""
     nodes = read_table(spark, data_dir, "datanodes")
