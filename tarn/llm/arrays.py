@@ -41,8 +41,10 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and their offsets."""
     if len(texts) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    _, bounds, data = texts.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    _, bounds, data = texts.buffers()
+    width = np.int64 if texts.type in (pa.large_binary(), pa.large_string()) else np.int32
+    offsets = np.frombuffer(bounds, width, texts.offset + len(texts) + 1)[texts.offset :]
+    offsets = offsets.astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
