@@ -32,11 +32,27 @@ class Words(NamedTuple):
         hashes[long] += sums(mix(parts ^ mix(step.astype(np.uint64))), offsets_of(further))
         return mix(hashes + lengths.astype(np.uint64))
 
+    def byte_spans(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.starts[starts], self.ends[ends - 1]
+
     def as_array(self) -> pa.Array:
         characters = self.data[covered(len(self.data), self.starts, self.ends)]
         return binaries(characters, offsets_of(self.ends - self.starts))
 
 
+class Bytes(NamedTuple):
+    """Like ``Words``, where each byte is a symbol of its own."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        return self.data
+
+    def byte_spans(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return starts, ends
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and their offsets."""
     if len(texts) == 0:
@@ -111,6 +127,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ones, and the offsets of the runs."""
+    starts = np.flatnonzero(changes(values))
+    return values[starts], np.append(starts, len(values))
+
+
 def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover, in order."""
     order = np.argsort(starts, kind="stable")

@@ -41,7 +41,7 @@ def encode(
     There are no special tokens. A null or empty text has no ids, and of two pairs with the same
     rank the left one merges first.
     """
-    encoder = per_worker(docs.sparkSession, (_read_ranks(ranks_path), pattern), _text_encoder)
+    encoder = per_worker(docs.sparkSession, (read_ranks(ranks_path), pattern), text_encoder)
     return map_texts(
         docs, text_col, lambda texts: [encoder()(texts)], "ids array<int>", keep, MEMO_BATCH_BYTES
     )
@@ -174,7 +174,7 @@ class Merger:
         return dict(zip(self._pairs.tolist(), self._merged.tolist()))
 
 
-def _read_ranks(path: str) -> list[bytes | None]:
+def read_ranks(path: str) -> list[bytes | None]:
     """The bytes of each rank, from lines of a base64 token and its rank."""
     lines = map(bytes.split, filter(None, read_vocabulary(path).splitlines()))
     by_rank = {int(rank): base64.b64decode(token) or None for token, rank in lines}
@@ -182,10 +182,10 @@ def _read_ranks(path: str) -> list[bytes | None]:
 
 
 def _shared_tokens(spark: SparkSession, path: str) -> Callable[[], pa.Array]:
-    return per_worker(spark, _read_ranks(path), lambda tokens: pa.array(tokens, pa.binary()))
+    return per_worker(spark, read_ranks(path), lambda tokens: pa.array(tokens, pa.binary()))
 
 
-def _text_encoder(settings: tuple[list[bytes | None], str]) -> Encoder:
+def text_encoder(settings: tuple[list[bytes | None], str]) -> Encoder:
     tokens, pattern = settings
     merge, splitter = Merger(tokens), regex.compile(pattern)
 

@@ -96,8 +96,10 @@ def find_personal_data(
     return map_texts(docs, text_col, lambda texts: [_spans_of_all(texts)], _SPANS, keep)
 
 
-def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns, with each span replaced by a mark such as ``[EMAIL]`` in ``redacted``.
+def redact(
+    docs: DataFrame, text_col: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Like ``find_personal_data``, with ``redacted``: the text with marks such as ``[EMAIL]``.
 
     Overlapping spans share the mark of the first. A null text gives an empty one.
     """
@@ -106,7 +108,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         spans = _spans_of_all(texts)
         return [list(map(_masked, texts.to_pylist(), spans)), spans]
 
-    return map_texts(docs, text_col, mask, f"redacted string, {_SPANS}")
+    return map_texts(docs, text_col, mask, f"redacted string, {_SPANS}", keep)
 
 
 def spans_in(text: str) -> list[Span]:

@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import bpe, packing, pii, quality
+from tarn.llm.embedding_dedup import link_embeddings
+from tarn.llm.jaccard import similar_groups
+from tarn.llm.main_text import extract_main_text
+from tarn.llm.substring_dedup import remove_repeated_words
+from tarn.llm.suffix_dedup import remove_repeated_bytes
 from tarn.llm.tables import read_corpus_table
 from tarn.llm.token_counts import count_tokens
 from tarn.llm.vocabulary import TokenizerFile
@@ -14,6 +19,13 @@ _PACKING_TOKENIZER, _END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 _COUNTING_TOKENIZER, _TOKEN_LIMIT = "word_bpe_49k.json", 2048
 
 
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture of its site."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    extracted = extract_main_text(pages, keep=["page_id", "url"])
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in each document, plain or disguised."""
     plain = F.filter("spans", lambda span: ~span["disguised"])
@@ -34,6 +46,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return link_embeddings(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's BPE ids, and of the bytes that they decode to."""
     encoded = bpe.encode(_texts(spark, sf_dir), _RANKS, keep=["doc_id"])
@@ -48,6 +65,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document, where a similarity of 0.9 between word triples links two."""
+    return similar_groups(_texts(spark, sf_dir), shingle_words=3, threshold=0.9)
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learnt rules keep it."""
     docs = _texts(spark, sf_dir)
@@ -65,11 +87,32 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to strings of 50 bytes that an earlier document holds."""
+    return remove_repeated_bytes(_texts(spark, sf_dir), keep=["doc_id"]).select(
+        "doc_id",
+        "n_bytes",
+        _removed().alias("n_removed"),
+        _length(F.col("spans")).alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of at most 1,024 tokens."""
     return packing_manifest(_texts(spark, sf_dir))
 
 
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to runs of 13 words that an earlier document holds."""
+    return remove_repeated_words(_texts(spark, sf_dir), keep=["doc_id"]).select(
+        "doc_id",
+        "n_words",
+        _removed().alias("n_removed"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bytes and tokens of each document, counted through a new cache."""
     tokenizer = TokenizerFile.read(_COUNTING_TOKENIZER, by_word=True)
@@ -91,3 +134,8 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _length(values: Column) -> Column:
     return F.size(values).cast("long")
+
+
+def _removed() -> Column:
+    nothing = F.lit(0).cast("long")
+    return F.aggregate("spans", nothing, lambda total, span: total + span["end"] - span["start"])
