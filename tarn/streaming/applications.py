@@ -1,9 +1,7 @@
 """Following the event logs of running applications."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.functions.numbers import floor_div
 from tarn.functions.times import from_epoch_millis, from_instant
 from tarn.history.events import first_of_kind, read_events
-from tarn.sources.versions import AppendTable
+from tarn.plans.workspace import checkpoint
 from tarn.streaming.runtime import duration, open_source, start_appending, start_batches
 from tarn.streaming.sinks import Upserts
 
@@ -59,9 +57,9 @@ def refresh_history(
     pages = Upserts(f"{destination}/pages", ["app_id", "page"])
 
     def write(changed: DataFrame, batch: int) -> None:
+        changed = checkpoint(changed)
         pages.write(changed, batch)
-        touched = AppendTable(changed.sparkSession, pages.root).read([batch]).select("app_id")
-        current = pages.read(changed.sparkSession, batch).join(touched.distinct(), "app_id", "semi")
+        current = pages.read(changed.sparkSession, batch, changed.select("app_id"))
         application_history(destination).write(_applications(current), batch)
 
     return start_batches(progress, write, destination, interval, "update")
@@ -85,7 +83,7 @@ def match_job_ends(
         timed = read_events(lines, [kind], "job_id", field).where(
             F.col("job_id").isNotNull() & from_epoch_millis(field).isNotNull()
         )
-        rows = _thinned(timed.select(*_JOB, field)).withColumn(field, F.timestamp_millis(field))
+        rows = timed.select(*_JOB, F.timestamp_millis(field).alias(field))
         return rows if lateness is None else rows.withWatermark(field, duration(lateness))
 
     def period(time: str) -> Column:
@@ -117,16 +115,6 @@ def job_deadlines(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop copies that lie close together. A stream's own deduplication shuffles them all."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def _applications(pages: DataFrame) -> DataFrame:
     start, end = F.min("start"), F.min("end")
     return pages.groupBy("app_id").agg(

@@ -13,6 +13,7 @@ from tarn.session import temporary_settings
 from tarn.sources.schemas import SCHEMAS
 from tarn.sources.storage import Storage
 
+_ANY_AGE = "3650000d"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -22,12 +23,14 @@ _UPLOAD_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing
 def open_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Follow the Parquet files below a folder, which have the schema of the named table.
 
-    A file must be complete when it appears. Spark passes over one that is dated more than a
-    week before the newest it has seen.
+    A file must be complete when it appears. None is passed over for its date, so a backfill
+    that is moved in with its old times is read too. The price is that the stream remembers
+    the name of every file, some hundred bytes each.
     """
     if not Storage(spark).exists(folder):
         raise FileNotFoundError(f"Cannot follow {table}: there is no folder {folder}")
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def checkpoint_folder(destination: str) -> str:

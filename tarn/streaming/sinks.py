@@ -1,19 +1,23 @@
 """Tables that take each batch as one version, so that a replayed batch changes nothing.
 
-Batches are numbered without gaps. Each of them opens only the few versions that it needs,
-so its cost does not grow with the age of the stream.
+Batches are numbered without gaps. Every eighth also sums up the eight before it, every 64th the
+64 before it, and so on. Everything up to a batch can therefore be read from a few folders, and
+each row is copied only a few times, however old the stream is.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.times import day_of
 from tarn.operators.latest import last_per_key
+from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import VERSION, AppendTable
 
+FAN_IN = 8
 _DAY = "day"
 
 
@@ -23,46 +27,52 @@ class InsertOnce:
 
     The table is its own memory, so no state grows with the stream. It has a folder per day
     of ``time``, which rows with the same key share, and a batch is checked only against the
-    days that it touches. The first and last version of each day are kept in the notes.
+    days that it touches. The summaries hold nothing but keys, in a folder of their own.
     """
 
     root: str
     keys: Sequence[str]
     time: str
+    fan_in: int = FAN_IN
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """``rows`` has each key at most once."""
-        table = AppendTable(rows.sparkSession, self.root)
-        if table.has_version(batch):
-            return
-        rows = rows.withColumn(_DAY, day_of(self.time))
-        days = rows.agg(F.collect_set(_DAY)).first()[0]
-        spans = table.notes(batch - 1)["days"] if batch else {}
-        earlier = set()
-        for day in map(str, days):
-            first, last = spans.get(day, (batch, batch - 1))
-            earlier.update(range(first, last + 1))
-            spans[day] = first, batch
-        if earlier:
-            known = table.read(sorted(earlier)).where(F.col(_DAY).isin(days))
-            rows = rows.join(known, list(self.keys), "anti")
-        table.append(rows, version=batch, partition_by=[_DAY], notes={"days": spans})
+        """``rows`` has each key at most once, and is computed once."""
+        spark = rows.sparkSession
+        table, summaries = AppendTable(spark, self.root), self._summaries(spark)
+        if not table.has_version(batch):
+            rows = rows.withColumn(_DAY, day_of(self.time))
+            if batch:
+                rows = checkpoint(rows)
+                days = rows.agg(F.collect_set(_DAY)).first()[0]
+                known = self._keys_in(spark, covering(0, batch, self.fan_in))
+                rows = rows.join(known.where(F.col(_DAY).isin(days)), list(self.keys), "anti")
+            table.append(rows, version=batch, partition_by=[_DAY])
+        if (parts := _summed_up_by(batch, self.fan_in)) and not summaries.has_version(batch):
+            newest = table.read([batch]).select(*self.keys, _DAY)
+            keys = self._keys_in(spark, parts).union(newest).hint("rebalance", _DAY)
+            summaries.append(keys, version=batch, partition_by=[_DAY])
 
     def read(self, spark: SparkSession) -> DataFrame:
         return AppendTable(spark, self.root).read().drop(_DAY)
 
+    def _summaries(self, spark: SparkSession) -> AppendTable:
+        return AppendTable(spark, f"{self.root}/_keys")
+
+    def _keys_in(self, spark: SparkSession, batches: list[int]) -> DataFrame:
+        summed = [batch for batch in batches if _summed_up_by(batch, self.fan_in)]
+        single = [batch for batch in batches if batch not in summed]
+        sources = [(self._summaries(spark), summed), (AppendTable(spark, self.root), single)]
+        parts = [table.read(own).select(*self.keys, _DAY) for table, own in sources if own]
+        return reduce(DataFrame.union, parts)
+
 
 @dataclass(frozen=True)
 class Upserts:
-    """Keeps the newest row of each key.
-
-    A batch writes only the rows that it changed, except that every ``full_every``-th version
-    holds all rows. Versions before the latest such one are no longer read.
-    """
+    """Keeps the newest row of each key. A summary takes the place of its batch's own rows."""
 
     root: str
     keys: Sequence[str]
-    full_every: int = 256
+    fan_in: int = FAN_IN
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """``rows`` has each key at most once."""
@@ -71,19 +81,45 @@ class Upserts:
             # State is saved only when its batch is computed, so a replay must run it too.
             rows.write.format("noop").mode("append").save()
             return
-        if batch and batch % self.full_every == 0:
+        if parts := _summed_up_by(batch, self.fan_in):
             newest = rows.withColumn(VERSION, F.lit(batch))
-            rows = self._latest(self._versions_up_to(table, batch - 1).unionByName(newest))
+            rows = self._latest(table.read(parts, with_version=True).unionByName(newest))
         table.append(rows, version=batch)
 
-    def read(self, spark: SparkSession, batch: int | None = None) -> DataFrame:
-        """The table after a batch, by default the latest."""
+    def read(
+        self, spark: SparkSession, batch: int | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The table after a batch, by default the latest.
+
+        ``only`` holds values of some of the keys. Other rows go before anything is aggregated.
+        """
         table = AppendTable(spark, self.root)
         batch = table.latest_version() if batch is None else batch
-        return self._latest(self._versions_up_to(table, batch))
-
-    def _versions_up_to(self, table: AppendTable, batch: int) -> DataFrame:
-        return table.read(range(batch - batch % self.full_every, batch + 1), with_version=True)
+        versions = table.read(covering(0, batch + 1, self.fan_in), with_version=True)
+        if only is not None:
+            versions = versions.join(only.distinct(), only.columns, "semi").select(versions.columns)
+        return self._latest(versions)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [VERSION]).drop(VERSION)
+
+
+def _span(batch: int, fan_in: int) -> int:
+    """How many batches this one stands for, itself included."""
+    span = 1
+    while (batch + 1) % (span * fan_in) == 0:
+        span *= fan_in
+    return span
+
+
+def covering(first: int, end: int, fan_in: int) -> list[int]:
+    """The fewest batches that stand for all from ``first`` up to, but without, ``end``."""
+    batches = []
+    while end > first:
+        batches.append(end - 1)
+        end -= _span(end - 1, fan_in)
+    return batches
+
+
+def _summed_up_by(batch: int, fan_in: int) -> list[int]:
+    return covering(batch + 1 - _span(batch, fan_in), batch, fan_in)

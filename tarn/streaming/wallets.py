@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.columns import holds
 from tarn.functions.times import moment, utc_now
+from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import AppendTable
 from tarn.streaming.runtime import open_source, start_batches
 from tarn.streaming.sinks import Upserts
@@ -28,8 +29,11 @@ def apply_changes(
     def write(feed: DataFrame, batch: int) -> None:
         log = _log_table(feed.sparkSession, destination)
         if not log.has_version(batch):
-            known = index.read(feed.sparkSession, batch - 1) if batch else _as_index(feed.limit(0))
-            rows = _log_rows(last_changes(feed), known, batch)
+            changes = checkpoint(last_changes(feed))
+            known = _as_index(feed.limit(0))
+            if batch:
+                known = index.read(feed.sparkSession, batch - 1, changes.select(*KEY))
+            rows = _log_rows(changes, known, batch)
             log.append(rows, version=batch, notes=ChangeLog(rows, KEY).notes())
         index.write(_as_index(log.read([batch])), batch)
 

@@ -1,14 +1,17 @@
 """The stream jobs across restarts, crashes, late rows and redeliveries."""
 
 import json
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.sources.versions import AppendTable
 from tarn.streaming import applications, ingest, nodes, wallets, windows
-from tarn.streaming.sinks import InsertOnce, Upserts
+from tarn.streaming.sinks import FAN_IN, InsertOnce, Upserts, covering
 from tests.helpers import at, data_files, rows_of
 
 
@@ -83,6 +86,30 @@ def test_lines_are_stored_once_despite_redelivery_and_crashes(spark, stream):
     assert rows_of(ingest.raw_zone(job.destination).read(spark)) == [first, second]
 
 
+def test_a_backfill_with_old_file_times_is_stored_once(spark, frame, stream):
+    job = stream("landed_trades", ingest.ingest_lines)
+    fresh, old = ("f", 1, at(), "a"), ("g", 1, at(), "b")
+    job.deliver(fresh)
+    frame("landed_trades", old).coalesce(1).write.parquet(f"{job.source}/backfill")
+    for file in data_files(f"{job.source}/backfill"):
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+    job.run()
+    job.run()
+    assert rows_of(ingest.raw_zone(job.destination).read(spark)) == [fresh, old]
+
+
+def test_summaries_keep_the_folders_of_a_long_stream_few(spark, frame, folder):
+    once, newest = InsertOnce(f"{folder}/a", ["n"], "t", 2), Upserts(f"{folder}/b", ["n"], 2)
+    for batch in range(9):
+        rows = frame("n int, t timestamp_ntz, batch int", *[(n, at(), batch) for n in range(batch + 1)])
+        once.write(rows, batch)
+        newest.write(rows.where((F.col("n") == 0) | (F.col("n") == batch)), batch)
+    assert rows_of(once.read(spark), "n", "batch") == [(n, n) for n in range(9)]
+    assert rows_of(newest.read(spark), "n", "batch") == [(0, 8), *[(n, n) for n in range(1, 9)]]
+    assert len({Path(file).parent for file in newest.read(spark).inputFiles()}) == 2
+    assert max(len(covering(0, end, FAN_IN)) for end in range(2881)) <= 25
+
+
 def test_a_heartbeat_keeps_its_first_delivery_however_late_the_next(spark, stream):
     job = stream("node_heartbeats", ingest.store_heartbeats)
     job.deliver(beat(1, at(), at(2), transfers=2), beat(1, at(), at(1)))
@@ -91,24 +118,23 @@ def test_a_heartbeat_keeps_its_first_delivery_however_late_the_next(spark, strea
     assert rows_of(stored, "received_at", "transfers") == [(at(1), None)]
 
 
-def test_a_batch_is_checked_against_all_versions_of_its_days_and_no_others(spark, frame, folder):
+def test_a_batch_is_checked_against_all_versions_of_its_days(spark, frame, folder):
     sink = InsertOnce(folder, ["n"], "t")
     monday, tuesday = at(), at(86_400)
     batches = [[(1, monday)], [(2, tuesday)], [], [(3, monday)], [(1, monday), (3, monday)]]
     for number, rows in enumerate(batches):
         sink.write(frame("n int, t timestamp_ntz", *rows), number)
     assert rows_of(sink.read(spark), "n") == [(1,), (2,), (3,)]
-    spans = AppendTable(spark, folder).notes()["days"]
-    assert spans == {"2025-03-09": [0, 4], "2025-03-10": [1, 1]}
+    assert AppendTable(spark, folder).read([4]).isEmpty()
 
 
-def test_upserts_are_read_from_their_latest_full_version_on(spark, frame, folder):
-    sink = Upserts(folder, ["key"], full_every=2)
+def test_upserts_are_read_from_their_latest_summary_on(spark, frame, folder):
+    sink = Upserts(folder, ["key"], fan_in=2)
     for number, key in enumerate("abacd"):
         sink.write(frame("key string, n int", (key, number)), number)
     assert rows_of(sink.read(spark, 3)) == [("a", 2), ("b", 1), ("c", 3)]
     assert rows_of(sink.read(spark)) == [("a", 2), ("b", 1), ("c", 3), ("d", 4)]
-    assert all("version=4" in path for path in sink.read(spark).inputFiles())
+    assert all("version=3" in path for path in sink.read(spark, 3).inputFiles())
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, stream):
