@@ -4,11 +4,15 @@ Left to itself, ``from_json`` returns the readable beginning of a line that was
 ignores whatever follows the first value, and accepts single quotes.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 _FAULT = "_fault"
+# Names that no line can know, so none can close the envelope around it and forge its end.
+_VALUES, _END = f"v{secrets.token_hex(8)}", f"e{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,16 +35,19 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: DataType)
     once; a second pass tells wrong types from broken syntax for the few that had a fault.
     """
     parsed = F.col("_parsed")
-    syntax_only = _parse_enveloped(text, StructType().add("_none", BooleanType()))
+    value, end = F.get(parsed[_VALUES], 0), F.get(parsed[_VALUES], 1)
+    if isinstance(schema, StructType):
+        schema, value = StructType([*schema, StructField(_END, BooleanType())]), value.dropFields(_END)
+    syntax_only = _parse_enveloped(text, StructType().add(_END, BooleanType()))
     is_whole = (
-        parsed["complete"]
-        & (F.size(parsed["values"]) == 1)
+        end[_END].isNotNull()
+        & (F.size(parsed[_VALUES]) == 2)
         & (parsed[_FAULT].isNull() | syntax_only[_FAULT].isNull())
     )
     # Filters are not pushed through an explode, so none of them parses the text again.
     return (
         rows.withColumn("_parsed", F.explode(F.array(_parse_enveloped(text, schema))))
-        .withColumn(name, F.when(is_whole, F.get(parsed["values"], 0)))
+        .withColumn(name, F.when(is_whole, value))
         .drop("_parsed")
     )
 
@@ -65,12 +72,7 @@ def marked_type(value: Column) -> Column:
 
 
 def _parse_enveloped(text: Column, schema: DataType) -> Column:
-    """Parse the text inside a list, ahead of a flag that is reached only after balanced JSON."""
-    envelope = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("complete", BooleanType())
-        .add(_FAULT, StringType())
-    )
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    """Parse the text inside a list, ahead of a mark that is second only after one whole value."""
+    envelope = StructType().add(_VALUES, ArrayType(schema)).add(_FAULT, StringType())
+    enveloped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     return F.from_json(enveloped, envelope, _STRICT)
