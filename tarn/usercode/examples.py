@@ -6,6 +6,8 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 
+from tarn.usercode.functions import Mergeable
+
 VECTOR_SCORES = "l2_norm double, top_position int, top_weight double"
 HOUR_PIECES = (
     "hour_start timestamp_ntz, piece_no int, piece_start timestamp_ntz, piece_end timestamp_ntz, "
@@ -48,6 +50,16 @@ def weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
     return values[np.argmax(up_to >= up_to[-1] - up_to)]
 
 
+def weighted_mean() -> Mergeable:
+    """The mean of the first input, weighted by the second; null if there is no weight."""
+    return Mergeable(
+        partial=lambda values, weights: np.array([np.dot(values, 1.0 * weights), weights.sum()]),
+        merge=np.add,
+        finish=lambda sums: sums[0] / sums[1] if sums[1] else None,
+        returns="double",
+    )
+
+
 class SplitByHour:
     """Cuts a half-open stretch of time at every full hour."""
 

@@ -1,9 +1,14 @@
 """Apply a user's Python to rows, batches and groups."""
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +18,22 @@ from tarn.operators.ordered import BLOCK, in_blocks
 from tarn.plans.workspace import checkpoint
 
 WeightedPick = Callable[[np.ndarray, np.ndarray], float]
-_BLOCK_VALUES = 2**18
+BLOCK_VALUES = 2**18
+_MERGING_LANES = 256
+
+
+@dataclass(frozen=True)
+class Mergeable:
+    """An aggregate in three steps, whose result must not depend on how a group is divided.
+
+    ``partial`` turns some rows of a group, one array per input, into a small state. ``merge``
+    joins two states, in any order, and ``finish`` turns the last into a value of type ``returns``.
+    """
+
+    partial: Callable[..., Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], Any]
+    returns: str
 
 
 def register_scalar(
@@ -25,7 +45,7 @@ def register_scalar(
 
 def register_table_function(spark: SparkSession, name: str, handler: type, returns: str) -> None:
     """Make a class whose ``eval`` yields rows callable from SQL, as ``LATERAL name(...)``."""
-    spark.udtf.register(name, F.udtf(handler, returnType=returns))
+    spark.udtf.register(name, F.udtf(handler, returnType=returns, useArrow=True))
 
 
 def with_batch_results(
@@ -45,8 +65,60 @@ def with_batch_results(
     return rows.select(*kept, results.alias("_results")).select(*kept, "_results.*")
 
 
+def aggregate_mergeable(
+    rows: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    aggregate: Mergeable,
+    name: str,
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """Apply a user's mergeable aggregate to groups of any size. Null is a key like any other.
+
+    States are made before the shuffle, from at most ``block_values`` rows each, and merged in
+    two steps, so that not even the states of a large group all meet in one task.
+    """
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["label"].dictionary_encode().indices.to_numpy()
+            order = np.argsort(groups, kind="stable")
+            place = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+            blocks = np.split(order, np.flatnonzero(place % block_values == 0))[1:]
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns[2:]]
+            states = [pickle.dumps(aggregate.partial(*(c[own] for c in columns))) for own in blocks]
+            firsts = batch["group"].take(pa.array([own[0] for own in blocks], pa.int64()))
+            yield pa.record_batch({"group": firsts, "state": pa.array(states, pa.binary())})
+
+    @F.pandas_udf("binary")
+    def merge(states: pd.Series) -> bytes:
+        return pickle.dumps(reduce(aggregate.merge, map(pickle.loads, states)))
+
+    @F.pandas_udf(aggregate.returns)
+    def finish(states: pd.Series) -> float:
+        return aggregate.finish(reduce(aggregate.merge, map(pickle.loads, states)))
+
+    group = F.struct(*keys)
+    source = rows.select(group.alias("group"), F.to_json(group).alias("label"), *inputs)
+    return (
+        source.mapInArrow(start, StructType([source.schema["group"]]).add("state", "binary"))
+        .withColumn("lane", F.spark_partition_id() % _MERGING_LANES)
+        .groupBy("group", "lane")
+        .agg(merge("state").alias("state"))
+        .groupBy("group")
+        .agg(finish("state").alias(name))
+        .select("group.*", name)
+    )
+
+
 def aggregate_weighted(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, pick: WeightedPick, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    pick: WeightedPick,
+    name: str,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Apply a user's order statistic, such as a weighted median, to groups of any size.
 
@@ -54,6 +126,8 @@ def aggregate_weighted(
     may depend on the weight below and above a value, but not on how that is divided up.
     That lets it work without seeing a whole group: it first chooses among blocks of the
     sorted group, each lumped into one value, and then again with only that block opened up.
+    Both conditions are checked on every call, so an unsuitable function fails on small groups as
+    on large ones. Use ``aggregate_mergeable`` for means, sums and the like.
 
     Returns the keys, the number of ``rows`` and the chosen value as ``name``.
     """
@@ -61,13 +135,13 @@ def aggregate_weighted(
     @F.pandas_udf(rows.schema[value].dataType)
     def choose(values: pd.Series, weights: pd.Series) -> float:
         order = np.argsort(values.to_numpy())
-        return pick(values.to_numpy()[order], weights.to_numpy()[order])
+        return _checked_pick(pick, values.to_numpy()[order], weights.to_numpy()[order])
 
     # A struct is equal to itself even if its fields are null, so such groups can be joined.
     tallies = rows.groupBy(F.struct(*keys).alias("group"), F.col(value).alias("value")).agg(
         F.sum(weight).alias("weight"), F.count("*").alias("rows")
     )
-    fine = checkpoint(in_blocks(tallies, ["group", "value"], _BLOCK_VALUES))
+    fine = checkpoint(in_blocks(tallies, ["group", "value"], block_values))
     lumps = fine.groupBy("group", BLOCK).agg(
         F.max("value").alias("value"), F.sum("weight").alias("weight"), F.sum("rows").alias("rows")
     )
@@ -82,3 +156,14 @@ def aggregate_weighted(
         .join(lumps.groupBy("group").agg(F.sum("rows").alias("rows")), "group")
         .select("group.*", "rows", name)
     )
+
+
+def _checked_pick(pick: WeightedPick, values: np.ndarray, weights: np.ndarray) -> float:
+    chosen = pick(values, weights)
+    places = np.flatnonzero(values == chosen)
+    if len(places):
+        starts = np.unique([0, places[0], min(places[0] + 1, len(values) - 1)])
+        lumps = np.maximum.reduceat(values, starts), np.add.reduceat(weights, starts)
+        if pick(*lumps) == chosen:
+            return chosen
+    raise ValueError("The aggregate is not an order statistic; make it a Mergeable")

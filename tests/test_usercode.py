@@ -34,6 +34,28 @@ def test_an_aggregate_never_sees_a_whole_large_group(spark, as_at_scale):
     assert rows_of(found) == [(None, 10_000, 9_487)]
 
 
+@pytest.mark.parametrize("block_values", [2, 2**18])
+def test_aggregates_do_not_depend_on_the_size_of_blocks(frame, block_values):
+    rows = [("a", value, weight) for value, weight in zip([9, 1, 5, 3, 7], [4, 1, 2, 1, 2])]
+    table = frame("key string, value long, weight long", *rows, (None, 2, 1), (None, 4, 3))
+    mean = examples.weighted_mean()
+    means = functions.aggregate_mergeable(table, ["key"], ["value", "weight"], mean, "m", block_values)
+    medians = functions.aggregate_weighted(
+        table, ["key"], "value", "weight", examples.weighted_median, "m", block_values
+    )
+    assert rows_of(means) == [(None, 3.5), ("a", 6.4)]
+    assert rows_of(medians) == [(None, 2, 4), ("a", 5, 7)]
+
+
+@pytest.mark.parametrize(
+    "pick", [lambda v, w: np.average(v, weights=w), lambda v, w: v[np.argmax(w)]], ids=["mean", "mode"]
+)
+def test_what_is_no_order_statistic_is_refused(frame, pick):
+    table = frame("key int, value long, weight long", (1, 1, 2), (1, 2, 2), (1, 9, 3))
+    with pytest.raises(Exception, match="not an order statistic"):
+        functions.aggregate_weighted(table, ["key"], "value", "weight", pick, "m").collect()
+
+
 def test_a_program_gets_nulls_and_can_fail_the_job(frame):
     rows = frame("n int, text string", (1, "é\t\\N"), (None, None), (3, ""))
     echoed = programs.pipe_through(rows, "cat", "n int, text string")
