@@ -1,24 +1,19 @@
 """Paths through graphs that are stored as tables. Neither search has a limit on depth.
 
-A join per step would take as many passes as a path is long. Instead the graph is sorted and
-cut into blocks of bounded size, within which paths are followed to their end, side by side.
-A block is searched again only if a path from another block improves it, so the passes follow
-the blocks that a path crosses.
+Both work in passes, and a pass writes only what it has improved.
 """
 
-import heapq
-from collections import defaultdict
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import lookup
 from tarn.operators.ordered import BLOCK, in_blocks
-from tarn.plans.workspace import checkpoint, written_down
+from tarn.plans.sizing import task_count
+from tarn.plans.workspace import Ledger, written_down
 
 BLOCK_ROWS = 2**16
-_OFFERS = "node string, hops long, source string, entered long"
+_NODE = ["graph", "node"]
 
 
 def longest_paths(nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -26,79 +21,98 @@ def longest_paths(nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     ``nodes`` has a text ``graph``, and integers ``node``, ``weight`` and ``parents``. Parents
     count if they are nodes of the same graph with a smaller number.
+
+    The graphs are dealt out over all tasks, and a large one is cut into sorted blocks. Within a
+    block, chains are followed to their end. It is searched again only if another improves it.
     """
-    key, nothing = ["graph", "node"], F.lit(0).cast("long")
-    blocks = in_blocks(nodes.select(*key, "weight", "parents"), key, block_rows).withColumns(
-        {"depth": nothing, "length": nothing, "outside": F.col("parents")}
-    )
-    solved = changed = written_down(_extend_in_blocks(blocks))
+    tasks, nothing = task_count(nodes), F.lit(0).cast("long")
+    lane = F.pmod(F.xxhash64("graph"), F.lit(tasks))
+    blocks = in_blocks(nodes.select(*_NODE, "weight", "parents"), [lane, *_NODE], block_rows)
+    start = {"depth": nothing, "length": nothing, "outside": F.col("parents")}
+    found = Ledger(_extend_in_blocks(blocks.withColumns({BLOCK: F.col(BLOCK) * tasks + lane, **start}), tasks))
+    first = found.newest
     parent = F.explode("outside").alias("node")
-    crossings = solved.select("graph", F.col("node").alias("child"), parent)
-    has_crossings = not crossings.isEmpty()
-    while has_crossings:
+    crossings = first.select("graph", F.col("node").alias("child"), BLOCK, parent)
+    if crossings.isEmpty():
+        return first.select(*_NODE, "weight", "depth", "length")
+    while True:
         offers = (
-            lookup(crossings, changed.select(*key, "depth", "length"), key)
-            .groupBy("graph", F.col("child").alias("node"))
+            lookup(crossings, found.newest.select(*_NODE, "depth", "length"), _NODE)
+            .groupBy("graph", F.col("child").alias("node"), BLOCK)
             .agg(F.max("depth").alias("parent_depth"), F.max("length").alias("parent_length"))
         )
+        offers = written_down(offers)
+        known = _best(found.read().join(offers.select(BLOCK).distinct(), BLOCK, "semi"))
         depth = F.greatest("depth", F.col("parent_depth") + 1)
         length = F.greatest("length", F.col("parent_length") + F.col("weight"))
-        offered = solved.join(offers, key, "left")
+        offered = known.join(offers.drop(BLOCK), _NODE, "left")
         is_improved = (depth > F.col("depth")) | (length > F.col("length"))
-        stale = checkpoint(offered.where(is_improved).select(BLOCK).distinct())
+        stale = written_down(offered.where(is_improved).select(BLOCK).distinct())
         if stale.isEmpty():
-            break
-        raised = offered.withColumns({"depth": depth, "length": length}).select(*solved.columns)
-        changed = written_down(_extend_in_blocks(raised.join(stale, BLOCK, "semi")))
-        solved = written_down(solved.join(stale, BLOCK, "anti").unionByName(changed))
-    return solved.select(*key, "weight", "depth", "length")
+            return _best(found.read()).select(*_NODE, "weight", "depth", "length")
+        raised = offered.withColumns({"depth": depth, "length": length}).join(stale, BLOCK, "semi")
+        found.add(_extend_in_blocks(raised.select(*first.columns), tasks))
 
 
-def nearest_sources(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_sources(edges: DataFrame) -> DataFrame:
     """For each node of the distinct text ``edges`` (``tail``, ``head``), the way from a source.
 
     A source is a node that no edge leads to. Returns ``node``, ``inputs``, ``hops`` and
     ``source``, the least source at that distance; the last two are null if none reaches it.
+
+    Each pass follows the edges out of the nodes that the pass before has improved.
     """
-    blocks = checkpoint(in_blocks(edges.select("tail", "head"), ["head", "tail"], block_rows))
-    entries = blocks.select(F.col("tail").alias("node"), F.col(BLOCK).alias("entered")).distinct()
+    edges = written_down(edges.select("tail", "head"))
     ends = F.posexplode(F.array("tail", "head")).alias("is_head", "node")
-    degrees = blocks.select(ends).groupBy("node").agg(F.sum("is_head").alias("inputs"))
-    is_source = F.col("inputs") == 0
-    way = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("source"))
-    # ``found_in`` is set for the ways that are new. That block has already followed them on.
-    state = degrees.withColumns(
-        {"way": F.when(is_source, way), "found_in": F.when(is_source, F.lit(-1).cast("long"))}
-    )
-    while True:
-        state = written_down(state)
-        news = state.where(F.col("found_in").isNotNull()).select("node", "way.*", "found_in")
-        starts = checkpoint(
-            lookup(entries, news, ["node"]).where(F.col("entered") != F.col("found_in"))
+    degrees = written_down(edges.select(ends).groupBy("node").agg(F.sum("is_head").alias("inputs")))
+    steps = _with_chains_bridged(edges, degrees).withColumnRenamed("tail", "node")
+    start = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("source"))
+    found = Ledger(degrees.where(F.col("inputs") == 0).select("node", start.alias("way")))
+    onward = F.struct((F.col("way.hops") + F.col("hops")).alias("hops"), F.col("way.source"))
+    while not found.newest.isEmpty():
+        offers = steps.join(found.newest, "node").select(F.col("head").alias("node"), onward.alias("offer"))
+        known = found.read().join(offers.select("node"), "node", "semi")
+        found.add(
+            offers.unionByName(known, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"), F.min("way").alias("way"))
+            .where(F.col("way").isNull() | (F.col("offer") < F.col("way")))
+            .select("node", F.col("offer").alias("way"))
         )
-        if starts.isEmpty():
-            return state.select("node", "inputs", "way.*")
-        searched = blocks.join(starts.select(F.col("entered").alias(BLOCK)), BLOCK, "semi")
-        offers = searched.groupBy(BLOCK).cogroup(starts.groupBy("entered"))
-        state = _with_offers(state, offers.applyInArrow(_search, _OFFERS))
-
-
-def _with_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
-    known, best = F.min("way"), F.least(F.min("way"), F.min("offer"))
-    return (
-        offers.select("node", F.struct("hops", "source").alias("offer"), "entered")
-        .unionByName(state, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("inputs").alias("inputs"),
-            best.alias("way"),
-            F.when(~best.eqNullSafe(known), F.min_by("entered", "offer")).alias("found_in"),
-        )
-    )
+    ways = found.read().groupBy("node").agg(F.min("way").alias("way"))
+    return degrees.join(ways, "node", "left").select("node", "inputs", "way.*")
+
 
+def _with_chains_bridged(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Edges with ``hops``, in which a node with one input hangs on the start of its chain.
 
-def _extend_in_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy(BLOCK).applyInArrow(_extend, blocks.schema)
+    The jumps double in each pass, so a chain of a million nodes takes twenty. Those on a
+    closed ring, which no source reaches, are given up when they are longer than the graph.
+    """
+    single = degrees.where(F.col("inputs") == 1).select(F.col("node").alias("head"))
+    steps = edges.withColumn("hops", F.lit(1).cast("long"))
+    jumps = Ledger(steps.join(single, "head", "semi").select("tail", "head", "hops"))
+
+    def longest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("head").agg(F.max_by("tail", "hops").alias("tail"), F.max("hops").alias("hops"))
+
+    for _ in range(jumps.newest.count().bit_length()):
+        before = longest(jumps.read()).toDF("tail", "start", "before")
+        hops = (F.col("before") + F.col("hops")).alias("hops")
+        longer = jumps.newest.join(before, "tail").select(F.col("start").alias("tail"), "head", hops)
+        if jumps.add(longer).isEmpty():
+            break
+    return written_down(steps.join(single, "head", "anti").unionByName(longest(jumps.read())))
+
+
+def _best(versions: DataFrame) -> DataFrame:
+    """Depths and lengths only ever grow, and nothing else about a node changes."""
+    others = [name for name in versions.columns if name not in _NODE]
+    return versions.groupBy(*_NODE).agg(*[F.max(name).alias(name) for name in others])
+
+
+def _extend_in_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
+    return blocks.repartition(tasks, BLOCK).groupBy(BLOCK).applyInArrow(_extend, blocks.schema)
 
 
 def _extend(block: pa.Table) -> pa.Table:
@@ -117,19 +131,3 @@ def _extend(block: pa.Table) -> pa.Table:
         row["outside"] = [p for p in parents if graph == first["graph"] and p < first["node"]]
         done[graph, row["node"]] = row
     return pa.Table.from_pylist(nodes, block.schema)
-
-
-def _search(edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """The best way to each node that a block's edges lead to from the given starts."""
-    heads = defaultdict(list)
-    for tail, head in zip(edges["tail"].to_pylist(), edges["head"].to_pylist()):
-        heads[tail].append(head)
-    waiting = sorted((row["hops"], row["source"], row["node"]) for row in starts.to_pylist())
-    entered, ways = starts["entered"][0].as_py(), {}
-    while waiting:
-        hops, source, node = heapq.heappop(waiting)
-        if node not in ways:
-            ways[node] = {"node": node, "hops": hops, "source": source, "entered": entered}
-            for head in heads[node]:
-                heapq.heappush(waiting, (hops + 1, source, head))
-    return pa.Table.from_pylist(list(ways.values()))

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import floor_div, or_zero, sum_or_zero, wide
+from tarn.functions.numbers import floor_div, or_zero, wide
 from tarn.functions.times import epoch_micros, micros
-from tarn.operators.joins import range_join
+from tarn.operators.dominance import SLAB_ROWS, count_below
 from tarn.operators.ordered import following, maximum, nearest, scan, total
 
 
@@ -99,7 +99,13 @@ def trailing_totals(
 
 
 def overlaps_of_marked(
-    intervals: DataFrame, keys: Sequence[str], row_id: str, start: str, end: str, marked: Column
+    intervals: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    start: str,
+    end: str,
+    marked: Column,
+    slab_rows: int = SLAB_ROWS,
 ) -> DataFrame:
     """For each marked interval, how the other intervals of its key overlap it.
 
@@ -145,7 +151,7 @@ def overlaps_of_marked(
             F.sum(area_of_others * -sign).cast("long").alias("_ticks"),
         )
     )
-    return measured.join(_unfinished_milliseconds(spans, keys), "_id", "left").select(
+    return measured.join(_unfinished_milliseconds(spans, keys, slab_rows), "_id", "left").select(
         F.col("_id").alias(row_id),
         *keys,
         "overlapping",
@@ -154,45 +160,43 @@ def overlaps_of_marked(
     )
 
 
-def _unfinished_milliseconds(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _unfinished_milliseconds(spans: DataFrame, keys: Sequence[str], slab_rows: int) -> DataFrame:
     """Per marked span, the overlaps that cross one millisecond tick more than they last.
 
-    That happens where an overlap begins further into its millisecond than it ends. It takes
-    a start with a fraction of a millisecond, so only such starts are matched with the spans
-    open at the time, and equal spans are matched once.
+    That happens where an overlap begins further into its millisecond than it ends. Which ends
+    these are depends on how the other span lies. For each of the four ways, the spans that lie so
+    and have such a phase are the points below a corner, and are counted without being paired.
     """
-    is_fractional = F.pmod("_start", F.lit(1_000)) > 0
-    if spans.where(is_fractional).isEmpty():
+    start, end = F.col("_start"), F.col("_end")
+    opens, closes = F.pmod(start, F.lit(1_000)), F.pmod(end, F.lit(1_000))
+    if spans.where(opens > 0).isEmpty():
         return spans.select("_id", F.lit(0).alias("_unfinished")).limit(0)
-
-    shapes = spans.groupBy(*keys, "_start", "_end").agg(
-        F.count("*").alias("_copies"), F.bool_or("_marked").alias("_marked")
-    )
-    later = shapes.where(is_fractional)
-    earlier = shapes.select(*keys, *[F.col(c).alias(f"{c}0") for c in shapes.columns[len(keys) :]])
-    shared_end = F.least("_end", "_end0")
-    pairs = range_join(later, earlier, keys, "_start", "_start0", "_end0").where(
-        (F.col("_marked") | F.col("_marked0"))
-        & (F.pmod(shared_end, F.lit(1_000)) < F.pmod("_start", F.lit(1_000)))
-    )
-
-    def charge(start: str, end: str, count: Column) -> Column:
-        return F.struct(F.col(start).alias("_start"), F.col(end).alias("_end"), count.alias("_n"))
-
-    same_start = F.col("_start") == F.col("_start0")
-    itself = (same_start & (F.col("_end") == F.col("_end0"))).cast("long")
-    # Spans with the same start meet twice, once in each role, and are charged as the later.
-    charges = F.array(
-        charge("_start", "_end", F.col("_copies0") - itself),
-        charge("_start0", "_end0", F.when(~same_start, F.col("_copies"))),
-    )
-    per_shape = (
-        pairs.select(*keys, F.inline(charges))
-        .groupBy(*keys, "_start", "_end")
-        .agg(sum_or_zero("_n").alias("_unfinished"))
+    always, is_marked, falls_short = F.lit(True), F.col("_marked"), closes < opens
+
+    def entry(way: str, applies: Column, x: Column, y: Column, z: Column, sign: int = 0) -> Column:
+        """A point or, with a sign, a corner."""
+        group = F.to_json(F.struct(F.lit(way).alias("_way"), *keys))
+        numbers = {"x": x, "y": y, "z": z, "weight": F.lit(int(not sign)), "sign": F.lit(sign)}
+        fields = [value.cast("long").alias(name) for name, value in numbers.items()]
+        return F.when(applies, F.struct(group.alias("group"), *fields))
+
+    entries = F.array(
+        entry("around", always, start, -end, F.lit(0)),
+        entry("around", is_marked & falls_short, start + 1, 1 - end, F.lit(1), 1),
+        entry("inside", falls_short, -start, end, F.lit(0)),
+        entry("inside", is_marked, -start, end, F.lit(1), 1),
+        entry("over the start", always, start, end, closes),
+        entry("over the start", is_marked, start + 1, end, opens, 1),
+        entry("over the start", is_marked, start + 1, start + 1, opens, -1),
+        entry("over the end", always, -start, -end, 999 - opens),
+        entry("over the end", is_marked, -start, 1 - end, 999 - closes, 1),
+        entry("over the end", is_marked, 1 - end, 1 - end, 999 - closes, -1),
     )
-    charged = spans.where("_marked").join(per_shape, [*keys, "_start", "_end"])
-    return charged.select("_id", "_unfinished")
+    rows = spans.select(F.col("_id").alias("id"), F.inline(F.array_compact(entries)))
+    counts = count_below(rows, slab_rows).withColumnRenamed("id", "_id")
+    # A span also lies around itself.
+    unfinished = (F.col("below") - falls_short.cast("long")).alias("_unfinished")
+    return spans.where(is_marked).join(counts, "_id").select("_id", unfinished)
 
 
 def _load_changes(

@@ -50,3 +50,22 @@ def written_down(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Ledger:
+    """A table in the shared folder to which a loop adds only what each pass has changed."""
+
+    def __init__(self, first: DataFrame):
+        self._spark, self._schema = first.sparkSession, first.schema
+        self._folder = new_folder(self._spark, "ledger")
+        self.newest = self.add(first)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, and return them as read back."""
+        folder = f"{self._folder}/{unique_name('pass')}"
+        rows.write.parquet(folder)
+        self.newest = self._spark.read.schema(self._schema).parquet(folder)
+        return self.newest
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)

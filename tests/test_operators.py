@@ -150,8 +150,8 @@ def test_range_join_finds_each_pair_once_for_intervals_of_any_length(frame):
     )
 
 
-@pytest.mark.parametrize("step", [1000, 250])
-def test_overlaps_equal_a_comparison_of_all_pairs(frame, step):
+@pytest.mark.parametrize(("step", "slab_rows"), [(1000, 50), (250, 2**17), (137, 50)])
+def test_overlaps_equal_a_comparison_of_all_pairs(frame, step, slab_rows):
     rng = random.Random(step)
     starts = [rng.randrange(40) * step for _ in range(120)]
     spans = [
@@ -162,7 +162,8 @@ def test_overlaps_equal_a_comparison_of_all_pairs(frame, step):
         "key string, id int, start timestamp_ntz, end timestamp_ntz, marked boolean",
         *[(key, n, at(0, s), at(0, e), marked) for key, n, s, e, marked in spans],
     )
-    found = intervals.overlaps_of_marked(table, ["key"], "id", "start", "end", F.col("marked"))
+    marked = F.col("marked")
+    found = intervals.overlaps_of_marked(table, ["key"], "id", "start", "end", marked, slab_rows)
 
     expected = []
     for key, n, start, end, _ in filter(lambda span: span[4], spans):
@@ -195,6 +196,7 @@ def test_nearest_sources_equal_a_breadth_first_search(frame):
     edges = {(tail, head) for tail, head in edges if tail != head} | {("x", "y"), ("y", "x")}
     edges |= {(f"rung{n:03}", f"rung{n + step:03}") for n in range(200) for step in (1, 2)}
     edges |= {(f"rung{n + 9:03}", f"rung{n:03}") for n in range(5, 190, 20)}
+    edges |= {(f"link{n * 7919 % 3001}", f"link{(n + 1) * 7919 % 3001}") for n in range(3000)}
     heads = defaultdict(list)
     for tail, head in edges:
         heads[tail].append(head)
@@ -206,7 +208,7 @@ def test_nearest_sources_equal_a_breadth_first_search(frame):
             ways[head] = ways[node][0] + 1, ways[node][1]
             waiting.append(head)
 
-    found = graphs.nearest_sources(frame("tail string, head string", *edges), block_rows=60)
+    found = graphs.nearest_sources(frame("tail string, head string", *edges))
     nodes = sorted({node for edge in edges for node in edge})
     assert rows_of(found, "node", "hops", "source") == [
         (node, *ways.get(node, (None, None))) for node in nodes
