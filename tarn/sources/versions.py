@@ -11,8 +11,9 @@ from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -91,6 +92,10 @@ class _NumberedFolders:
     def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
+    def _read_below_root(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        stored = StructType([*schema, StructField(VERSION, LongType())])
+        return self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -98,6 +103,7 @@ class _NumberedFolders:
         partition_by: Sequence[str],
         notes: Mapping[str, Any] | None,
         review: Review | None,
+        reused: Sequence[str] = (),
     ) -> int:
         if version is None:
             version = max(self.versions(), default=-1) + 1
@@ -108,6 +114,7 @@ class _NumberedFolders:
             "written_at": utc_now(),
             "schema": rows.schema.jsonValue(),
             "partition_by": list(partition_by),
+            "reused": list(reused),
             "notes": {**(notes or {}), **(found or {})},
         }
         self._storage.write_text(f"{draft}/{_DETAILS_FILE}", json.dumps(details, default=str))
@@ -116,7 +123,11 @@ class _NumberedFolders:
 
 
 class SnapshotTable(_NumberedFolders):
-    """A table in which every version holds all rows."""
+    """A table in which every version stands for all rows.
+
+    A *part* is the folder of one value of the first partition column, such as
+    ``table_version=0/day=2025-03-03``. A version may name parts of earlier ones as its own.
+    """
 
     def write(
         self,
@@ -127,23 +138,50 @@ class SnapshotTable(_NumberedFolders):
         notes: Mapping[str, Any] | None = None,
         review: Review | None = None,
         keep_layout: bool = False,
+        reused: Sequence[str] = (),
     ) -> int:
         """Make the rows the next version, and return its number.
 
         ``replaces`` is the version that the rows were made from; the write fails if another
         has followed it in the meantime. ``review`` sees the written rows before any reader can,
         and may raise to refuse them or return further notes. ``keep_layout`` writes the
-        partitions of ``rows`` as they are.
+        partitions of ``rows`` as they are. The ``reused`` parts belong to the version too.
         """
         if not keep_layout:
             rows = gather_for_folders(rows, list(partition_by))
         version = None if replaces is None else replaces + 1
-        return self._commit(rows, version, partition_by, notes, review)
+        return self._commit(rows, version, partition_by, notes, review, reused)
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
+        if self._details(version).get("reused"):
+            return self._read_parts(self._parts(version), self.schema(version))
         return self._read_folder(self.folder(version), self.schema(version))
 
+    def split(self, version: int, where: Column) -> tuple[int, DataFrame, list[str]]:
+        """How many rows meet the condition, all rows of their parts, and the other parts.
+
+        A table without partitions is never split.
+        """
+        rows = self.read(version)
+        if not self._details(version)["partition_by"]:
+            return rows.where(where).count(), rows, []
+        part = F.regexp_extract(F.input_file_name(), rf".*/({_FOLDER_PREFIX}\d+/[^/]+)/", 1)
+        counted = rows.where(where).select(part.alias("part")).groupBy("part").count().collect()
+        touched = {unquote(name): count for name, count in counted}
+        others = [name for name in self._parts(version) if name not in touched]
+        affected = self._read_parts(list(touched), rows.schema) if touched else rows.limit(0)
+        return sum(touched.values()), affected, others
+
+    def _parts(self, version: int) -> list[str]:
+        own = [name for name in self._storage.names_in(self.folder(version)) if "=" in name]
+        reused = self._details(version).get("reused", [])
+        return [*(f"{_FOLDER_PREFIX}{version}/{name}" for name in own), *reused]
+
+    def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        folders = [f"{self.root}/{part}" for part in parts]
+        return self._read_below_root(folders, schema).select(*schema.names)
+
 
 class AppendTable(_NumberedFolders):
     """A table in which every version adds rows to those before it."""
@@ -179,9 +217,8 @@ class AppendTable(_NumberedFolders):
         ``with_version`` adds each row's version as the column ``VERSION``.
         """
         schema = self.schema(max(versions) if versions else None)
-        stored = StructType([*schema, StructField(VERSION, LongType())])
-        folders = [self.root] if versions is None else map(self.folder, versions)
-        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders)
+        folders = [self.root] if versions is None else list(map(self.folder, versions))
+        rows = self._read_below_root(folders, schema)
         return rows.select(*schema.names, *([VERSION] if with_version else []))
 
 

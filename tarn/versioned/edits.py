@@ -1,7 +1,8 @@
 """UPDATE, DELETE and the replacement of a slice.
 
 Each counts the rows that meet its condition, which reads only the condition's columns, and
-writes a new version without a shuffle. An update or delete that finds no row writes nothing.
+writes a new version without a shuffle. Only the partitions with such rows are written again. An
+update or delete that finds no row writes nothing.
 A row for which a condition is null does not meet it.
 """
 
@@ -28,19 +29,19 @@ def create_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -
 def update(table: SnapshotTable, where: Column, assignments: Mapping[str, Column]) -> int:
     """Assign values in the rows that meet the condition. Every value sees the row as it was."""
     check_columns(table, assignments)
-    rows, commit = begin(table, "update")
+    updated, rows, commit = _begin_where(table, "update", where)
     assigned = {
         name: F.when(where, value.cast(rows.schema[name].dataType)).otherwise(F.col(name))
         for name, value in assignments.items()
     }
-    if updated := rows.where(where).count():
+    if updated:
         commit(rows.withColumns(assigned), lambda: {"updated": updated})
     return updated
 
 
 def delete(table: SnapshotTable, where: Column) -> int:
-    rows, commit = begin(table, "delete")
-    if deleted := rows.where(where).count():
+    deleted, rows, commit = _begin_where(table, "delete", where)
+    if deleted:
         commit(rows.where(~holds(where)), lambda: {"deleted": deleted})
     return deleted
 
@@ -50,11 +51,10 @@ def replace_where(table: SnapshotTable, where: Column, rows: DataFrame) -> int:
 
     If a new row does not meet it, nothing is written: a second run would not replace that row.
     """
-    old, commit = begin(table, "replace")
+    deleted, old, commit = _begin_where(table, "replace", where)
     new = conform(rows, old.schema)
     if not new.where(~holds(where)).isEmpty():
         raise ValueError("Some of the new rows lie outside the slice that they are to replace")
-    deleted = old.where(where).count()
     commit(old.where(~holds(where)).unionByName(new), lambda: {"deleted": deleted})
     return deleted
 
@@ -65,7 +65,28 @@ def begin(table: SnapshotTable, operation: str) -> tuple[DataFrame, Commit]:
     That function is given the counts to record once the rows are written. It fails if
     someone else has changed the table since the rows were read.
     """
-    version, partition_by = table.latest_version(), table.partition_columns()
+    version = table.latest_version()
+    return table.read(version), _commit_after(table, version, operation)
+
+
+def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> None:
+    if unknown := set(assignments) - set(table.schema().names):
+        raise SchemaMismatchError(f"Unknown columns: {', '.join(sorted(unknown))}")
+
+
+def _begin_where(
+    table: SnapshotTable, operation: str, where: Column
+) -> tuple[int, DataFrame, Commit]:
+    """Like ``begin`` for the partitions with rows that meet the condition, and their number."""
+    version = table.latest_version()
+    count, rows, untouched = table.split(version, where)
+    return count, rows, _commit_after(table, version, operation, untouched)
+
+
+def _commit_after(
+    table: SnapshotTable, version: int, operation: str, reused: Sequence[str] = ()
+) -> Commit:
+    partition_by = table.partition_columns()
 
     def commit(rows: DataFrame, counts: Callable[[], Mapping[str, int]]) -> None:
         table.write(
@@ -75,11 +96,7 @@ def begin(table: SnapshotTable, operation: str) -> tuple[DataFrame, Commit]:
             notes={"operation": operation},
             review=lambda _: counts(),
             keep_layout=True,
+            reused=reused,
         )
 
-    return table.read(version), commit
-
-
-def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> None:
-    if unknown := set(assignments) - set(table.schema().names):
-        raise SchemaMismatchError(f"Unknown columns: {', '.join(sorted(unknown))}")
+    return commit

@@ -74,6 +74,18 @@ def test_a_merge_keeps_the_tables_partitioning(frame, folder):
     assert {file.parent.name for file in data_files(table.folder(1))} == {"value=20"}
 
 
+def test_an_edit_writes_only_the_partitions_that_it_touches(frame, folder):
+    rows = [(1, "a b"), (2, "50%/x"), (3, "50%/x"), (4, None)]
+    table = edits.create_table(frame("key int, day string", *rows), folder, ["day"])
+    assert edits.replace_where(table, F.col("key") == 2, frame("key int, day string", (2, "a b"))) == 1
+    assert len({file.parent for file in data_files(table.folder(1))}) == 2
+    assert edits.delete(table, F.col("key").isin(1, 4)) == 2
+    assert rows_of(table.read()) == [(2, "a b"), (3, "50%/x")]
+    assert rows_of(table.read(1)) == [(1, "a b"), (2, "a b"), (3, "50%/x"), (4, None)]
+    assert rows_of(table.read(0)) == rows
+    assert data_files(table.folder(2)) == []
+
+
 def test_a_slice_takes_only_rows_that_lie_in_it(table, frame):
     in_slice = F.col("key") >= 2
     for outside in (1, None):
