@@ -15,6 +15,7 @@ from tarn.plans.workspace import new_folder, unique_name
 # The greatest power of two within spark.sql.sources.bucketing.maxBuckets.
 _MAX_BUCKETS = 2**16
 _SWOLLEN = 3
+_STAGED = "tarn_staged_"
 
 
 def identifier(*parts: str) -> str:
@@ -40,9 +41,9 @@ def new_database(spark: SparkSession, label: str) -> str:
 
 
 def table_names(spark: SparkSession, database: str) -> list[str]:
-    """The tables of a database, without its views."""
-    listed = spark.catalog.listTables(database)
-    return sorted(t.name for t in listed if not t.isTemporary and t.tableType != "VIEW")
+    """The tables of a database, without its views and what a stopped ``swap_in`` has left."""
+    tables = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
+    return sorted(t.name for t in tables if t.tableType != "VIEW" and not t.name.startswith(_STAGED))
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
@@ -72,10 +73,11 @@ def swap_in(rows: DataFrame, database: str, name: str, partition_by: Sequence[st
     """Replace a table by a new one that is written completely before it takes the name.
 
     If the job is stopped, the name has its old rows or, for an instant, no table. It never
-    has a part of the new rows.
+    has a part of the new rows. The next call takes over the entry that such a stop leaves.
     """
-    spark, staged = rows.sparkSession, unique_name(name)
-    folder = f"{unquote(spark.catalog.getDatabase(database).locationUri)}/{staged}"
+    spark, staged = rows.sparkSession, f"{_STAGED}{name}"
+    folder = f"{unquote(spark.catalog.getDatabase(database).locationUri)}/{unique_name(name)}"
+    spark.sql(f"DROP TABLE IF EXISTS {identifier(database, staged)}")
     gather_for_folders(rows, list(partition_by)).write.saveAsTable(
         identifier(database, staged), "parquet", partitionBy=list(partition_by), path=folder
     )

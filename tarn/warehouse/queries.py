@@ -58,12 +58,8 @@ def bucketed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_revenue_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue from Asia in 1997 by nation and market segment, as a SQL report."""
     names = ("lineitem", "orders", "customer", "nation", "region")
-    return reports.run_sql(
-        spark,
-        reports.REVENUE_BY_NATION,
-        {"region": "ASIA", "first_day": date(1997, 1, 1), "end_day": date(1998, 1, 1)},
-        {name: read_table(spark, data_dir, name) for name in names},
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return reports.revenue_by_nation(tables, "ASIA", date(1997, 1, 1), date(1998, 1, 1))
 
 
 def zorder_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

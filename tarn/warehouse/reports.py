@@ -8,31 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import finite_or_null, sum_or_zero
+from tarn.operators.joins import lookup
+from tarn.plans.workspace import written_down
 
-# Lines are summed per order and orders per customer ahead of each join, so that an order or
-# a customer with very many rows meets the next table as one.
+ORDERS_OF_REGION = """
+SELECT o_orderkey, n_name, c_mktsegment
+FROM {region}
+JOIN {nation} ON n_regionkey = r_regionkey
+JOIN {customer} ON c_nationkey = n_nationkey
+JOIN {orders} ON o_custkey = c_custkey
+WHERE r_name = :region
+  AND o_orderdate >= CAST(:first_day AS timestamp_ntz)
+  AND o_orderdate < CAST(:end_day AS timestamp_ntz)
+"""
+
+# Lines are summed per order ahead of the join, so an order with very many meets it as one row.
 REVENUE_BY_NATION = """
 WITH priced AS (
-    SELECT l_orderkey, l_extendedprice * (1 - l_discount) AS amount FROM {lineitem}
+    SELECT l_orderkey, l_extendedprice * (1 - l_discount) AS amount FROM {lines}
 ), per_order AS (
     SELECT l_orderkey, count(*) AS line_count,
            sum(amount) FILTER (WHERE abs(amount) < double('inf')) AS revenue
     FROM priced GROUP BY l_orderkey
-), per_customer AS (
-    SELECT o_custkey, sum(line_count) AS line_count, count(*) AS order_count,
-           sum(revenue) AS revenue
-    FROM per_order JOIN {orders} ON o_orderkey = l_orderkey
-    WHERE o_orderdate >= CAST(:first_day AS timestamp_ntz)
-      AND o_orderdate < CAST(:end_day AS timestamp_ntz)
-    GROUP BY o_custkey
 ), per_segment AS (
-    SELECT n_name, c_mktsegment, sum(line_count) AS line_count, sum(order_count) AS order_count,
+    SELECT n_name, c_mktsegment, sum(line_count) AS line_count, count(*) AS order_count,
            sum(revenue) AS revenue
-    FROM per_customer
-    JOIN {customer} ON c_custkey = o_custkey
-    JOIN {nation} ON n_nationkey = c_nationkey
-    JOIN {region} ON r_regionkey = n_regionkey
-    WHERE r_name = :region
+    FROM per_order JOIN {orders} ON o_orderkey = l_orderkey
     GROUP BY n_name, c_mktsegment
 )
 SELECT *, try_divide(revenue, sum(revenue) OVER (PARTITION BY n_name)) AS nation_share
@@ -54,6 +55,22 @@ def run_sql(
     return spark.sql(text, dict(parameters or {}), **(views or {}))
 
 
+def revenue_by_nation(
+    tables: Mapping[str, DataFrame], region: str, first_day: date, end_day: date
+) -> DataFrame:
+    """Revenue by nation and market segment, from the five sales tables by name.
+
+    The orders of the region and period are found first, and only their lines are aggregated.
+    """
+    views = dict(tables)
+    lines = views.pop("lineitem").select("l_orderkey", "l_extendedprice", "l_discount")
+    parameters = {"region": region, "first_day": first_day, "end_day": end_day}
+    orders = written_down(run_sql(lines.sparkSession, ORDERS_OF_REGION, parameters, views))
+    keys = orders.select(F.col("o_orderkey").alias("l_orderkey")).distinct()
+    wanted = {"lines": lookup(lines, keys, ["l_orderkey"], "semi"), "orders": orders}
+    return run_sql(lines.sparkSession, REVENUE_BY_NATION, views=wanted)
+
+
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines and discounted revenue of each order that has lines."""
     amount = finite_or_null(F.col("l_extendedprice") * (1 - F.col("l_discount")))

@@ -51,3 +51,10 @@ def test_time_travel_pushes_its_bound_down_and_aggregates_before_shuffling(plan)
 @pytest.mark.parametrize("name", ["replica_audit", "node_liveness", "oversized_containers"])
 def test_reports_stay_in_the_jvm_and_form_no_products(plan, as_at_scale, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan(name))
+
+
+def test_order_lines_are_thinned_out_before_they_are_aggregated(plan):
+    tree = plan("sql_revenue_by_nation").split("\n\n")[0].splitlines()
+    semi_join = next(number for number, line in enumerate(tree) if "LeftSemi" in line)
+    assert "Exchange" not in tree[semi_join + 1] and "Aggregate" not in tree[semi_join + 1]
+    assert "HashAggregate" in "".join(tree[semi_join - 3 : semi_join])

@@ -202,3 +202,20 @@ def test_a_compiled_function_is_gone_after_its_block(spark):
     with hive.compiled_function(session, hive.MASK_CLASS) as mask:
         assert session.range(1).select(mask(F.lit("Ab_7é"))).first()[0] == "Xx_nx"
     assert session.sql("SHOW USER FUNCTIONS").isEmpty()
+
+
+def test_a_stop_inside_a_swap_leaves_no_stray_table(spark, database, monkeypatch):
+    run = spark.sql
+
+    def stop_at_the_rename(text, *arguments, **options):
+        if "RENAME" in text:
+            raise InterruptedError
+        return run(text, *arguments, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(spark, "sql", stop_at_the_rename)
+        catalog.swap_in(spark.range(2), database, "numbers")
+    assert catalog.table_names(spark, database) == []
+    catalog.swap_in(spark.range(3), database, "numbers")
+    assert [table.name for table in spark.catalog.listTables(database) if table.namespace] == ["numbers"]
+    assert spark.table(f"{database}.numbers").count() == 3
