@@ -11,7 +11,7 @@ from tarn.functions.times import HOUR, floor_time
 def candles(trades: DataFrame, period: timedelta = HOUR, start: str = "hour_start") -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price per market and period."""
     sequence = F.struct("traded_at", "trade_id")
-    turnover = F.sum(F.col("price") * F.col("quantity")).cast("double")
+    turnover = F.sum(F.col("price").cast("double") * F.col("quantity").cast("double"))
     return trades.groupBy("market", floor_time("traded_at", period).alias(start)).agg(
         F.min_by("price", sequence).alias("open_price"),
         F.max("price").alias("high_price"),

@@ -111,6 +111,36 @@ FROM (SELECT *, total_mb * CASE queue WHEN 'spring' THEN 20 ELSE 50 END / 100 AS
 GROUP BY ALL
 """
 
+USER_LIMITS = f"""
+WITH {_held("cluster_id, queue, user_name", f"user_name IS NOT NULL AND {_KNOWN_QUEUE}")}
+SELECT cluster_id, queue, user_name, max(mb)::bigint AS peak_memory_mb, limit_mb,
+       coalesce(sum(us) FILTER (mb > limit_mb), 0) / 1e6 AS seconds_above
+FROM (SELECT *, greatest(total_mb * CASE queue WHEN 'default' THEN 0 ELSE 50 END / 100, 256) limit_mb
+      FROM held JOIN {_CAPACITY} USING (cluster_id))
+GROUP BY ALL
+"""
+
+APPLICATION_LIMITS = f"""
+WITH lives AS (
+    SELECT cluster_id, queue, min(requested_at) AS since,
+           max(coalesce(ended_at, TIMESTAMP '2025-03-10')) AS until
+    FROM container_allocations WHERE {_KNOWN_QUEUE}
+    GROUP BY cluster_id, queue, app_id HAVING since < until
+), instants AS (
+    SELECT cluster_id, queue, since AS t FROM lives UNION SELECT cluster_id, queue, until FROM lives
+), active AS (
+    SELECT i.cluster_id, i.queue, count(since) AS n,
+           CASE i.queue WHEN 'default' THEN 0 ELSE 5000 END::bigint AS max_applications,
+           epoch_us(lead(t) OVER (PARTITION BY i.cluster_id, i.queue ORDER BY t)) - epoch_us(t) us
+    FROM instants i LEFT JOIN lives l
+      ON l.cluster_id = i.cluster_id AND l.queue = i.queue AND since <= t AND t < until
+    GROUP BY i.cluster_id, i.queue, t
+)
+SELECT cluster_id, queue, max(n) AS peak_applications, max_applications,
+       coalesce(sum(us) FILTER (n > max_applications), 0) / 1e6 AS seconds_above
+FROM active GROUP BY ALL
+"""
+
 QUEUE_BACKLOG = """
 WITH waits AS (
     SELECT *, coalesce(started_at, ended_at, TIMESTAMP '2025-03-10') AS until

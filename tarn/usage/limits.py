@@ -21,3 +21,7 @@ QUEUES = {
     "spring": Queue(guaranteed_pct=50, max_vcores=2, max_master_pct=20),
     "jupyter": Queue(guaranteed_pct=50, max_vcores=MAX_VCORES, max_master_pct=50),
 }
+# The applications that a cluster admits at once, which its queues divide by their shares, and
+# the multiple of a queue's share that one user may hold.
+MAX_APPLICATIONS = 10_000
+USER_LIMIT_FACTOR = 1

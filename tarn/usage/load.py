@@ -10,7 +10,7 @@ from tarn.functions.times import HOUR, elapsed_seconds, moment
 from tarn.operators.intervals import load_at, load_over_time, overlaps_of_marked, trailing_totals
 from tarn.operators.joins import lookup
 from tarn.usage.containers import has_failed, has_run
-from tarn.usage.limits import QUEUES
+from tarn.usage.limits import MAX_APPLICATIONS, MIN_MEMORY_MB, QUEUES, USER_LIMIT_FACTOR
 
 RUN = ("started_at", "ended_at")
 
@@ -76,6 +76,52 @@ def master_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) ->
     )
 
 
+def user_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) -> DataFrame:
+    """Per queue and user, the memory held against what the scheduler allows a single user.
+
+    That is a multiple of the queue's guaranteed share, and at least one smallest container.
+    """
+    keys = ["cluster_id", "queue", "user_name"]
+    owned = containers.where(F.col("user_name").isNotNull() & F.col("queue").isin(*QUEUES))
+    held = load_over_time(_until(owned, horizon), keys, *RUN, {"memory_mb": F.col("memory_mb")})
+    share = F.col("total_mb") * _per_queue("guaranteed_pct") * USER_LIMIT_FACTOR / 100
+    limit = F.greatest(share, F.lit(float(MIN_MEMORY_MB)))
+    return (
+        lookup(held, cluster_capacity(nodes), ["cluster_id"])
+        .groupBy(*keys)
+        .agg(
+            F.max("memory_mb").alias("peak_memory_mb"),
+            F.max(limit).alias("limit_mb"),
+            _seconds_while(F.col("memory_mb") > limit).alias("seconds_above"),
+        )
+    )
+
+
+def concurrent_applications(
+    containers: DataFrame, horizon: datetime, most: int = MAX_APPLICATIONS
+) -> DataFrame:
+    """Per queue, the applications that were active at once against its part of the ``most``.
+
+    An application is active from its first request until its last container has ended.
+    """
+    keys = ["cluster_id", "queue"]
+    lives = (
+        _until(containers.where(F.col("queue").isin(*QUEUES)), horizon)
+        .groupBy(*keys, "app_id")
+        .agg(F.min("requested_at").alias("first"), F.max("ended_at").alias("last"))
+    )
+    limit = F.floor(most * _per_queue("guaranteed_pct") / 100)
+    return (
+        load_over_time(lives, keys, "first", "last", {"applications": F.lit(1)})
+        .groupBy(*keys)
+        .agg(
+            F.max("applications").alias("peak_applications"),
+            F.max(limit).alias("max_applications"),
+            _seconds_while(F.col("applications") > limit).alias("seconds_above"),
+        )
+    )
+
+
 def waiting_requests(containers: DataFrame, horizon: datetime) -> DataFrame:
     """Per cluster and queue, the most requests and memory that waited at once, and for how long.
 

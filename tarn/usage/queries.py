@@ -63,6 +63,17 @@ def application_master_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.master_shares(_allocations(spark, data_dir), nodes, END_OF_WEEK)
 
 
+def user_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each user held more of a cluster than the queue allows a single user."""
+    nodes = read_table(spark, data_dir, "datanodes")
+    return load.user_shares(_allocations(spark, data_dir), nodes, END_OF_WEEK)
+
+
+def application_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many applications each queue had at once, against the number that it admits."""
+    return load.concurrent_applications(_allocations(spark, data_dir), END_OF_WEEK)
+
+
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests waited in each queue at its worst, and how long any had to wait."""
     return load.waiting_requests(_allocations(spark, data_dir), END_OF_WEEK)
