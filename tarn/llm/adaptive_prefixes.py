@@ -58,11 +58,12 @@ class AdaptiveJoin:
         starts, ends = self._bounds[0, prefix], self._bounds[matches, prefix]
         shared = np.bincount(self._entries[ranges(starts, ends - starts)])[:probe]
         found = np.flatnonzero(shared >= matches)
-        fits = (self._sizes[found] >= self._needed[probe]) & (self._needed[found] <= self._sizes[probe])
-        return found[fits][np.argsort(-shared[found[fits]], kind="stable")]
+        found = found[self._sizes[found] >= self._needed[probe]]
+        found = found[self._needed[found] <= self._sizes[probe]]
+        return found[np.argsort(-shared[found], kind="stable")]
 
     def _cheapest_matches(self) -> np.ndarray:
-        """Scanned entries are known. Candidates are estimated as if these fell on sets at random."""
+        """Candidates are estimated as if the scanned entries fell on the sets at random."""
         count, costs = len(self._sizes), []
         for matches in range(1, MOST_MATCHES + 1):
             others = (self._bounds[matches] - self._bounds[0] - 1) * (self._levels < matches)
@@ -74,7 +75,8 @@ class AdaptiveJoin:
         return np.argmin(costs, axis=0) + 1
 
     def _verified(self, probe: int, candidates: np.ndarray) -> np.ndarray:
-        own, sizes = self._tokens[self._offsets[probe] : self._offsets[probe + 1]], self._sizes[candidates]
+        own = self._tokens[self._offsets[probe] : self._offsets[probe + 1]]
+        sizes = self._sizes[candidates]
         self._is_probed[own] = True
         theirs = self._tokens[ranges(self._offsets[candidates], sizes)]
         common = sums(self._is_probed[theirs], offsets_of(sizes))

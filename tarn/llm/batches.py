@@ -51,8 +51,8 @@ class Layout:
 
     def table(self, source: pa.Table, added: Sequence[Any]) -> pa.Table:
         new = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(added, self._added, strict=True)
+            values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+            for values, kind in zip(added, self._added.types, strict=True)
         ]
         return pa.table([*source.select(self.numbered).columns, *new], self.schema.names)
 

@@ -95,7 +95,7 @@ def _is_direction(vector: Column) -> Column:
 def _search(
     distinct: DataFrame, threshold: float, recall: float, sample_rows: int, tile_rows: int
 ) -> DataFrame:
-    """Rows of ``digest``, ``first``, a part of its ``links``, and the ``label`` of an id it reaches."""
+    """Per tile and vector, its ``links`` there and, as ``label``, the least id it reaches."""
     spark, schema = distinct.sparkSession, "digest binary, first long, links long, label long"
     total, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not total:

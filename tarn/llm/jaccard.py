@@ -153,7 +153,9 @@ def _cells(distinct: DataFrame) -> DataFrame:
     return written_down(members.distinct())
 
 
-def _connect_cells(members: DataFrame, sets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
+def _connect_cells(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, limit: int
+) -> DataFrame:
     """``id`` and ``label`` rows that connect exactly what the similar pairs in cells connect."""
 
     def parts_of(cells: DataFrame, name: str) -> DataFrame:

@@ -144,12 +144,9 @@ def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """The ``ids`` of each sequence, and the ``offsets`` at which its pieces start."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
+        .select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
     )

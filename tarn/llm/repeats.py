@@ -110,7 +110,8 @@ class RepeatSearch:
             chunk = hashes[first : first + _CHUNK + self.width - 1].astype(np.uint64)
             least = _sliding_minimum(arrays.window_hashes(chunk, gram), grams)
             starts = np.flatnonzero(changes(least) | opens[first : first + len(least)])
-            found.append(Passages(first + starts, np.diff(starts, append=len(least)), least[starts]))
+            windows = np.diff(starts, append=len(least))
+            found.append(Passages(first + starts, windows, least[starts]))
         starts, windows, least = map(np.concatenate, zip(*found))
         return Passages(starts, windows, arrays.mix(least)).take(is_window[starts]).cut(grams)
 
@@ -191,7 +192,8 @@ class RepeatSearch:
         repeats = (places[asker] + step)[is_repeat]
         parcel = arrays.owners_of(blocks.offsets_in(parcels, "settled"))
         settled = parcel << 32 | contents(parcels, "settled")
-        starts, ends = np.append(repeats, settled[::2]), np.append(repeats + self.width, settled[1::2])
+        starts = np.append(repeats, settled[::2])
+        ends = np.append(repeats + self.width, settled[1::2])
         spans = np.column_stack(arrays.united(starts, ends)).ravel()
         by_parcel = np.searchsorted(spans >> 32, np.arange(parcels.num_rows + 1))
         answers = {**blocks.route_back(parcels), "spans": lists(spans.astype(np.int32), by_parcel)}

@@ -39,7 +39,8 @@ def remove_repeated_words(
     """
     layout = Layout(docs, keep, f"n_words long, {SPANS}, remaining string")
     documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes)
-    return RepeatSearch(least_words, split_words, _earliest, crowd).run(documents, layout, _describe)
+    search = RepeatSearch(least_words, split_words, _earliest, crowd)
+    return search.run(documents, layout, _describe)
 
 
 def _describe(words: Words, is_repeat: np.ndarray) -> list:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tarn.llm import bwt
-from tarn.llm.arrays import Bytes, binaries, runs_of, sums, window_starts
+from tarn.llm.arrays import Bytes, binaries, offsets_of, runs_of, sums, window_starts
 from tarn.llm.batches import Layout
 from tarn.llm.blocks import BLOCK_BYTES, Blocks
 from tarn.llm.repeats import CROWD, SPANS, RepeatSearch, spans_of
@@ -42,9 +42,9 @@ def remove_repeated_bytes(
     def describe(texts: Bytes, is_repeat: np.ndarray) -> list:
         if whole_characters:
             is_repeat = _in_whole_characters(texts.data, is_repeat)
-        sizes = np.diff(texts.offsets)
-        offsets = np.append(0, np.cumsum(sizes - sums(is_repeat, texts.offsets)))
-        return [sizes, spans_of(is_repeat, texts.offsets), binaries(texts.data[~is_repeat], offsets)]
+        offsets = offsets_of(sums(~is_repeat, texts.offsets))
+        remaining = binaries(texts.data[~is_repeat], offsets)
+        return [np.diff(texts.offsets), spans_of(is_repeat, texts.offsets), remaining]
 
     layout = Layout(docs, keep, f"n_bytes long, {SPANS}, remaining binary")
     documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes)

@@ -5,12 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.sources.schemas import SCHEMAS
 from tarn.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": SCHEMAS["documents"],
-    "embeddings": SCHEMAS["embeddings"],
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
+CORPUS_SCHEMAS = {**SCHEMAS, "labels": "doc_id bigint, quality int, toxic int"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

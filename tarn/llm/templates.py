@@ -120,7 +120,8 @@ def deduce(tokens: list[Token]) -> Template:
     usual = freshness[max(slots, key=lambda role: slots[role]["distinct_chars"])]
 
     def is_prose(role: int) -> bool:
-        return roles[role]["tag"] == "h1" or (roles[role]["tag"] in PROSE and not roles[role]["named"])
+        tag = roles[role]["tag"]
+        return tag == "h1" or (tag in PROSE and not roles[role]["named"])
 
     def is_fixed(text: Token) -> bool:
         if text["parent"] not in slots:
@@ -133,7 +134,7 @@ def deduce(tokens: list[Token]) -> Template:
         texts = [token for token in members if not token["tag"] and is_fixed(token)]
         return [text["token"] for text in sorted(texts, key=lambda text: text["places"])]
 
-    records = {t["token"] for members in classes if _is_record(members) for t in members if t["tag"]}
+    records = {t["token"] for members in filter(_is_record, classes) for t in members if t["tag"]}
     for role in sorted(roles, key=lambda role: _depth(role, roles)):
         if roles[role]["parent"] in records:
             records.add(role)

@@ -72,7 +72,8 @@ def test_the_template_removes_what_the_markup_does_not_name(frame, as_at_scale):
 def test_stored_templates_serve_new_pages(frame):
     known = frame(PAGES, *[(n, f"//daily.example.org/{n}", unmarked_page(n)) for n in range(20)])
     new = frame(PAGES, (44, "http://daily.example.org/44", unmarked_page(44)))
-    assert rows_of(extract_main_text(new, deduce_templates(known)), "text") == [(" ".join(article(44)),)]
+    extracted = extract_main_text(new, deduce_templates(known))
+    assert rows_of(extracted, "text") == [(" ".join(article(44)),)]
 
 
 def test_copies_and_odd_rows_keep_their_text(frame):
@@ -84,6 +85,7 @@ def test_copies_and_odd_rows_keep_their_text(frame):
 
 
 def test_sample_pages_give_their_article_element(spark, data_dir):
-    for source, text in rows_of(extract_main_text(read_corpus_table(spark, data_dir, "pages")), "html", "text"):
+    pages = read_corpus_table(spark, data_dir, "pages")
+    for source, text in rows_of(extract_main_text(pages), "html", "text"):
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
         assert text == " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())

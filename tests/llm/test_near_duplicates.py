@@ -57,7 +57,8 @@ def test_groups_are_those_of_all_pairs(frame, as_at_scale, width, threshold, lay
     rows = corpus_with_repeats() + [(1000, "Two words"), (1001, "two\tWORDS"), (1002, "two")]
     sets = [(key, shingles_of(text, width)) for key, text in rows]
     keyed = [row for row in sets if row[0] is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(keyed, 2) if is_similar(x, y, Fraction(threshold))]
+    pairs = combinations(keyed, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if is_similar(x, y, Fraction(threshold))]
     least = least_reachable(dict(keyed), links)
     found = similar_groups(frame(DOCS, *rows), width, float(threshold), **layout)
     assert len(links) > 100
@@ -125,7 +126,7 @@ def test_a_crowd_is_counted_exactly_across_tiles(frame):
     links = true_links(vectors)
     least = least_reachable(range(len(vectors)), np.argwhere(links).tolist())
     found = link_embeddings(frame(VECTORS, *enumerate(vectors.tolist())), recall=1, tile_rows=100)
-    assert rows_of(found) == [(n, links[n].sum(), least[n], least[n] == n) for n in range(len(links))]
+    assert rows_of(found) == [(n, links[n].sum(), least[n], least[n] == n) for n in sorted(least)]
 
 
 def test_odd_vectors_link_with_nothing(frame):

@@ -64,7 +64,8 @@ def test_the_first_rule_that_holds_names_the_verdict(frame):
 
 
 def test_useless_labels_give_no_rules(frame):
-    docs = frame(DOCS, *[(key, prose(0, 30) + " #" * key) for key in range(6)], (None, prose(1, 30)))
+    rows = [(key, prose(0, 30) + " #" * key) for key in range(6)]
+    docs = frame(DOCS, *rows, (None, prose(1, 30)))
     labels = [(0, 1), (1, 1), (2, None), (None, 0), (3, 0), (3, 1), (4, 1), (4, 0), (99, 0)]
     assert learn_quality_rules(docs, frame("doc_id long, quality int", *labels)) == []
     assert learn_quality_rules(docs, frame("doc_id long, quality int")) == []

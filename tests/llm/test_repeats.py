@@ -28,7 +28,7 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for start in range(len(symbols) - width + 1):
             if first.setdefault(symbols[start : start + width], rank(key)) < rank(key):
                 gone[start : start + width] = [True] * width
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [list(run) for lost, run in groupby(range(len(gone)), gone.__getitem__) if lost]
         spans = [(run[0], run[-1] + 1) for run in runs]
         results.append((key, len(symbols), spans, [s for s, g in zip(symbols, gone) if not g]))
     return results
@@ -60,7 +60,8 @@ def test_repeated_words_are_those_of_brute_force(frame, as_at_scale, layout):
 def test_matches_do_not_cross_documents(frame):
     docs = frame(DOCS, (1, "abc"), (2, "def"), (3, "abcdef"), (4, "xbcdex"), (5, "cdef"))
     found = remove_repeated_bytes(docs, least_bytes=4)
-    assert [row[0] for row in rows_of(found, "remaining")] == [b"", b"abc", b"abcdef", b"def", b"xx"]
+    remaining = dict(rows_of(found, "doc_id", "remaining"))
+    assert remaining == {1: b"abc", 2: b"def", 3: b"abcdef", 4: b"xx", 5: b""}
 
 
 def test_whole_characters_are_spared_on_request(frame):
@@ -89,7 +90,8 @@ def test_merged_transforms_have_the_order_and_prefixes_of_sorted_suffixes(shards
 def test_matching_statistics_are_the_longest_matches_with_earlier_holders(strings, query, before):
     holders = np.repeat(np.arange(len(strings)), [len(string) + 1 for string in strings])
     index, ends = FmIndex(text_of(strings), holders), np.arange(len(query))
-    lengths, least = index.matching_statistics(text_of([query]), ends, np.full(len(ends), before), 5)
+    bounds = np.full(len(ends), before)
+    lengths, least = index.matching_statistics(text_of([query]), ends, bounds, 5)
     for end in ends:
         matches = [
             (length, -holder)

@@ -20,7 +20,7 @@ from tests.helpers import data_files, in_order, rows_of
 from tests.llm.samples import DOCS, ODD_TEXTS, prose
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-TEXTS = [*ODD_TEXTS, *(prose(seed, 150 * seed) for seed in range(8)), prose(9, 400).replace(" ", "")]
+TEXTS = [*ODD_TEXTS, *(prose(n, 150 * n) for n in range(8)), prose(9, 400).replace(" ", "")]
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aSé́Σ日7.'", "'s", "  ", "the", "<|endoftext|>"]
 TRICKY = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=5)
 
@@ -29,7 +29,9 @@ TRICKY = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(),
 def library() -> tiktoken.Encoding:
     lines = map(bytes.split, read_vocabulary(RANKS).splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -94,7 +96,8 @@ def test_the_leftmost_of_equal_pairs_merges_first(size):
 
 def test_unknown_ids_decode_to_null(frame):
     rows = frame("n int, ids array<int>", (0, None), (1, [-1]), (2, [64, 10**6]), (3, [None]))
-    assert rows_of(bpe.decode(rows, RANKS), "n", "decoded") == [(0, b""), *[(n, None) for n in (1, 2, 3)]]
+    decoded = dict(rows_of(bpe.decode(rows, RANKS), "n", "decoded"))
+    assert decoded == {0: b"", 1: None, 2: None, 3: None}
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -164,8 +167,8 @@ def test_packed_sequences_hold_every_token_once(frame, as_at_scale):
             packed = struct.pack(f"<{end - start}I", *ids[start:end])
             expected.append((key, piece, start, end - start, packed))
     assert rows_of(placed, "doc_id", "piece", "start", "length", "ids") == in_order(expected)
-    lengths = [row[3] for row in expected]
-    assert loads_of(rows_of(placed, "sequence_id", "offset", "length")) == best_fit(lengths, capacity)
+    loads = loads_of(rows_of(placed, "sequence_id", "offset", "length"))
+    assert loads == best_fit([row[3] for row in expected], capacity)
     sequences = dict(rows_of(packing.assemble_sequences(placed), "sequence_id", "ids"))
     for sequence, offset, ids in rows_of(placed, "sequence_id", "offset", "ids"):
         assert sequences[sequence][4 * offset :].startswith(ids)
