@@ -37,7 +37,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: DataType)
     parsed = F.col("_parsed")
     value, end = F.get(parsed[_VALUES], 0), F.get(parsed[_VALUES], 1)
     if isinstance(schema, StructType):
-        schema, value = StructType([*schema, StructField(_END, BooleanType())]), value.dropFields(_END)
+        schema = StructType([*schema, StructField(_END, BooleanType())])
+        value = value.dropFields(_END)
     syntax_only = _parse_enveloped(text, StructType().add(_END, BooleanType()))
     is_whole = (
         end[_END].isNotNull()

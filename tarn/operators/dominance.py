@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarn.operators.ordered import number_rows
 
@@ -45,7 +46,8 @@ def count_below(rows: DataFrame, slab_rows: int = SLAB_ROWS) -> DataFrame:
         .union(part(placed, 1, "y_slab", "x_slab", "y_rank"))
         .union(part(coarse, 2, "x_slab", is_corner.cast("long"), "y_slab"))
     )
-    counted = parts.groupBy("part", "slab").applyInArrow(_count, rows.select("id", F.lit(0).cast("long").alias("below")).schema)
+    schema = StructType([rows.schema["id"]]).add("below", "long")
+    counted = parts.groupBy("part", "slab").applyInArrow(_count, schema)
     return counted.groupBy("id").agg(F.sum("below").alias("below"))
 
 
@@ -60,7 +62,8 @@ def _earlier_totals(points: DataFrame, corners: DataFrame) -> DataFrame:
         .join(corners.groupBy("group").agg(F.max("x_slab").alias("last_slab")), "group")
         .where(F.col("x_slab") < F.col("last_slab"))
         .withColumns({"weight": F.sum("weight").over(along), "until": until})
-        .select(*cell, "weight", F.explode(F.sequence(F.col("x_slab") + 1, "until")).alias("x_slab"))
+        .withColumn("x_slab", F.explode(F.sequence(F.col("x_slab") + 1, "until")))
+        .select(*cell, "weight", "x_slab")
     )
 
 

@@ -29,7 +29,8 @@ def longest_paths(nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     lane = F.pmod(F.xxhash64("graph"), F.lit(tasks))
     blocks = in_blocks(nodes.select(*_NODE, "weight", "parents"), [lane, *_NODE], block_rows)
     start = {"depth": nothing, "length": nothing, "outside": F.col("parents")}
-    found = Ledger(_extend_in_blocks(blocks.withColumns({BLOCK: F.col(BLOCK) * tasks + lane, **start}), tasks))
+    blocks = blocks.withColumns({BLOCK: F.col(BLOCK) * tasks + lane, **start})
+    found = Ledger(_extend_in_blocks(blocks, tasks))
     first = found.newest
     parent = F.explode("outside").alias("node")
     crossings = first.select("graph", F.col("node").alias("child"), BLOCK, parent)
@@ -70,7 +71,7 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
     found = Ledger(degrees.where(F.col("inputs") == 0).select("node", start.alias("way")))
     onward = F.struct((F.col("way.hops") + F.col("hops")).alias("hops"), F.col("way.source"))
     while not found.newest.isEmpty():
-        offers = steps.join(found.newest, "node").select(F.col("head").alias("node"), onward.alias("offer"))
+        offers = steps.join(found.newest, "node").select("head", onward).toDF("node", "offer")
         known = found.read().join(offers.select("node"), "node", "semi")
         found.add(
             offers.unionByName(known, allowMissingColumns=True)
@@ -94,13 +95,14 @@ def _with_chains_bridged(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     jumps = Ledger(steps.join(single, "head", "semi").select("tail", "head", "hops"))
 
     def longest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("head").agg(F.max_by("tail", "hops").alias("tail"), F.max("hops").alias("hops"))
+        farthest = F.max_by("tail", "hops").alias("tail")
+        return rows.groupBy("head").agg(farthest, F.max("hops").alias("hops"))
 
     for _ in range(jumps.newest.count().bit_length()):
         before = longest(jumps.read()).toDF("tail", "start", "before")
-        hops = (F.col("before") + F.col("hops")).alias("hops")
-        longer = jumps.newest.join(before, "tail").select(F.col("start").alias("tail"), "head", hops)
-        if jumps.add(longer).isEmpty():
+        hops = F.col("before") + F.col("hops")
+        longer = jumps.newest.join(before, "tail").select("start", "head", hops)
+        if jumps.add(longer.toDF("tail", "head", "hops")).isEmpty():
             break
     return written_down(steps.join(single, "head", "anti").unionByName(longest(jumps.read())))
 

@@ -52,7 +52,7 @@ SCHEMAS = {
         "change_id bigint, wallet_id bigint, op string, changed_at timestamp_ntz, asset string, "
         "balance decimal(20,8), status string, note string, tier int"
     ),
-    # Data that users keep in the lake: sales, click events, texts and vectors.
+    # Data that users keep in the lake: sales, click events, texts, web pages and vectors.
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": (
@@ -72,5 +72,6 @@ SCHEMAS = {
         "props string"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }

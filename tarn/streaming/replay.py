@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.functions.times import epoch_micros
 from tarn.plans.workspace import new_folder
 from tarn.sources.storage import Storage
+from tarn.streaming.runtime import dropped_as_late
 
 DELIVERIES = 3
 _DELIVERY = "delivery"
@@ -31,7 +32,8 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[..., StreamingQuer
     """Land the rows one delivery after another, and return the destination that the job filled.
 
     ``start`` is one of the stream jobs. It is started anew for each delivery, takes it as
-    one batch and stops, as it would when run on a schedule.
+    one batch and stops, as it would when run on a schedule. The replay fails if the job drops a
+    row as late, since the destination would then be incomplete.
     """
     spark, storage = rows.sparkSession, Storage(rows.sparkSession)
     folder = new_folder(spark, "replay")
@@ -46,5 +48,8 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[..., StreamingQuer
         rows.write.parquet(f"{waiting}/{names[0]}")
     for number in sorted(int(name.removeprefix(prefix)) for name in names):
         storage.move(f"{waiting}/{prefix}{number}", f"{landing}/{number}")
-        start(spark, landing, destination, None).awaitTermination()
+        query = start(spark, landing, destination, None)
+        query.awaitTermination()
+        if dropped_as_late(query):
+            raise ValueError(f"Delivery {number} has rows that are later than the job allows")
     return destination

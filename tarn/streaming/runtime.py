@@ -65,6 +65,15 @@ def start_batches(
     return _start(rows.sparkSession, writer, destination, interval, {_EMPTY_BATCHES: "false"})
 
 
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How often the query's recent batches have dropped a row for lying behind the watermark.
+
+    Rows that were aggregated ahead of the state count as one.
+    """
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in states)
+
+
 def _start(
     spark: SparkSession,
     writer: DataStreamWriter,

@@ -40,7 +40,8 @@ def total_requests(
 ) -> StreamingQuery:
     """Keep ``hourly_requests`` current, the hour in progress included.
 
-    An hour is forgotten once requests from ``lateness`` after its end have been seen.
+    An hour is forgotten once requests from ``lateness`` after its end have been seen. Later
+    ones for it are dropped, which ``runtime.dropped_as_late`` reports.
     """
     requests = _timed(open_source(spark, source, "container_allocations"), "requested_at", lateness)
     totals = requests.groupBy(F.window("time", duration(HOUR)), "cluster_id", "queue").agg(

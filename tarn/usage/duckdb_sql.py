@@ -115,7 +115,7 @@ USER_LIMITS = f"""
 WITH {_held("cluster_id, queue, user_name", f"user_name IS NOT NULL AND {_KNOWN_QUEUE}")}
 SELECT cluster_id, queue, user_name, max(mb)::bigint AS peak_memory_mb, limit_mb,
        coalesce(sum(us) FILTER (mb > limit_mb), 0) / 1e6 AS seconds_above
-FROM (SELECT *, greatest(total_mb * CASE queue WHEN 'default' THEN 0 ELSE 50 END / 100, 256) limit_mb
+FROM (SELECT *, greatest(CASE queue WHEN 'default' THEN 0 ELSE total_mb / 2 END, 256) AS limit_mb
       FROM held JOIN {_CAPACITY} USING (cluster_id))
 GROUP BY ALL
 """

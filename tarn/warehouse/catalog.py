@@ -43,7 +43,8 @@ def new_database(spark: SparkSession, label: str) -> str:
 def table_names(spark: SparkSession, database: str) -> list[str]:
     """The tables of a database, without its views and what a stopped ``swap_in`` has left."""
     tables = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
-    return sorted(t.name for t in tables if t.tableType != "VIEW" and not t.name.startswith(_STAGED))
+    names = [t.name for t in tables if t.tableType != "VIEW"]
+    return sorted(name for name in names if not name.startswith(_STAGED))
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:

@@ -73,3 +73,17 @@ SELECT container_id, {_MASKED.format("user_name")} AS masked_user,
        {_MASKED.format("app_id")} AS masked_app
 FROM container_allocations
 """
+
+SITE_SECTIONS = r"""
+WITH parsed AS (
+    SELECT unnest(regexp_extract(url, '^(\w+)://([^/?#:]+)(?::\d+)?([^?#]*)(\?[^#]*)?(#.*)?$',
+                                 ['scheme', 'host', 'path', 'query', 'fragment']))
+    FROM pages
+)
+SELECT lower(nullif(host, '')) AS host, nullif(regexp_extract(path, '[^/]+'), '') AS section,
+       count(*) AS pages, count(DISTINCT path) FILTER (host != '') AS paths,
+       count(*) FILTER (lower(scheme) = 'https') AS secure_pages,
+       count(*) FILTER (regexp_matches(query, '[?&]utm_')) AS tracked_pages,
+       count(*) FILTER (fragment != '') AS fragment_pages
+FROM parsed GROUP BY ALL
+"""

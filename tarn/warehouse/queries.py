@@ -62,6 +62,11 @@ def sql_revenue_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_nation(tables, "ASIA", date(1997, 1, 1), date(1998, 1, 1))
 
 
+def site_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled pages by host and first path segment, with their secure and tracked addresses."""
+    return reports.site_sections(read_table(spark, data_dir, "pages"))
+
+
 def zorder_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block inventory, clustered so that filters on size or on time can skip files."""
     clustered = layout.write_z_ordered(

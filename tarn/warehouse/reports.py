@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import finite_or_null, sum_or_zero
+from tarn.functions.text import ascii_lower, path_segments
 from tarn.operators.joins import lookup
 from tarn.plans.workspace import written_down
 
@@ -91,6 +92,26 @@ def daily_event_totals(events: DataFrame, first_day: date, last_day: date) -> Da
     )
 
 
+def site_sections(pages: DataFrame) -> DataFrame:
+    """Crawled pages per ``host`` and ``section``, the first segment of their path.
+
+    ``paths`` counts what is left without scheme, query and fragment, so a section with far more
+    pages than paths was fetched repeatedly. Addresses that cannot be parsed have a null host.
+    """
+
+    def part(name: str) -> Column:
+        return F.try_parse_url("url", F.lit(name))
+
+    section = F.get(path_segments(part("PATH")), 0)
+    return pages.groupBy(ascii_lower(part("HOST")).alias("host"), section.alias("section")).agg(
+        F.count("*").alias("pages"),
+        F.count_distinct(part("PATH")).alias("paths"),
+        F.count_if(ascii_lower(part("PROTOCOL")) == "https").alias("secure_pages"),
+        F.count_if(part("QUERY").rlike("(^|&)utm_")).alias("tracked_pages"),
+        F.count(part("REF")).alias("fragment_pages"),
+    )
+
+
 def block_totals(blocks: DataFrame, *keys: str) -> DataFrame:
     """Figures that show whether a copy of the block inventory kept its numbers, nulls and texts."""
     return blocks.groupBy(*keys).agg(

@@ -53,7 +53,8 @@ def test_only_whole_json_objects_are_events_and_the_rest_is_quarantined(spark, f
     good = '{"Event":"a.SparkListenerJobEnd","Job ID":4,"Completion Time":1741485600001}'
     mistyped = '{"Event":"Foreign","Job ID":"4","Timestamp":1.5,"time":99999999999999999}'
     bad = [good[:-1], good + "}", f"[{good}]", good + good, '{"Event":4}', "{}", "null", ""]
-    bad += ['{"Event":"B"}],"complete":true} junk', '{"Event":"C"}],"x":[', '{"Event":"D"},{}],"x":[1']
+    bad += ['{"Event":"B"}],"complete":true} junk', '{"Event":"C"}],"x":[']
+    bad += ['{"Event":"D"},{}],"x":[1']
     lines = [("app", 1, n, line) for n, line in enumerate([good, mistyped, *bad])]
 
     loaded = events.load_events(frame("event_log_lines", *lines, *lines), folder)

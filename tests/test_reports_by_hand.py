@@ -9,6 +9,7 @@ from tarn.health import blocks, heartbeats
 from tarn.history import tasks
 from tarn.trades.candles import candles
 from tarn.usage import load
+from tarn.warehouse.reports import site_sections
 from tests.helpers import at, rows_of
 
 HORIZON = at(100)
@@ -20,10 +21,10 @@ def storage(frame):
     states = ["LIVE", "LIVE", "LIVE", "RETIRING", "DEAD", "RETIRING"]
     racks = ["/r1", "/r1", None, "/r2", "/r2", "/r2"]
     nodes = [(n, 1, f"h{n}", rack, state) for n, (rack, state) in enumerate(zip(racks, states), 1)]
-    files = {1: ("/a", 10, 3), 2: ("/a", 20, 2), 3: ("/b", 40, 3), 4: ("/c", 80, 1), 5: ("/d", 5, 2)}
+    files = [("/a", 10, 3), ("/a", 20, 2), ("/b", 40, 3), ("/c", 80, 1), ("/d", 5, 2)]
     copies = {1: [1, 2, 2, 4], 2: [1, 3, 4], 3: [3, 5], 4: [4], 5: [1, 3]}
     return (
-        frame("fs_blocks", *[(n, 1, path, 0, *rest) for n, (path, *rest) in files.items()]),
+        frame("fs_blocks", *[(n, 1, path, 0, *rest) for n, (path, *rest) in enumerate(files, 1)]),
         frame("block_replicas", *[(block, node) for block in copies for node in copies[block]]),
         frame("datanodes", *nodes),
     )
@@ -92,7 +93,8 @@ def test_disk_balance(frame):
 
 def test_fill_forecast_of_growing_flat_full_and_barely_seen_disks(frame):
     uses = {1: [100, 200, 300], 2: [500, 500], 3: [800, 900], 4: [1]}
-    beats = [(n, 1, at(10 * k), at(10 * k), used, 1000) for n in uses for k, used in enumerate(uses[n])]
+    readings = [(node, at(10 * k), used) for node in uses for k, used in enumerate(uses[node])]
+    beats = [(node, 1, time, time, used, 1000) for node, time, used in readings]
     assert rows_of(heartbeats.fill_forecast(frame("node_heartbeats", *beats), 80)) == [
         (1, 3, pytest.approx(10), pytest.approx(50)),
         (2, 2, 0.0, None),
@@ -143,6 +145,18 @@ def test_a_straggler_takes_more_than_the_multiple_of_the_median(frame):
 
 def test_a_candle_of_the_largest_trades(frame):
     most = Decimal("9999999999.99999999")
-    schema = "market string, traded_at timestamp_ntz, trade_id long, price decimal(18,8), quantity decimal(18,8)"
+    amounts = "price decimal(18,8), quantity decimal(18,8)"
+    schema = f"market string, traded_at timestamp_ntz, trade_id long, {amounts}"
     trades = frame(schema, *[("m", at(), number, most, most) for number in range(200)])
-    assert rows_of(candles(trades), "trades", "volume", "vwap") == [(200, 200 * most, pytest.approx(1e10))]
+    found = rows_of(candles(trades), "trades", "volume", "vwap")
+    assert found == [(200, 200 * most, pytest.approx(1e10))]
+
+
+def test_site_sections(frame):
+    urls = ["https://A.example.org/en/1?x=1&utm_source=s", "http://a.example.org:80/en/1#top"]
+    urls += ["https://a.example.org//en/2?butm_=1", "https://a.example.org", "no address", None]
+    assert rows_of(site_sections(frame("pages", *enumerate(urls)))) == [
+        (None, None, 2, 0, 0, 0, 0),
+        ("a.example.org", None, 1, 1, 1, 0, 0),
+        ("a.example.org", "en", 3, 2, 2, 1, 1),
+    ]

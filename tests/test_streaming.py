@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarn.sources.versions import AppendTable
 from tarn.streaming import applications, ingest, nodes, wallets, windows
+from tarn.streaming.replay import replay
 from tarn.streaming.sinks import FAN_IN, InsertOnce, Upserts, covering
 from tests.helpers import at, data_files, rows_of
 
@@ -101,7 +102,8 @@ def test_a_backfill_with_old_file_times_is_stored_once(spark, frame, stream):
 def test_summaries_keep_the_folders_of_a_long_stream_few(spark, frame, folder):
     once, newest = InsertOnce(f"{folder}/a", ["n"], "t", 2), Upserts(f"{folder}/b", ["n"], 2)
     for batch in range(9):
-        rows = frame("n int, t timestamp_ntz, batch int", *[(n, at(), batch) for n in range(batch + 1)])
+        seen = [(n, at(), batch) for n in range(batch + 1)]
+        rows = frame("n int, t timestamp_ntz, batch int", *seen)
         once.write(rows, batch)
         newest.write(rows.where((F.col("n") == 0) | (F.col("n") == batch)), batch)
     assert rows_of(once.read(spark), "n", "batch") == [(n, n) for n in range(9)]
@@ -149,6 +151,13 @@ def test_a_replayed_batch_is_not_counted_twice(spark, stream):
     ]
 
 
+def test_a_replay_fails_rather_than_lose_a_late_row(frame):
+    times = enumerate([at(50_000), at(50_001), at()])
+    requests = frame("container_allocations", *[{"vcores": n, "requested_at": t} for n, t in times])
+    with pytest.raises(ValueError, match="Delivery 2 has rows that are later"):
+        replay(requests, F.col("vcores"), windows.total_requests)
+
+
 def test_a_closed_window_never_changes(spark, stream):
     job = stream("node_heartbeats", windows.count_until_closed)
     job.deliver(beat(1, at(60)), beat(1, at()))

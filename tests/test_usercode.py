@@ -38,8 +38,9 @@ def test_an_aggregate_never_sees_a_whole_large_group(spark, as_at_scale):
 def test_aggregates_do_not_depend_on_the_size_of_blocks(frame, block_values):
     rows = [("a", value, weight) for value, weight in zip([9, 1, 5, 3, 7], [4, 1, 2, 1, 2])]
     table = frame("key string, value long, weight long", *rows, (None, 2, 1), (None, 4, 3))
-    mean = examples.weighted_mean()
-    means = functions.aggregate_mergeable(table, ["key"], ["value", "weight"], mean, "m", block_values)
+    means = functions.aggregate_mergeable(
+        table, ["key"], ["value", "weight"], examples.weighted_mean(), "m", block_values
+    )
     medians = functions.aggregate_weighted(
         table, ["key"], "value", "weight", examples.weighted_median, "m", block_values
     )
@@ -48,7 +49,9 @@ def test_aggregates_do_not_depend_on_the_size_of_blocks(frame, block_values):
 
 
 @pytest.mark.parametrize(
-    "pick", [lambda v, w: np.average(v, weights=w), lambda v, w: v[np.argmax(w)]], ids=["mean", "mode"]
+    "pick",
+    [lambda v, w: np.average(v, weights=w), lambda v, w: v[np.argmax(w)]],
+    ids=["mean", "mode"],
 )
 def test_what_is_no_order_statistic_is_refused(frame, pick):
     table = frame("key int, value long, weight long", (1, 1, 2), (1, 2, 2), (1, 9, 3))

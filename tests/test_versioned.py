@@ -77,7 +77,8 @@ def test_a_merge_keeps_the_tables_partitioning(frame, folder):
 def test_an_edit_writes_only_the_partitions_that_it_touches(frame, folder):
     rows = [(1, "a b"), (2, "50%/x"), (3, "50%/x"), (4, None)]
     table = edits.create_table(frame("key int, day string", *rows), folder, ["day"])
-    assert edits.replace_where(table, F.col("key") == 2, frame("key int, day string", (2, "a b"))) == 1
+    moved = frame("key int, day string", (2, "a b"))
+    assert edits.replace_where(table, F.col("key") == 2, moved) == 1
     assert len({file.parent for file in data_files(table.folder(1))}) == 2
     assert edits.delete(table, F.col("key").isin(1, 4)) == 2
     assert rows_of(table.read()) == [(2, "a b"), (3, "50%/x")]

@@ -217,5 +217,6 @@ def test_a_stop_inside_a_swap_leaves_no_stray_table(spark, database, monkeypatch
         catalog.swap_in(spark.range(2), database, "numbers")
     assert catalog.table_names(spark, database) == []
     catalog.swap_in(spark.range(3), database, "numbers")
-    assert [table.name for table in spark.catalog.listTables(database) if table.namespace] == ["numbers"]
+    listed = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
+    assert listed == ["numbers"]
     assert spark.table(f"{database}.numbers").count() == 3
