@@ -67,24 +67,24 @@ class Template:
         ]
 
     def _article(self, slots: list[Block]) -> list[Block]:
-        """The slots around the heaviest container, and the headline that comes before them."""
+        """The slots of the ``article`` around the heaviest container, or else of that container."""
         core = self._heaviest(slots)
-        first = next(place for place, b in enumerate(slots) if _container(b.element) in core)
-        headline = next((b for b in reversed(slots[: first + 1]) if b.element.tag == "h1"), None)
         around = _common_lineage(core)
-        scope = next((outer for outer in around if outer.tag == "article"), None)
-        if scope is None:
-            shared = _common_lineage([around[0], headline.element] if headline else around[:1])[0]
-            scope = shared if shared.parent else around[0]
-        has_headline = "h1" in scope.holds
         records = self.records - {outer.role for element in core for outer in element.lineage()}
-        is_inside = {None: False, scope: True}
-        return [
-            block
-            for block in slots
-            if (block is headline and not has_headline and scope.tag != "article")
-            or (_lies_in(block.element, is_inside) and block.element.role not in records)
-        ]
+        slots = [block for block in slots if block.element.role not in records]
+        if article := next((outer for outer in around if outer.tag == "article"), None):
+            is_inside = {None: False, article: True}
+            return [block for block in slots if _lies_in(block.element, is_inside)]
+
+        slots = [block for block in slots if block.element.tag == "h1" or not _is_link(block)]
+        if around[0].parent:
+            is_inside = {None: False, around[0]: True}
+            body = [block for block in slots if _lies_in(block.element, is_inside)]
+        else:
+            body = [block for block in slots if _container(block.element) in core]
+        if not body or any(block.element.tag == "h1" for block in body):
+            return body
+        return [*_lead(slots[: slots.index(body[0])], around[0]), *body]
 
     def _heaviest(self, slots: list[Block]) -> list[Element]:
         """The containers of the role with the most text, on the host's pages if that is known."""
@@ -104,7 +104,9 @@ class Template:
             return size * (_RECORD_WEIGHT if container.role in self.records else 1)
 
         best = max(own, key=lambda container: (weight(container), own[container]))
-        return [best] if best.tag == "article" else [c for c in own if c.role == best.role]
+        if best.tag in ("article", "td"):
+            return [best]
+        return [container for container in own if container.role == best.role]
 
 
 def deduce(tokens: list[Token]) -> Template:
@@ -203,8 +205,20 @@ def _is_link(block: Block) -> bool:
     return block.link_chars >= _MENU_LINK_SHARE * len(block.text)
 
 
+def _lead(before: list[Block], body: Element) -> list[Block]:
+    """The last headline ahead of the body and, if the two are siblings, what stands between."""
+    for place in reversed(range(len(before))):
+        if before[place].element.tag == "h1":
+            parent = _container(before[place].element)
+            return before[place:] if parent is body.parent and parent.parent else [before[place]]
+    return []
+
+
 def _container(element: Element) -> Element:
-    while element.tag in PROSE or (element.tag == "header" and element.parent):
+    """What lays out the element's text. A table cell does if it has paragraphs of its own."""
+    while element.tag == "header" or element.tag in PROSE:
+        if element.tag == "td" and element.holds:
+            break
         element = element.parent
     return element
 

@@ -53,10 +53,13 @@ def unmarked_page(number: int) -> str:
         ("<main><p>a</p></main><div id='comments'><article><p>x x x x x</article></div>", "a"),
         ("<form><div class='has-sidebar'><h1>A</h1><p>b</p><p hidden>x</div></form>", "A b"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><h2>E</h2>", "a b c d E"),
+        ("<table><tr><td><p>x x<td><h1>A</h1><p>b b<p>c<td><a>x x x x x x x x x</a>", "A b b c"),
+        ("<div>x x</div><h1>A</h1><p>b b b<ul><li><a>x</a></ul><p>c<div>x</div>", "A b b b c"),
+        ("<div><h1>A</h1><p>b</p><div id='t'><p>c c c c</div><div id='u'>x</div>", "A b c c c c"),
         ("<div>" * 3000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_a_page_on_its_own(source, text):
     assert Template().main_text(parse(source)) == text
