@@ -55,7 +55,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``marks`` are the words, or the tag, by which the markup itself calls it page furniture."""
+    """``marks`` are the words, or the tag, by which the markup itself calls it page furniture.
+
+    Its ``container`` is what lays out its text: itself or, for prose, an element around it.
+    """
 
     tag: str
     role: int
@@ -64,6 +67,7 @@ class Element:
     marks: frozenset[str] = frozenset()
     holds: set[str] = field(default_factory=set)
     is_furniture: bool = False
+    container: "Element | None" = None
 
     def lineage(self) -> "list[Element]":
         """This element and those around it, from the inside out."""
@@ -164,8 +168,10 @@ class _Reader:
         self._end_block()
         for element in reversed(self._page.elements[1:]):
             element.parent.holds |= element.holds | ({element.tag} & {"main", "h1", "p"})
+        self._page.elements[0].container = self._page.elements[0]
         for element in self._page.elements[1:]:
             element.is_furniture = element.parent.is_furniture or _is_furniture(element)
+            element.container = element if _lays_out(element) else element.parent.container
         return self._page
 
     def _pop(self) -> str:
@@ -185,6 +191,13 @@ class _Reader:
         self._fragments, self._link_chars = [], 0
 
 
+def _lays_out(element: Element) -> bool:
+    """A table cell does if it has paragraphs of its own."""
+    if element.tag == "td":
+        return bool(element.holds)
+    return element.tag != "header" and element.tag not in PROSE
+
+
 def _is_furniture(element: Element) -> bool:
     """Marks do not count on what wraps an article, as in ``<div class="has-sidebar">``."""
     if not element.marks or element.tag == "main" or "main" in element.holds:

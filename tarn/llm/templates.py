@@ -70,7 +70,7 @@ class Template:
         """The slots of the ``article`` around the heaviest container, or else of that container."""
         core = self._heaviest(slots)
         around = _common_lineage(core)
-        records = self.records - {outer.role for element in core for outer in element.lineage()}
+        records = self.records - {outer.role for outer in next(iter(core)).lineage()}
         slots = [block for block in slots if block.element.role not in records]
         if article := next((outer for outer in around if outer.tag == "article"), None):
             is_inside = {None: False, article: True}
@@ -81,17 +81,17 @@ class Template:
             is_inside = {None: False, around[0]: True}
             body = [block for block in slots if _lies_in(block.element, is_inside)]
         else:
-            body = [block for block in slots if _container(block.element) in core]
+            body = [block for block in slots if block.element.container in core]
         if not body or any(block.element.tag == "h1" for block in body):
             return body
         return [*_lead(slots[: slots.index(body[0])], around[0]), *body]
 
-    def _heaviest(self, slots: list[Block]) -> list[Element]:
+    def _heaviest(self, slots: list[Block]) -> set[Element]:
         """The containers of the role with the most text, on the host's pages if that is known."""
         own: dict[Element, float] = defaultdict(float)
         by_role: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
         for block in slots:
-            container, size = _container(block.element), len(block.text) - block.link_chars + 1
+            container, size = block.element.container, len(block.text) - block.link_chars + 1
             own[container] += size
             by_role[container.role][block.element.role] += size
 
@@ -105,8 +105,8 @@ class Template:
 
         best = max(own, key=lambda container: (weight(container), own[container]))
         if best.tag in ("article", "td"):
-            return [best]
-        return [container for container in own if container.role == best.role]
+            return {best}
+        return {container for container in own if container.role == best.role}
 
 
 def deduce(tokens: list[Token]) -> Template:
@@ -209,23 +209,16 @@ def _lead(before: list[Block], body: Element) -> list[Block]:
     """The last headline ahead of the body and, if the two are siblings, what stands between."""
     for place in reversed(range(len(before))):
         if before[place].element.tag == "h1":
-            parent = _container(before[place].element)
+            parent = before[place].element.container
             return before[place:] if parent is body.parent and parent.parent else [before[place]]
     return []
 
 
-def _container(element: Element) -> Element:
-    """What lays out the element's text. A table cell does if it has paragraphs of its own."""
-    while element.tag == "header" or element.tag in PROSE:
-        if element.tag == "td" and element.holds:
-            break
-        element = element.parent
-    return element
-
-
-def _common_lineage(elements: list[Element]) -> list[Element]:
-    shared = set.intersection(*(set(element.lineage()) for element in elements))
-    return [outer for outer in elements[0].lineage() if outer in shared]
+def _common_lineage(elements: set[Element]) -> list[Element]:
+    """Elements of one role are equally deep, so they reach a common ancestor in step."""
+    while len(elements) > 1:
+        elements = {element.parent for element in elements}
+    return next(iter(elements)).lineage()
 
 
 def _lies_in(element: Element | None, known: dict[Element | None, bool]) -> bool:

@@ -57,9 +57,11 @@ def unmarked_page(number: int) -> str:
         ("<div>x x</div><h1>A</h1><p>b b b<ul><li><a>x</a></ul><p>c<div>x</div>", "A b b b c"),
         ("<div><h1>A</h1><p>b</p><div id='t'><p>c c c c</div><div id='u'>x</div>", "A b c c c c"),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<div>a</div>" * 30_000, " ".join("a" * 30_000)),
+        ("<blockquote>a" * 30_000, " ".join("a" * 30_000)),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(15),
+    ids=range(17),
 )
 def test_a_page_on_its_own(source, text):
     assert Template().main_text(parse(source)) == text
