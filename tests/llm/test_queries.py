@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarn.llm import duckdb_sql, queries
@@ -68,3 +69,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, frame, folder):
 def test_every_stage_takes_an_empty_table(spark, frame, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(CORPUS_SCHEMAS["documents"]), data_dir).collect() == []
+
+
+def test_every_stage_takes_nulls_long_texts_and_clashing_columns(spark, frame, data_dir):
+    long = prose(0, 40_000)
+    rows = [(None,) * 5, (1, "", None, None, None), (None, prose(1, 30)), (2, long), (2, long)]
+    others = [F.lit(0).alias(name) for name in ("kept", "spans", "remaining", "redacted", "length")]
+    docs = frame(CORPUS_SCHEMAS["documents"], *rows).select("*", *others)
+    *filters, packed = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
+    assert [result.columns for result in filters] == [corpus_pipeline.DOCUMENT] * 4
+    texts = [[text for (text,) in rows_of(result, "text")] for result in filters]
+    assert [(len(own), own.count(long)) for own in texts] == [(3, 2), (4, 1), (5, 2), (5, 2)]
+    assert packed.where("piece = 0").count() == 5
