@@ -5,6 +5,8 @@ go before repeated passages are cut, which would make them look different. Perso
 on the final text, just before it is tokenized.
 
 Each stage takes the documents that the one before kept, and all but the last return documents.
+Other columns are dropped, nulls in ``lang`` and ``source`` pass through, and a text of any length
+is taken whole. A repeated row is treated as often as it occurs, until the second stage drops it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
