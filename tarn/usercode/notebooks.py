@@ -41,6 +41,17 @@ def analyse_groups(
     return rows.groupBy(*keys).applyInPandas(analysis, returns)
 
 
+def analyse_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    analysis: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    returns: str,
+) -> DataFrame:
+    """Like ``analyse_groups``, for the rows of two tables with the same keys; one may have none."""
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(analysis, returns)
+
+
 def daily_counts(containers: "ps.DataFrame") -> "ps.DataFrame":
     """Containers per cluster and day on which it had a request."""
     containers = containers.assign(day=containers["requested_at"].dt.date)

@@ -1,10 +1,11 @@
 """Functions and programs that a user brings."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.usercode import examples, functions, programs, words
+from tarn.usercode import examples, functions, notebooks, programs, words
 from tests.helpers import rows_of
 
 
@@ -59,6 +60,15 @@ def test_what_is_no_order_statistic_is_refused(frame, pick):
         functions.aggregate_weighted(table, ["key"], "value", "weight", pick, "m").collect()
 
 
+def test_an_analysis_gets_both_groups_of_a_key(frame):
+    def sizes(left, right):
+        return pd.DataFrame({"left": [len(left)], "right": [len(right)]})
+
+    left, right = frame("key int", (1,), (1,), (2,)), frame("key int", (1,), (3,))
+    found = notebooks.analyse_group_pairs(left, right, ["key"], sizes, "left long, right long")
+    assert rows_of(found) == [(0, 1), (1, 0), (2, 1)]
+
+
 def test_a_program_gets_nulls_and_can_fail_the_job(frame):
     rows = frame("n int, text string", (1, "é\t\\N"), (None, None), (3, ""))
     echoed = programs.pipe_through(rows, "cat", "n int, text string")
