@@ -32,7 +32,7 @@ from tarn.session import temporary_settings
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 TILE_SHINGLES = 2**19
 
-_SET_OVERHEAD = 64
+_SET_OVERHEAD, _SMALLEST_TILE = 64, 2**13
 _SETS = "id long, n_shingles long, digest binary, prefix array<long>, shingles binary"
 _LABELS = "bin int, node long, id long, label long"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -167,6 +167,9 @@ def _connect_cells(
     def every(parts: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
 
+    # A tile within the limit could still be most of the work, and keep all other tasks waiting.
+    even_share = _weight_of(members) // shuffle_partitions(members.sparkSession)
+    limit = min(limit, max(even_share, _SMALLEST_TILE))
     sized = members.join(parts_of(members, "parts"), "leader")
     is_leader = F.col("node") == F.col("leader")
     tile = F.explode(F.when(is_leader, every("parts")).otherwise(F.array(own("parts"))))
@@ -193,11 +196,14 @@ def _connect_cells(
 def _in_bins(tiles: DataFrame, limit: int) -> DataFrame:
     """Most tiles are a pair of sets, so many are hashed into one ``bin`` and joined together."""
     tiles = written_down(tiles)
-    total = tiles.agg(F.sum("weight")).first()[0] or 0
-    bins = max(shuffle_partitions(tiles.sparkSession), 2 * total // limit)
+    bins = max(shuffle_partitions(tiles.sparkSession), 2 * _weight_of(tiles) // limit)
     return tiles.withColumn("bin", F.pmod(F.xxhash64("leader", "tile"), F.lit(bins)).cast("int"))
 
 
+def _weight_of(members: DataFrame) -> int:
+    return members.agg(F.sum("weight")).first()[0] or 0
+
+
 def _connect_bins(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     def label(rows: pa.Table) -> pa.Table:
         return _label(rows, threshold)
