@@ -45,7 +45,8 @@ def register_scalar(
 
 def register_table_function(spark: SparkSession, name: str, handler: type, returns: str) -> None:
     """Make a class whose ``eval`` yields rows callable from SQL, as ``LATERAL name(...)``."""
-    spark.udtf.register(name, F.udtf(handler, returnType=returns, useArrow=True))
+    # Arrow would make a batch of each input row's few results, which is several times slower.
+    spark.udtf.register(name, F.udtf(handler, returnType=returns, useArrow=False))
 
 
 def with_batch_results(
