@@ -35,7 +35,8 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    hooked = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    # Spark splits the hot key of a join only if neither side comes straight from an aggregate.
+    hooked = edges.join(written_down(_least_neighbours(edges, "low")), "low", "left")
     return hooked.select("high", F.coalesce("least", "low").alias("low"))
 
 

@@ -69,7 +69,7 @@ def link_embeddings(
         .toDF("digest", "first", "copies", "vector")
     )
     found = _search(distinct, threshold, recall, sample_rows, tile_rows)
-    degrees = (
+    degrees = written_down(
         distinct.select("digest", "first", (F.col("copies") - 1).alias("links"))
         .union(found.select("digest", "first", "links"))
         .groupBy("digest", "first")

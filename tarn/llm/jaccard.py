@@ -149,7 +149,7 @@ def _cells(distinct: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("reach", "node"))["node"].alias("leader"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
     )
-    members = postings.join(leaders, "token").select("leader", "node", "weight")
+    members = postings.join(written_down(leaders), "token").select("leader", "node", "weight")
     return written_down(members.distinct())
 
 
@@ -159,7 +159,8 @@ def _connect_cells(
     """``id`` and ``label`` rows that connect exactly what the similar pairs in cells connect."""
 
     def parts_of(cells: DataFrame, name: str) -> DataFrame:
-        return cells.groupBy("leader").agg(F.ceil(F.sum("weight") / limit).alias(name))
+        parts = F.ceil(F.sum("weight") / limit).alias(name)
+        return written_down(cells.groupBy("leader").agg(parts))
 
     def own(parts: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(parts))
