@@ -54,16 +54,28 @@ def decode(
 
     A null list gives no bytes. A list with a null or unknown id gives null.
     """
-    tokens_of = _shared_tokens(rows.sparkSession, ranks_path)
+    tokens = _shared_tokens(rows.sparkSession, ranks_path)
+    ids = F.coalesce(named(ids_col), F.array()).cast("array<int>")
+    return map_column(rows, ids, lambda batch: [_spelt(batch, tokens())], "decoded binary", keep)
 
-    def spell(ids: pa.ListArray) -> list[pa.Array]:
-        tokens, flat = tokens_of(), ids.flatten()
-        is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        spelt = tokens.take(pc.if_else(is_known, flat, None))
-        return [pc.binary_join(lists(spelt, offsets_of(ids.value_lengths().to_numpy())), b"")]
 
-    ids = F.coalesce(named(ids_col), F.array()).cast("array<int>")
-    return map_column(rows, ids, spell, "decoded binary", keep)
+def round_trip(
+    docs: DataFrame,
+    ranks_path: str,
+    pattern: str = SPLIT_PATTERN,
+    text_col: str = "text",
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker for each task instead of two."""
+    encoder = per_worker(docs.sparkSession, (read_ranks(ranks_path), pattern), text_encoder)
+    tokens = _shared_tokens(docs.sparkSession, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder()(texts)
+        return [ids, _spelt(ids, tokens())]
+
+    added = "ids array<int>, decoded binary"
+    return map_texts(docs, text_col, there_and_back, added, keep, MEMO_BATCH_BYTES)
 
 
 class Merger:
@@ -185,6 +197,13 @@ def _shared_tokens(spark: SparkSession, path: str) -> Callable[[], pa.Array]:
     return per_worker(spark, read_ranks(path), lambda tokens: pa.array(tokens, pa.binary()))
 
 
+def _spelt(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    flat = ids.flatten()
+    is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    parts = tokens.take(pc.if_else(is_known, flat, None))
+    return pc.binary_join(lists(parts, offsets_of(ids.value_lengths().to_numpy())), b"")
+
+
 def text_encoder(settings: tuple[list[bytes | None], str]) -> Encoder:
     tokens, pattern = settings
     merge, splitter = Merger(tokens), regex.compile(pattern)

@@ -53,16 +53,12 @@ def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's BPE ids, and of the bytes that they decode to."""
-    encoded = bpe.encode(_texts(spark, sf_dir), _RANKS, keep=["doc_id"])
-    digested = encoded.withColumns(
-        {
-            "n_tokens": _length(F.col("ids")),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
+    return bpe.round_trip(_texts(spark, sf_dir), _RANKS, keep=["doc_id"]).select(
+        "doc_id",
+        _length(F.col("ids")).alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    kept = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(digested, _RANKS, keep=kept)
-    return decoded.select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:

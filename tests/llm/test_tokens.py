@@ -62,11 +62,12 @@ def loads_of(placed: list[tuple[int, int, int]]) -> list[int]:
 
 
 def test_bpe_gives_the_ids_of_the_library_and_decodes_them(frame, library):
-    encoded = bpe.encode(frame(DOCS, *enumerate(TEXTS)), RANKS)
-    assert rows_of(bpe.decode(encoded, RANKS), "doc_id", "ids", "decoded") == [
-        (number, library.encode_ordinary(text or ""), (text or "").encode())
-        for number, text in enumerate(TEXTS)
-    ]
+    docs = frame(DOCS, *enumerate(TEXTS))
+    for result in (bpe.decode(bpe.encode(docs, RANKS), RANKS), bpe.round_trip(docs, RANKS)):
+        assert rows_of(result, "doc_id", "ids", "decoded") == [
+            (number, library.encode_ordinary(text or ""), (text or "").encode())
+            for number, text in enumerate(TEXTS)
+        ]
 
 
 def test_bpe_over_many_batches(spark, data_dir, library):
