@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarn.operators.joins import lookup
 from tarn.operators.ordered import BLOCK, in_blocks
 from tarn.plans.sizing import task_count
-from tarn.plans.workspace import Ledger, written_down
+from tarn.plans.workspace import Ledger, Slate, written_down
 
 BLOCK_ROWS = 2**16
 _NODE = ["graph", "node"]
@@ -36,19 +36,20 @@ def longest_paths(nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     crossings = first.select("graph", F.col("node").alias("child"), BLOCK, parent)
     if crossings.isEmpty():
         return first.select(*_NODE, "weight", "depth", "length")
+    last_offers, last_stale = Slate(), Slate()
     while True:
         offers = (
             lookup(crossings, found.newest.select(*_NODE, "depth", "length"), _NODE)
             .groupBy("graph", F.col("child").alias("node"), BLOCK)
             .agg(F.max("depth").alias("parent_depth"), F.max("length").alias("parent_length"))
         )
-        offers = written_down(offers)
+        offers = last_offers.write(offers)
         known = _best(found.read().join(offers.select(BLOCK).distinct(), BLOCK, "semi"))
         depth = F.greatest("depth", F.col("parent_depth") + 1)
         length = F.greatest("length", F.col("parent_length") + F.col("weight"))
         offered = known.join(offers.drop(BLOCK), _NODE, "left")
         is_improved = (depth > F.col("depth")) | (length > F.col("length"))
-        stale = written_down(offered.where(is_improved).select(BLOCK).distinct())
+        stale = last_stale.write(offered.where(is_improved).select(BLOCK).distinct())
         if stale.isEmpty():
             return _best(found.read()).select(*_NODE, "weight", "depth", "length")
         raised = offered.withColumns({"depth": depth, "length": length}).join(stale, BLOCK, "semi")

@@ -47,9 +47,25 @@ def written_down(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the estimate of the plan behind it, which a loop of joins would square
     on every pass.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written_to(rows, new_folder(rows.sparkSession, "step"))
+
+
+class Slate:
+    """A table in the shared folder that each pass of a loop replaces, so that one copy is kept."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``written_down``. The rows may derive from those before, which are then removed."""
+        spark, replaced = rows.sparkSession, self._folder
+        folder = new_folder(spark, "step")
+        stored, self._folder = _written_to(rows, folder), folder
+        if replaced:
+            path = spark._jvm.org.apache.hadoop.fs.Path(replaced)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            path.getFileSystem(settings).delete(path, True)
+        return stored
 
 
 class Ledger:
@@ -69,3 +85,8 @@ class Ledger:
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
