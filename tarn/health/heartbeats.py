@@ -9,7 +9,7 @@ from tarn.functions.numbers import or_zero, wide
 from tarn.functions.times import elapsed_millis, epoch_micros
 from tarn.operators.joins import lookup
 from tarn.operators.latest import first_per_key, last_per_key
-from tarn.operators.ordered import following, opening, previous, recent, scan, total
+from tarn.operators.ordered import following, opening, previous, recent, scanner_for, total
 from tarn.plans.workspace import checkpoint
 
 # The clusters give a node up after two rechecks of 30 s and ten missed beats of 3 s, and
@@ -118,7 +118,7 @@ def fill_forecast(heartbeats: DataFrame, limit_pct: int = DISK_LIMIT_PCT) -> Dat
 
 def beat_deltas(heartbeats: DataFrame, moving_beats: int = 10) -> DataFrame:
     """Each beat against its node's previous, next and first beat, with its transfer load."""
-    series = scan(
+    series = scanner_for(heartbeats, ["node_id"])(
         first_deliveries(heartbeats, "used_bytes", "transfers").drop("received_at"),
         ["node_id"],
         ["sent_at"],

@@ -17,6 +17,7 @@ from tarn.plans.sizing import task_count
 from tarn.plans.workspace import checkpoint
 
 SLICE, BLOCK = "_slice", "_block"
+SHORT_SERIES = 2**16
 _PLACE = "_place"
 # monotonically_increasing_id keeps the partition above this bit and the row below it.
 _ROW_BITS = 33
@@ -141,6 +142,18 @@ def scan(
     )
 
 
+def scanner_for(
+    stored: DataFrame, keys: Sequence[str], most_rows: int = SHORT_SERIES
+) -> Callable[..., DataFrame]:
+    """``scan`` or, if no key has more than ``most_rows`` rows, a plain window to the same effect.
+
+    The window takes one shuffle and no checkpoint. Choosing reads the keys once, so it pays for
+    a stored table, and holds for any rows of it.
+    """
+    is_short = stored.groupBy(*keys).count().where(F.col("count") > most_rows).isEmpty()
+    return _scan_whole_series if is_short else scan
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The result stays sorted, also across partitions."""
     placed = checkpoint(in_slices(rows, order))
@@ -170,6 +183,20 @@ def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> Data
     return in_slices(rows, order).select(*rows.columns, first_place.alias(BLOCK))
 
 
+def _scan_whole_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **figures: Running
+) -> DataFrame:
+    series = Window.partitionBy(*keys)
+    placed = rows.withColumn(_PLACE, F.row_number().over(series.orderBy(*order)))
+    return placed.select(
+        *[name for name in rows.columns if name not in figures],
+        *[
+            figure.finish(figure.fold(figure.value, _directed(series, _PLACE, figure))).alias(name)
+            for name, figure in figures.items()
+        ],
+    )
+
+
 def _carried(local: DataFrame, keys: Sequence[str], figures: dict[str, Running]) -> DataFrame:
     """What the first and the last series of each slice take over from the other slices.
 

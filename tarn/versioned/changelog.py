@@ -15,7 +15,7 @@ from tarn.functions.numbers import or_zero
 from tarn.functions.times import moment
 from tarn.operators.joins import lookup
 from tarn.operators.latest import last_per_key
-from tarn.operators.ordered import following, previous, scan, total
+from tarn.operators.ordered import following, previous, scan, scanner_for, total
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import AppendTable
 
@@ -122,7 +122,7 @@ class ChangeLog:
         delete of an absent key or an insert of a present one does not throw them off.
         """
         is_live = (F.col(OP) != DELETE).cast("long")
-        steps = scan(
+        steps = scanner_for(self.rows, self.keys)(
             self.rows.select(*self.keys, VERSION, TIME, OP),
             self.keys,
             [VERSION],
@@ -139,10 +139,11 @@ class ChangeLog:
     def validity_periods(self) -> DataFrame:
         """One row per stretch in which a key had the same values; the end is exclusive."""
         images = self.rows.select(*self.keys, VERSION, TIME, self._image().alias("image"))
-        turns = scan(images, self.keys, [VERSION], before=previous("image")).where(
+        along = scanner_for(self.rows, self.keys)
+        turns = along(images, self.keys, [VERSION], before=previous("image")).where(
             ~F.col("image").eqNullSafe(F.col("before"))
         )
-        periods = scan(
+        periods = along(
             turns.drop("before"), self.keys, [VERSION], end=following(F.struct(VERSION, TIME))
         )
         return periods.where(F.col("image").isNotNull()).select(

@@ -25,12 +25,17 @@ def series(count: int) -> list[tuple]:
     return [(rng.choice(KEYS), n, rng.choice([None, *range(-3, 9)])) for n in range(count)]
 
 
-@pytest.mark.parametrize(("count", "slices"), [(300, 4), (40, 25), (40, 1)])
-def test_scan_equals_a_loop_over_each_series(spark, frame, count, slices):
+@pytest.mark.parametrize(
+    ("count", "slices", "short"), [(300, 4, 100), (40, 25, 0), (40, 1, 0), (300, 4, 300)]
+)
+def test_scan_equals_a_loop_over_each_series(spark, frame, count, slices, short):
     rows = series(count)
+    table = frame("key string, n int, value int", *rows)
+    scan = ordered.scanner_for(table, ["key"], most_rows=short)
+    assert (scan is ordered.scan) == (short < count)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
-        scanned = ordered.scan(
-            frame("key string, n int, value int", *rows),
+        scanned = scan(
+            table,
             ["key"],
             ["n"],
             total=ordered.total("value"),

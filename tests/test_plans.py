@@ -53,6 +53,11 @@ def test_reports_stay_in_the_jvm_and_form_no_products(plan, as_at_scale, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan(name))
 
 
+def test_short_series_share_one_shuffle_and_need_no_checkpoint(plan):
+    text = plan("entry_validity_periods")
+    assert "ExistingRDD" not in text and len(re.findall(r"\) Exchange\n", text)) == 1
+
+
 def test_order_lines_are_thinned_out_before_they_are_aggregated(plan):
     tree = plan("sql_revenue_by_nation").split("\n\n")[0].splitlines()
     semi_join = next(number for number, line in enumerate(tree) if "LeftSemi" in line)
