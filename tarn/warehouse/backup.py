@@ -5,10 +5,12 @@ manifest is written last and in one step, so a snapshot is complete exactly if i
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tarn.warehouse.catalog import identifier, partition_columns, swap_in, table
 SLOT_HOURS = 4
 MANIFEST = "manifest.json"
 _SLOT_FORMAT = "%Y-%m-%dT%H"
+_TABLES_AT_ONCE = 4
 
 
 class DamagedBackupError(RuntimeError):
@@ -74,14 +77,15 @@ def back_up(
     if storage.exists(f"{snapshot}/{MANIFEST}"):
         return slot
 
-    def copy(name: str, rows: DataFrame) -> _Copy:
+    def copy(name: str) -> _Copy:
+        rows = tables[name]
         folder, partition_by = unique_name("table"), list((partitioning or {}).get(name, ()))
         path = f"{snapshot}/{folder}"
         gather_for_folders(rows, partition_by).write.parquet(path, partitionBy=partition_by)
         stored = fingerprint(_read_copy(spark, path, rows.schema))
         return _Copy(slot.isoformat(), name, folder, rows.schema.jsonValue(), partition_by, *stored)
 
-    lines = [json.dumps(asdict(copy(name, rows))) for name, rows in tables.items()]
+    lines = [json.dumps(asdict(made)) for made in _side_by_side(spark, copy, tables)]
     storage.write_text(f"{snapshot}/{MANIFEST}", "\n".join(lines))
     return slot
 
@@ -120,12 +124,20 @@ def restore(spark: SparkSession, backups: str, database: str) -> datetime | None
     snapshot = snapshot_folder(backups, slots[-1])
     manifest = Storage(spark).read_text(f"{snapshot}/{MANIFEST}")
     copies = [_Copy(**json.loads(line)) for line in manifest.splitlines()]
-    verified = [_verified(spark, snapshot, copy) for copy in copies]
+    verified = _side_by_side(spark, lambda copy: _verified(spark, snapshot, copy), copies)
     for copy, rows in zip(copies, verified):
         swap_in(rows, database, copy.table_name, copy.partition_by)
     return slots[-1]
 
 
+def _side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], tables: Iterable[T]) -> list[R]:
+    """Run a job per table, several at once, so that small tables do not leave the cluster idle."""
+    with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
+        # Each call takes its own copy of the caller's job group and scheduler pool.
+        runs = [pool.submit(inheritable_thread_target(spark)(job), table) for table in tables]
+        return [run.result() for run in runs]
+
+
 def _read_copy(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*map(identifier, schema.names))
 
