@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.plans.workspace import written_down
+from tarn.plans.workspace import Slate
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = written_down(edges.where(F.col("high") != F.col("low")).distinct())
+    current, neighbours = Slate(), Slate()
+    edges = current.write(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = written_down(_small_star(_large_star(edges)))
+        edges = current.write(_small_star(_large_star(edges, neighbours)))
     return edges.toDF("node", "component")
 
 
@@ -34,9 +35,9 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, neighbours: Slate) -> DataFrame:
     # Spark splits the hot key of a join only if neither side comes straight from an aggregate.
-    hooked = edges.join(written_down(_least_neighbours(edges, "low")), "low", "left")
+    hooked = edges.join(neighbours.write(_least_neighbours(edges, "low")), "low", "left")
     return hooked.select("high", F.coalesce("least", "low").alias("low"))
 
 
