@@ -3,7 +3,8 @@
 A corpus has about as many windows as it has words or bytes, and a row for each would cost many
 times the text. So a block sends one row, a *parcel*, to each other block, with its windows in
 array columns. Blocks are chosen by a hash and sorted before use, so a task that is run again
-sends the same parcels, and an answer can refer to a window by its place alone.
+sends the same parcels, and an answer can refer to a window by its place alone. A row that is
+repeated, id and all, until it would fill a block is dealt over all blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tarn.llm.arrays import lists, offsets_of, runs_of
 from tarn.llm.batches import column_of, named, text_of
 from tarn.plans.sizing import shuffle_partitions
+from tarn.plans.workspace import written_down
 
 BLOCK_BYTES = 2**22
 ROUTE = "receiver int, sender int"
@@ -36,18 +38,23 @@ class Blocks:
         carried: Sequence[Column] = (),
         block_bytes: int = BLOCK_BYTES,
     ):
-        size = F.coalesce(F.octet_length(named(text_col)), F.lit(0)) + _ROW_BYTES
-        total = docs.agg(F.sum(size)).first()[0] or 1
-        busy = min(shuffle_partitions(docs.sparkSession), total // _SMALLEST_BLOCK)
-        self.count = max(-(-total // block_bytes), busy)
         rows = docs.select(
             named(id_col).cast("long").alias("id"),
             text_of(text_col).cast("binary").alias("text"),
             *carried,
+        ).withColumn("ticket", F.xxhash64("id", "text"))
+        size = F.octet_length("text") + _ROW_BYTES
+        loads = rows.groupBy("ticket").agg(
+            F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated")
         )
-        block = F.pmod(F.xxhash64("id", "text"), F.lit(self.count)).cast("int")
+        total, most_repeated = loads.agg(F.sum("bytes"), F.max("repeated")).na.fill(1).first()
+        busy = min(shuffle_partitions(docs.sparkSession), total // _SMALLEST_BLOCK)
+        self.count = max(-(-total // block_bytes), busy)
+        if most_repeated > total // self.count:
+            rows = _with_own_tickets(rows, loads.where(F.col("repeated") > total // self.count))
+        block = F.pmod("ticket", F.lit(self.count)).cast("int")
         # Every use below groups the same plan, so Spark shuffles the texts once for all of them.
-        self._rows = rows.withColumn("block", block)
+        self._rows = rows.withColumn("block", block).drop("ticket")
 
     def on_receipt(
         self,
@@ -110,6 +117,11 @@ def receiver_of(keys: np.ndarray) -> np.ndarray:
     return (keys >> _HALF).astype(np.int32)
 
 
+def places_of(docs: pa.Table) -> np.ndarray:
+    """A number for each row of a block that no other row of the corpus has."""
+    return docs["block"].to_numpy().astype(np.int64) << 32 | np.arange(docs.num_rows)
+
+
 def route(receivers: np.ndarray, docs: pa.Table) -> dict[str, np.ndarray]:
     sender = np.full(len(receivers), docs["block"][0].as_py(), np.int32)
     return {"receiver": receivers, "sender": sender}
@@ -128,5 +140,13 @@ def offsets_in(parcels: pa.Table, name: str) -> np.ndarray:
     return offsets_of(column_of(parcels, name).value_lengths().to_numpy())
 
 
+def _with_own_tickets(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Tell the rows of crowded tickets apart by a number, written down so that a retry keeps it."""
+    crowded = written_down(crowded.select("ticket"))
+    own = F.xxhash64(F.monotonically_increasing_id())
+    repeats = written_down(rows.join(crowded, "ticket", "semi").withColumn("ticket", own))
+    return rows.join(crowded, "ticket", "anti").unionByName(repeats)
+
+
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("id", "ascending"), ("text", "ascending")])

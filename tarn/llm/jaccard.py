@@ -33,7 +33,7 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 TILE_SHINGLES = 2**19
 
 _SET_OVERHEAD, _SMALLEST_TILE = 64, 2**13
-_SETS = "id long, n_shingles long, digest binary, prefix array<long>, shingles binary"
+_SETS = "id long, place long, n_shingles long, digest binary, prefix array<long>, shingles binary"
 _LABELS = "bin int, node long, id long, label long"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -62,12 +62,12 @@ def similar_groups(
     candidates = sets.where(F.col("digest").isNotNull())
     distinct = written_down(
         candidates.groupBy("digest")
-        .agg(F.min("id").alias("first"), F.first("prefix").alias("prefix"), F.max("n_shingles"))
-        .toDF("digest", "first", "prefix", "n_shingles")
+        .agg(F.min("id"), F.min("place"), F.first("prefix"), F.max("n_shingles"))
+        .toDF("digest", "first", "place", "prefix", "n_shingles")
     )
     copies = candidates.select("digest", "id").join(distinct.select("digest", "first"), "digest")
-    firsts = distinct.select("digest", F.col("first").alias("id"))
-    originals = candidates.join(firsts, ["digest", "id"], "semi").select(node, "id", "shingles")
+    # One row stands for each set. Its id would not do to find it, as ids may be repeated.
+    originals = candidates.join(distinct, "place", "semi").select(node, "id", "shingles")
     labels = _connect_cells(_cells(distinct.select(node, "*")), originals, share, tile_shingles)
     groups = smallest_reachable(copies.select("id", "first").union(labels.select("id", "label")))
     return sets.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -125,6 +125,7 @@ def _ordered_sets(documents: Blocks, width: int, threshold: Fraction) -> DataFra
         return pa.table(
             {
                 "id": docs["id"],
+                "place": blocks.places_of(docs),
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),

@@ -51,6 +51,13 @@ def corpus_with_repeats() -> list[tuple[int | None, str | None]]:
     return [*rows, rows[5], (rows[6][0], prose(5, 30)), (None, base), (None, prose(6, 30))]
 
 
+def corpus_with_a_crowded_row() -> list[tuple[int | None, str | None]]:
+    """Most rows are one of two, with its id. The first has an earlier and a later near copy."""
+    text = prose(7, 60)
+    rows = [(number, prose(number, 60)) for number in range(100, 200)]
+    return [*rows, (1, f"{text} before"), (9, f"{text} after"), *[(5, text), (None, None)] * 200]
+
+
 def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     neighbours, least = defaultdict(set), {}
     for one, other in links:

@@ -16,7 +16,13 @@ from tarn.llm.embedding_dedup import link_embeddings
 from tarn.llm.jaccard import drop_near_duplicates, similar_groups
 from tarn.llm.quantizer import Quantizer
 from tests.helpers import in_order, rows_of
-from tests.llm.samples import DOCS, corpus_with_repeats, least_reachable, words_of
+from tests.llm.samples import (
+    DOCS,
+    corpus_with_a_crowded_row,
+    corpus_with_repeats,
+    least_reachable,
+    words_of,
+)
 
 VECTORS = "vec_id long, embedding array<float>"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -65,6 +71,13 @@ def test_groups_are_those_of_all_pairs(frame, as_at_scale, width, threshold, lay
     assert rows_of(found) == in_order((key, len(own), least.get(key)) for key, own in sets)
 
 
+def test_every_repeat_of_a_crowded_row_joins_its_group(frame):
+    rows = corpus_with_a_crowded_row()
+    found = similar_groups(frame(DOCS, *rows), block_bytes=9000)
+    expected = [(key, 1 if key in (5, 9) else key) for key, _ in rows]
+    assert rows_of(found, "doc_id", "component_id") == in_order(expected)
+
+
 def test_a_chain_of_ties_is_found_across_tiles(frame):
     def window(start: int, size: int) -> str:
         return " ".join(f"w{number}" for number in range(start, start + size))

@@ -14,7 +14,7 @@ from tarn.llm.fm_index import FmIndex
 from tarn.llm.substring_dedup import remove_repeated_words
 from tarn.llm.suffix_dedup import remove_repeated_bytes
 from tests.helpers import in_order, rows_of
-from tests.llm.samples import DOCS, corpus_with_repeats, words_of
+from tests.llm.samples import DOCS, corpus_with_a_crowded_row, corpus_with_repeats, words_of
 
 LAYOUTS = [{}, {"block_bytes": 9000, "crowd": 3}]
 STRINGS = st.lists(st.lists(st.integers(0, 2), max_size=9), min_size=1, max_size=5)
@@ -57,6 +57,13 @@ def test_repeated_words_are_those_of_brute_force(frame, as_at_scale, layout):
     assert rows_of(found) == in_order((*row[:3], " ".join(row[3])) for row in expected)
 
 
+def test_every_repeat_of_a_crowded_row_is_cut_alike(frame, as_at_scale):
+    rows = corpus_with_a_crowded_row()
+    expected = brute_force([(key, (text or "").encode()) for key, text in rows], 50)
+    found = remove_repeated_bytes(frame(DOCS, *rows), keep=["doc_id"], block_bytes=9000)
+    assert rows_of(found) == in_order((*row[:3], bytes(row[3])) for row in expected)
+
+
 def test_matches_do_not_cross_documents(frame):
     docs = frame(DOCS, (1, "abc"), (2, "def"), (3, "abcdef"), (4, "xbcdex"), (5, "cdef"))
     found = remove_repeated_bytes(docs, least_bytes=4)
