@@ -3,6 +3,9 @@
 Both work in passes, and a pass writes only what it has improved.
 """
 
+from collections.abc import Iterator
+from itertools import repeat
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from tarn.plans.workspace import Ledger, Slate, written_down
 
 BLOCK_ROWS = 2**16
 _NODE = ["graph", "node"]
+_PASSES_PER_DOUBLING, _SHORTCUTS_PER_NODE, _SHORTCUTS_PER_STEP = 3, 2**12, 16
 
 
 def longest_paths(nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -67,11 +71,12 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
     edges = written_down(edges.select("tail", "head"))
     ends = F.posexplode(F.array("tail", "head")).alias("is_head", "node")
     degrees = written_down(edges.select(ends).groupBy("node").agg(F.sum("is_head").alias("inputs")))
-    steps = _with_chains_bridged(edges, degrees).withColumnRenamed("tail", "node")
+    steps_by_pass = _with_shortcuts(_with_chains_bridged(edges, degrees))
     start = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("source"))
     found = Ledger(degrees.where(F.col("inputs") == 0).select("node", start.alias("way")))
     onward = F.struct((F.col("way.hops") + F.col("hops")).alias("hops"), F.col("way.source"))
     while not found.newest.isEmpty():
+        steps = next(steps_by_pass).withColumnRenamed("tail", "node")
         offers = steps.join(found.newest, "node").select("head", onward).toDF("node", "offer")
         known = found.read().join(offers.select("node"), "node", "semi")
         found.add(
@@ -108,6 +113,34 @@ def _with_chains_bridged(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return written_down(steps.join(single, "head", "anti").unionByName(longest(jumps.read())))
 
 
+def _with_shortcuts(steps: DataFrame) -> Iterator[DataFrame]:
+    """The steps for each pass. While a search goes on, shortcuts double how far a pass gets.
+
+    A shortcut stands for a true path, so it changes no result. They are counted before they are
+    made: none leads through a hub, and the doubling ends before they far outnumber the steps.
+    """
+    steps, last_steps, last_middles = steps.select("tail", "head", "hops"), Slate(), Slate()
+    yield from repeat(steps, _PASSES_PER_DOUBLING)
+    allowed = _SHORTCUTS_PER_STEP * steps.count()
+    ends = F.posexplode(F.array("tail", "head")).alias("is_head", "middle")
+    through = (F.sum("is_head") * F.sum(1 - F.col("is_head"))).alias("through")
+    while True:
+        nodes = steps.select(ends).groupBy("middle").agg(through)
+        middles = last_middles.write(nodes.where(F.col("through").between(1, _SHORTCUTS_PER_NODE)))
+        if not 0 < (middles.agg(F.sum("through")).first()[0] or 0) <= allowed:
+            break
+        shortcuts = (
+            steps.toDF("tail", "middle", "before")
+            .join(middles, "middle", "semi")
+            .join(steps.toDF("middle", "head", "after"), "middle")
+            .select("tail", "head", F.col("before") + F.col("after"))
+        )
+        ways = steps.union(shortcuts).where(F.col("tail") != F.col("head"))
+        steps = last_steps.write(ways.groupBy("tail", "head").agg(F.min("hops").alias("hops")))
+        yield from repeat(steps, _PASSES_PER_DOUBLING)
+    yield from repeat(steps)
+
+
 def _best(versions: DataFrame) -> DataFrame:
     """Depths and lengths only ever grow, and nothing else about a node changes."""
     others = [name for name in versions.columns if name not in _NODE]
