@@ -25,6 +25,7 @@ from tarn.sources.storage import Storage
 VERSION = "table_version"
 _FOLDER_PREFIX = f"{VERSION}="
 _DETAILS_FILE = "_commit.json"
+_PART = "_part"
 
 Review = Callable[[DataFrame], Mapping[str, Any] | None]
 
@@ -166,9 +167,20 @@ class SnapshotTable(_NumberedFolders):
         rows = self.read(version)
         if not self._details(version)["partition_by"]:
             return rows.where(where).count(), rows, []
-        part = F.regexp_extract(F.input_file_name(), rf".*/({_FOLDER_PREFIX}\d+/[^/]+)/", 1)
-        counted = rows.where(where).select(part.alias("part")).groupBy("part").count().collect()
-        touched = {unquote(name): count for name, count in counted}
+        return self._split_off(version, rows, rows.where(where).select(_part()))
+
+    def split_by_keys(self, version: int, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """All rows of the parts that hold one of the keys, and the other parts."""
+        rows = self.read(version)
+        if not self._details(version)["partition_by"]:
+            return rows, []
+        found = rows.select(*keys.columns, _part()).join(keys.distinct(), keys.columns, "semi")
+        return self._split_off(version, rows, found)[1:]
+
+    def _split_off(
+        self, version: int, rows: DataFrame, found: DataFrame
+    ) -> tuple[int, DataFrame, list[str]]:
+        touched = {unquote(name): count for name, count in found.groupBy(_PART).count().collect()}
         others = [name for name in self._parts(version) if name not in touched]
         affected = self._read_parts(list(touched), rows.schema) if touched else rows.limit(0)
         return sum(touched.values()), affected, others
@@ -242,5 +254,11 @@ def publish(rows: DataFrame, destination: str, partition_by: Sequence[str] = ())
     return table.read(table.write(rows, partition_by=partition_by))
 
 
+def _part() -> Column:
+    """The part that a row was read from. It is known only ahead of any shuffle."""
+    folders = rf".*/({_FOLDER_PREFIX}\d+/[^/]+)/"
+    return F.regexp_extract(F.input_file_name(), folders, 1).alias(_PART)
+
+
 def _written_at(details: Mapping[str, Any]) -> datetime:
     return datetime.fromisoformat(details["written_at"])

@@ -59,14 +59,20 @@ def replace_where(table: SnapshotTable, where: Column, rows: DataFrame) -> int:
     return deleted
 
 
-def begin(table: SnapshotTable, operation: str) -> tuple[DataFrame, Commit]:
+def begin(
+    table: SnapshotTable, operation: str, keys: DataFrame | None = None
+) -> tuple[DataFrame, Commit]:
     """The table's rows, and a function that writes their edited form as the next version.
 
     That function is given the counts to record once the rows are written. It fails if
-    someone else has changed the table since the rows were read.
+    someone else has changed the table since the rows were read. With ``keys``, the partitions
+    that hold none of them are left out of the rows, and stay as they are.
     """
     version = table.latest_version()
-    return table.read(version), _commit_after(table, version, operation)
+    if keys is None:
+        return table.read(version), _commit_after(table, version, operation)
+    rows, untouched = table.split_by_keys(version, keys)
+    return rows, _commit_after(table, version, operation, untouched)
 
 
 def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> None:

@@ -72,12 +72,14 @@ def merge(
     """Merge the source into the table as a new version, and return the counts recorded with it.
 
     For each row the first clause that holds is applied. Without one, a target row stays and
-    a source row is dropped. Null keys match nothing.
+    a source row is dropped. Null keys match nothing. Only the partitions that hold a key of the
+    source are written again, unless a clause is about rows that the source lacks.
     """
     for clause in clauses:
         check_columns(table, clause.values)
     keys, source = list(keys), checkpoint(source)
-    target, commit = begin(table, "merge")
+    reaches_all = any(clause.found is Found.IN_TARGET_ONLY for clause in clauses)
+    target, commit = begin(table, "merge", None if reaches_all else source.select(*keys))
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
     if not repeated.isEmpty() and (clash := repeated.join(target, keys, "semi").first()):
         raise AmbiguousMergeError(f"More than one source row matches a target row: {clash}")

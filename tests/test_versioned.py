@@ -74,6 +74,31 @@ def test_a_merge_keeps_the_tables_partitioning(frame, folder):
     assert {file.parent.name for file in data_files(table.folder(1))} == {"value=20"}
 
 
+def test_a_merge_writes_only_the_partitions_that_hold_its_keys(frame, folder, as_at_scale):
+    days = "key int, value int, day string"
+    rows = [(1, 1, "a b"), (2, 2, "50%/x"), (3, 3, "50%/x"), (4, 4, None), (None, 5, "c")]
+    table = edits.create_table(frame(days, *rows), folder, ["day"])
+    upsert_clauses = [
+        merge.update(Found.IN_BOTH, merge.from_source("value")),
+        merge.insert(merge.from_source("key", "value", "day")),
+    ]
+
+    def written_by(clauses: list[merge.Clause], *source: tuple) -> list[tuple]:
+        merge.merge(table, frame(days, *source), ["key"], clauses)
+        own = table.spark.read.schema(days).parquet(table.folder(table.latest_version()))
+        return rows_of(own, "key", "value")
+
+    assert written_by(upsert_clauses, (2, 20, "c"), (6, 6, "a b")) == [(2, 20), (3, 3), (6, 6)]
+    assert written_by(upsert_clauses, (None, 7, "c")) == [(None, 7)]
+    assert written_by(upsert_clauses) == []
+    assert written_by([merge.delete(Found.IN_BOTH)], (4, 0, None), (6, 0, None)) == []
+    remaining = [(None, 5), (None, 7), (1, 1), (2, 20), (3, 3)]
+    assert rows_of(table.read(), "key", "value") == remaining
+    assert written_by([merge.delete(Found.IN_TARGET_ONLY)], (1, 0, None)) == [(1, 1)]
+    assert rows_of(table.read()) == [(1, 1, "a b")]
+    assert table.read(0).count() == len(rows)
+
+
 def test_an_edit_writes_only_the_partitions_that_it_touches(frame, folder):
     rows = [(1, "a b"), (2, "50%/x"), (3, "50%/x"), (4, None)]
     table = edits.create_table(frame("key int, day string", *rows), folder, ["day"])
