@@ -11,6 +11,7 @@ from tarn.operators.ordered import number_rows
 from tarn.sources.versions import SnapshotTable
 
 SIZE_LIMITS = (2**10, 2**15, 2**20, 2**24, BLOCK_BYTES)
+TOP_ROWS = 2**16
 
 
 def files(blocks: DataFrame) -> DataFrame:
@@ -80,12 +81,22 @@ def size_distribution(blocks: DataFrame, limits: Sequence[int] = SIZE_LIMITS) ->
     )
 
 
-def largest_files(blocks: DataFrame, page_size: int, offset: int = 0) -> DataFrame:
-    """One page of the files by falling size. The order is total, so pages fit together."""
+def largest_files(
+    blocks: DataFrame, page_size: int, offset: int = 0, top_rows: int = TOP_ROWS
+) -> DataFrame:
+    """One page of the files by falling size. The order is total, so pages fit together.
+
+    One task picks a page within the first ``top_rows`` files. For a later page all files are
+    sorted and numbered in slices, so that no task holds the pages before it.
+    """
     order = [F.desc("size_bytes"), "path", "cluster_id"]
-    page = files(blocks).orderBy(*order).offset(offset).limit(page_size)
-    position = F.row_number().over(Window.orderBy(*order)) + offset
-    return page.select(position.alias("position"), "cluster_id", "path", "blocks", "size_bytes")
+    listing = files(blocks).select("cluster_id", "path", "blocks", "size_bytes")
+    if offset + page_size > top_rows:
+        is_on_page = F.col("position").between(offset + 1, offset + page_size)
+        return number_rows(listing, order, "position").where(is_on_page)
+    position = F.row_number().over(Window.orderBy(*order)).cast("long") + offset
+    page = listing.orderBy(*order).offset(offset).limit(page_size)
+    return page.select(position.alias("position"), "*")
 
 
 def export_listing(blocks: DataFrame, destination: str) -> DataFrame:

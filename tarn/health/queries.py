@@ -94,7 +94,8 @@ def block_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_files_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second page of fifty in the list of the fleet's largest files."""
-    return namespace.largest_files(read_table(spark, data_dir, "fs_blocks"), 50, offset=50)
+    page = namespace.largest_files(read_table(spark, data_dir, "fs_blocks"), 50, offset=50)
+    return page.withColumn("position", page["position"].cast("int"))
 
 
 def sorted_block_listing(spark: SparkSession, data_dir: str) -> DataFrame:

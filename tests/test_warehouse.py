@@ -188,6 +188,8 @@ def test_pages_of_files_fit_together(spark, data_dir):
     blocks = read_table(spark, data_dir, "fs_blocks")
     pages = [row for offset in (0, 7) for row in rows_of(largest_files(blocks, 7, offset))]
     assert pages == rows_of(largest_files(blocks, 14))
+    deep = largest_files(blocks, 7, 7, top_rows=7)
+    assert (deep.dtypes, rows_of(deep)) == (largest_files(blocks, 7).dtypes, pages[7:])
 
 
 def test_the_embedded_hive_catalog_leaves_nothing_in_the_working_directory(spark):
