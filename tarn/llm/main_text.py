@@ -1,67 +1,42 @@
-"""Extract the article of each web page with the template of its host.
+"""Extract the article of each web page with the template of its layout.
 
 Pages are never gathered by host. A token's occurrence vector is kept as a sum of hashes of
-``(page, count)``, which Spark adds up on the map side. Only a host's frequent tokens, at most
-twenty times as many as one page has, come together to be made into its template.
+``(page, count)``, which Spark adds up on the map side. A host's pages are split into layouts by
+the container that holds their own text, and each layout's template is made from its elements and
+the texts that occur with them, however small its share of the host is.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.batches import BATCH_BYTES, Layout, map_column, map_texts, named, parts_of, text_of
 from tarn.llm.markup import ROOT_ROLE, parse
-from tarn.llm.templates import LEAST_PAGES, LEAST_SHARE, Template, deduce
+from tarn.llm.templates import COMMON_SHARE, LEAST_PAGES, Template, deduce
 from tarn.operators.joins import lookup
 from tarn.plans.sizing import spread
 from tarn.plans.workspace import written_down
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKENS = (
-    "tokens array<struct<token: long, parent: long, tag: string, named: boolean, place: int, "
-    "chars: long, link_chars: long, times: int>>"
+    "tokens array<struct<token: long, parent: long, tag: string, named: boolean, container: long, "
+    "place: int, chars: long, link_chars: long, times: int>>"
 )
+_GROUP = ["host", "layout"]
+# No role is negative.
+_WHOLE_HOST = -1
 
 
 def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and ``template`` (JSON) for each host that has enough pages."""
-    sources = pages.select(
-        _host(url_col).alias("host"),
-        F.xxhash64(named(url_col), named(html_col)).alias("page"),
-        named(html_col).alias("html"),
-    ).where((F.col("host") != "") & (F.col("html") != ""))
-    occurrences = map_texts(sources, "html", _tokens_of_all, _TOKENS, ["host", "page"])
-    tokens = written_down(
-        occurrences.select("host", "page", F.inline("tokens"))
-        .groupBy("host", "token", "parent", "tag", "named")
-        .agg(
-            F.count("*").alias("pages"),
-            F.sum(F.xxhash64("page", "times").cast("decimal(20)")).alias("vector"),
-            F.max("times").alias("most"),
-            F.sum("place").alias("places"),
-            F.max("chars").alias("distinct_chars"),
-            F.sum(F.col("chars") * F.col("times")).alias("chars"),
-            F.sum(F.col("link_chars") * F.col("times")).alias("link_chars"),
-        )
-    )
-    sizes = ["distinct_chars", "chars", "link_chars"]
-    slots = (
-        tokens.where(F.col("tag").isNull())
-        .groupBy("host", F.col("parent").alias("token"))
-        .agg(*[F.sum(name).alias(name) for name in sizes])
-    )
-    repeated = tokens.where(F.col("pages") >= LEAST_PAGES).drop(*sizes)
-    hosts = repeated.where(F.col("token") == ROOT_ROLE).select("host", F.col("pages").alias("all"))
-    frequent = repeated.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all"))
-    by_host = (
-        frequent.join(slots, ["host", "token"], "left")
-        .groupBy("host")
-        .agg(F.collect_list(F.struct(*tokens.columns[1:])).alias("tokens"))
-    )
-    return map_column(by_host, F.col("tokens"), _deduce_all, "template string", ["host"])
+    """``host``, ``layout``, ``weight`` and ``template`` (JSON) for the hosts with enough pages.
+
+    A ``layout`` is the role of a container, and a page belongs to the one of the greatest
+    ``weight`` that it has. Layout -1 is that of the whole host, and serves all other pages.
+    """
+    return _templates(written_down(_tokenized(_sources(pages, url_col, html_col))))
 
 
 def extract_main_text(
@@ -77,8 +52,13 @@ def extract_main_text(
     is null, is read by its own markup alone. Null or empty HTML gives an empty text. Of two
     containers with equal claims, the first is the article.
     """
+    addressed = _sources(pages, url_col, html_col)
     if templates is None:
-        templates = written_down(deduce_templates(pages, url_col, html_col))
+        found = written_down(_tokenized(addressed))
+        templates = written_down(_templates(found))
+    else:
+        found = _tokenized(_of_hosts(addressed, templates.where(F.col("layout") != _WHOLE_HOST)))
+    layouts = templates.where(F.col("layout") != _WHOLE_HOST).select(*_GROUP, "weight")
     layout = Layout(pages, keep, "text string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +71,159 @@ def extract_main_text(
             template_of.cache_clear()
 
     sources = spread(pages).select(
-        *layout.carried(), _host(url_col).alias("host"), text_of(html_col).alias("html")
+        *layout.carried(),
+        _host(url_col).alias("host"),
+        _page(url_col, html_col).alias("page"),
+        text_of(html_col).alias("html"),
     )
-    paired = lookup(sources, templates, ["host"], "left")
+    placed = _with_layout(sources, found, layouts).drop("page")
+    paired = lookup(placed, templates.select(*_GROUP, "template"), _GROUP, "left")
     return layout.restore(paired.mapInArrow(extract, layout.schema))
 
 
+def _templates(found: DataFrame) -> DataFrame:
+    of_hosts = _counted(found.withColumn("layout", F.lit(_WHOLE_HOST).cast("long")))
+    layouts = _layouts(found, of_hosts)
+    tokens = _repeated(of_hosts)
+    if not layouts.isEmpty():
+        of_layouts = _counted(_with_layout(_of_hosts(found, layouts), found, layouts))
+        is_left_over = F.col("layout") == _WHOLE_HOST
+        shared = _still_needed(tokens, layouts, of_layouts.where(is_left_over))
+        tokens = shared.unionByName(_repeated(of_layouts.where(~is_left_over)))
+    members = F.collect_list(F.struct(*tokens.drop(*_GROUP).columns))
+    gathered = tokens.groupBy(_GROUP).agg(members.alias("tokens")).join(layouts, _GROUP, "left")
+    keep = [*_GROUP, "weight"]
+    return map_column(gathered, F.col("tokens"), _deduce_all, "template string", keep)
+
+
+def _counted(found: DataFrame) -> DataFrame:
+    return written_down(
+        found.select(*_GROUP, "page", F.inline("tokens"))
+        .groupBy(*_GROUP, "token", "parent", "tag", "named")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum(F.xxhash64("page", "times").cast("decimal(20)")).alias("vector"),
+            F.max("times").alias("most"),
+            F.min("container").alias("container"),
+            F.sum("place").alias("places"),
+            F.max("chars").alias("distinct_chars"),
+            F.sum(F.col("chars") * F.col("times")).alias("chars"),
+            F.sum(F.col("link_chars") * F.col("times")).alias("link_chars"),
+        )
+    )
+
+
+def _repeated(tokens: DataFrame) -> DataFrame:
+    """The roles of enough pages, with the sizes of their text, and the texts of their classes.
+
+    Texts alone make no class, so the passages that pages merely share need not be gathered.
+    """
+    sizes = ["distinct_chars", "chars", "link_chars"]
+    is_text = F.col("tag").isNull()
+    slots = (
+        tokens.where(is_text)
+        .groupBy(*_GROUP, F.col("parent").alias("token"))
+        .agg(*[F.sum(name).alias(name) for name in sizes])
+    )
+    repeated = tokens.where(F.col("pages") >= LEAST_PAGES).drop("container", *sizes)
+    same_class = [*_GROUP, "pages", "vector"]
+    classes = repeated.where(~is_text).select(same_class).distinct()
+    return repeated.join(classes, same_class, "semi").join(slots, [*_GROUP, "token"], "left")
+
+
+def _layouts(found: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``host``, ``layout`` and ``weight`` for the hosts whose pages are not all of one layout.
+
+    A container can stand for a layout if no page repeats it and its text varies. Its weight is
+    the mean number of characters per page that it has of its own, links aside.
+    """
+    own = F.col("distinct_chars") * (1 - F.col("link_chars") / F.col("chars"))
+    texts = (
+        tokens.where(F.col("tag").isNull())
+        .groupBy("host", F.col("container").alias("layout"))
+        .agg(
+            F.sum(own.cast("long")).alias("own"),
+            F.sum("distinct_chars").alias("distinct_chars"),
+            F.sum("chars").alias("chars"),
+        )
+    )
+    once = F.col("tag").isNotNull() & (F.col("most") == 1) & (F.col("pages") >= LEAST_PAGES)
+    elements = tokens.where(once).select("host", F.col("token").alias("layout"), "pages")
+    # If all of a host's pages have the same elements, they are of one layout.
+    counts = elements.groupBy("host").agg(F.min("pages").alias("few"), F.max("pages").alias("all"))
+    uneven = written_down(counts.where(F.col("few") < F.col("all")).select("host"))
+    if uneven.isEmpty():
+        return elements.select(*_GROUP, F.lit(0.0).alias("weight")).limit(0)
+    containers = written_down(
+        elements.join(uneven, "host", "semi")
+        .join(texts, _GROUP)
+        .where(F.col("distinct_chars") > F.col("chars") / F.col("pages"))
+        .select(*_GROUP, (F.col("own") / F.col("pages")).alias("weight"))
+    )
+    sizes = _heaviest(_of_hosts(found, uneven), containers).groupBy(*_GROUP, "weight").count()
+    return written_down(
+        sizes.withColumn("kinds", F.count("*").over(Window.partitionBy("host")))
+        .where((F.col("kinds") > 1) & F.col("layout").isNotNull() & (F.col("count") >= LEAST_PAGES))
+        .select(*_GROUP, "weight")
+    )
+
+
+def _heaviest(found: DataFrame, layouts: DataFrame) -> DataFrame:
+    """For each distinct page, the ``layout`` of the greatest ``weight`` that it has, or null."""
+    elements = F.filter("tokens", lambda token: token["tag"].isNotNull())
+    roles = found.select("host", "page", F.explode(elements["token"]).alias("layout"))
+    best = F.max(F.when(F.col("weight").isNotNull(), F.struct("weight", "layout")))
+    return (
+        lookup(roles, layouts, _GROUP, "left")
+        .groupBy("host", "page")
+        .agg(best.alias("best"))
+        .select("host", "page", "best.*")
+    )
+
+
+def _with_layout(rows: DataFrame, found: DataFrame, layouts: DataFrame) -> DataFrame:
+    whole_host = F.lit(_WHOLE_HOST).cast("long")
+    if layouts.isEmpty():
+        return rows.withColumn("layout", whole_host)
+    chosen = written_down(_heaviest(_of_hosts(found, layouts), layouts).drop("weight"))
+    placed = lookup(rows, chosen, ["host", "page"], "left")
+    return placed.withColumn("layout", F.coalesce("layout", whole_host))
+
+
+def _still_needed(tokens: DataFrame, layouts: DataFrame, left_over: DataFrame) -> DataFrame:
+    """The tokens of whole hosts, without the rare ones that only pages of ``layouts`` have.
+
+    Those go into the templates of their layouts instead.
+    """
+    roots = tokens.where(F.col("token") == ROOT_ROLE).select("host", F.col("pages").alias("all"))
+    split = tokens.join(roots.join(layouts, "host", "semi"), "host", "left")
+    marks = left_over.select("host", "token", F.lit(True).alias("left_over"))
+    marked = split.join(marks, ["host", "token"], "left")
+    is_common = F.col("pages") >= COMMON_SHARE * F.col("all")
+    needed = F.col("all").isNull() | is_common | F.col("left_over").isNotNull()
+    return marked.where(needed).drop("all", "left_over")
+
+
+def _of_hosts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    return lookup(rows, layouts.select("host").distinct(), ["host"], "semi")
+
+
+def _sources(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    return pages.select(
+        _host(url_col).alias("host"),
+        _page(url_col, html_col).alias("page"),
+        named(html_col).alias("html"),
+    ).where((F.col("host") != "") & (F.col("html") != ""))
+
+
+def _tokenized(sources: DataFrame) -> DataFrame:
+    return map_texts(sources, "html", _tokens_of_all, _TOKENS, ["host", "page"])
+
+
+def _page(url_col: str, html_col: str) -> Column:
+    return F.xxhash64(named(url_col), named(html_col))
+
+
 def _host(url_col: str) -> Column:
     return F.lower(F.regexp_extract(text_of(url_col), _HOST, 1))
 
@@ -111,14 +238,15 @@ def _tokens_of(source: str) -> list[tuple]:
     for element in page.elements:
         if not element.is_furniture:
             parent = element.parent and element.parent.role
-            token = [element.role, parent, element.tag, element.is_named, 0, 0, 0, 0]
+            token = [element.role, parent, element.tag, element.is_named, None, 0, 0, 0, 0]
             found.setdefault(element.role, token)[-1] += 1
     for place, block in enumerate(page.blocks):
         if not block.element.is_furniture:
-            token = [block.token(), block.element.role, None, False, place]
+            element = block.element
+            token = [block.token(), element.role, None, False, element.container.role, place]
             found.setdefault(token[0], [*token, len(block.text), block.link_chars, 0])[-1] += 1
     return list(map(tuple, found.values()))
 
 
-def _deduce_all(hosts: pa.Array) -> list[list[str]]:
-    return [[deduce(tokens).to_json() for tokens in hosts.to_pylist()]]
+def _deduce_all(layouts: pa.Array) -> list[list[str]]:
+    return [[deduce(tokens).to_json() for tokens in layouts.to_pylist()]]

@@ -14,7 +14,7 @@ from typing import Any
 
 from tarn.llm.markup import HEADINGS, PROSE, ROOT_ROLE, Block, Element, Page
 
-LEAST_PAGES, LEAST_SHARE = 3, 0.05
+LEAST_PAGES, COMMON_SHARE = 3, 0.05
 
 _NEARLY_ALL, _MANY_PAGES = 0.9, 5
 _STOCK_FRESHNESS, _MENU_LINK_SHARE = 0.25, 0.8
@@ -25,7 +25,7 @@ Token = dict[str, Any]
 
 @dataclass
 class Template:
-    """What a host's pages have in common. The default knows nothing and drops nothing.
+    """What a layout's pages have in common. The default knows nothing and drops nothing.
 
     ``fixed`` lists the texts of each class in their order. The sets hold roles: ``stock`` slots
     rotate through a few texts, ``menus`` are links, and ``records`` repeat a structure, as
@@ -55,8 +55,9 @@ class Template:
         """The blocks that are neither furniture nor template. A class must come in its order."""
         blocks = [block for block in page.blocks if not block.element.is_furniture]
         tokens, written = [block.token() for block in blocks], set()
+        distinct = dict.fromkeys(tokens)
         for ordered in self.fixed:
-            if [token for token in dict.fromkeys(tokens) if token in ordered] == ordered:
+            if ordered[0] in distinct and [t for t in distinct if t in ordered] == ordered:
                 written.update(ordered)
         return [
             block
@@ -110,7 +111,7 @@ class Template:
 
 
 def deduce(tokens: list[Token]) -> Template:
-    """The template of a host, from its frequent tokens and the text statistics of their roles."""
+    """The template of a layout, from its repeated tokens and the text statistics of their roles."""
     roles = {token["token"]: token for token in tokens if token["tag"]}
     pages = roles[ROOT_ROLE]["pages"]
     classes = _nested(_equivalence_classes(tokens), roles)

@@ -40,6 +40,19 @@ def unmarked_page(number: int) -> str:
     )
 
 
+def plain_page(number: int) -> str:
+    title, *paragraphs = article(number)
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    return (
+        f"<div id='a'>The Daily Example</div><div id='b'><div class='x'><h1>{title}</h1>{body}"
+        f"</div><div class='y'>{prose(6001, 200)}</div></div><div id='i'>Page {number}</div>"
+    )
+
+
+def on_one_host(sources: dict[int, str]) -> list[tuple]:
+    return [(n, f"//daily.example.org/{n}", source) for n, source in sources.items()]
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
@@ -74,6 +87,23 @@ def test_the_template_removes_what_the_markup_does_not_name(frame, as_at_scale):
     assert Template().main_text(parse(unmarked_page(4))) != " ".join(article(4))
 
 
+def test_a_small_layout_has_its_template_beside_a_dominant_one(frame, as_at_scale):
+    sources = {n: unmarked_page(n) if n < 30 else plain_page(n) for n in range(630)}
+    sources[630] = plain_page(630).replace("class='x'", "class='once'")
+    found = rows_of(extract_main_text(frame(PAGES, *on_one_host(sources))), "page_id", "text")
+    assert found == [(number, " ".join(article(number))) for number in sources]
+
+
+def test_stored_templates_serve_a_host_of_many_small_layouts(frame):
+    def page(number: int) -> str:
+        return unmarked_page(number).replace("id='b'", f"id='{'b' * (1 + number // 20 % 25)}'")
+
+    known = frame(PAGES, *on_one_host({n: page(n) for n in range(500)}))
+    new = {n: page(n) for n in range(500, 1000, 7)}
+    extracted = extract_main_text(frame(PAGES, *on_one_host(new)), deduce_templates(known))
+    assert rows_of(extracted, "page_id", "text") == [(n, " ".join(article(n))) for n in new]
+
+
 def test_stored_templates_serve_new_pages(frame):
     known = frame(PAGES, *[(n, f"//daily.example.org/{n}", unmarked_page(n)) for n in range(20)])
     new = frame(PAGES, (44, "http://daily.example.org/44", unmarked_page(44)))
