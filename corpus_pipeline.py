@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import jaccard, pii, quality, suffix_dedup
-from tarn.llm.queries import packing_manifest
+from tarn.llm.queries import packed_pieces
 from tarn.llm.tables import read_corpus_table
 from tarn.plans.workspace import written_down
 
@@ -49,8 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of each piece. A null or empty text is a piece of one token."""
-    return packing_manifest(docs)
+    """Each piece's token ids, sequence and offset. A null or empty text is a piece of one token."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -119,9 +119,18 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece goes. A checksum stands for its ids, so that they need not be shuffled."""
+    return packing.assign_slots(_pieces(docs).drop("ids"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The columns of the manifest and each piece's ``ids``, as ``assemble_sequences`` needs."""
+    return packing.assign_slots(_pieces(docs))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     tokenizer = TokenizerFile.read(_PACKING_TOKENIZER, by_word=True)
     pieces = packing.cut_pieces(docs.select("doc_id", "text"), tokenizer, _END_OF_DOCUMENT)
-    return packing.assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:

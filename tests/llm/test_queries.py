@@ -1,12 +1,15 @@
 """The queries on the sample tables, against SQL or brute force, and the pipeline end to end."""
 
 import hashlib
+import os
+import struct
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tarn.llm import duckdb_sql, queries
+from tarn.llm import duckdb_sql, packing, queries
 from tarn.llm.tables import CORPUS_SCHEMAS
 from tests.duckdb_check import assert_same_rows, run_sql
 from tests.helpers import rows_of
@@ -66,6 +69,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, frame, folder):
     assert packed == rows_of(queries.packing_manifest(docs), "doc_id", "piece", "ids_crc32")
 
 
+def test_the_last_stage_gives_the_tokens_of_every_sequence(spark, frame, data_dir):
+    texts = {key: prose(key, words) for key, words in enumerate([0, 5, 40, 40, 900])}
+    docs = frame(CORPUS_SCHEMAS["documents"], *texts.items())
+    placed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
+    sequences = dict(rows_of(packing.assemble_sequences(placed), "sequence_id", "ids"))
+    found = dict.fromkeys(texts, b"")
+    slots = rows_of(placed, "doc_id", "piece", "sequence_id", "offset", "length")
+    for key, _, sequence, offset, length in slots:
+        found[key] += sequences[sequence][4 * offset : 4 * (offset + length)]
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    for key, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert found[key] == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_every_stage_takes_an_empty_table(spark, frame, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(CORPUS_SCHEMAS["documents"]), data_dir).collect() == []
