@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.sources.schemas import SCHEMAS
 from tarn.sources.tables import table_path
 
-CORPUS_SCHEMAS = {**SCHEMAS, "labels": "doc_id bigint, quality int, toxic int"}
+CORPUS_SCHEMAS = {
+    **SCHEMAS,
+    "labels": "doc_id bigint, quality int, toxic int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
