@@ -1,4 +1,4 @@
-"""Three of the queries stated as plain DuckDB SQL, which the tests compare them with."""
+"""Five of the queries stated as plain DuckDB SQL, which the tests compare them with."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -70,3 +70,50 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM (SELECT doc_id FROM texts) LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM (SELECT lang, unnest(regexp_split_to_array(
+              translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]'
+          )) AS piece FROM documents)
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (SELECT lang, size, unnest([array_to_string(w[i:i + size - 1], ' ')
+                                     FOR i IN range(1, len(w) - size + 2)]) AS phrase
+          FROM pieces, range(1, 4) sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS w FROM counts WHERE size > 1 AND f >= 10
+), nested AS (
+    SELECT lang, unnest([w[1] || ' ' || w[2], w[2] || ' ' || w[3]]) AS phrase, f
+    FROM candidates WHERE size = 3
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r,
+           (1000000::hugeint * a * a // (l::hugeint * r))::bigint AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(w[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(w[k + 1:], ' ')
+    WHERE NOT EXISTS (FROM nested WHERE (lang, phrase) = (c.lang, c.phrase) AND 2 * f >= c.f)
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::bigint AS n FROM counts WHERE size = 1 GROUP BY lang)
+     USING (lang)
+QUALIFY rank <= 2000
+"""
+
+EXACT_TOP_K = """
+WITH usable AS (
+    SELECT vec_id, [floor(256 * x::double)::bigint FOR x IN embedding] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.v, c.v)]), 0) AS score
+    FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::int AS rank,
+       vec_id, score::bigint AS score
+FROM scores QUALIFY rank <= 5
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import bpe, packing, pii, quality
+from tarn.llm.collocations import mine_collocations
 from tarn.llm.embedding_dedup import link_embeddings
 from tarn.llm.jaccard import similar_groups
 from tarn.llm.main_text import extract_main_text
@@ -11,12 +12,14 @@ from tarn.llm.substring_dedup import remove_repeated_words
 from tarn.llm.suffix_dedup import remove_repeated_bytes
 from tarn.llm.tables import read_corpus_table
 from tarn.llm.token_counts import count_tokens
+from tarn.llm.top_k import search_top_k
 from tarn.llm.vocabulary import TokenizerFile
 from tarn.plans.workspace import new_folder
 
 _RANKS = "byte_bpe_multi_50k.tiktoken"
 _PACKING_TOKENIZER, _END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 _COUNTING_TOKENIZER, _TOKEN_LIMIT = "word_bpe_49k.json", 2048
+_QUERY_EVERY = 50
 
 
 def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,6 +120,20 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    mined = mine_collocations(read_corpus_table(spark, sf_dir, "documents"))
+    return mined.withColumnsRenamed(
+        {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    )
+
+
+def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every 50th vector, the five others with the highest inner product."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return search_top_k(vectors.where(F.col("vec_id") % _QUERY_EVERY == 0), vectors)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece goes. A checksum stands for its ids, so that they need not be shuffled."""
     return packing.assign_slots(_pieces(docs).drop("ids"))

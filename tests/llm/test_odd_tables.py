@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.llm import bpe, packing, pii, quality
+from tarn.llm.collocations import mine_collocations
+from tarn.llm.conversations import plan_repairs, summarise_repairs
 from tarn.llm.embedding_dedup import link_embeddings
 from tarn.llm.jaccard import drop_near_duplicates, similar_groups
 from tarn.llm.main_text import extract_main_text
 from tarn.llm.substring_dedup import remove_repeated_words
 from tarn.llm.suffix_dedup import remove_repeated_bytes
 from tarn.llm.token_counts import count_tokens
+from tarn.llm.top_k import search_top_k
 from tarn.llm.vocabulary import TokenizerFile
 from tests.helpers import rows_of
 from tests.llm.samples import prose
@@ -17,7 +20,8 @@ from tests.llm.samples import prose
 SCHEMA = "doc_id long, text string, url string, html string, vec_id long, embedding array<float>"
 CLASHING = (
     "id block host template digest node label lane ticket row length ids spans remaining kept "
-    "n_words N_TOKENS n_bytes content holder offset component_id a.b _values _carried_0"
+    "n_words N_TOKENS n_bytes content holder offset component_id a.b _values _carried_0 "
+    "phrase count chunk score rank cutoff shard batch vector place step edit fault segment"
 ).split()
 
 
@@ -39,6 +43,11 @@ OPERATORS = {
     ),
     "repeated_words": lambda rows, _: remove_repeated_words(rows),
     "token_counts": lambda rows, folder: count_tokens(rows, tokenizer(), folder),
+    "collocations": lambda rows, _: mine_collocations(rows, least_count=2, lang_col="url"),
+    "conversations": lambda rows, _: summarise_repairs(
+        plan_repairs(rows, id_col="url", turn_col="doc_id", role_col="html")
+    ),
+    "top_k": lambda rows, _: search_top_k(rows, rows),
 }
 
 

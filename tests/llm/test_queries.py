@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tarn.jobs import jobs_in
 from tarn.llm import duckdb_sql, packing, queries
 from tarn.llm.tables import CORPUS_SCHEMAS
 from tests.duckdb_check import assert_same_rows, run_sql
@@ -17,9 +18,7 @@ from tests.llm.samples import edited, prose
 from tests.llm.test_repeats import brute_force
 
 
-@pytest.mark.parametrize(
-    "name", ["embedding_near_duplicates", "ngram_jaccard_join", "substring_dedup"]
-)
+@pytest.mark.parametrize("name", [n for n in jobs_in(queries) if hasattr(duckdb_sql, n.upper())])
 def test_query_matches_its_sql(spark, data_dir, name):
     expected = run_sql(getattr(duckdb_sql, name.upper()), data_dir)
     assert_same_rows(getattr(queries, name)(spark, data_dir).toArrow(), expected)
