@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarn.functions.columns import ColumnOrName, column
 
 EPOCH = datetime(1970, 1, 1)
-HOUR = timedelta(hours=1)
+MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
 
 _MILLISECOND = timedelta(milliseconds=1)
 _CALENDAR_MILLIS = (datetime.min - EPOCH) // _MILLISECOND, (datetime.max - EPOCH) // _MILLISECOND

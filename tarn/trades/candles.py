@@ -5,7 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.times import HOUR, floor_time
+from tarn.functions.times import HOUR, MINUTE, floor_time
+from tarn.plans.workspace import written_down
+
+MARKET, MINUTE_START = ["market"], "minute_start"
 
 
 def candles(trades: DataFrame, period: timedelta = HOUR, start: str = "hour_start") -> DataFrame:
@@ -21,3 +24,9 @@ def candles(trades: DataFrame, period: timedelta = HOUR, start: str = "hour_star
         F.sum("quantity").alias("volume"),
         (turnover / F.sum("quantity").cast("double")).alias("vwap"),
     )
+
+
+def minute_closes(trades: DataFrame) -> DataFrame:
+    """The ``close_price`` of each market and minute with a trade, stored for several passes."""
+    bars = candles(trades, MINUTE, MINUTE_START)
+    return written_down(bars.select(*MARKET, MINUTE_START, "close_price"))

@@ -61,6 +61,11 @@ def latest_trades(parsed: DataFrame) -> DataFrame:
     )
 
 
+def kept_trades(lines: DataFrame) -> DataFrame:
+    """The trades that ``promote`` would keep, straight from the raw lines."""
+    return latest_trades(parse_lines(lines))
+
+
 def promote(spark: SparkSession, raw: str, processed: str) -> Promotion:
     """Promote the raw lines at ``raw`` to the tables ``trades`` and ``rejected`` in ``processed``.
 

@@ -1,12 +1,20 @@
 """The trade jobs, run on the tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.plans.workspace import new_folder
-from tarn.sources.tables import read_table, table_path
+from tarn.sources.tables import read_table, read_tables, table_path
 from tarn.sources.versions import publish
 from tarn.trades import promotion
-from tarn.trades.candles import candles
+from tarn.trades.backtest import moving_average_backtest
+from tarn.trades.candles import candles, minute_closes
+from tarn.trades.correlations import correlations, hourly_returns
+from tarn.trades.indicators import indicators
+from tarn.trades.valuation import refresh_valuation
+
+VALUED_DAYS = date(2025, 3, 5), date(2025, 3, 9)
 
 
 def promote_landed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,5 +26,37 @@ def promote_landed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly price bars per market, straight from the raw lines."""
-    parsed = promotion.parse_lines(read_table(spark, data_dir, "landed_trades"))
-    return publish(candles(promotion.latest_trades(parsed)), new_folder(spark, "candles"))
+    return publish(candles(_trades(spark, data_dir)), new_folder(spark, "candles"))
+
+
+def market_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, smoothed price, relative strength, volatility and drawdown per market and minute."""
+    features = indicators(minute_closes(_trades(spark, data_dir)))
+    return publish(features, _processed(spark, "indicators"))
+
+
+def backtest_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each market while a fast mean exceeds a slow one would have earned."""
+    results = moving_average_backtest(minute_closes(_trades(spark, data_dir)))
+    return publish(results, _processed(spark, "backtests"))
+
+
+def market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covariance and correlation of the hourly returns of each pair of markets."""
+    pairs = correlations(hourly_returns(_trades(spark, data_dir)))
+    return publish(pairs, _processed(spark, "correlations"))
+
+
+def value_daily_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallets' holdings of each asset at the end of each day, at the last traded price."""
+    wallets, feed = read_tables(spark, data_dir, "wallets", "wallet_feed")
+    trades = _trades(spark, data_dir)
+    return refresh_valuation(wallets, feed, trades, *VALUED_DAYS, _processed(spark, "valuation"))
+
+
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotion.kept_trades(read_table(spark, data_dir, "landed_trades"))
+
+
+def _processed(spark: SparkSession, table: str) -> str:
+    return f"{new_folder(spark, 'processed')}/{table}"
