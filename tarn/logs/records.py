@@ -37,9 +37,9 @@ _HEADER_FIELDS = ["logged_at", "level", "short_logger", "message"]
 def headers(lines: DataFrame) -> DataFrame:
     """The header lines, with their fields as further columns. Repeated rows stay."""
     words = F.split("line", " ", 5)
-    return lines.where(_logged_at().isNotNull()).withColumns(
+    return lines.where(header_time().isNotNull()).withColumns(
         {
-            "logged_at": _logged_at(),
+            "logged_at": header_time(),
             "level": F.get(words, 2),
             "short_logger": F.substring_index(F.get(words, 3), ":", 1),
             "message": F.get(words, 4),
@@ -59,7 +59,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     Only line numbers and the text of continuation lines take part in the search for headers.
     """
     is_header = F.col("text").isNull()
-    outline = lines.select(*LINE, F.when(_logged_at().isNull(), F.col("line")).alias("text"))
+    outline = lines.select(*LINE, F.when(header_time().isNull(), F.col("line")).alias("text"))
     owned = scan(
         outline.distinct(),
         ["log_file"],
@@ -109,7 +109,7 @@ def hourly_levels(
     )
 
 
-def _logged_at() -> Column:
+def header_time() -> Column:
     """The time of a header line; null for other lines and for times that do not exist."""
     stamp = F.translate(F.regexp_extract("line", _HEADER, 1), "/", "-")
     return F.concat(F.lit("20"), stamp).try_cast("timestamp_ntz")

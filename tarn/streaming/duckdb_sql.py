@@ -1,7 +1,8 @@
 """What each stream must end with, as batch SQL for DuckDB, which the tests compare them with."""
 
-from tarn.health.duckdb_sql import BEATS, WATCH_REPLICATION
+from tarn.health.duckdb_sql import BEATS, READINGS, WATCH_REPLICATION
 from tarn.history.duckdb_sql import COMPLETED, EVENTS, JOB_ID, SUBMITTED, TASK_ID, TIMESTAMP
+from tarn.logs.duckdb_sql import PARSED_LINES
 from tarn.versioned.duckdb_sql import LAST_CHANGES
 
 WATCH_REPLICATION_STREAM = f"SELECT * EXCLUDE fsck_pct FROM ({WATCH_REPLICATION}) WHERE path = '/'"
@@ -115,3 +116,39 @@ UPSERT_WALLET_STREAM = f"""
 SELECT wallet_id, change_id, changed_at, asset, balance, status, note, tier
 FROM {LAST_CHANGES} WHERE op = 'U'
 """
+
+STREAM_BACKLOG_ALERTS = f"""
+WITH {READINGS}, polls AS (
+    SELECT cluster_id, polled_at, max(admin_under) AS backlog,
+           polled_at + INTERVAL 300 SECOND AS due
+    FROM readings WHERE admin_under IS NOT NULL GROUP BY cluster_id, polled_at
+), neighboured AS (
+    SELECT *, lead(polled_at) OVER w AS next_at,
+           NOT coalesce(lag(backlog) OVER w > 0 AND polled_at <= lag(due) OVER w, false) AS opens
+    FROM polls WINDOW w AS (PARTITION BY cluster_id ORDER BY polled_at)
+), alerts AS (
+    SELECT cluster_id, min(polled_at) AS opened_at, count(*) AS polls, max(backlog) AS peak_blocks,
+           max(due) AS due, last(next_at ORDER BY polled_at) AS next_at
+    FROM (SELECT *, sum(opens::int) OVER (PARTITION BY cluster_id ORDER BY polled_at) AS alert
+          FROM neighboured WHERE backlog > 0)
+    GROUP BY cluster_id, alert
+)
+SELECT cluster_id, opened_at, 'opened' AS transition, opened_at AS changed_at, 1::bigint AS polls,
+       backlog AS peak_blocks
+FROM alerts JOIN polls USING (cluster_id) WHERE polled_at = opened_at
+UNION ALL
+SELECT cluster_id, opened_at, if(next_at <= due, 'cleared', 'timed_out'), least(next_at, due),
+       polls, peak_blocks
+FROM alerts WHERE next_at <= due OR due < (SELECT max(polled_at) FROM polls)
+"""
+
+STREAM_FAILURE_ERRORS = f"""
+WITH {PARSED_LINES}
+SELECT container_id, c.app_id, ended_at, exit_code, count(line_no) AS error_lines,
+       max(logged_at) AS last_error_at,
+       last(message ORDER BY logged_at, log_file, line_no) AS last_error
+FROM container_allocations c LEFT JOIN headers h
+  ON h.app_id = c.app_id AND level IN ('ERROR', 'FATAL')
+ AND logged_at BETWEEN ended_at - INTERVAL 300 SECOND AND ended_at + INTERVAL 60 SECOND
+WHERE exit_code <> 0 AND ended_at IS NOT NULL GROUP BY ALL
+"""

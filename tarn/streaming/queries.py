@@ -4,12 +4,14 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.functions.numbers import floor_div
 from tarn.functions.times import epoch_micros, micros
+from tarn.logs.records import header_time
 from tarn.sources.tables import read_table, read_tables
-from tarn.streaming import applications, ingest, nodes, wallets, windows
-from tarn.streaming.replay import in_time_order, in_turns, replay
+from tarn.streaming import alerts, applications, failures, ingest, nodes, state, wallets, windows
+from tarn.streaming.replay import in_time_order, in_turns, replay, replay_together
 from tarn.trades.landing import file_summary
 from tarn.versioned.changelog import VERSION
 
@@ -100,3 +102,23 @@ def upsert_wallet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "wallet_feed")
     destination = replay(feed, in_turns("change_id"), wallets.apply_changes)
     return wallets.wallet_log(spark, destination).state().drop(VERSION)
+
+
+def stream_backlog_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's replication alerts as they open, clear, or time out after five minutes."""
+    captures = read_table(spark, data_dir, "report_captures")
+    end = alerts.polls(captures).agg(F.max("polled_at")).first()[0]
+    deliveries = in_time_order(captures, "polled_at")
+    return state.results(spark, replay(captures, deliveries, alerts.follow_backlogs, end))
+
+
+def stream_failure_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed container with the errors logged from five minutes before to one after."""
+    containers, lines = read_tables(spark, data_dir, "container_allocations", "log_lines")
+    last = failures.failed_containers(containers).agg(F.max("ended_at")).first()[0]
+    end = last and last + failures.BEFORE_FAILURE + failures.AFTER_FAILURE
+    sources = [
+        (rows, in_time_order(rows, time))
+        for rows, time in ((containers, "ended_at"), (lines, header_time()))
+    ]
+    return failures.failure_errors(spark, replay_together(sources, failures.match_errors, end))

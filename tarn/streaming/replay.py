@@ -1,26 +1,32 @@
 """Feed a recorded table to a stream job, to backfill its destination or to rehearse it."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.functions.columns import ColumnOrName, holds
 from tarn.functions.times import epoch_micros
 from tarn.plans.workspace import new_folder
 from tarn.sources.storage import Storage
+from tarn.streaming.clock import declare_complete
 from tarn.streaming.runtime import dropped_as_late
 
 DELIVERIES = 3
 _DELIVERY = "delivery"
 
+Start = Callable[..., StreamingQuery]
 
-def in_time_order(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> Column:
-    """Number deliveries of similar size by time. Equal times stay together."""
+
+def in_time_order(rows: DataFrame, time: ColumnOrName, deliveries: int = DELIVERIES) -> Column:
+    """Number deliveries of similar size by time. Equal times stay together, and nulls go first."""
     fractions = [step / deliveries for step in range(1, deliveries)]
     at = epoch_micros(time)
     cuts = rows.agg(F.percentile_approx(at, fractions, 100)).first()[0] or []
-    return sum(((at > cut).cast("int") for cut in cuts), F.lit(0))
+    return sum((holds(at > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def in_turns(counter: str, deliveries: int = DELIVERIES) -> Column:
@@ -28,27 +34,49 @@ def in_turns(counter: str, deliveries: int = DELIVERIES) -> Column:
     return F.pmod(counter, F.lit(deliveries))
 
 
-def replay(rows: DataFrame, delivery: Column, start: Callable[..., StreamingQuery]) -> str:
+def replay(
+    rows: DataFrame, delivery: Column, start: Start, complete_through: datetime | None = None
+) -> str:
     """Land the rows one delivery after another, and return the destination that the job filled.
 
     ``start`` is one of the stream jobs. It is started anew for each delivery, takes it as
     one batch and stops, as it would when run on a schedule. The replay fails if the job drops a
-    row as late, since the destination would then be incomplete.
+    row as late, since the destination would then be incomplete. With the last delivery, the
+    stream is declared ``complete_through`` that time.
     """
-    spark, storage = rows.sparkSession, Storage(rows.sparkSession)
-    folder = new_folder(spark, "replay")
-    waiting, landing, destination = (f"{folder}/{name}" for name in ("waiting", "landing", "table"))
-    rows.withColumn(_DELIVERY, delivery).write.parquet(waiting, partitionBy=_DELIVERY)
-
-    prefix = f"{_DELIVERY}="
-    names = [name for name in storage.names_in(waiting) if name.startswith(prefix)]
-    if not names:
-        # One empty delivery still makes the job create its table.
-        names = [f"{prefix}0"]
-        rows.write.parquet(f"{waiting}/{names[0]}")
-    for number in sorted(int(name.removeprefix(prefix)) for name in names):
-        storage.move(f"{waiting}/{prefix}{number}", f"{landing}/{number}")
-        query = start(spark, landing, destination, None)
+    return replay_together([(rows, delivery)], start, complete_through)
+
+
+def replay_together(
+    sources: Sequence[tuple[DataFrame, Column]],
+    start: Start,
+    complete_through: datetime | None = None,
+) -> str:
+    """Like ``replay``, for a job with several sources, each given with its deliveries."""
+    spark = sources[0][0].sparkSession
+    storage, folder, prefix = Storage(spark), new_folder(spark, "replay"), f"{_DELIVERY}="
+    landings, moves = [], defaultdict(list)
+    for index, (rows, delivery) in enumerate(sources):
+        waiting = f"{folder}/waiting_{index}"
+        landings.append(f"{folder}/landing_{index}")
+        storage.make_folder(landings[-1])
+        rows.withColumn(_DELIVERY, delivery).write.parquet(waiting, partitionBy=_DELIVERY)
+        names = [name for name in storage.names_in(waiting) if name.startswith(prefix)]
+        if not names:
+            # One empty delivery still makes the job create its table.
+            names = [f"{prefix}0"]
+            rows.write.parquet(f"{waiting}/{names[0]}")
+        for name in names:
+            number = int(name.removeprefix(prefix))
+            moves[number].append((f"{waiting}/{name}", f"{landings[-1]}/{number}"))
+
+    destination = f"{folder}/table"
+    for number in sorted(moves):
+        for move in moves[number]:
+            storage.move(*move)
+        if complete_through and number == max(moves):
+            declare_complete(spark, destination, complete_through)
+        query = start(spark, *landings, destination, None)
         query.awaitTermination()
         if dropped_as_late(query):
             raise ValueError(f"Delivery {number} has rows that are later than the job allows")

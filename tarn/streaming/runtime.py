@@ -1,5 +1,6 @@
 """What all stream jobs share: their source, their checkpoint and their way of starting."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
@@ -70,8 +71,15 @@ def dropped_as_late(query: StreamingQuery) -> int:
 
     Rows that were aggregated ahead of the state count as one.
     """
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in states)
+    return sum(late_rows_by_batch(query).values())
+
+
+def late_rows_by_batch(query: StreamingQuery) -> Counter[int]:
+    late: Counter[int] = Counter()
+    for progress in query.recentProgress:
+        for state in progress.stateOperators:
+            late[progress.batchId] += state.numRowsDroppedByWatermark
+    return late
 
 
 def _start(

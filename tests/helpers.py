@@ -37,5 +37,14 @@ def data_files(folder: str) -> list[Path]:
     return sorted(Path(folder.removeprefix("file:")).rglob("part-*"))
 
 
+def forget_last_commit(destination: str) -> None:
+    """As if the stream had died after writing its last batch, but before noting that."""
+    commits = Path(destination, "_checkpoint", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in commits.iterdir():
+        if path.name.lstrip(".").split(".")[0] == str(last):
+            path.unlink()
+
+
 def plan_of(table: DataFrame) -> str:
     return table._sc._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")

@@ -13,7 +13,7 @@ from tarn.sources.versions import AppendTable
 from tarn.streaming import applications, ingest, nodes, wallets, windows
 from tarn.streaming.replay import replay
 from tarn.streaming.sinks import FAN_IN, InsertOnce, Upserts, covering
-from tests.helpers import at, data_files, rows_of
+from tests.helpers import at, data_files, forget_last_commit, rows_of
 
 
 class Stream:
@@ -31,12 +31,7 @@ class Stream:
         self.job(self.spark, self.source, self.destination, None, **self.options).awaitTermination()
 
     def crash_before_commit(self) -> None:
-        """As if the job had died after writing its last batch, but before noting that."""
-        commits = Path(self.destination, "_checkpoint", "commits")
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for path in commits.iterdir():
-            if path.name.lstrip(".").split(".")[0] == str(last):
-                path.unlink()
+        forget_last_commit(self.destination)
 
 
 @pytest.fixture
