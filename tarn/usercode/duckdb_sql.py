@@ -1,5 +1,6 @@
 """What the user code computes, as plain DuckDB SQL, which the tests compare it with."""
 
+from tarn.trades.duckdb_sql import PROMOTE_LANDED_TRADES
 from tarn.usage.duckdb_sql import WAIT_MS
 
 _VECTORS = """(
@@ -89,3 +90,36 @@ FROM (SELECT lower(word) AS word, doc_id, count(*) AS n
       GROUP BY ALL)
 GROUP BY word
 """
+
+UDAF_MERGEABLE_MEMORY_USE = """
+WITH uses AS (
+    SELECT queue, peak_memory_mb / memory_mb AS x,
+           memory_mb * ((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS w
+    FROM container_allocations
+    WHERE started_at < ended_at AND peak_memory_mb IS NOT NULL AND memory_mb > 0
+)
+SELECT queue, count(*) AS containers, sum(w) AS mb_seconds, any_value(mean) AS mean_use,
+       sqrt(sum(w * (x - mean) ** 2) / sum(w)) AS stddev_use
+FROM (SELECT *, sum(w * x) OVER q / sum(w) OVER q AS mean FROM uses
+      WINDOW q AS (PARTITION BY queue))
+GROUP BY queue
+"""
+
+MAP_REDUCE_TURNOVER_BARS = f"""
+WITH RECURSIVE instants AS MATERIALIZED (
+    SELECT market, trade_date, traded_at, count(*) AS n, sum(quantity) AS quantity,
+           sum(price::decimal(19,8) * quantity::decimal(19,8)) AS amount,
+           row_number() OVER (PARTITION BY market, trade_date ORDER BY traded_at) AS step
+    FROM ({PROMOTE_LANDED_TRADES}) GROUP BY market, trade_date, traded_at
+), filled AS (
+    SELECT *, 1::bigint AS bar_no, amount AS so_far FROM instants WHERE step = 1
+    UNION ALL
+    SELECT i.*, bar_no + (so_far >= 1000)::int, if(so_far >= 1000, 0, so_far) + i.amount
+    FROM filled f JOIN instants i
+      ON i.market = f.market AND i.trade_date = f.trade_date AND i.step = f.step + 1
+)
+SELECT market, trade_date, bar_no, min(traded_at) AS first_at, max(traded_at) AS last_at,
+       sum(n)::bigint AS trades, sum(quantity)::decimal(28,8) AS volume,
+       max(so_far)::double AS turnover, max(so_far) >= 1000 AS closed
+FROM filled GROUP BY ALL
+"""

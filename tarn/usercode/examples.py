@@ -60,6 +60,32 @@ def weighted_mean() -> Mergeable:
     )
 
 
+def weighted_spread() -> Mergeable:
+    """Rows, total weight, and weighted mean and deviation of values with positive weights.
+
+    A state holds squares about its own mean, and states merge as Chan, Golub and LeVeque
+    describe. No two large sums are ever subtracted, and equal values deviate by exactly 0.
+    """
+
+    def start(values: np.ndarray, weights: np.ndarray) -> tuple:
+        weight, offsets = float(weights.sum()), values - values[0]
+        centre = np.dot(weights, offsets) / weight
+        return len(values), weight, values[0] + centre, np.dot(weights, (offsets - centre) ** 2)
+
+    def merge(*states: tuple) -> tuple:
+        rows, weights, means, squares = zip(*sorted(states, key=lambda state: -state[1]))
+        share, step = weights[1] / sum(weights), means[1] - means[0]
+        between = step * step * weights[0] * share
+        return sum(rows), sum(weights), means[0] + step * share, sum(squares) + between
+
+    def finish(state: tuple) -> tuple:
+        rows, weight, mean, squares = state
+        return rows, weight, mean, np.sqrt(squares / weight)
+
+    returns = "rows bigint, weight double, mean double, deviation double"
+    return Mergeable(start, merge, finish, returns)
+
+
 class SplitByHour:
     """Cuts a half-open stretch of time at every full hour."""
 

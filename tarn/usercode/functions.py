@@ -11,7 +11,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from tarn.operators.joins import lookup
 from tarn.operators.ordered import BLOCK, in_blocks
@@ -28,6 +29,7 @@ class Mergeable:
 
     ``partial`` turns some rows of a group, one array per input, into a small state. ``merge``
     joins two states, in any order, and ``finish`` turns the last into a value of type ``returns``.
+    For several results, that is a struct and the value a tuple.
     """
 
     partial: Callable[..., Any]
@@ -95,9 +97,12 @@ def aggregate_mergeable(
     def merge(states: pd.Series) -> bytes:
         return pickle.dumps(reduce(aggregate.merge, map(pickle.loads, states)))
 
-    @F.pandas_udf(aggregate.returns)
-    def finish(states: pd.Series) -> float:
-        return aggregate.finish(reduce(aggregate.merge, map(pickle.loads, states)))
+    returns = DataType.fromDDL(aggregate.returns)
+
+    @F.arrow_udf(returns)
+    def finish(groups: pa.Array) -> pa.Array:
+        merged = (reduce(aggregate.merge, map(pickle.loads, own)) for own in groups.to_pylist())
+        return pa.array(list(map(aggregate.finish, merged)), to_arrow_type(returns))
 
     group = F.struct(*keys)
     source = rows.select(group.alias("group"), F.to_json(group).alias("label"), *inputs)
@@ -107,8 +112,8 @@ def aggregate_mergeable(
         .groupBy("group", "lane")
         .agg(merge("state").alias("state"))
         .groupBy("group")
-        .agg(finish("state").alias(name))
-        .select("group.*", name)
+        .agg(F.collect_list("state").alias("states"))
+        .select("group.*", finish("states").alias(name))
     )
 
 

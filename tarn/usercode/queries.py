@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.functions.times import elapsed_seconds
 from tarn.plans.workspace import new_folder
 from tarn.sources.tables import read_table
 from tarn.sources.versions import publish
+from tarn.trades.promotion import kept_trades
 from tarn.usage.containers import has_run, wait_millis
-from tarn.usercode import examples, functions, notebooks, programs, vectors, words
+from tarn.usercode import bars, examples, functions, notebooks, programs, vectors, words
+from tarn.usercode.mapreduce import map_reduce
 from tarn.warehouse.reports import run_sql
 
 
@@ -47,6 +50,25 @@ def udaf_weighted_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.withColumnRenamed("rows", "containers")
 
 
+def udaf_mergeable_memory_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of the share of their memory that containers used, by memory and time."""
+    runs = read_table(spark, data_dir, "container_allocations").where(
+        has_run() & F.col("peak_memory_mb").isNotNull() & (F.col("memory_mb") > 0)
+    )
+    seconds = elapsed_seconds("started_at", "ended_at").cast("double")
+    uses = runs.select(
+        "queue",
+        (F.col("peak_memory_mb") / F.col("memory_mb")).alias("use"),
+        (F.col("memory_mb") * seconds).alias("weight"),
+    )
+    spreads = functions.aggregate_mergeable(
+        uses, ["queue"], ["use", "weight"], examples.weighted_spread(), "spread"
+    )
+    return spreads.select("queue", "spread.*").toDF(
+        "queue", "containers", "mb_seconds", "mean_use", "stddev_use"
+    )
+
+
 def udtf_split_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each container's run cut into clock hours, by a Python table function called from SQL."""
     functions.register_table_function(
@@ -81,6 +103,12 @@ def word_count_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts(publish(index, new_folder(spark, "inverted_index")))
 
 
+def map_reduce_turnover_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's day in bars of a turnover of 1,000, from a mapper, combiner and reducer."""
+    trades = kept_trades(read_table(spark, data_dir, "landed_trades"))
+    return map_reduce(trades.select(*bars.TRADE), bars.turnover_bars())
+
+
 def embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums, signs and steps of each embedding, from Spark's array functions."""
     return vectors.vector_features(read_table(spark, data_dir, "embeddings"))
