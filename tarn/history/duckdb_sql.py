@@ -1,5 +1,7 @@
 """The job-history reports stated as plain DuckDB SQL, which the tests compare them with."""
 
+from tarn.logs.duckdb_sql import PARSED_LINES
+
 EVENTS = """
 documents_read AS MATERIALIZED (
     SELECT DISTINCT app_id, file_no, line_no, CASE WHEN json_valid(line) THEN line::json END AS j
@@ -32,6 +34,8 @@ _TASK_FIELDS = f"""
     j->'Task Info'->>'Executor ID' AS executor_id, j->'Task Info'->>'Host' AS host,
     j->'Task Info'->>'Locality' AS locality, (j->'Task Info'->'Failed')::varchar = 'true' AS failed,
     {_integer("Task Info", "Finish Time")} - {_integer("Task Info", "Launch Time")} AS duration,
+    {_integer("Task Info", "Launch Time")} AS launched,
+    j->'Task End Reason'->>'Class Name' AS exception,
     {_integer("Task Metrics", "Executor Run Time")} AS run_ms,
     {_integer("Task Metrics", "JVM GC Time")} AS gc_ms,
     {_integer("Task Metrics", "Disk Bytes Spilled")} AS spilled,
@@ -202,3 +206,61 @@ SELECT node AS table_name, hops, source AS nearest_source,
 FROM (SELECT tail AS node FROM edges UNION SELECT head FROM edges) nodes
 LEFT JOIN reached USING (node)
 """
+
+_EXECUTOR = f"""
+    j->>'Executor ID' AS executor_id, {TIMESTAMP} AS t, j->'Executor Info'->>'Host' AS host"""
+
+EXECUTOR_LIFETIMES = f"""
+WITH {TASKS}, lives AS (
+    SELECT app_id, executor_id, a.host, a.t AS born, coalesce(r.t, e.t) AS gone
+    FROM {_first("ExecutorAdded", "app_id, executor_id", _EXECUTOR)} a
+    LEFT JOIN {_first("ExecutorRemoved", "app_id, executor_id", _EXECUTOR)} r
+         USING (app_id, executor_id)
+    LEFT JOIN {_first("ApplicationEnd", "app_id", f"{TIMESTAMP} AS t")} e USING (app_id)
+    WHERE executor_id IS NOT NULL
+), runs AS (
+    SELECT app_id, executor_id, launched, launched + duration AS finished FROM tasks
+    WHERE duration > 0
+), pauses AS (
+    SELECT app_id, executor_id, t, least(gone, min(launched) FILTER (finished > t)) - t AS idle
+    FROM (SELECT app_id, executor_id, born AS t FROM lives
+          UNION SELECT app_id, executor_id, finished FROM runs)
+    JOIN lives USING (app_id, executor_id) LEFT JOIN runs USING (app_id, executor_id)
+    WHERE t >= born GROUP BY app_id, executor_id, t, gone HAVING idle > 0
+)
+SELECT app_id, executor_id, host, epoch_ms(born) AS added_at, epoch_ms(gone) AS ended_at,
+       if(gone < born, 0, gone - born) AS lifetime_ms,
+       (SELECT count(*) FROM tasks x WHERE reason = 'ExecutorLostFailure'
+        AND x.app_id = lives.app_id AND x.executor_id = lives.executor_id) AS lost_tasks,
+       0 * lifetime_ms + coalesce(total, 0)::bigint AS idle_ms,
+       0 * lifetime_ms + coalesce(longest, 0) AS longest_idle_ms
+FROM lives LEFT JOIN (
+    SELECT app_id, executor_id, sum(idle) AS total, max(idle) AS longest FROM pauses GROUP BY ALL
+) USING (app_id, executor_id)
+"""
+
+DIAGNOSE_FAILED_APPLICATIONS = f"""
+WITH {TASKS}, {PARSED_LINES}, jobs AS (
+    SELECT app_id, count(*) AS failed_jobs
+    FROM {_first("JobEnd", "app_id, id", f"{JOB_ID} AS id, j->'Job Result'->>'Result' AS outcome")}
+    WHERE id IS NOT NULL AND outcome = 'JobFailed' GROUP BY ALL
+), causes AS (
+    SELECT app_id, sum(n)::bigint AS failed_tasks,
+           first(cause ORDER BY cause IS NULL, n DESC, cause) AS top_cause
+    FROM (SELECT app_id, coalesce(exception, reason) AS cause, count(*) AS n FROM tasks
+          WHERE failed GROUP BY ALL)
+    GROUP BY app_id
+), containers AS (
+    SELECT app_id, count(*) AS n, count(*) FILTER (peak_memory_mb > memory_mb) AS over_memory
+    FROM container_allocations WHERE exit_code <> 0 GROUP BY app_id
+), errors AS (
+    SELECT app_id, count(*) AS error_lines, min(logged_at) AS first_error_at,
+           first(message ORDER BY logged_at, log_file, line_no) AS first_error
+    FROM headers WHERE level IN ('ERROR', 'FATAL') GROUP BY app_id
+)
+SELECT app_id, coalesce(failed_jobs, 0) AS failed_jobs, coalesce(failed_tasks, 0) AS failed_tasks,
+       top_cause, coalesce(n, 0) AS failed_containers, coalesce(over_memory, 0) AS over_memory,
+       coalesce(error_lines, 0) AS error_lines, first_error_at, first_error
+FROM jobs FULL JOIN containers USING (app_id) LEFT JOIN causes USING (app_id)
+LEFT JOIN errors USING (app_id)
+"""

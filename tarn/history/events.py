@@ -50,6 +50,7 @@ FIELDS: dict[str, Field] = {
     "stage_id": (_LONG, "Stage ID"),
     "attempt": (IntegerType(), "Stage Attempt ID"),
     "reason": (_TEXT, "Task End Reason", "Reason"),
+    "exception": (_TEXT, "Task End Reason", "Class Name"),
     "task_id": (_LONG, "Task Info", "Task ID"),
     "executor_id": (_TEXT, "Task Info", "Executor ID"),
     "host": (_TEXT, "Task Info", "Host"),
@@ -68,6 +69,8 @@ FIELDS: dict[str, Field] = {
         "Shuffle Write Metrics",
         "Shuffle Bytes Written",
     ),
+    "own_executor_id": (_TEXT, "Executor ID"),
+    "executor_host": (_TEXT, "Executor Info", "Host"),
     "execution_id": (_LONG, "executionId"),
     "description": (_TEXT, "description"),
     "plan": (_TEXT, "physicalPlanDescription"),

@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.history import applications, dependencies, events, tasks
+from tarn.history import applications, dependencies, events, executors, loose_records, tasks, triage
+from tarn.history.loose_records import Request
 from tarn.plans.workspace import new_folder
-from tarn.sources.tables import read_table
+from tarn.sources.tables import read_table, read_tables
+from tarn.sources.versions import publish
+
+EVENT_REQUESTS = {
+    "causes": Request(["Task End Reason", "Class Name"], {("Task Info", "Failed"): True}),
+    "parents": Request(["Stage Info", "Parent IDs"]),
+    "settings": Request(["Spark Properties"]),
+    "marks": Request(["rows"]),
+}
 
 
 def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +82,23 @@ def table_lineage_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.lineage_depth(_event_lines(spark, data_dir))
 
 
+def executor_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each executor lived and stood idle, and how many tasks were lost with it."""
+    return executors.lifetimes(_event_lines(spark, data_dir))
+
+
+def diagnose_failed_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application with failures, and the evidence from its events, containers and logs."""
+    tables = read_tables(spark, data_dir, "event_log_lines", "container_allocations", "log_lines")
+    return publish(triage.diagnose(*tables), new_folder(spark, "triage"))
+
+
+def query_event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Causes of failure, stage parents and settings, counted in events stored without a schema."""
+    lines, destination = _event_lines(spark, data_dir), new_folder(spark, "event_records")
+    records = loose_records.store_records(lines, events.LINE, destination)
+    return loose_records.answer(records, EVENT_REQUESTS)
+
+
 def _event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_log_lines")

@@ -160,6 +160,52 @@ def overlaps_of_marked(
     )
 
 
+def uncovered_time(
+    spans: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    *others: Column,
+) -> DataFrame:
+    """Add to each key's one span its ``length``, the ``uncovered`` part and the ``longest_gap``.
+
+    Positions are integers. The half-open intervals may overlap and reach outside the span, and
+    cover nothing if they lack an end. All three figures are null for a span that lacks one, and 0
+    for one that ends before it starts. ``others`` are further aggregates over a key's intervals.
+
+    In the order of their starts, a gap opens between the furthest end so far and the next start.
+    The span goes ahead of its intervals in the same series, so nothing is joined.
+    """
+    details = [name for name in spans.columns if name not in keys]
+    covers = F.col(start) < F.col(end)
+    series = intervals.withColumns(
+        {"_from": F.when(covers, F.col(start)), "_to": F.when(covers, F.col(end))}
+    ).unionByName(spans.select(*keys, F.struct(*details).alias("_own")), allowMissingColumns=True)
+    # Intervals that cover nothing come first, and then the span, which has no start here.
+    order = ["_from", F.col("_own").isNotNull(), "_to"]
+    swept = scan(
+        series.drop(start, end),
+        keys,
+        order,
+        _span=nearest("_own"),
+        _reach=maximum("_to"),
+        _next=following("_from"),
+    )
+    first, last = F.col("_span")[start], F.col("_span")[end]
+    opens, closes = F.greatest("_reach", first), F.least("_next", last)
+    gap = F.when((last - first).isNotNull(), F.when(opens < closes, closes - opens).otherwise(0))
+    measured = swept.groupBy(*keys).agg(
+        F.any_value("_own", True).alias("_span"),
+        F.sum(gap).alias("uncovered"),
+        F.max(gap).alias("longest_gap"),
+        *others,
+    )
+    length = F.when(first > last, 0).otherwise(last - first).alias("length")
+    figures = measured.drop(*keys, "_span").columns
+    return measured.dropna(subset="_span").select(*keys, "_span.*", length, *figures)
+
+
 def _unfinished_milliseconds(spans: DataFrame, keys: Sequence[str], slab_rows: int) -> DataFrame:
     """Per marked span, the overlaps that cross one millisecond tick more than they last.
 
