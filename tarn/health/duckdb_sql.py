@@ -298,3 +298,20 @@ SELECT cluster_id, day, coalesce(captures, 0) AS captures, backlog AS worst_back
        coalesce(lines, 0) AS error_lines
 FROM storage FULL JOIN compute USING (cluster_id, day) FULL JOIN errors USING (cluster_id, day)
 """
+
+MATCH_STORAGE_RULES = """
+WITH rules(n, prefix, days, size_limit, verb) AS (
+    VALUES (1, '/tmp/', 1, NULL, 'delete'), (2, '/spark-logs/', 5, NULL, 'delete'),
+           (3, '/datasets/', 3, NULL, 'archive'), (4, '', 1, 134217728, 'compact')
+), files AS (
+    SELECT cluster_id, path, coalesce(sum(size_bytes), 0)::bigint AS size_bytes,
+           max(modified_at) AS modified_at
+    FROM fs_blocks GROUP BY ALL
+)
+SELECT files.*, string_agg(n, ',' ORDER BY n) AS matched_rules, min(n) AS rule_no,
+       coalesce(arg_min(verb, n), 'keep') AS action
+FROM files LEFT JOIN rules
+  ON starts_with(path, prefix) AND modified_at <= TIMESTAMP '2025-03-10' - to_days(days)
+ AND coalesce(size_bytes < size_limit, true)
+GROUP BY ALL
+"""

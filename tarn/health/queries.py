@@ -1,14 +1,17 @@
 """The storage-health jobs, run on the tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.health import blocks, heartbeats, namespace, reports
+from tarn.health import blocks, heartbeats, housekeeping, namespace, reports
 from tarn.health.scorecard import daily_scorecard
 from tarn.plans.workspace import new_folder
 from tarn.sources.tables import read_table, read_tables
 from tarn.sources.versions import publish
 
 AUDITED_FOLDERS = ("/", "/datasets", "/datasets/cryptodb")
+PLANNED_AT = datetime(2025, 3, 10)
 INVENTORY = ("fs_blocks", "block_replicas", "datanodes")
 
 
@@ -82,6 +85,13 @@ def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.directory_usage(read_table(spark, data_dir, "fs_blocks"))
 
 
+def match_storage_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file is due to be deleted, archived or compacted, and by which rules."""
+    rules = housekeeping.standard_rules(spark)
+    inventory = read_table(spark, data_dir, "fs_blocks")
+    return housekeeping.plan_housekeeping(inventory, rules, PLANNED_AT)
+
+
 def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders that compaction would help, because they hold several files below block size."""
     return namespace.folders_to_compact(read_table(spark, data_dir, "fs_blocks"))

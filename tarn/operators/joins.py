@@ -1,4 +1,4 @@
-"""Joins by key, by nearest time and by range."""
+"""Joins by key, by nearest time, by range and overlap, and by any condition."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tarn.operators.ordered import nearest, scan
 from tarn.plans.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
-from tarn.plans.workspace import checkpoint
+from tarn.plans.workspace import checkpoint, written_down
+
+MOST_CONDITION_ROWS, MOST_CONDITION_BYTES = 10_000, 2**23
 
 _MOST_HOT_KEYS = 1_000
 _HOT_TASK_SHARE = 0.25
@@ -16,10 +18,14 @@ _SALTS_PER_TASK = 64
 _BITS_PER_SCALE = 2
 
 
+class TooLargeToCompareError(ValueError):
+    """A table is too large for each of its rows to be tried on every row of another."""
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many facts to at most one dimension row each: inner, left, semi or anti.
+    """Join many facts to one dimension row each, or a few: inner, left, semi or anti.
 
     A dimension within the session's broadcast limit is broadcast. With a larger one, the
     facts of each frequent key, null included, are dealt out over many salts, and its
@@ -90,27 +96,99 @@ def range_join(
     on a grid of about its own length, and a point looks into one cell of each grid in use.
     The work thus follows the number of matches, and there is no bin width to tune.
     """
-    length = F.col(end) - F.col(start)
-    scale = F.least(F.ceil(F.log2(length) / _BITS_PER_SCALE) * _BITS_PER_SCALE, F.lit(62))
-    scaled = intervals.where(length > 0).withColumn("_scale", scale.cast("int"))
-    # At most 32 grids exist.
-    scales = [row["_scale"] for row in scaled.select("_scale").distinct().collect()]
-
-    def cell(position: Column) -> Column:
-        return F.call_function("shiftright", position, F.col("_scale"))
-
-    filed = scaled.withColumn(
-        "_cell", F.explode(F.sequence(cell(F.col(start)), cell(F.col(end) - 1)))
-    )
-    probes = points.withColumn("_scale", F.explode(F.lit(scales).cast("array<int>")))
+    scaled = _with_own_grid(intervals, start, end)
+    filed = scaled.withColumn("_cell", _cells_touched(start, end))
+    probes = points.withColumn("_scale", F.explode(_grids_in_use(scaled)))
     return (
-        probes.withColumn("_cell", cell(F.col(at)))
+        probes.withColumn("_cell", _cell(F.col(at)))
         .join(filed, [*keys, "_scale", "_cell"])
         .where((F.col(start) <= F.col(at)) & (F.col(at) < F.col(end)))
         .drop("_scale", "_cell")
     )
 
 
+def overlap_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    many_span: tuple[str, str],
+    few_span: tuple[str, str],
+) -> DataFrame:
+    """Pair the half-open intervals of a key that share some time, and add that as ``overlap``.
+
+    A span names an integer start and end. Two intervals meet on the grid of about the longer
+    one's length, where each touches one or two cells, and count in the first that they share. So
+    there is no cell width to tune and no pair to drop as a repeat, and two short intervals never
+    meet on a coarse grid. The rows of ``many`` in a crowded cell are split as in ``lookup``.
+    """
+    many, few = _with_own_grid(many, *many_span), written_down(_with_own_grid(few, *few_span))
+
+    def filed(own: DataFrame, span: tuple[str, str], other: DataFrame, is_few: bool) -> DataFrame:
+        """On its own grid as the host, and on the other side's coarser ones as a guest."""
+
+        def place(scale: Column, few_hosts: bool) -> Column:
+            return F.struct(scale.alias("_scale"), F.lit(few_hosts).alias("_few_hosts"))
+
+        least = F.col("_scale") + int(is_few)
+        coarser = F.filter(_grids_in_use(other), lambda scale: scale >= least)
+        visits = F.transform(coarser, lambda scale: place(scale, not is_few))
+        places = F.inline(F.array_append(visits, place(F.col("_scale"), is_few)))
+        placed = own.select(*own.drop("_scale").columns, places)
+        return placed.withColumn("_cell", _cells_touched(*span))
+
+    cell = ["_few_hosts", "_scale", "_cell"]
+    start, end = F.greatest(many_span[0], few_span[0]), F.least(many_span[1], few_span[1])
+    sought = written_down(filed(few, few_span, many, True))
+    return (
+        lookup(filed(many, many_span, few, False), sought, [*keys, *cell])
+        .where((start < end) & (_cell(start) == F.col("_cell")))
+        .withColumn("overlap", end - start)
+        .drop(*cell)
+    )
+
+
+def condition_join(
+    rows: DataFrame,
+    small: DataFrame,
+    condition: Column,
+    how: str = "inner",
+    most_rows: int = MOST_CONDITION_ROWS,
+    most_bytes: int = MOST_CONDITION_BYTES,
+) -> DataFrame:
+    """Join on a condition that needs no equal keys: inner, left, semi or anti.
+
+    ``rows`` is not shuffled. Each of them is tried against all of ``small``, which is therefore
+    measured before it is broadcast, and refused beyond ``most_rows`` or ``most_bytes``.
+    """
+    small = checkpoint(small.limit(most_rows + 1))
+    if small.count() > most_rows or measured_bytes(small) > most_bytes:
+        raise TooLargeToCompareError(
+            f"A join without keys takes at most {most_rows} rows and {most_bytes} bytes on its "
+            f"small side ({', '.join(small.columns)}); split that table, or join on a key"
+        )
+    return rows.join(F.broadcast(small), condition, how)
+
+
+def _with_own_grid(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """The intervals of positive length, with the ``_scale`` of cells that are at least as long."""
+    length = F.col(end) - F.col(start)
+    scale = F.least(F.ceil(F.log2(length) / _BITS_PER_SCALE) * _BITS_PER_SCALE, F.lit(62))
+    return intervals.where(length > 0).withColumn("_scale", scale.cast("int"))
+
+
+def _grids_in_use(scaled: DataFrame) -> Column:
+    """At most 32 grids exist."""
+    return F.lit(scaled.agg(F.collect_set("_scale")).first()[0]).cast("array<int>")
+
+
+def _cell(position: Column) -> Column:
+    return F.call_function("shiftright", position.cast("long"), F.col("_scale"))
+
+
+def _cells_touched(start: str, end: str) -> Column:
+    return F.explode(F.sequence(_cell(F.col(start)), _cell(F.col(end) - 1)))
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The ``_hash`` of each key that would fill a good part of a task, with its ``_salts``.
 

@@ -2,6 +2,8 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from tarn.health.duckdb_sql import REPLICATION_BACKLOG_EPISODES
+
 TIDY_QUEUE = f"translate(trim(queue, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 WAIT_MS = "floor((epoch_us(started_at) - epoch_us(requested_at)) / 1000)::bigint"
 
@@ -82,7 +84,8 @@ runs AS (
 ), instants AS (
     SELECT {keys}, started_at AS t FROM runs UNION SELECT {keys}, until FROM runs
 ), held AS (
-    SELECT {keys}, count(*) FILTER (running) AS n, coalesce(sum(memory_mb * running::int), 0) AS mb,
+    SELECT {keys}, t, count(*) FILTER (running) AS n,
+           coalesce(sum(memory_mb * running::int), 0) AS mb,
            coalesce(sum(vcores * running::int), 0) AS cores,
            epoch_us(lead(t) OVER (PARTITION BY {keys} ORDER BY t)) - epoch_us(t) AS us
     FROM (SELECT *, started_at <= t AND t < until AS running FROM instants JOIN runs USING ({keys}))
@@ -263,3 +266,52 @@ SELECT app_id, count(DISTINCT host) AS host_count,
                 FILTER (exit_code <> 0), '') AS failure_codes
 FROM container_allocations LEFT JOIN datanodes USING (node_id) GROUP BY app_id
 """
+
+USER_LIMIT_USAGE = f"""
+WITH {_held("cluster_id, queue, user_name", f"user_name IS NOT NULL AND {_KNOWN_QUEUE}")}
+SELECT cluster_id, queue, user_name, limit_share, max(share) AS peak_share,
+       coalesce(sum(us) FILTER (share > limit_share), 0) / 1e6 AS seconds_above,
+       min(t) FILTER (share > limit_share) AS first_above_at
+FROM (SELECT *, greatest(mb / total_mb, cores / total_cores) AS share,
+             if(queue = 'default', 0, 0.5)::double AS limit_share
+      FROM held JOIN {_CAPACITY} USING (cluster_id))
+GROUP BY ALL
+"""
+
+CONCURRENT_APPLICATIONS = """
+WITH lives AS (
+    SELECT cluster_id, min(requested_at) AS born, min(started_at) AS launched,
+           coalesce(max(coalesce(ended_at, TIMESTAMP '2025-03-10')) FILTER (started_at IS NOT NULL),
+                    TIMESTAMP '2025-03-10') AS gone
+    FROM container_allocations GROUP BY cluster_id, app_id HAVING born < gone
+), levels AS (
+    SELECT cluster_id, t, count(*) AS n, count(*) FILTER (born <= t AND t < gone) AS active,
+           count(*) FILTER (born <= t AND launched <= t AND t < gone) AS running,
+           epoch_us(lead(t) OVER (PARTITION BY cluster_id ORDER BY t)) - epoch_us(t) AS us
+    FROM (SELECT DISTINCT cluster_id, unnest([born, launched, gone]) AS t FROM lives)
+    JOIN lives USING (cluster_id) WHERE t IS NOT NULL GROUP BY cluster_id, t
+)
+SELECT cluster_id, max(n) AS applications, max(active) AS peak_active,
+       max(active - running) AS peak_pending, max(running) AS peak_running,
+       first(t ORDER BY active DESC, t) AS peak_at, max(active) / 10000 AS peak_ratio,
+       coalesce(sum(us) FILTER (active >= 10000), 0) / 1e6 AS seconds_at_limit
+FROM levels GROUP BY cluster_id
+"""
+
+BACKLOG_EPISODE_WORKLOAD = f"""
+WITH pairs AS (
+    SELECT e.cluster_id, e.started_at AS episode_start, e.ended_at AS episode_end, app_id,
+           exit_code, memory_mb,
+           epoch_us(least(coalesce(e.ended_at, TIMESTAMP '2025-03-10'),
+                          coalesce(c.ended_at, TIMESTAMP '2025-03-10')))
+               - epoch_us(greatest(e.started_at, c.started_at)) AS us,
+           c.started_at IS NOT NULL AND us > 0 AS meets
+    FROM ({REPLICATION_BACKLOG_EPISODES}) e LEFT JOIN container_allocations c USING (cluster_id)
+)
+SELECT cluster_id, episode_start, episode_end, count(*) FILTER (meets) AS containers,
+       count(DISTINCT app_id) FILTER (meets) AS apps,
+       count(*) FILTER (meets AND exit_code <> 0) AS failed_containers,
+       coalesce(sum(us) FILTER (meets), 0) / 1e6 AS container_seconds,
+       coalesce(sum(us::hugeint * memory_mb) FILTER (meets), 0) / 1e6 AS mb_seconds
+FROM pairs GROUP BY ALL
+"""

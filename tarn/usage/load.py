@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import sum_or_zero, wide
-from tarn.functions.times import HOUR, elapsed_seconds, moment
+from tarn.functions.times import HOUR, elapsed_seconds, epoch_micros, moment
 from tarn.operators.intervals import load_at, load_over_time, overlaps_of_marked, trailing_totals
-from tarn.operators.joins import lookup
+from tarn.operators.joins import lookup, overlap_join
+from tarn.plans.workspace import written_down
 from tarn.usage.containers import has_failed, has_run
 from tarn.usage.limits import MAX_APPLICATIONS, MIN_MEMORY_MB, QUEUES, USER_LIMIT_FACTOR
 
@@ -36,20 +37,14 @@ def queue_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) ->
         *RUN,
         _resources(),
     )
-    share = F.greatest(
-        F.col("memory_mb") / F.col("total_mb"), F.col("vcores") / F.col("total_vcores")
-    )
-    guarantee = _per_queue("guaranteed_pct")
-    is_above = _exceeds("memory_mb", guarantee, "total_mb") | _exceeds(
-        "vcores", guarantee, "total_vcores"
-    )
+    is_above = _holds_more_than(_per_queue("guaranteed_pct"))
     return (
         lookup(held, cluster_capacity(nodes), ["cluster_id"])
         .groupBy("cluster_id", "queue")
         .agg(
             F.max("memory_mb").alias("peak_memory_mb"),
             F.max("vcores").alias("peak_vcores"),
-            F.max(share).alias("peak_share"),
+            F.max(_dominant_share()).alias("peak_share"),
             _seconds_while(is_above).alias("seconds_above"),
         )
     )
@@ -97,6 +92,76 @@ def user_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) -> D
     )
 
 
+def dominant_user_shares(containers: DataFrame, nodes: DataFrame, horizon: datetime) -> DataFrame:
+    """Per queue and user, the peak share of a cluster, and since when and how long it was too much.
+
+    As for queues, a share is the larger of the parts of memory and cores.
+    """
+    keys = ["cluster_id", "queue", "user_name"]
+    owned = containers.where(F.col("user_name").isNotNull() & F.col("queue").isin(*QUEUES))
+    held = load_over_time(_until(owned, horizon), keys, *RUN, _resources())
+    limit = _per_queue("guaranteed_pct") * USER_LIMIT_FACTOR
+    return (
+        lookup(held, cluster_capacity(nodes), ["cluster_id"])
+        .groupBy(*keys, (limit / 100).alias("limit_share"))
+        .agg(
+            F.max(_dominant_share()).alias("peak_share"),
+            _seconds_while(_holds_more_than(limit)).alias("seconds_above"),
+            F.min(F.when(_holds_more_than(limit), F.col("at"))).alias("first_above_at"),
+        )
+    )
+
+
+def application_concurrency(
+    containers: DataFrame, horizon: datetime, most: int = MAX_APPLICATIONS
+) -> DataFrame:
+    """Per cluster, the most applications at once, and the time at its limit of ``most``.
+
+    An application is pending from its first request, and running from its first start until its
+    last started container has ended, pauses included. What has no end lasts until ``horizon``.
+    """
+    end = F.max(F.when(F.col("started_at").isNotNull(), F.col("ended_at")))
+    lives = (
+        _until(containers, horizon)
+        .groupBy("cluster_id", "app_id")
+        .agg(
+            F.min("requested_at").alias("first"),
+            F.min("started_at").alias("started"),
+            F.coalesce(end, moment(horizon)).alias("last"),
+        )
+        .where(F.col("first") < F.col("last"))
+    )
+    launch = F.greatest("first", F.least("started", "last"))
+    # The last phase never ends, so its level is the number of applications so far.
+    bounds = {
+        "pending": (F.col("first"), launch),
+        "running": (launch, F.col("last")),
+        "seen": (F.col("first"), F.lit(None).cast("timestamp_ntz")),
+    }
+    phases = F.array(
+        *[
+            F.struct(F.lit(name).alias("phase"), since.alias("since"), until.alias("until"))
+            for name, (since, until) in bounds.items()
+        ]
+    )
+    spells = lives.select("cluster_id", F.inline(phases))
+    loads = {name: F.col("phase") == name for name in bounds}
+    active = F.col("pending") + F.col("running")
+    return (
+        load_over_time(spells, ["cluster_id"], "since", "until", loads)
+        .groupBy("cluster_id")
+        .agg(
+            F.max("seen").alias("applications"),
+            F.max(active).alias("peak_active"),
+            F.max("pending").alias("peak_pending"),
+            F.max("running").alias("peak_running"),
+            F.min(F.struct((-active).alias("depth"), "at"))["at"].alias("peak_at"),
+            (F.max(active) / most).alias("peak_ratio"),
+            _seconds_while(active >= most).alias("seconds_at_limit"),
+        )
+    )
+
+
 def concurrent_applications(
     containers: DataFrame, horizon: datetime, most: int = MAX_APPLICATIONS
 ) -> DataFrame:
@@ -175,6 +240,33 @@ def neighbours_of_failures(containers: DataFrame) -> DataFrame:
     )
 
 
+def episode_workload(episodes: DataFrame, containers: DataFrame, horizon: datetime) -> DataFrame:
+    """For each episode of a cluster, the containers and applications that ran while it lasted.
+
+    Episodes and containers span ``started_at`` to ``ended_at``, or to ``horizon`` without one.
+    Containers count only for the time that they share with the episode.
+    """
+
+    def span(*names: str) -> list[Column]:
+        times = ["started_at", F.coalesce("ended_at", moment(horizon))]
+        return [epoch_micros(time).alias(name) for time, name in zip(times, names)]
+
+    episode = ["cluster_id", "episode_start"]
+    named = [F.col("started_at").alias("episode_start"), F.col("ended_at").alias("episode_end")]
+    spells = written_down(episodes.select("cluster_id", *named, *span("opens", "closes")))
+    runs = containers.select("cluster_id", "app_id", "exit_code", "memory_mb", *span("from", "to"))
+    pairs = overlap_join(runs, spells, ["cluster_id"], ("from", "to"), ("opens", "closes"))
+    totals = pairs.groupBy(*episode).agg(
+        F.count("*").alias("containers"),
+        F.count_distinct("app_id").alias("apps"),
+        F.count_if(has_failed()).alias("failed_containers"),
+        (F.sum(wide("overlap")).cast("double") / 1e6).alias("container_seconds"),
+        (F.sum(wide("overlap") * F.col("memory_mb")).cast("double") / 1e6).alias("mb_seconds"),
+    )
+    listed = spells.select(*episode, "episode_end").join(totals, episode, "left")
+    return listed.fillna(0, totals.drop(*episode).columns)
+
+
 def trailing_demand(containers: DataFrame, length: timedelta = HOUR) -> DataFrame:
     """For each request, the requests that its cluster received in the ``length`` up to it."""
     requests = containers.select("container_id", "cluster_id", "requested_at", "memory_mb")
@@ -203,6 +295,16 @@ def _per_queue(setting: str) -> Column:
     )
 
 
+def _dominant_share() -> Column:
+    return F.greatest(
+        F.col("memory_mb") / F.col("total_mb"), F.col("vcores") / F.col("total_vcores")
+    )
+
+
+def _holds_more_than(percent: Column) -> Column:
+    return _exceeds("memory_mb", percent, "total_mb") | _exceeds("vcores", percent, "total_vcores")
+
+
 def _exceeds(held: str, percent: Column, capacity: str) -> Column:
     return wide(held) * 100 > wide(capacity) * percent
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.health.reports import backlog_episodes
 from tarn.operators.profile import profile_columns
 from tarn.plans.workspace import new_folder
 from tarn.sources.tables import read_table
@@ -146,5 +147,22 @@ def application_node_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.hosts_and_failures(_allocations(spark, data_dir), nodes)
 
 
+def user_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's peak share of a cluster in each queue, and the time above the user limit."""
+    nodes = read_table(spark, data_dir, "datanodes")
+    return load.dominant_user_shares(_allocations(spark, data_dir), nodes, END_OF_WEEK)
+
+
+def concurrent_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most applications pending and running at once in each cluster, against its limit."""
+    return load.application_concurrency(_allocations(spark, data_dir), END_OF_WEEK)
+
+
+def backlog_episode_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications and container time that ran on a cluster during each replication backlog."""
+    episodes = backlog_episodes(read_table(spark, data_dir, "report_captures"))
+    return load.episode_workload(episodes, _allocations(spark, data_dir), END_OF_WEEK)
+
+
 def _allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "container_allocations")
