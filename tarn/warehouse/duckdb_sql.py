@@ -1,5 +1,7 @@
 """The warehouse jobs stated as plain DuckDB SQL, which the tests compare them with."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _REVENUE = """sum(l_extendedprice * (1 - l_discount))
            FILTER (isfinite(l_extendedprice * (1 - l_discount)))"""
 
@@ -87,3 +89,32 @@ SELECT lower(nullif(host, '')) AS host, nullif(regexp_extract(path, '[^/]+'), ''
        count(*) FILTER (fragment != '') AS fragment_pages
 FROM parsed GROUP BY ALL
 """
+
+SQL_LAPSED_CUSTOMERS = """
+WITH lapsed AS (
+    SELECT c_custkey, c_name, count(*) AS order_count,
+           last(o_orderkey ORDER BY o_orderdate, o_orderkey) AS last_orderkey,
+           max(o_orderdate)::date AS last_order_day
+    FROM customer JOIN orders ON o_custkey = c_custkey AND o_orderdate IS NOT NULL
+    GROUP BY ALL HAVING max(o_orderdate) < TIMESTAMP '2000-08-01'
+)
+SELECT lapsed.*, count(l_orderkey) AS line_count,
+       CASE WHEN bool_or(l_returnflag = 'R') THEN false
+            WHEN count(l_returnflag) = count(l_orderkey) THEN true END AS nothing_returned
+FROM lapsed LEFT JOIN lineitem ON l_orderkey = last_orderkey GROUP BY ALL
+"""
+
+SPLIT_PAGE_URLS = rf"""
+WITH split AS (
+    SELECT page_id, regexp_extract(url,
+        '^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(?::(\d{{1,5}}))?' ||
+        '(/[^?#]*)?(\?[^#]*)?(#.*)?$', ['s', 'h', 'n', 'p', 'q', 'f']) AS u
+    FROM pages WHERE NOT regexp_matches(url, '[\x00-\x20\x7f]')
+)
+SELECT page_id, u IS NOT NULL AS valid, lower(u.s) AS scheme,
+       translate(u.h, '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+       try_cast(u.n AS int) AS port, u.p AS path, nullif(u.q, '')[2:] AS query,
+       nullif(u.f, '')[2:] AS fragment,
+       [x[12:] FOR x IN string_split(query, '&') IF x[:11] = 'utm_source='][1] AS utm_source
+FROM pages LEFT JOIN (FROM split WHERE u.h <> '') USING (page_id)
+"""

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.functions.addresses import with_address_parts
 from tarn.plans.workspace import new_folder
 from tarn.sources.tables import read_table, read_tables
 from tarn.usage.containers import has_failed
@@ -62,6 +63,18 @@ def sql_revenue_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_nation(tables, "ASIA", date(1997, 1, 1), date(1998, 1, 1))
 
 
+def sql_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers without an order since August 2000, by SQL whose subqueries see the outer row."""
+    tables = {n: read_table(spark, data_dir, n) for n in ("customer", "orders", "lineitem")}
+    return reports.lapsed_customers(tables, datetime(2000, 8, 1))
+
+
+def split_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of each page's address, and the campaign source that it names."""
+    addresses = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return with_address_parts(addresses, "url", "utm_source")
+
+
 def site_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled pages by host and first path segment, with their secure and tracked addresses."""
     return reports.site_sections(read_table(spark, data_dir, "pages"))

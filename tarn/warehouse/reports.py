@@ -1,7 +1,7 @@
 """SQL with parameters, and the standing reports over warehouse tables."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,32 @@ SELECT *, try_divide(revenue, sum(revenue) OVER (PARTITION BY n_name)) AS nation
 FROM per_segment
 """
 
+# Spark turns each subquery into a join on the outer row's key. Each reads an aggregate, so a
+# customer with very many orders, or an order with very many lines, meets its row as a few rows.
+# NOT IN is unknown, and so neither of the two cases applies, if a flag is null.
+LAPSED_CUSTOMERS = """
+WITH flags AS (
+    SELECT l_orderkey, l_returnflag, count(*) AS lines FROM {lineitem} GROUP BY ALL
+), active AS (
+    SELECT DISTINCT o_custkey FROM {orders} WHERE o_orderdate >= CAST(:cutoff AS timestamp_ntz)
+), lapsed AS (
+    SELECT c_custkey, c_name, order_count, latest.o_orderkey AS last_orderkey,
+           CAST(latest.o_orderdate AS date) AS last_order_day
+    FROM {customer}, LATERAL (
+        SELECT count(*) AS order_count, max(struct(o_orderdate, o_orderkey)) AS latest
+        FROM {orders} WHERE o_custkey = c_custkey AND o_orderdate IS NOT NULL GROUP BY o_custkey
+    )
+    WHERE NOT EXISTS (SELECT 1 FROM active WHERE o_custkey = c_custkey)
+)
+SELECT *,
+       coalesce((SELECT sum(lines) FROM flags WHERE l_orderkey = last_orderkey), 0) AS line_count,
+       CASE WHEN 'R' NOT IN (SELECT l_returnflag FROM flags WHERE l_orderkey = last_orderkey)
+            THEN true
+            WHEN 'R' IN (SELECT l_returnflag FROM flags WHERE l_orderkey = last_orderkey)
+            THEN false END AS nothing_returned
+FROM lapsed
+"""
+
 
 def run_sql(
     spark: SparkSession,
@@ -72,6 +98,12 @@ def revenue_by_nation(
     return run_sql(lines.sparkSession, REVENUE_BY_NATION, views=wanted)
 
 
+def lapsed_customers(tables: Mapping[str, DataFrame], cutoff: datetime) -> DataFrame:
+    """The customers with orders, but none since ``cutoff``, from three sales tables by name."""
+    spark = tables["customer"].sparkSession
+    return run_sql(spark, LAPSED_CUSTOMERS, {"cutoff": str(cutoff)}, tables)
+
+
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines and discounted revenue of each order that has lines."""
     amount = finite_or_null(F.col("l_extendedprice") * (1 - F.col("l_discount")))
