@@ -4,22 +4,28 @@ import argparse
 import inspect
 import math
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.times import utc_now
-from tarn.health import namespace, reports
+from tarn.health import housekeeping, namespace, reports
+from tarn.history import events, loose_records
 from tarn.jobs import all_jobs, describe_jobs
 from tarn.session import build_session
 from tarn.sources import log_folders
 from tarn.sources.database import DatabaseTable
 from tarn.sources.schemas import SCHEMAS
-from tarn.sources.tables import read_table
+from tarn.sources.tables import read_table, read_tables
 from tarn.sources.versions import AppendTable, SnapshotTable, publish
-from tarn.streaming import applications, ingest
-from tarn.trades.promotion import promote
+from tarn.streaming import alerts, applications, clock, failures, ingest
+from tarn.streaming.runtime import late_rows_by_batch
+from tarn.trades import backtest
+from tarn.trades.candles import minute_closes
+from tarn.trades.indicators import Periods, indicators
+from tarn.trades.promotion import kept_trades, promote
+from tarn.trades.valuation import refresh_valuation
 from tarn.versioned.changelog import ChangeLog
 from tarn.warehouse import backup, bootstrap, census, layout
 from tarn.warehouse.catalog import create_database
@@ -59,6 +65,44 @@ def history(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def raise_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Open, clear and time out each cluster's backlog alert as captures land."""
+    function = alerts.backlog_alerts(timedelta(seconds=args.timeout))
+    timing = {"interval": _interval(args), "lateness": timedelta(seconds=args.lateness)}
+    places = args.source, args.destination
+    alerts.follow_backlogs(spark, *places, function=function, **timing).awaitTermination()
+
+
+def explain_failures(spark: SparkSession, args: Arguments) -> None:
+    """Match failed containers with logged errors as both land, and report rows that came late."""
+    places = args.source, args.logs, args.destination
+    query = failures.match_errors(spark, *places, _interval(args), timedelta(seconds=args.lateness))
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(math.ceil(args.interval))
+        for batch, late in late_rows_by_batch(query).items():
+            if batch > reported:
+                reported = batch
+                print(f"batch {batch}: {late} rows came too late", flush=True)
+
+
+def declare_complete(spark: SparkSession, args: Arguments) -> None:
+    """Tell `alerts` or `failures` that no row up to a time is still to come."""
+    clock.declare_complete(spark, args.destination, args.time)
+
+
+def store_events(spark: SparkSession, args: Arguments) -> None:
+    """Store the events of the event logs without a schema, for `paths`."""
+    lines = read_table(spark, args.data, "event_log_lines")
+    loose_records.store_records(lines, events.LINE, args.destination)
+
+
+def count_paths(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count stored values by requests like {"name": {"path": ["a"], "where": [[["b"], true]]}}."""
+    requests = loose_records.read_requests(args.requests)
+    return loose_records.answer(SnapshotTable(spark, args.table).read(), requests)
+
+
 def collect_event_logs(spark: SparkSession, args: Arguments) -> None:
     """Turn the event logs that Spark wrote into the table event_log_lines."""
     log_folders.read_event_logs(spark, args.logs).write.parquet(args.destination)
@@ -93,6 +137,34 @@ def promote_trades(spark: SparkSession, args: Arguments) -> object:
     return promote(spark, args.raw, args.processed)
 
 
+def write_indicators(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each market's indicators per minute to the processed zone."""
+    periods = Periods(args.ema, args.rsi, args.volatility)
+    features = indicators(minute_closes(_trades(spark, args)), periods)
+    return publish(features, f"{args.processed}/indicators")
+
+
+def run_backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Backtest a grid of fast and slow moving averages, and write it to the processed zone."""
+    closes = minute_closes(_trades(spark, args))
+    results = backtest.moving_average_backtest(closes, args.fast, args.slow, args.fee)
+    return publish(results, f"{args.processed}/backtests")
+
+
+def value_holdings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Value the wallets on some days, and put those days into the processed zone's table."""
+    tables = *read_tables(spark, args.data, "wallets", "wallet_feed"), _trades(spark, args)
+    days = args.first, args.last or args.first
+    return refresh_valuation(*tables, *days, f"{args.processed}/valuation")
+
+
+def plan_housekeeping(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Match all files with a CSV file of rule_no, folder, days, size_limit and action."""
+    rules = spark.read.csv(args.rules, housekeeping.RULES, header=True, mode="FAILFAST")
+    blocks = read_table(spark, args.data, "fs_blocks")
+    return housekeeping.plan_housekeeping(blocks, rules, args.time or utc_now())
+
+
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite a Parquet dataset of small files into files of about one block."""
     return layout.compact(spark.read.parquet(args.source), args.destination, args.by)
@@ -141,8 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(place)
         return added.add_argument
 
-    def stream(name: str, handler: Callable, interval: timedelta) -> Callable:
-        option = command(name, handler, "source", "destination")
+    def stream(name: str, handler: Callable, interval: timedelta, *sources: str) -> Callable:
+        option = command(name, handler, "source", *sources, "destination")
         option("--interval", type=float, default=interval.total_seconds(), help="in seconds")
         option("--once", action="store_true", help="handle the files that are there, then stop")
         return option
@@ -153,12 +225,32 @@ def build_parser() -> argparse.ArgumentParser:
     command("status", status, "data", "destination")("--path")
     stream("watch", watch, ingest.WATCH_INTERVAL)("--path", default="/")
     stream("history", history, applications.REFRESH_INTERVAL)
+    option = stream("alerts", raise_alerts, ingest.WATCH_INTERVAL)
+    option("--timeout", type=float, default=alerts.ALERT_TIMEOUT.total_seconds(), help="in seconds")
+    option("--lateness", type=float, default=0, help="in seconds")
+    option = stream("failures", explain_failures, applications.REFRESH_INTERVAL, "logs")
+    option("--lateness", type=float, default=0, help="in seconds")
+    command("complete", declare_complete, "destination")("time", type=datetime.fromisoformat)
+    command("store-events", store_events, "data", "destination")
+    command("paths", count_paths, "table", "requests")
     command("collect-event-logs", collect_event_logs, "logs", "destination")
     command("start", start, "root", "database", "data")("tables", nargs="+", choices=SCHEMAS)
     command("backup", back_up, "database", "backups")("--time", type=datetime.fromisoformat)
     command("restore", restore, "backups", "root", "database")
     command("census", take_census, "database")
     command("promote", promote_trades, "raw", "processed")
+    option = command("indicators", write_indicators, "data", "processed")
+    for name, rows in vars(Periods()).items():
+        option(f"--{name}", type=int, default=rows, help="in rows")
+    option = command("backtest", run_backtest, "data", "processed")
+    option("--fast", type=int, nargs="+", default=backtest.FAST)
+    option("--slow", type=int, nargs="+", default=backtest.SLOW)
+    option("--fee", type=float, default=backtest.FEE)
+    option = command("value", value_holdings, "data", "processed")
+    option("first", type=date.fromisoformat)
+    option("last", type=date.fromisoformat, nargs="?")
+    option = command("housekeeping", plan_housekeeping, "data", "rules")
+    option("--time", type=datetime.fromisoformat)
     command("compact", compact, "source", "destination")("--by", nargs="*", default=[])
     command("versions", versions, "table")
     option = command("as-of", as_of, "log")
@@ -188,5 +280,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(result)
 
 
+def _trades(spark: SparkSession, args: Arguments) -> DataFrame:
+    return kept_trades(read_table(spark, args.data, "landed_trades"))
+
+
 def _interval(args: Arguments) -> timedelta | None:
     return None if args.once else timedelta(seconds=args.interval)

@@ -9,6 +9,7 @@ from tarn.jobs import all_jobs
 from tarn.plans.workspace import unique_name
 from tarn.sources.database import embedded_database_url
 from tarn.sources.versions import SnapshotTable
+from tarn.streaming import state
 from tarn.streaming.ingest import status_table
 from tarn.versioned.changelog import ChangeLog
 from tests.helpers import at, data_files, rows_of
@@ -80,3 +81,25 @@ def test_reports_take_their_options(tarn, data_dir, folder):
     page = tarn("largest-files", data_dir, "--page-size", "2", "--offset", "70")
     assert "|71 " in page and "|73 " not in page
     assert "|/ " not in tarn("status", data_dir, folder, "--path", "/datasets")
+
+
+def test_a_backtest_takes_its_grid_and_fee(spark, tarn, data_dir, folder):
+    tarn("backtest", data_dir, folder, "--fast", "2", "--slow", "4", "9", "--fee", "0.5")
+    results = SnapshotTable(spark, f"{folder}/backtests").read()
+    assert set(rows_of(results, "fast", "slow")) == {(2, 4), (2, 9)}
+    assert results.where("entries > 0 AND max_drawdown < 0.49").isEmpty()
+
+
+def test_rules_and_paths_come_from_the_user(tarn, data_dir, folder):
+    Path(folder, "rules.csv").write_text("rule_no,folder,days,size_limit,action\n7,/,0,,inspect\n")
+    assert "inspect" in tarn("housekeeping", data_dir, f"{folder}/rules.csv")
+    tarn("store-events", data_dir, f"{folder}/events")
+    assert "JobFailed" in tarn("paths", f"{folder}/events", '{"ends": {"path": ["Job Result"]}}')
+
+
+def test_an_alert_times_out_once_its_stream_is_declared_complete(spark, frame, tarn, folder):
+    frame("report_captures", (1, 1, at(), "/", "Under replicated: 4")).write.parquet(f"{folder}/in")
+    tarn("complete", f"{folder}/out", at(8).isoformat())
+    tarn("alerts", f"{folder}/in", f"{folder}/out", "--once", "--timeout", "7")
+    changes = rows_of(state.results(spark, f"{folder}/out"), "transition", "changed_at")
+    assert changes == [("opened", at()), ("timed_out", at(7))]

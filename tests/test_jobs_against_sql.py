@@ -16,6 +16,7 @@ CHECKED_BY_THEIR_PROPERTIES = {
     "group_application_profiles",
     "mine_log_templates",
     "predict_container_failure",
+    "query_event_paths",
 }
 
 
