@@ -2,23 +2,26 @@
 
 Batches are numbered without gaps. Every eighth also sums up the eight before it, every 64th the
 64 before it, and so on. Everything up to a batch can therefore be read from a few folders, and
-each row is copied only a few times, however old the stream is.
+each row is copied only a few times, however old the stream is. Summaries are sorted, and a batch
+asks only for its own times or keys, so Parquet's statistics let it skip the rest of them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.times import day_of
+from tarn.functions.columns import any_of
+from tarn.functions.times import day_of, epoch_micros
 from tarn.operators.latest import last_per_key
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import VERSION, AppendTable
 
 FAN_IN = 8
-_DAY = "day"
+_DAY, _AT = "day", "at_micros"
+_MOST_SPANS, _MOST_LISTED_KEYS = 64, 1024
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class InsertOnce:
 
     The table is its own memory, so no state grows with the stream. It has a folder per day
     of ``time``, which rows with the same key share, and a batch is checked only against the
-    days that it touches. The summaries hold nothing but keys, in a folder of their own.
+    times that it spans. The summaries hold nothing but keys and times, in a folder of their own.
     """
 
     root: str
@@ -43,26 +46,37 @@ class InsertOnce:
             rows = rows.withColumn(_DAY, day_of(self.time))
             if batch:
                 rows = checkpoint(rows)
-                days = rows.agg(F.collect_set(_DAY)).first()[0]
-                known = self._keys_in(spark, covering(0, batch, self.fan_in))
-                rows = rows.join(known.where(F.col(_DAY).isin(days)), list(self.keys), "anti")
+                rows = rows.join(self.keys_around(rows, batch), list(self.keys), "anti")
             table.append(rows, version=batch, partition_by=[_DAY])
         if (parts := _summed_up_by(batch, self.fan_in)) and not summaries.has_version(batch):
-            newest = table.read([batch]).select(*self.keys, _DAY)
+            newest = self._keys_of(table.read([batch]))
             keys = self._keys_in(spark, parts).union(newest).hint("rebalance", _DAY)
-            summaries.append(keys, version=batch, partition_by=[_DAY])
+            in_order = keys.sortWithinPartitions(_DAY, _AT)
+            summaries.append(in_order, version=batch, partition_by=[_DAY])
 
     def read(self, spark: SparkSession) -> DataFrame:
         return AppendTable(spark, self.root).read().drop(_DAY)
 
+    def keys_around(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The keys stored ahead of a batch, from the rows' first to their last time of each day."""
+        at = epoch_micros(self.time)
+        spans = rows.groupBy(day_of(self.time)).agg(F.min(at), F.max(at)).collect()
+        known = self._keys_in(rows.sparkSession, covering(0, batch, self.fan_in))
+        if len(spans) <= _MOST_SPANS:
+            known = known.where(any_of(F.col(_AT).between(*span[1:]) for span in spans))
+        return known.where(F.col(_DAY).isin([span[0] for span in spans])).select(*self.keys)
+
+    def _keys_of(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.keys, epoch_micros(self.time).alias(_AT), _DAY)
+
     def _summaries(self, spark: SparkSession) -> AppendTable:
         return AppendTable(spark, f"{self.root}/_keys")
 
     def _keys_in(self, spark: SparkSession, batches: list[int]) -> DataFrame:
         summed = [batch for batch in batches if _summed_up_by(batch, self.fan_in)]
         single = [batch for batch in batches if batch not in summed]
-        sources = [(self._summaries(spark), summed), (AppendTable(spark, self.root), single)]
-        parts = [table.read(own).select(*self.keys, _DAY) for table, own in sources if own]
+        parts = [self._summaries(spark).read(summed)] if summed else []
+        parts += [self._keys_of(AppendTable(spark, self.root).read(single))] if single else []
         return reduce(DataFrame.union, parts)
 
 
@@ -84,6 +98,7 @@ class Upserts:
         if parts := _summed_up_by(batch, self.fan_in):
             newest = rows.withColumn(VERSION, F.lit(batch))
             rows = self._latest(table.read(parts, with_version=True).unionByName(newest))
+            rows = rows.orderBy(*self.keys)
         table.append(rows, version=batch)
 
     def read(
@@ -97,6 +112,8 @@ class Upserts:
         batch = table.latest_version() if batch is None else batch
         versions = table.read(covering(0, batch + 1, self.fan_in), with_version=True)
         if only is not None:
+            if batch + 1 >= self.fan_in and self.keys[0] in only.columns:
+                versions = versions.where(_may_be_among(only, self.keys[0]))
             versions = versions.join(only.distinct(), only.columns, "semi").select(versions.columns)
         return self._latest(versions)
 
@@ -104,6 +121,15 @@ class Upserts:
         return last_per_key(versions, self.keys, [VERSION]).drop(VERSION)
 
 
+def _may_be_among(rows: DataFrame, name: str) -> Column:
+    """A condition that a scan can use: the rows' values of a column or, if many, their range."""
+    key = F.col(name)
+    listed = [row[0] for row in rows.select(key).distinct().take(_MOST_LISTED_KEYS + 1)]
+    if len(listed) <= _MOST_LISTED_KEYS:
+        return key.isin(listed) | key.isNull()
+    return key.between(*rows.agg(F.min(key), F.max(key)).first()) | key.isNull()
+
+
 def _span(batch: int, fan_in: int) -> int:
     """How many batches this one stands for, itself included."""
     span = 1

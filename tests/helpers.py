@@ -46,5 +46,21 @@ def forget_last_commit(destination: str) -> None:
             path.unlink()
 
 
+def rows_scanned(table: DataFrame) -> int:
+    """Compute the table, and count the rows that its scans of files could not skip."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def plan_of(table: DataFrame) -> str:
     return table._sc._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.functions.times import from_epoch_micros
 from tarn.sources.versions import AppendTable
 from tarn.streaming import applications, ingest, nodes, wallets, windows
 from tarn.streaming.replay import replay
 from tarn.streaming.sinks import FAN_IN, InsertOnce, Upserts, covering
-from tests.helpers import at, data_files, forget_last_commit, rows_of
+from tests.helpers import at, data_files, forget_last_commit, rows_of, rows_scanned
 
 
 class Stream:
@@ -134,6 +135,23 @@ def test_upserts_are_read_from_their_latest_summary_on(spark, frame, folder):
     assert all("version=3" in path for path in sink.read(spark, 3).inputFiles())
 
 
+def test_what_a_batch_scans_does_not_grow_with_the_stream(spark, folder):
+    def numbered(batch: int):
+        numbers = spark.range(100 * batch, 100 * (batch + 1), numPartitions=1)
+        return numbers.withColumn("t", from_epoch_micros("id"))
+
+    once, newest = InsertOnce(f"{folder}/a", ["id"], "t", 2), Upserts(f"{folder}/b", ["id"], 2)
+    scanned = []
+    for batch in range(11):
+        once.write(numbered(batch), batch)
+        newest.write(numbered(batch), batch)
+        if batch in (2, 6, 10):
+            again = numbered(batch).union(numbered(batch + 1))
+            lookups = once.keys_around(again, batch + 1), newest.read(spark, batch, again.drop("t"))
+            scanned += map(rows_scanned, lookups)
+    assert scanned == [100] * 6
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, stream):
     job = stream("node_heartbeats", windows.track_transfers)
     job.deliver(beat(1, at(3600), transfers=1))
