@@ -12,20 +12,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.columns import holds
+from tarn.functions.numbers import BLOCK_BYTES
+from tarn.plans.sizing import estimated_bytes
 from tarn.sources.versions import SchemaMismatchError, SnapshotTable, conform
 
 Commit = Callable[[DataFrame, Callable[[], Mapping[str, int]]], None]
 
+_DERIVED = "derived"
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 2**14
 
-def create_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> SnapshotTable:
-    """Start a table with the rows as its first version."""
+
+def create_table(
+    rows: DataFrame, root: str, partition_by: Sequence[str] | Mapping[str, str] = ()
+) -> SnapshotTable:
+    """Start a table with the rows as its first version.
+
+    ``partition_by`` names columns, or maps new ones to SQL expressions, such as the day of a time
+    or a ``bucket_of`` a key. Every edit keeps those derived columns right.
+    """
+    derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
     table = SnapshotTable(rows.sparkSession, root)
     if table.exists():
         raise FileExistsError(f"There is already a table at {root}")
-    table.write(rows, partition_by=partition_by, notes={"operation": "create"})
+    notes = {"operation": "create", **({_DERIVED: derived} if derived else {})}
+    table.write(_derive(rows, derived), partition_by=list(partition_by), notes=notes)
     return table
 
 
+def bucket_of(rows: DataFrame, key: str) -> str:
+    """An expression that deals a table's keys into partitions of about one block each."""
+    buckets = min(max(estimated_bytes(rows) // BLOCK_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    return f"pmod(xxhash64(`{key}`), {buckets})"
+
+
+def with_derived_columns(table: SnapshotTable, rows: DataFrame) -> DataFrame:
+    return _derive(rows, table.notes(table.versions()[0]).get(_DERIVED, {}))
+
+
 def update(table: SnapshotTable, where: Column, assignments: Mapping[str, Column]) -> int:
     """Assign values in the rows that meet the condition. Every value sees the row as it was."""
     check_columns(table, assignments)
@@ -80,6 +103,10 @@ def check_columns(table: SnapshotTable, assignments: Mapping[str, Column]) -> No
         raise SchemaMismatchError(f"Unknown columns: {', '.join(sorted(unknown))}")
 
 
+def _derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
 def _begin_where(
     table: SnapshotTable, operation: str, where: Column
 ) -> tuple[int, DataFrame, Commit]:
@@ -96,7 +123,7 @@ def _commit_after(
 
     def commit(rows: DataFrame, counts: Callable[[], Mapping[str, int]]) -> None:
         table.write(
-            rows,
+            with_derived_columns(table, rows),
             replaces=version,
             partition_by=partition_by,
             notes={"operation": operation},

@@ -15,7 +15,7 @@ from tarn.functions.columns import any_of
 from tarn.plans.sizing import gather_for_folders
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import SnapshotTable
-from tarn.versioned.edits import begin, check_columns
+from tarn.versioned.edits import begin, check_columns, with_derived_columns
 
 _OUTCOME = "_outcome"
 _COUNTED = ("inserted", "updated", "deleted")
@@ -96,7 +96,8 @@ def merge(
     )
     # Counting after the last shuffle keeps a task that is run again from counting twice.
     counts = Observation()
-    rows = gather_for_folders(judged, table.partition_columns()).observe(
+    placed = with_derived_columns(table, judged)
+    rows = gather_for_folders(placed, table.partition_columns()).observe(
         counts, *[F.count_if(F.col(_OUTCOME) == name).alias(name) for name in _COUNTED]
     )
     commit(rows.where(F.col(_OUTCOME) != "deleted").drop(_OUTCOME), lambda: counts.get)

@@ -22,9 +22,9 @@ RETENTION_START = datetime(2025, 3, 6)
 def merge_wallet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets after the feed's updates, deletes and inserts; stale changes are ignored."""
     start, feed = read_tables(spark, data_dir, "wallets", "wallet_feed")
-    table = edits.create_table(start, new_folder(spark, "wallets"))
+    table = wallets.create_wallets(start, new_folder(spark, "wallets"))
     wallets.merge_feed(table, feed, new_folder(spark, "unusable_changes"))
-    return table.read()
+    return table.read().drop(wallets.BUCKET)
 
 
 def merge_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,18 @@ def merge_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets after overdrawn ones are frozen at 0, with their old status as the note."""
-    table = edits.create_table(read_table(spark, data_dir, "wallets"), new_folder(spark, "wallets"))
+    start = read_table(spark, data_dir, "wallets")
+    table = wallets.create_wallets(start, new_folder(spark, "wallets"))
     frozen = {"status": F.lit("frozen"), "note": F.col("status"), "balance": F.lit(0)}
     edits.update(table, F.col("balance") < 0, frozen)
-    return table.read()
+    return table.read().drop(wallets.BUCKET)
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The containers that remain once those that succeeded before 6 March are deleted."""
     containers = read_table(spark, data_dir, "container_allocations")
-    table = edits.create_table(containers, new_folder(spark, "containers"))
+    by_day = {"ended_on": "CAST(ended_at AS date)"}
+    table = edits.create_table(containers, new_folder(spark, "containers"), by_day)
     edits.delete(table, (F.col("ended_at") < moment(RETENTION_START)) & (F.col("exit_code") == 0))
     return table.read().select("container_id", "app_id", "ended_at", "exit_code")
 

@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from tarn.functions.columns import holds
 from tarn.operators.latest import last_per_key
 from tarn.sources.versions import SnapshotTable, publish
-from tarn.versioned import merge
+from tarn.versioned import edits, merge
 from tarn.versioned.changelog import DELETE, UPDATE
 from tarn.versioned.merge import Found
 
 KEY = ["wallet_id"]
+BUCKET = "bucket"
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 
+def create_wallets(rows: DataFrame, root: str) -> SnapshotTable:
+    """Store wallets in buckets of their key, so that an edit rewrites only those it touches."""
+    return edits.create_table(rows, root, {BUCKET: edits.bucket_of(rows, *KEY)})
+
+
 def defect() -> Column:
     """Why a change cannot be applied; null if it can."""
     return (

@@ -210,3 +210,19 @@ def test_refreshed_totals_equal_fresh_ones(spark, log, folder):
     assert [totals.refresh(log), totals.refresh(log)] == [True, False]
     assert totals.reflected_version() == 3
     assert rows_of(totals.table.read()) == [(None, 1, 4), ("b", 1, 0), ("c", 1, 5)]
+
+
+def test_edits_keep_derived_partitions_right_and_reuse_the_untouched_ones(frame, folder):
+    def rewritten() -> int:
+        own = [file for file in table.read().inputFiles() if f"={table.latest_version()}/b" in file]
+        return len({file.rpartition("/")[0] for file in own})
+
+    table = wallets.create_wallets(frame("wallets", *[(n, "X") for n in range(80)]), f"{folder}/t")
+    (buckets,) = table.notes()["derived"].values()
+    wallets.merge_feed(table, frame("wallet_feed", (1, 5, "U", at(), "Y")), f"{folder}/bad")
+    assert rewritten() == 1
+    wallets.merge_feed(table, frame("wallet_feed", (2, 99, "U", at(), "Y")), f"{folder}/bad")
+    assert rewritten() == 1
+    edits.update(table, F.col("wallet_id") == 7, {"wallet_id": F.lit(100)})
+    assert rewritten() <= 2 and table.read().where(f"bucket <=> {buckets}").count() == 81
+    assert rows_of(table.read().where("asset = 'Y'"), "wallet_id") == [(5,), (99,)]
