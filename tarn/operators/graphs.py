@@ -6,7 +6,9 @@ Both work in passes, and a pass writes only what it has improved.
 from collections.abc import Iterator
 from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,18 +154,45 @@ def _extend_in_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
 
 
 def _extend(block: pa.Table) -> pa.Table:
-    """Extend chains in node order, from the depths and lengths that are known so far.
+    """Extend chains from the depths and lengths that are known so far.
 
     ``outside`` gets the parents that may lie in an earlier block.
     """
-    nodes = sorted(block.to_pylist(), key=lambda row: (row["graph"], row["node"]))
-    first, done = nodes[0], {}
-    for row in nodes:
-        graph, parents = row["graph"], [p for p in row["parents"] or () if p is not None]
-        known = [done[graph, parent] for parent in parents if (graph, parent) in done]
-        row["depth"] = max(row["depth"], 1 + max((p["depth"] for p in known), default=0))
-        longest = max((p["length"] for p in known), default=0)
-        row["length"] = max(row["length"], row["weight"] + longest)
-        row["outside"] = [p for p in parents if graph == first["graph"] and p < first["node"]]
-        done[graph, row["node"]] = row
-    return pa.Table.from_pylist(nodes, block.schema)
+    block = block.sort_by([(name, "ascending") for name in _NODE])
+    columns = {name: block[name].combine_chunks() for name in block.column_names}
+    graphs = columns["graph"].dictionary_encode().indices.to_numpy().astype(np.int64)
+    nodes, weights = columns["node"].to_numpy(), columns["weight"].to_numpy()
+    child = pc.list_parent_indices(columns["parents"]).to_numpy()
+    named = columns["parents"].flatten().fill_null(nodes.max()).to_numpy()
+    is_earlier = named < nodes[child]
+    child, named = child[is_earlier], named[is_earlier]
+
+    numbers = np.unique(nodes)
+    places = graphs << 32 | np.searchsorted(numbers, nodes)
+    parent = np.searchsorted(places, graphs[child] << 32 | np.searchsorted(numbers, named))
+    is_inside, is_outside = nodes[parent] == named, (graphs[child] == 0) & (named < nodes[0])
+
+    depths = np.maximum(columns["depth"].to_numpy(), 1)
+    lengths = np.maximum(columns["length"].to_numpy(), weights)
+    for tails, heads in _waves(parent[is_inside], child[is_inside], len(nodes)):
+        np.maximum.at(depths, heads, depths[tails] + 1)
+        np.maximum.at(lengths, heads, lengths[tails] + weights[heads])
+    bounds = np.searchsorted(child[is_outside], np.arange(len(nodes) + 1))
+    outside = pa.ListArray.from_arrays(bounds, named[is_outside])
+    found = {"depth": depths, "length": lengths, "outside": outside}
+    return pa.table(columns | found, block.schema)
+
+
+def _waves(tails: np.ndarray, heads: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The edges of an acyclic graph, in batches: a node's follow all that lead to it."""
+    order = np.argsort(tails)
+    heads, bounds = heads[order], np.searchsorted(tails[order], np.arange(size + 1))
+    waiting = np.bincount(heads, minlength=size)
+    ready = np.flatnonzero(waiting == 0)
+    while len(ready):
+        counts = bounds[ready + 1] - bounds[ready]
+        firsts = np.repeat(bounds[ready + 1] - np.cumsum(counts), counts)
+        reached = heads[firsts + np.arange(len(firsts))]
+        yield np.repeat(ready, counts), reached
+        np.subtract.at(waiting, reached, 1)
+        ready = np.unique(reached[waiting[reached] == 0])
