@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.batches import BATCH_BYTES, Layout, map_column, map_texts, named, parts_of, text_of
-from tarn.llm.markup import ROOT_ROLE, parse
-from tarn.llm.templates import COMMON_SHARE, LEAST_PAGES, Template, deduce
+from tarn.llm.markup import parse
+from tarn.llm.templates import LEAST_PAGES, Template, deduce
 from tarn.operators.joins import lookup
 from tarn.plans.sizing import spread
 from tarn.plans.workspace import written_down
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKENS = (
-    "tokens array<struct<token: long, parent: long, tag: string, named: boolean, container: long, "
-    "place: int, chars: long, link_chars: long, times: int>>"
+    "tokens array<struct<token: long, parent: long, tag: string, named: boolean, "
+    "furniture: boolean, container: long, place: int, chars: long, link_chars: long, times: int>>"
 )
 _GROUP = ["host", "layout"]
 # No role is negative.
@@ -50,7 +50,9 @@ def extract_main_text(
 
     ``templates`` defaults to those of these pages. A page whose host has none, or whose address
     is null, is read by its own markup alone. Null or empty HTML gives an empty text. Of two
-    containers with equal claims, the first is the article.
+    containers with equal claims, the first is the article. Every row gets its text, but a host's
+    equal pages count once for its template. An empty table gives no rows. A page of any length is
+    read whole, and has to fit in a task's memory some fifty times over.
     """
     addressed = _sources(pages, url_col, html_col)
     if templates is None:
@@ -73,7 +75,7 @@ def extract_main_text(
     sources = spread(pages).select(
         *layout.carried(),
         _host(url_col).alias("host"),
-        _page(url_col, html_col).alias("page"),
+        _page(html_col).alias("page"),
         text_of(html_col).alias("html"),
     )
     placed = _with_layout(sources, found, layouts).drop("page")
@@ -88,7 +90,7 @@ def _templates(found: DataFrame) -> DataFrame:
     if not layouts.isEmpty():
         of_layouts = _counted(_with_layout(_of_hosts(found, layouts), found, layouts))
         is_left_over = F.col("layout") == _WHOLE_HOST
-        shared = _still_needed(tokens, layouts, of_layouts.where(is_left_over))
+        shared = _still_needed(tokens, of_layouts)
         tokens = shared.unionByName(_repeated(of_layouts.where(~is_left_over)))
     members = F.collect_list(F.struct(*tokens.drop(*_GROUP).columns))
     gathered = tokens.groupBy(_GROUP).agg(members.alias("tokens")).join(layouts, _GROUP, "left")
@@ -104,6 +106,7 @@ def _counted(found: DataFrame) -> DataFrame:
             F.count("*").alias("pages"),
             F.sum(F.xxhash64("page", "times").cast("decimal(20)")).alias("vector"),
             F.max("times").alias("most"),
+            F.bool_and("furniture").alias("furniture"),
             F.min("container").alias("container"),
             F.sum("place").alias("places"),
             F.max("chars").alias("distinct_chars"),
@@ -137,6 +140,7 @@ def _layouts(found: DataFrame, tokens: DataFrame) -> DataFrame:
     A container can stand for a layout if no page repeats it and its text varies. Its weight is
     the mean number of characters per page that it has of its own, links aside.
     """
+    tokens = tokens.where(~F.col("furniture"))
     own = F.col("distinct_chars") * (1 - F.col("link_chars") / F.col("chars"))
     texts = (
         tokens.where(F.col("tag").isNull())
@@ -190,18 +194,13 @@ def _with_layout(rows: DataFrame, found: DataFrame, layouts: DataFrame) -> DataF
     return placed.withColumn("layout", F.coalesce("layout", whole_host))
 
 
-def _still_needed(tokens: DataFrame, layouts: DataFrame, left_over: DataFrame) -> DataFrame:
-    """The tokens of whole hosts, without the rare ones that only pages of ``layouts`` have.
-
-    Those go into the templates of their layouts instead.
-    """
-    roots = tokens.where(F.col("token") == ROOT_ROLE).select("host", F.col("pages").alias("all"))
-    split = tokens.join(roots.join(layouts, "host", "semi"), "host", "left")
-    marks = left_over.select("host", "token", F.lit(True).alias("left_over"))
-    marked = split.join(marks, ["host", "token"], "left")
-    is_common = F.col("pages") >= COMMON_SHARE * F.col("all")
-    needed = F.col("all").isNull() | is_common | F.col("left_over").isNotNull()
-    return marked.where(needed).drop("all", "left_over")
+def _still_needed(tokens: DataFrame, of_layouts: DataFrame) -> DataFrame:
+    """The tokens of whole hosts, without those of a single layout, whose own template has them."""
+    spans = of_layouts.groupBy("host", "token").agg(
+        F.min("layout").alias("first"), F.max("layout").alias("last")
+    )
+    private = spans.where((F.col("first") == F.col("last")) & (F.col("first") != _WHOLE_HOST))
+    return tokens.join(private, ["host", "token"], "anti")
 
 
 def _of_hosts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -211,17 +210,19 @@ def _of_hosts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 def _sources(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     return pages.select(
         _host(url_col).alias("host"),
-        _page(url_col, html_col).alias("page"),
+        _page(html_col).alias("page"),
         named(html_col).alias("html"),
     ).where((F.col("host") != "") & (F.col("html") != ""))
 
 
 def _tokenized(sources: DataFrame) -> DataFrame:
-    return map_texts(sources, "html", _tokens_of_all, _TOKENS, ["host", "page"])
+    """The ``tokens`` of each distinct page. They are far smaller than it, so repeats go last."""
+    page = ["host", "page"]
+    return map_texts(sources, "html", _tokens_of_all, _TOKENS, page).dropDuplicates(page)
 
 
-def _page(url_col: str, html_col: str) -> Column:
-    return F.xxhash64(named(url_col), named(html_col))
+def _page(html_col: str) -> Column:
+    return F.xxhash64(named(html_col))
 
 
 def _host(url_col: str) -> Column:
@@ -233,18 +234,16 @@ def _tokens_of_all(sources: pa.Array) -> list[list]:
 
 
 def _tokens_of(source: str) -> list[tuple]:
-    """The distinct tokens of a page outside its furniture, with how often each occurs."""
+    """The distinct tokens of a page, with how often each occurs."""
     page, found = parse(source), {}
     for element in page.elements:
-        if not element.is_furniture:
-            parent = element.parent and element.parent.role
-            token = [element.role, parent, element.tag, element.is_named, None, 0, 0, 0, 0]
-            found.setdefault(element.role, token)[-1] += 1
+        parent = element.parent and element.parent.role
+        token = [element.role, parent, element.tag, element.is_named, element.is_furniture]
+        found.setdefault(element.role, [*token, None, 0, 0, 0, 0])[-1] += 1
     for place, block in enumerate(page.blocks):
-        if not block.element.is_furniture:
-            element = block.element
-            token = [block.token(), element.role, None, False, element.container.role, place]
-            found.setdefault(token[0], [*token, len(block.text), block.link_chars, 0])[-1] += 1
+        element, sizes = block.element, (len(block.text), block.link_chars)
+        token = [block.token(), element.role, None, False, element.is_furniture]
+        found.setdefault(token[0], [*token, element.container.role, place, *sizes, 0])[-1] += 1
     return list(map(tuple, found.values()))
 
 

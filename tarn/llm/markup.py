@@ -13,6 +13,7 @@ from typing import NamedTuple
 import xxhash
 
 ROOT_ROLE = 0
+ARTICLES = ("article", "main")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold or arrange running text, as opposed to those that lay out a page.
 PROSE = HEADINGS | frozenset(
@@ -20,6 +21,7 @@ PROSE = HEADINGS | frozenset(
     "caption hgroup address".split()
 )
 
+_TELLING = HEADINGS | {"main", "p"}
 _LAYOUT = frozenset(
     "article aside body center details dialog div fieldset footer form header html legend main "
     "menu nav section summary".split()
@@ -39,7 +41,17 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words that may stand beside those. With any other, as in "share-price", a name marks nothing.
+_NEUTRAL_WORDS = frozenset(
+    "area article articles b bar block body bottom box btn button buttons column container content "
+    "entry form global icons inline inner item items js left link links list main media mobile "
+    "page panel post posts primary right secondary section site slot sticky stories text thread "
+    "tools top unit user wrap wrapper".split()
+)
 _HEADER_WORDS = frozenset(["banner", "header", "masthead"])
+_COMMENT_WORDS = frozenset(["comment", "comments", "replies", "reply"])
+# The names of these describe their part of a text, whatever they say.
+_NEVER_MARKED = HEADINGS | frozenset("caption code dd dt main pre tbody tfoot th thead tr".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
 _CLOSED_BY |= {"th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
@@ -57,7 +69,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """``marks`` are the words, or the tag, by which the markup itself calls it page furniture.
 
-    Its ``container`` is what lays out its text: itself or, for prose, an element around it.
+    It ``is_marked`` if they count where it stands, and ``is_furniture`` if it or an element around
+    it is. It ``is_doubtful`` if a name merely holds such a word. Its ``container`` is what lays
+    out its text: itself or, for prose, an element around it.
     """
 
     tag: str
@@ -65,7 +79,10 @@ class Element:
     parent: "Element | None" = None
     is_named: bool = False
     marks: frozenset[str] = frozenset()
+    is_doubtful: bool = False
     holds: set[str] = field(default_factory=set)
+    is_in_article: bool = False
+    is_marked: bool = False
     is_furniture: bool = False
     container: "Element | None" = None
 
@@ -144,11 +161,16 @@ class _Reader:
                 self._pop()
         elif attribute_text.endswith("/") and tag != "a":
             return
-        name, marks, is_hidden = _read_attributes(attribute_text)
+        name, marks, is_doubtful, is_hidden = _read_attributes(attribute_text)
+        if tag in _NEVER_MARKED or self._open_tags["pre"] or self._open_tags["code"]:
+            marks = frozenset()
+        elif tag == "article":
+            marks &= _COMMENT_WORDS
         _, element, is_link, is_unseen = self._stack[-1]
         if is_block:
             marks |= {tag} & _FURNITURE_TAGS
-            element = Element(tag, _hash(f"{tag}.{name}", element.role), element, bool(name), marks)
+            role = _hash(f"{tag}.{name}", element.role)
+            element = Element(tag, role, element, bool(name), marks, is_doubtful)
             self._page.elements.append(element)
         is_unseen |= is_hidden or tag in _UNSEEN or (bool(marks) and not is_block)
         self._stack.append(_Open(tag, element, is_link or tag == "a", is_unseen))
@@ -167,10 +189,12 @@ class _Reader:
     def finish(self) -> Page:
         self._end_block()
         for element in reversed(self._page.elements[1:]):
-            element.parent.holds |= element.holds | ({element.tag} & {"main", "h1", "p"})
+            element.parent.holds |= element.holds | ({element.tag} & _TELLING)
         self._page.elements[0].container = self._page.elements[0]
         for element in self._page.elements[1:]:
-            element.is_furniture = element.parent.is_furniture or _is_furniture(element)
+            element.is_in_article = element.parent.is_in_article or element.tag in ARTICLES
+            element.is_marked = _is_marked(element)
+            element.is_furniture = element.parent.is_furniture or element.is_marked
             element.container = element if _lays_out(element) else element.parent.container
         return self._page
 
@@ -194,34 +218,37 @@ class _Reader:
 def _lays_out(element: Element) -> bool:
     """A table cell does if it has paragraphs of its own."""
     if element.tag == "td":
-        return bool(element.holds)
+        return bool(element.holds & {"main", "h1", "p"})
     return element.tag != "header" and element.tag not in PROSE
 
 
-def _is_furniture(element: Element) -> bool:
+def _is_marked(element: Element) -> bool:
     """Marks do not count on what wraps an article, as in ``<div class="has-sidebar">``."""
-    if not element.marks or element.tag == "main" or "main" in element.holds:
+    if not element.marks or "main" in element.holds:
         return False
     if element.marks <= _HEADER_WORDS:
-        is_in_article = any(outer.tag in ("article", "main") for outer in element.lineage())
-        return not (is_in_article and "h1" in element.holds | {element.tag})
+        return not (element.is_in_article and element.holds & HEADINGS)
     return element.tag in ("aside", "footer", "nav") or not {"h1", "p"} <= element.holds
 
 
-def _read_attributes(text: str) -> tuple[str, frozenset[str], bool]:
-    """The element's name without digits, its marks of furniture, and whether it is hidden."""
+def _read_attributes(text: str) -> tuple[str, frozenset[str], bool, bool]:
+    """The element's name without digits, its marks, and whether it is doubtful and hidden."""
     if not text:
-        return "", frozenset(), False
+        return "", frozenset(), False, False
     values = {found[0].lower(): "".join(found[1:]) for found in _ATTRIBUTE.findall(text)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    telling = [set(map(str.lower, _NAME_WORD.findall(name))) - _NEUTRAL_WORDS for name in names]
+    marks = frozenset().union(*(words for words in telling if words <= _FURNITURE_WORDS))
+    is_doubtful = any(words & _FURNITURE_WORDS for words in telling)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return re.sub(r"\d+", "", (names.split() or [""])[0]), marks, is_hidden
+    return re.sub(r"\d+", "", (names or [""])[0]), marks, is_doubtful, is_hidden
 
 
 def _without_huge_references(raw: str) -> str:
     """No character has such a number, and Python refuses to read one of thousands of digits."""
-    return re.sub(r"&#[0-9]{64,};?", "�", raw) if "&#" in raw else raw
+    if "&#" not in raw:
+        return raw
+    return re.sub(r"&#[0-9]{8,};?", "�", re.sub(r"&#0+(?=[0-9])", "&#", raw))
 
 
 def _hash(text: str, seed: int) -> int:

@@ -4,21 +4,25 @@ Tokens are the roles of elements, and texts in a role. Tokens that a template wr
 occur equally often on every page, so they have the same *occurrence vector*. The frequent
 classes of such tokens that nest properly are the template, and the text in between fills its
 slots. What varies most from page to page is the article.
+
+All tokens take part, whatever the markup calls them. Its marks of furniture serve where the
+template cannot tell, as with an advert that is new on every page, and are overruled where it finds
+the site's own text under them.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
 from tarn.llm.markup import HEADINGS, PROSE, ROOT_ROLE, Block, Element, Page
 
-LEAST_PAGES, COMMON_SHARE = 3, 0.05
+LEAST_PAGES = 3
 
-_NEARLY_ALL, _MANY_PAGES = 0.9, 5
+_NEARLY_ALL = 0.9
 _STOCK_FRESHNESS, _MENU_LINK_SHARE = 0.25, 0.8
-_RECORD_WEIGHT, _HEADLINE_WEIGHT = 0.1, 4
+_RECORD_WEIGHT, _DOUBTFUL_WEIGHT, _HEADLINE_WEIGHT = 0.1, 0.25, 4
 
 Token = dict[str, Any]
 
@@ -29,18 +33,22 @@ class Template:
 
     ``fixed`` lists the texts of each class in their order. The sets hold roles: ``stock`` slots
     rotate through a few texts, ``menus`` are links, and ``records`` repeat a structure, as
-    comments do. ``fresh`` is the mean number of characters per page that a role has of its own.
+    comments do. ``fresh`` is the mean number of characters per page that a role has of its own,
+    ``prose`` slots are paragraphs that are new on each page, and the marks of ``misnamed`` roles
+    do not count.
     """
 
     fixed: list[list[int]] = field(default_factory=list)
     stock: set[int] = field(default_factory=set)
     menus: set[int] = field(default_factory=set)
     records: set[int] = field(default_factory=set)
+    prose: set[int] = field(default_factory=set)
+    misnamed: set[int] = field(default_factory=set)
     fresh: dict[int, float] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        roles = [sorted(roles) for roles in (self.stock, self.menus, self.records)]
-        return json.dumps([self.fixed, roles, sorted(self.fresh.items())])
+        roles = self.stock, self.menus, self.records, self.prose, self.misnamed
+        return json.dumps([self.fixed, list(map(sorted, roles)), sorted(self.fresh.items())])
 
     @classmethod
     def from_json(cls, text: str) -> "Template":
@@ -53,7 +61,12 @@ class Template:
 
     def _slots(self, page: Page) -> list[Block]:
         """The blocks that are neither furniture nor template. A class must come in its order."""
-        blocks = [block for block in page.blocks if not block.element.is_furniture]
+        furniture = set()
+        for element in page.elements:
+            is_marked = element.is_marked and element.role not in self.misnamed
+            if is_marked or element.parent in furniture:
+                furniture.add(element)
+        blocks = [block for block in page.blocks if block.element not in furniture]
         tokens, written = [block.token() for block in blocks], set()
         distinct = dict.fromkeys(tokens)
         for ordered in self.fixed:
@@ -68,7 +81,7 @@ class Template:
         ]
 
     def _article(self, slots: list[Block]) -> list[Block]:
-        """The slots of the ``article`` around the heaviest container, or else of that container."""
+        """The slots of the ``article`` around the heaviest container, or else of its like."""
         core = self._heaviest(slots)
         around = _common_lineage(core)
         records = self.records - {outer.role for outer in next(iter(core)).lineage()}
@@ -79,7 +92,7 @@ class Template:
 
         slots = [block for block in slots if block.element.tag == "h1" or not _is_link(block)]
         if around[0].parent:
-            is_inside = {None: False, around[0]: True}
+            is_inside = {None: False, **dict.fromkeys(self._parts(slots, around), True)}
             body = [block for block in slots if _lies_in(block.element, is_inside)]
         else:
             body = [block for block in slots if block.element.container in core]
@@ -87,6 +100,31 @@ class Template:
             return body
         return [*_lead(slots[: slots.index(body[0])], around[0]), *body]
 
+    def _parts(self, slots: list[Block], around: list[Element]) -> set[Element]:
+        """The innermost element of ``around``, and those that carry its text on.
+
+        Those are all of ``main``, the sections beside a section, and the neighbours in which the
+        template has found prose, unless their names raise a doubt.
+        """
+        main = next((outer for outer in around if outer.tag == "main"), None)
+        parents = {outer.parent for outer in around if outer.tag == "section"}
+        is_in_main, is_doubted = {main: True, None: False}, dict.fromkeys([None, *around], False)
+        is_in_section, parts = {None: False}, {around[0]}
+
+        def is_fellow_section(outer: Element) -> bool:
+            return outer.tag == "section" and outer.parent in parents
+
+        for element in (block.element for block in slots):
+            is_neighbour = element.container.parent is around[1] and around[1].parent is not None
+            carries_on = (
+                _lies_in(element, is_in_main)
+                or _lies_in(element, is_in_section, is_fellow_section)
+                or (is_neighbour and element.role in self.prose)
+            )
+            if carries_on and not _lies_in(element, is_doubted, lambda outer: outer.is_doubtful):
+                parts.add(element)
+        return parts
+
     def _heaviest(self, slots: list[Block]) -> set[Element]:
         """The containers of the role with the most text, on the host's pages if that is known."""
         own: dict[Element, float] = defaultdict(float)
@@ -102,6 +140,7 @@ class Template:
             near = [container, container.parent] if container.parent else [container]
             has_headline = any("h1" in outer.holds and outer.parent for outer in near)
             size *= _HEADLINE_WEIGHT if has_headline or container.tag == "article" else 1
+            size *= _DOUBTFUL_WEIGHT if container.is_doubtful and container.tag != "article" else 1
             return size * (_RECORD_WEIGHT if container.role in self.records else 1)
 
         best = max(own, key=lambda container: (weight(container), own[container]))
@@ -114,13 +153,18 @@ def deduce(tokens: list[Token]) -> Template:
     """The template of a layout, from its repeated tokens and the text statistics of their roles."""
     roles = {token["token"]: token for token in tokens if token["tag"]}
     pages = roles[ROOT_ROLE]["pages"]
-    classes = _nested(_equivalence_classes(tokens), roles)
+    classes = _nested(equivalence_classes(tokens), roles)
     slots = {t["token"]: t for members in classes for t in members if t["tag"] and t["chars"]}
     if not slots:
         return Template()
     freshness = {role: slot["distinct_chars"] / slot["chars"] for role, slot in slots.items()}
+    records = {t["token"] for members in filter(_is_record, classes) for t in members if t["tag"]}
+    for role in sorted(roles, key=lambda role: len(_lineage(role, roles))):
+        if roles[role]["parent"] in records:
+            records.add(role)
+    richest = _richest(slots, records)
     # Measured against the richest slot, so that a host of copies does not look like all template.
-    usual = freshness[max(slots, key=lambda role: slots[role]["distinct_chars"])]
+    usual = freshness.get(richest, 0)
 
     def is_prose(role: int) -> bool:
         tag = roles[role]["tag"]
@@ -131,16 +175,12 @@ def deduce(tokens: list[Token]) -> Template:
             return False
         if freshness[text["parent"]] <= usual / 2 and not is_prose(text["parent"]):
             return True
-        return usual >= 0.5 and text["pages"] >= max(_MANY_PAGES, _NEARLY_ALL * pages)
+        return usual >= 0.5 and text["pages"] >= _NEARLY_ALL * pages
 
     def in_order(members: list[Token]) -> list[int]:
         texts = [token for token in members if not token["tag"] and is_fixed(token)]
         return [text["token"] for text in sorted(texts, key=lambda text: text["places"])]
 
-    records = {t["token"] for members in filter(_is_record, classes) for t in members if t["tag"]}
-    for role in sorted(roles, key=lambda role: _depth(role, roles)):
-        if roles[role]["parent"] in records:
-            records.add(role)
     return Template(
         fixed=[ordered for ordered in map(in_order, classes) if ordered],
         stock={r for r in slots if freshness[r] <= usual * _STOCK_FRESHNESS and not is_prose(r)},
@@ -150,6 +190,8 @@ def deduce(tokens: list[Token]) -> Template:
             if slot["link_chars"] >= _MENU_LINK_SHARE * slot["chars"] and slot["tag"] != "h1"
         },
         records=records,
+        prose={r for r in slots if slots[r]["tag"] == "p" and freshness[r] >= usual * _NEARLY_ALL},
+        misnamed={role for role in _lineage(richest, roles) if roles[role]["furniture"]},
         fresh={
             role: slot["distinct_chars"] * (1 - slot["link_chars"] / slot["chars"]) / slot["pages"]
             for role, slot in slots.items()
@@ -157,7 +199,22 @@ def deduce(tokens: list[Token]) -> Template:
     )
 
 
-def _equivalence_classes(tokens: Iterable[Token]) -> list[list[Token]]:
+def _richest(slots: dict[int, Token], records: set[int]) -> int | None:
+    """The slot with the most text of its own.
+
+    Paragraphs that the markup calls furniture compete only if it leaves the layout no others.
+    """
+    paragraphs = {role for role, slot in slots.items() if slot["tag"] == "p"} - records
+    rivals = {role for role, slot in slots.items() if not slot["furniture"]}
+
+    def size(role: int) -> float:
+        return slots[role]["distinct_chars"] * (1 if role in rivals else _DOUBTFUL_WEIGHT)
+
+    competing = rivals if rivals & paragraphs else rivals | paragraphs
+    return max(sorted(competing), key=size, default=None)
+
+
+def equivalence_classes(tokens: Iterable[Token]) -> list[list[Token]]:
     """Texts alone make no class: a passage that some pages share is not their layout."""
     classes = defaultdict(list)
     for token in sorted(tokens, key=lambda token: token["token"]):
@@ -169,10 +226,8 @@ def _nested(classes: list[list[Token]], roles: dict[int, Token]) -> list[list[To
     """The classes that lie in a single place of the valid ones, starting from the root's."""
     number_of = {t["token"]: number for number, members in enumerate(classes) for t in members}
     around: dict[int, set[int]] = {}
-    by_depth = sorted(
-        range(len(classes)), key=lambda n: min(_depth(t["parent"], roles) for t in classes[n])
-    )
-    for number in by_depth:
+    depths = [min(len(_lineage(t["parent"], roles)) for t in members) for members in classes]
+    for number in sorted(range(len(classes)), key=depths.__getitem__):
         parents = {t["parent"] for t in classes[number] if t["token"] != ROOT_ROLE}
         outer = {number_of.get(parent) for parent in parents} - {number}
         if number == number_of[ROOT_ROLE]:
@@ -195,11 +250,12 @@ def _is_record(members: list[Token]) -> bool:
     )
 
 
-def _depth(role: int | None, roles: dict[int, Token]) -> int:
-    depth = 0
+def _lineage(role: int | None, roles: dict[int, Token]) -> list[int]:
+    found = []
     while role in roles:
-        role, depth = roles[role]["parent"], depth + 1
-    return depth
+        found.append(role)
+        role = roles[role]["parent"]
+    return found
 
 
 def _is_link(block: Block) -> bool:
@@ -222,10 +278,15 @@ def _common_lineage(elements: set[Element]) -> list[Element]:
     return next(iter(elements)).lineage()
 
 
-def _lies_in(element: Element | None, known: dict[Element | None, bool]) -> bool:
+def _lies_in(
+    element: Element | None,
+    known: dict[Element | None, bool],
+    counts: Callable[[Element], bool] = lambda _: False,
+) -> bool:
+    """What is ``known`` of the nearest element around, unless one on the way ``counts``."""
     path = []
-    while element not in known:
+    while element not in known and not counts(element):
         path.append(element)
         element = element.parent
-    known.update(dict.fromkeys(path, known[element]))
+    known.update(dict.fromkeys(path, known.setdefault(element, True)))
     return known[element]

@@ -2,13 +2,16 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from tarn.llm import main_text
 from tarn.llm.main_text import deduce_templates, extract_main_text
 from tarn.llm.markup import parse
 from tarn.llm.tables import read_corpus_table
-from tarn.llm.templates import Template
+from tarn.llm.templates import LEAST_PAGES, Template, equivalence_classes
 from tests.helpers import rows_of
 from tests.llm.samples import prose
 
@@ -72,9 +75,17 @@ def on_one_host(sources: dict[int, str]) -> list[tuple]:
         ("<div>" * 3000 + "deep", "deep"),
         ("<div>a</div>" * 30_000, " ".join("a" * 30_000)),
         ("<blockquote>a" * 30_000, " ".join("a" * 30_000)),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
+        ("<main><section class=intro><p>a</section><section class=method><p>b b</main>x", "a b b"),
+        ("<main><div><p>a</div><div class=k><p>b b</div><div class=big-promo><p>x</div>", "a b b"),
+        ("<div><section class=k><p>a</section><section><div><p>b b</section><div>x", "a b b"),
+        ("<article class='post category-social sponsored'><header><h2>A</header><p>b", "A b"),
+        ("<article><section id=binary-search><h2 id=related-work>A</h2></section>", "A"),
+        ("<article><table><tr class=header><th>a</table><p>b <i class=share-price>c", "a b c"),
+        ("<article><pre><i class=hljs-comment>a</i> <i class=comment>b</pre><i class=ad>x", "a b"),
+        ("<article>" + "<header>" * 20_000 + "<h1>deep", "deep"),
     ],
-    ids=range(17),
+    ids=range(25),
 )
 def test_a_page_on_its_own(source, text):
     assert Template().main_text(parse(source)) == text
@@ -82,11 +93,45 @@ def test_a_page_on_its_own(source, text):
 
 def test_the_template_removes_what_the_markup_does_not_name(frame, as_at_scale):
     pages = [(n, f"https://Daily.example.org:80/{n}", unmarked_page(n)) for n in range(30)]
-    found = rows_of(extract_main_text(frame(PAGES, *pages, pages[0])), "page_id", "text")
-    assert found == [(number, " ".join(article(number))) for number in [0, *range(30)]]
+    refetched = [(0, f"{pages[0][1]}?{n % 50}", pages[0][2]) for n in range(100)]
+    found = rows_of(extract_main_text(frame(PAGES, *pages, *refetched)), "page_id", "text")
+    assert found == [(number, " ".join(article(number))) for number in [*[0] * 100, *range(30)]]
     assert Template().main_text(parse(unmarked_page(4))) != " ".join(article(4))
 
 
+def test_classes_are_those_of_explicit_occurrence_vectors(frame):
+    sources = {n: unmarked_page(n) if n % 3 else f"<nav>x</nav>{plain_page(n)}" for n in range(20)}
+    pages = list(map(parse, sources.values()))
+    roles = [Counter(element.role for element in page.elements) for page in pages]
+    counts = [own + Counter(b.token() for b in page.blocks) for own, page in zip(roles, pages)]
+    classes = defaultdict(set)
+    for token in set().union(*counts):
+        classes[tuple(own[token] for own in counts)].add(token)
+    expected = [
+        sorted(members)
+        for vector, members in classes.items()
+        if sum(map(bool, vector)) >= LEAST_PAGES and members & set().union(*roles)
+    ]
+    table = main_text._sources(frame(PAGES, *on_one_host(sources) * 2), "url", "html")
+    counted = main_text._counted(main_text._tokenized(table).withColumn("layout", F.lit(0)))
+    found = equivalence_classes(row.asDict() for row in main_text._repeated(counted).collect())
+    assert sorted([token["token"] for token in members] for members in found) == sorted(expected)
+
+
+def test_three_pages_are_enough_to_overrule_a_name_and_to_find_every_slot(frame):
+    def page(number: int) -> str:
+        return (
+            f"<div class='widget'><div class='a'><p>{prose(number, 30)}<p>Tell your friends.</div>"
+            f"<div class='b'><p>{prose(10 + number, 60)}</div><div class='c'><p>{prose(9, 99)}"
+            f"</div><div class='ad'><p>{prose(20 + number, 9)}</div></div>"
+        )
+
+    found = extract_main_text(frame(PAGES, *on_one_host({n: page(n) for n in range(3)})))
+    expected = [(n, f"{prose(n, 30)} {prose(10 + n, 60)}") for n in range(3)]
+    assert rows_of(found, "page_id", "text") == expected
+    assert Template().main_text(parse(page(0))) == ""
+
+
 def test_a_small_layout_has_its_template_beside_a_dominant_one(frame, as_at_scale):
     sources = {n: unmarked_page(n) if n < 30 else plain_page(n) for n in range(630)}
     sources[630] = plain_page(630).replace("class='x'", "class='once'")
