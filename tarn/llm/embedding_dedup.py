@@ -8,7 +8,8 @@ probing is approximate. A tile reports counts and labels, never pairs.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,17 @@ from tarn.llm import arrays
 from tarn.llm.batches import column_of, map_column, named, per_worker
 from tarn.llm.blocks import contents
 from tarn.llm.components import join_labels, smallest_reachable
-from tarn.llm.quantizer import Quantizer, nearest
+from tarn.llm.quantizer import Quantizer, nearest, sample_size
 from tarn.plans.workspace import written_down
 
 THRESHOLD, RECALL = 0.9, 0.99
-SAMPLE_ROWS, TILE_ROWS = 20_000, 8192
+SAMPLE_ROWS, TILE_ROWS = 2**18, 8192
 
-_LIST_ROWS, _SAMPLES_PER_LIST, _QUERIES_AT_ONCE = 256, 8, 512
+_LIST_ROWS, _LISTS_PER_ROOT, _QUERIES_AT_ONCE = 256, 4, 512
+# The rows of a sample and of a tile are meant for vectors of up to so many components.
+_SAMPLE_WIDTH, _TILE_WIDTH = 128, 1024
 _ROUNDING = 1e-4
+_FOUND = "digest binary, first long, links long, label long"
 _CODED = "probed array<int>, code binary, error float, homes array<long>, visits array<long>"
 
 
@@ -56,7 +60,9 @@ def link_embeddings(
     ``sample_rows`` vectors, and probes enough lists to find the share ``recall`` of pairs at the
     threshold itself. Equal vectors always link. A vector that is null, empty or zero, or holds a
     null or non-finite component, links with nothing, nor do vectors of different lengths. Rows
-    with the same id are one node, and a row without id links with nothing and is kept.
+    with the same id are one node, and a row without id links with nothing and is kept. An empty
+    table gives no rows. Lengths of different magnitude are indexed apart, so a very long vector
+    costs only its own memory, and samples and tiles of long vectors have fewer rows.
     """
     key, vector = named(id_col).cast("long"), named(vector_col)
     is_usable = key.isNotNull() & _is_direction(vector)
@@ -68,7 +74,7 @@ def link_embeddings(
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector"))
         .toDF("digest", "first", "copies", "vector")
     )
-    found = _search(distinct, threshold, recall, sample_rows, tile_rows)
+    found = _search_each_length(distinct, threshold, recall, sample_rows, tile_rows)
     degrees = written_down(
         distinct.select("digest", "first", (F.col("copies") - 1).alias("links"))
         .union(found.select("digest", "first", "links"))
@@ -92,30 +98,46 @@ def _is_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _search(
+def _search_each_length(
     distinct: DataFrame, threshold: float, recall: float, sample_rows: int, tile_rows: int
 ) -> DataFrame:
     """Per tile and vector, its ``links`` there and, as ``label``, the least id it reaches."""
-    spark, schema = distinct.sparkSession, "digest binary, first long, links long, label long"
-    total, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not total:
-        return spark.createDataFrame([], schema)
-    is_drawn = F.pmod(F.xxhash64("digest"), F.lit(total)) < sample_rows
-    sample = distinct.where(is_drawn).orderBy("digest").limit(sample_rows).select("vector")
-    units = _units(column_of(sample.toArrow(), "vector"), width)
-    index = per_worker(spark, _fit(units, total, threshold, recall, tile_rows), _rebuilt)
+    spark, magnitude, found = distinct.sparkSession, F.ceil(F.log2(F.size("vector"))), []
+    # At most 32 magnitudes exist.
+    kinds = distinct.groupBy(magnitude).agg(F.count("*").alias("total"), F.max(F.size("vector")))
+    for kind, total, width in kinds.where(F.col("total") > 1).collect():
+        alike = distinct.where(magnitude == kind)
+        drawn = min(sample_size(_lists_for(total)), _narrowed(sample_rows, _SAMPLE_WIDTH, width))
+        is_drawn = F.pmod(F.xxhash64("digest"), F.lit(total)) < drawn
+        sample = alike.where(is_drawn).orderBy("digest").limit(drawn).select("vector")
+        units = _units(column_of(sample.toArrow(), "vector"), width)
+        parts = _fit(units, total, threshold, recall, _narrowed(tile_rows, _TILE_WIDTH, width))
+        found.append(_search(alike, per_worker(spark, parts, _rebuilt), threshold))
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _FOUND)
+
+
+def _lists_for(total: int) -> int:
+    """In the end as the root of the table, which balances choosing lists and scanning them."""
+    return min(total // _LIST_ROWS, _LISTS_PER_ROOT * isqrt(total))
+
+
+def _narrowed(rows: int, meant_width: int, width: int) -> int:
+    return min(rows, max(rows * meant_width // width, 32))
+
+
+def _search(distinct: DataFrame, index: Callable[[], _Index], threshold: float) -> DataFrame:
     coded = written_down(map_column(distinct, F.col("vector"), partial(_encode, index), _CODED))
     common = ["digest", "first", "copies", "vector", "probed"]
     members = coded.select(F.explode("homes").alias("home"), *common, "code", "error")
     queries = coded.select(F.explode("visits").alias("visit"), *common).toDF("visit", *common)
     tiles = members.groupBy("home").cogroup(queries.groupBy("visit"))
-    return written_down(tiles.applyInArrow(partial(_link_tile, index, threshold), schema))
+    return written_down(tiles.applyInArrow(partial(_link_tile, index, threshold), _FOUND))
 
 
 def _fit(units: np.ndarray, total: int, threshold: float, recall: float, tile_rows: int) -> tuple:
     """The parts of an ``_Index``, as plain values. The sample also tells the sizes of the lists."""
-    lists = max(1, min(total // _LIST_ROWS, len(units) // _SAMPLES_PER_LIST))
-    quantizer = Quantizer.fit(units, lists, threshold, recall)
+    quantizer = Quantizer.fit(units, _lists_for(total), threshold, recall)
+    lists = len(quantizer.centres)
     probed, scale = nearest(units, quantizer.centres, quantizer.probes), total / len(units)
     sizes = np.ceil(np.bincount(probed[:, 0], minlength=lists) * scale).astype(np.int64)
     bounds = arrays.offsets_of(np.maximum(sizes, 1))

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+SAMPLES_PER_LIST = 24
+
 _CODEWORDS, _SUBSPACE, _ITERATIONS = 256, 4, 8
 _CODEBOOK_ROWS, _TRIALS, _CHUNK = 32 * _CODEWORDS, 4096, 1024
 
@@ -17,13 +19,19 @@ class Quantizer(NamedTuple):
 
     @classmethod
     def fit(cls, units: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantizer":
-        """Fit on unit vectors in random order, to find pairs at ``cosine`` with that recall."""
+        """Fit on unit vectors in random order, to find pairs at ``cosine`` with that recall.
+
+        A centre lies close to the vectors that made it, so they are found too easily. The number
+        of probes is therefore set on vectors that are held out. There may be fewer ``lists``.
+        """
         units = units.astype(np.float32)
-        centres = _k_means(units, lists)
+        trained = len(units) - min(len(units) // 4, _TRIALS)
+        centres = _k_means(units[:trained], max(1, min(lists, trained // SAMPLES_PER_LIST)))
+        held_out = units[trained:] if trained < len(units) else units
         some = units[:_CODEBOOK_ROWS]
         residuals = _subspaces(some - centres[nearest(some, centres)[:, 0]])
         codebooks = np.stack([_k_means(part, _CODEWORDS) for part in residuals])
-        return cls(centres, codebooks, _sufficient_probes(units, centres, cosine, recall))
+        return cls(centres, codebooks, _sufficient_probes(held_out, centres, cosine, recall))
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's probed lists (its own first), its code, and how far that is from it."""
@@ -44,6 +52,11 @@ class Quantizer(NamedTuple):
         return distances
 
 
+def sample_size(lists: int) -> int:
+    """The number of vectors that ``Quantizer.fit`` can put to use for so many lists."""
+    return max(SAMPLES_PER_LIST * lists, 2 * _CODEBOOK_ROWS) + _TRIALS
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The ``count`` nearest centres of each point, the very nearest first."""
     found = [np.zeros((0, count), np.intp)]
@@ -78,7 +91,8 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
 def _sufficient_probes(units: np.ndarray, centres: np.ndarray, cosine: float, recall: float) -> int:
     """Turn sample vectors towards others by the widest angle that links, and search for them.
 
-    A pair is found if either end probes the list of the other.
+    A pair is found if either end probes the list of the other. The trials have to exceed the
+    recall by two standard errors.
     """
     random = np.random.default_rng(0)
     start, other = units[random.integers(len(units), size=(2, _TRIALS))]
@@ -92,4 +106,5 @@ def _sufficient_probes(units: np.ndarray, centres: np.ndarray, cosine: float, re
         return (seeker <= seeker[np.arange(_TRIALS), sought.argmin(axis=1), None]).sum(axis=1)
 
     needed = np.minimum(probes_to_find(ours, theirs), probes_to_find(theirs, ours))
-    return int(np.quantile(needed, recall, method="higher"))
+    margin = 2 * np.sqrt(recall * (1 - recall) / _TRIALS)
+    return int(np.quantile(needed, min(recall + margin, 1), method="higher"))

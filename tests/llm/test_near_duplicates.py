@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tarn.llm import embedding_dedup
 from tarn.llm.adaptive_prefixes import AdaptiveJoin
 from tarn.llm.arrays import offsets_of
 from tarn.llm.components import smallest_reachable
 from tarn.llm.embedding_dedup import link_embeddings
 from tarn.llm.jaccard import drop_near_duplicates, similar_groups
-from tarn.llm.quantizer import Quantizer
+from tarn.llm.quantizer import Quantizer, nearest, sample_size
 from tests.helpers import in_order, rows_of
 from tests.llm.samples import (
     DOCS,
@@ -133,6 +134,31 @@ def test_recall_at_the_threshold_with_no_false_link(frame, as_at_scale):
     assert links[np.flatnonzero(~kept), component[~kept]].all()
 
 
+def test_recall_holds_for_the_vectors_outside_a_small_sample(frame):
+    base = units(6, 3000, 16)
+    vectors = np.vstack([base, turned(base, np.full(len(base), 0.9005), 7)])
+    found = link_embeddings(frame(VECTORS, *enumerate(vectors.tolist())), sample_rows=600)
+    assert sum(row[1] for row in rows_of(found)) >= 0.985 * true_links(vectors).sum()
+
+
+@pytest.mark.parametrize("total", [50_000, 640_000])
+def test_held_out_recall_does_not_fall_as_the_lists_grow_with_the_table(total):
+    lists = embedding_dedup._lists_for(total)
+    quantizer = Quantizer.fit(units(8, sample_size(lists)), lists, 0.9, 0.99)
+    base = units(9, 5000)
+    pairs = base, turned(base, np.full(len(base), 0.9005), 10)
+    one, other = (nearest(side, quantizer.centres, quantizer.probes) for side in pairs)
+    assert len(quantizer.centres) == total // 256
+    assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() >= 0.99
+
+
+def test_very_long_vectors_link_without_widening_the_others(frame):
+    long = units(11, 1, 100_000)
+    rows = [*units(12, 2000).tolist(), *long.tolist(), [1.0] * 300, [2.0] * 300]
+    found = rows_of(link_embeddings(frame(VECTORS, *enumerate(rows))))
+    assert found[-3:] == [(2000, 0, 2000, True), (2001, 1, 2001, True), (2002, 1, 2001, False)]
+
+
 def test_a_crowd_is_counted_exactly_across_tiles(frame):
     crowd = turned(np.repeat(units(2, 1), 300, axis=0), np.linspace(0.94, 1, 300), 3)
     vectors = np.vstack([units(4, 200), crowd, crowd[:20], crowd[:5]])
