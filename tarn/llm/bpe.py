@@ -25,6 +25,18 @@ from tarn.llm.vocabulary import ID_LISTS, MEMO_BATCH_BYTES, Encoder, WordMemo, r
 # How GPT-2 and its descendants cut a text into pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the numbers, that were assigned after Unicode 16. The encoders that rank
+# files are made for do not know them, and cut a text at them as at any other symbol.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_NEWER = "[%s]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS)
+
 _NO_PAIR, _GONE = 2**62, -1
 _WIDEST_FOREST, _FOREST_LEAVES = 64, 2**17
 
@@ -39,7 +51,8 @@ def encode(
     """The columns ``keep`` (default: all) and ``ids``, the tokens of each whole text.
 
     There are no special tokens. A null or empty text has no ids, and of two pairs with the same
-    rank the left one merges first.
+    rank the left one merges first. An empty table gives no rows. A text of any length is read
+    whole, and has to fit in a task's memory some fifty times over.
     """
     encoder = per_worker(docs.sparkSession, (read_ranks(ranks_path), pattern), text_encoder)
     return map_texts(
@@ -209,10 +222,12 @@ def text_encoder(settings: tuple[list[bytes | None], str]) -> Encoder:
     merge, splitter = Merger(tokens), regex.compile(pattern)
 
     def split(text: str) -> list[str]:
-        return [match[0] for match in splitter.finditer(text)]
+        as_known = regex.sub(_NEWER, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in splitter.finditer(as_known)]
 
     def encode_texts(texts: pa.Array) -> pa.ListArray:
-        found = map(split if splitter.groups else splitter.findall, texts.to_pylist())
+        needs_care = splitter.groups or pc.any(pc.match_substring_regex(texts, _NEWER)).as_py()
+        found = map(split if needs_care else splitter.findall, texts.to_pylist())
         pieces = pa.array(found, pa.list_(pa.binary()), size=len(texts))
         distinct = pieces.values.dictionary_encode()
         ids = merge(distinct.dictionary).take(distinct.indices)

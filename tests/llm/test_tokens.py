@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from hypothesis import given, settings
@@ -77,6 +78,18 @@ def test_bpe_over_many_batches(spark, data_dir, library):
         assert ids == library.encode_ordinary(text)
 
 
+def test_every_code_point_is_cut_as_the_library_cuts_it(library):
+    encode = bpe.text_encoder((bpe.read_ranks(RANKS), bpe.SPLIT_PATTERN))
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    bytes_only, doubtful = {bytes([byte]): byte for byte in range(256)}, set("é٣\u2028\ue000")
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        sieve = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=bytes_only, special_tokens={})
+        known = bytes(sieve.encode_ordinary(everything)).decode()
+        doubtful |= set(known) ^ set(regex.findall(kind, everything))
+    texts = [f"a{character}'s 1{character}'s" for character in sorted(doubtful)]
+    assert encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_bpe_on_any_text(library):
     encode = bpe.text_encoder((bpe.read_ranks(RANKS), bpe.SPLIT_PATTERN))
 
