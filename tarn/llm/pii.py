@@ -10,6 +10,7 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -91,7 +92,9 @@ def find_personal_data(
     """The columns ``keep`` (default: all) and ``spans``, ordered by kind and then by start.
 
     Offsets count code points and ends are exclusive. A null or empty text has no spans. Spans of
-    different kinds may overlap, and a disguised span may contain a plain one of its own kind.
+    different kinds may overlap, and a disguised span may contain a plain one of its own kind. An
+    empty table gives no rows. A text of any length is read whole, and has to fit in a task's
+    memory some twenty times over.
     """
     return map_texts(docs, text_col, lambda texts: [_spans_of_all(texts)], _SPANS, keep)
 
@@ -122,11 +125,26 @@ def spans_in(text: str) -> list[Span]:
             normal = stages[-1].text[start:end]
             for stage in reversed(stages):
                 start, end = stage.source_of(start, end)
-            if Span(kind, start, end) not in spans and normal != text[start:end]:
+            # "Lunch @ 12.30" is no address: a disguised one has to end in letters.
+            is_plausible = kind != "email" or normal.rpartition(".")[2].isalpha()
+            if is_plausible and Span(kind, start, end) not in spans and normal != text[start:end]:
                 spans.add(Span(kind, start, end, True))
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span))
 
 
+def byte_spans(texts: pa.Array) -> list[list[tuple[int, int]]]:
+    """For each text, where its personal data starts and ends in its UTF-8 bytes."""
+
+    def in_bytes(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+        places = {0: 0}
+        for before, place in pairwise(sorted({0, *(end for span in spans for end in span[1:3])})):
+            places[place] = places[before] + len(text[before:place].encode())
+        return [(places[span.start], places[span.end]) for span in spans]
+
+    found = zip(texts, _spans_of_all(texts))
+    return [in_bytes(text.as_py(), spans) if spans else [] for text, spans in found]
+
+
 def _spans_of_all(texts: pa.Array) -> list[list[Span]]:
     has_clue = pc.match_substring_regex(texts, _CLUE).to_pylist()
     return [spans_in(text.as_py()) if clue else [] for text, clue in zip(texts, has_clue)]

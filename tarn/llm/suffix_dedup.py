@@ -5,14 +5,15 @@ shards, whose Burrows-Wheeler transforms are merged. Rows of the merged order th
 prefix of the full length form an interval: all places where one string starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarn.llm import bwt
-from tarn.llm.arrays import Bytes, binaries, offsets_of, runs_of, sums, window_starts
+from tarn.llm.arrays import Bytes, binaries, offsets_of, runs_of, sums, united, window_starts
 from tarn.llm.batches import Layout
 from tarn.llm.blocks import BLOCK_BYTES, Blocks
 from tarn.llm.repeats import CROWD, SPANS, RepeatSearch, spans_of
@@ -20,6 +21,8 @@ from tarn.llm.repeats import CROWD, SPANS, RepeatSearch, spans_of
 LEAST_BYTES = 50
 _SORTED_BYTES = 30_000
 
+SpanFinder = Callable[[pa.Array], list[list[tuple[int, int]]]]
+
 
 def remove_repeated_bytes(
     docs: DataFrame,
@@ -30,18 +33,25 @@ def remove_repeated_bytes(
     keep: Sequence[str] | None = None,
     block_bytes: int = BLOCK_BYTES,
     crowd: int = CROWD,
+    indivisible: SpanFinder | None = None,
 ) -> DataFrame:
     """The columns ``keep`` (default: all), ``n_bytes``, removed ``spans`` and ``remaining`` bytes.
 
     A byte goes if it lies in ``least_bytes`` bytes that also start in a document with a smaller
     id. So repeats within a document, or among rows with the same id, stay, and a null id comes
     after all others. A null text is empty. With ``whole_characters``, a character goes only if
-    all its bytes do, and what remains is valid UTF-8.
+    all its bytes do, and what remains is valid UTF-8. An empty table gives no rows. A text of any
+    length is read whole, and has to fit in a task's memory some fifty times over.
+
+    ``indivisible`` finds, in some texts, the byte spans that go whole if any part of them does.
+    With ``pii.byte_spans``, no cut leaves the unrecognisable rest of an address or number behind.
     """
 
     def describe(texts: Bytes, is_repeat: np.ndarray) -> list:
         if whole_characters:
             is_repeat = _in_whole_characters(texts.data, is_repeat)
+        if indivisible:
+            is_repeat = _in_whole_spans(texts, is_repeat, indivisible)
         offsets = offsets_of(sums(~is_repeat, texts.offsets))
         remaining = binaries(texts.data[~is_repeat], offsets)
         return [np.diff(texts.offsets), spans_of(is_repeat, texts.offsets), remaining]
@@ -74,3 +84,12 @@ def _in_whole_characters(data: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
         torn = np.flatnonzero(continues & (whole[1:] != whole[:-1]))
         whole[torn] = whole[torn + 1] = False
     return whole
+
+
+def _in_whole_spans(texts: Bytes, is_repeat: np.ndarray, find: SpanFinder) -> np.ndarray:
+    cut, whole = np.flatnonzero(sums(is_repeat, texts.offsets)), is_repeat.copy()
+    found = zip(texts.offsets[cut], find(binaries(*texts).view(pa.string()).take(cut)))
+    spans = [(first + start, first + end) for first, own in found for start, end in own]
+    for start, end in zip(*united(*np.array(spans, np.int64).reshape(-1, 2).T)):
+        whole[start:end] = is_repeat[start:end].any()
+    return whole

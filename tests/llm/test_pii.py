@@ -28,6 +28,7 @@ CLEAN = [
     "Meet me at noon. Look at example.org for one or two dot plots.",
     "version 1.2.3.456, item 4111 1111 1111 1112, +12 345",
     "un deux trois, at the dot",
+    "sold 100 shares @ 12.50 each, then lunch @ 12.30",
 ]
 
 
