@@ -2,11 +2,12 @@
 
 Junk goes first, so that it is neither searched nor chosen to stand for a group. Whole near copies
 go before repeated passages are cut, which would make them look different. Personal data is masked
-on the final text, just before it is tokenized.
+on the final text, just before it is tokenized, and the cuts ahead of that never tear it apart.
 
 Each stage takes the documents that the one before kept, and all but the last return documents.
 Other columns are dropped, nulls in ``lang`` and ``source`` pass through, and a text of any length
 is taken whole. A repeated row is treated as often as it occurs, until the second stage drops it.
+Every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier document holds. A document goes if that leaves nothing but white space.
 
-    A null text becomes an empty one.
+    An address or number that a cut touches goes whole, since its rest could not be masked. A null
+    text becomes an empty one.
     """
-    cut = suffix_dedup.remove_repeated_bytes(docs, whole_characters=True, keep=_DETAILS)
+    cut = suffix_dedup.remove_repeated_bytes(
+        docs, whole_characters=True, keep=_DETAILS, indivisible=pii.byte_spans
+    )
     text = F.col("remaining").cast("string")
     return _with_text(cut.where((F.size("spans") == 0) | text.rlike(r"\S")), text)
 
