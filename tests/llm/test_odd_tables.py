@@ -18,6 +18,7 @@ from tests.helpers import rows_of
 from tests.llm.samples import prose
 
 SCHEMA = "doc_id long, text string, url string, html string, vec_id long, embedding array<float>"
+RANKS = "byte_bpe_50k.tiktoken"
 CLASHING = (
     "id block host template digest node label lane ticket row length ids spans remaining kept "
     "n_words N_TOKENS n_bytes content holder offset component_id a.b _values _carried_0 "
@@ -33,7 +34,8 @@ OPERATORS = {
     "main_text": lambda rows, _: extract_main_text(rows),
     "personal_data": lambda rows, _: pii.redact(rows),
     "embeddings": lambda rows, _: link_embeddings(rows),
-    "bpe": lambda rows, _: bpe.encode(rows, "byte_bpe_50k.tiktoken"),
+    "bpe": lambda rows, _: bpe.encode(rows, RANKS),
+    "bpe_and_back": lambda rows, _: bpe.decode(bpe.encode(rows, RANKS), RANKS),
     "groups": lambda rows, _: similar_groups(rows),
     "near_duplicates": lambda rows, _: drop_near_duplicates(rows),
     "quality": lambda rows, _: quality.apply_quality_rules(rows, []),
@@ -41,6 +43,9 @@ OPERATORS = {
     "packing": lambda rows, _: packing.assign_slots(
         packing.cut_pieces(rows, tokenizer(), 2, keep=rows.columns)
     ),
+    "sequences": lambda rows, folder: packing.assemble_sequences(
+        OPERATORS["packing"](rows, folder)
+    ),
     "repeated_words": lambda rows, _: remove_repeated_words(rows),
     "token_counts": lambda rows, folder: count_tokens(rows, tokenizer(), folder),
     "collocations": lambda rows, _: mine_collocations(rows, least_count=2, lang_col="url"),

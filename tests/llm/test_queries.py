@@ -68,6 +68,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, frame, folder):
     assert packed == rows_of(queries.packing_manifest(docs), "doc_id", "piece", "ids_crc32")
 
 
+def test_a_cut_leaves_no_rest_of_an_identifier_unmasked(spark, frame, data_dir):
+    # The numbers and addresses are made up for the test.
+    lead, ending = "Für Auskünfte über alle unsere Angebote rufen Sie an: ", f" {prose(1, 20)}"
+    texts = [f"{lead}+1 202 555 0147 now", f"{lead}+1 415 555 0199 today, or 192.0.2.17"]
+    texts += [f"Ask ann@example.org{ending}", f"Write to robert.miller@example.org{ending}"]
+    docs = frame(CORPUS_SCHEMAS["documents"], *enumerate(texts))
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = stage(spark, docs, data_dir)
+    expected = [f"{lead}[PHONE] now", " today, or [IP]", f"Ask [EMAIL]{ending}", "Write to "]
+    assert rows_of(docs, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_the_last_stage_gives_the_tokens_of_every_sequence(spark, frame, data_dir):
     texts = {key: prose(key, words) for key, words in enumerate([0, 5, 40, 40, 900])}
     docs = frame(CORPUS_SCHEMAS["documents"], *texts.items())
