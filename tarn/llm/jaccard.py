@@ -8,15 +8,20 @@
    reports a label for each set and never the pairs.
 4. In a cell of several tiles, the sets that did not reach the leader meet all other tiles.
 
-Shingles are compared by 64-bit hashes.
+Cells and tiles are settled on narrow rows. A set travels to its tiles as its compressed text,
+which is a third the size of its shingles, and is made again there. Shingles are compared by
+64-bit hashes.
 """
 
 import hashlib
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +38,7 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 TILE_SHINGLES = 2**19
 
 _SET_OVERHEAD, _SMALLEST_TILE = 64, 2**13
-_SETS = "id long, place long, n_shingles long, digest binary, prefix array<long>, shingles binary"
+_SETS = "id long, node long, n_shingles long, digest binary, prefix array<long>, packed binary"
 _LABELS = "bin int, node long, id long, label long"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -52,25 +57,26 @@ def similar_groups(
     Two documents link if their Jaccard similarity is at least ``threshold``, ties included. The
     letters A to Z are lowered. A text with too few words is a single shingle, and a null or blank
     one has none and links with nothing. Rows with the same id are one node, and a row without
-    id has no component.
+    id has no component. An empty table gives no rows. A text of any length is read whole, and has
+    to fit in a task's memory some thirty times over.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     sets = _ordered_sets(Blocks(docs, id_col, text_col, (), block_bytes), shingle_words, share)
-    node = F.xxhash64("digest").alias("node")
     candidates = sets.where(F.col("digest").isNotNull())
+    # One row stands for each set. Its id would not do to find it, as ids may be repeated.
     distinct = written_down(
         candidates.groupBy("digest")
-        .agg(F.min("id"), F.min("place"), F.first("prefix"), F.max("n_shingles"))
-        .toDF("digest", "first", "place", "prefix", "n_shingles")
+        .agg(F.min("id"), F.min("node"), F.first("prefix"), F.max("n_shingles"))
+        .toDF("digest", "first", "node", "prefix", "n_shingles")
     )
     copies = candidates.select("digest", "id").join(distinct.select("digest", "first"), "digest")
-    # One row stands for each set. Its id would not do to find it, as ids may be repeated.
-    originals = candidates.join(distinct, "place", "semi").select(node, "id", "shingles")
-    labels = _connect_cells(_cells(distinct.select(node, "*")), originals, share, tile_shingles)
+    texts = candidates.select("node", "id", "packed")
+    connect = partial(_connect_bins, texts, shingle_words, share)
+    labels = _connect_cells(_cells(distinct), connect, tile_shingles)
     groups = smallest_reachable(copies.select("id", "first").union(labels.select("id", "label")))
-    return sets.join(groups, F.col("id") == F.col("node"), "left").select(
+    return sets.join(groups.toDF("id", "component"), "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
 
@@ -106,30 +112,31 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ordered_sets(documents: Blocks, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's set size and, if it may have a partner, its set and its shared prefix."""
+    """Each row's set size and, if it may have a partner, its text and its shared prefix."""
     count = documents.count
 
     def order(docs: pa.Table, tallied: pa.Table) -> pa.Table:
-        shingles, offsets = shingle_sets(column_of(docs, "text"), width)
+        texts, compress = column_of(docs, "text"), zstandard.ZstdCompressor(level=1).compress
+        shingles, offsets = shingle_sets(texts, width)
         sharers, sizes = blocks.totals(shingles, tallied, count), np.diff(offsets)
         unique = arrays.sums(sharers == 1, offsets)
         lengths = sizes - least_overlap(sizes, threshold) + 1
         may_link = (sizes > 0) & (unique < lengths) & docs["id"].is_valid().to_numpy()
-        digests, prefixes, ordered = ([None] * len(sizes) for _ in range(3))
+        digests, prefixes, packed = ([None] * len(sizes) for _ in range(3))
         for row in np.flatnonzero(may_link):
             own = slice(offsets[row], offsets[row + 1])
             rare_first = shingles[own][np.argsort(sharers[own], kind="stable")]
             digests[row] = hashlib.blake2b(rare_first, digest_size=16).digest()
             prefixes[row] = rare_first[unique[row] : lengths[row]].view(np.int64)
-            ordered[row] = rare_first.tobytes()
+            packed[row] = compress(texts[row].as_py())
         return pa.table(
             {
                 "id": docs["id"],
-                "place": blocks.places_of(docs),
+                "node": blocks.places_of(docs),
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                "shingles": pa.array(ordered, pa.binary()),
+                "packed": pa.array(packed, pa.binary()),
             }
         )
 
@@ -155,7 +162,7 @@ def _cells(distinct: DataFrame) -> DataFrame:
 
 
 def _connect_cells(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, limit: int
+    members: DataFrame, connect: Callable[[DataFrame], DataFrame], limit: int
 ) -> DataFrame:
     """``id`` and ``label`` rows that connect exactly what the similar pairs in cells connect."""
 
@@ -176,7 +183,7 @@ def _connect_cells(
     is_leader = F.col("node") == F.col("leader")
     tile = F.explode(F.when(is_leader, every("parts")).otherwise(F.array(own("parts"))))
     placed = _in_bins(sized.withColumn("tile", tile), limit)
-    labels = _connect_bins(placed.withColumn("seed", F.col("node")), sets, threshold)
+    labels = connect(placed.withColumn("seed", F.col("node")))
     if placed.where(F.col("parts") > 1).isEmpty():
         return labels
 
@@ -192,7 +199,7 @@ def _connect_cells(
     visitors = rest.where(is_left).withColumns({"i": own("rests"), "j": F.explode(every("parts"))})
     hosts = rest.withColumns({"i": F.explode(every("rests")), "j": own("parts")})
     meetings = _in_bins(visitors.union(hosts).withColumn("tile", F.xxhash64("i", "j")), limit)
-    return labels.union(_connect_bins(meetings, sets, threshold))
+    return labels.union(connect(meetings))
 
 
 def _in_bins(tiles: DataFrame, limit: int) -> DataFrame:
@@ -206,16 +213,18 @@ def _weight_of(members: DataFrame) -> int:
     return members.agg(F.sum("weight")).first()[0] or 0
 
 
-def _connect_bins(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _connect_bins(
+    texts: DataFrame, width: int, threshold: Fraction, placed: DataFrame
+) -> DataFrame:
     def label(rows: pa.Table) -> pa.Table:
-        return _label(rows, threshold)
+        return _label(rows, width, threshold)
 
-    rows = placed.select("bin", "node", "seed").join(sets, "node")
+    rows = placed.select("bin", "node", "seed").join(texts, "node")
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
         return written_down(rows.groupBy("bin").applyInArrow(label, _LABELS))
 
 
-def _label(rows: pa.Table, threshold: Fraction) -> pa.Table:
+def _label(rows: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     """Label each set of a bin with the least id it reaches. Equal seeds are known to connect."""
     rows = rows.sort_by([("id", "ascending"), ("node", "ascending")])
     is_first = arrays.changes(rows["node"].to_numpy())
@@ -223,6 +232,15 @@ def _label(rows: pa.Table, threshold: Fraction) -> pa.Table:
     labels = np.arange(sets.num_rows)
     _, first, seed = np.unique(rows["seed"].to_numpy(), return_index=True, return_inverse=True)
     join_labels(labels, place, place[first[seed]])
-    data, offsets = arrays.flat_bytes(column_of(sets, "shingles"))
-    AdaptiveJoin(data.view(np.int64), offsets // 8, threshold).connect(labels)
+    expand = zstandard.ZstdDecompressor().decompress
+    texts = pa.array(list(map(expand, sets["packed"].to_pylist())), pa.binary())
+    AdaptiveJoin(*_rare_first(*shingle_sets(texts, width)), threshold).connect(labels)
     return sets.select(["bin", "node", "id"]).append_column("label", sets["id"].take(labels))
+
+
+def _rare_first(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set as the ranks of its shingles within the bin. Any common order is exact."""
+    _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    ranks = np.empty_like(holders)
+    ranks[np.argsort(holders, kind="stable")] = np.arange(len(holders))
+    return np.sort(arrays.owners_of(offsets) << 32 | ranks[which]) & 0xFFFFFFFF, offsets
