@@ -91,7 +91,9 @@ def drop_near_duplicates(
     """The document with the least id of each group. Of rows with equal id and text, one stays."""
     groups = similar_groups(docs, shingle_words, threshold, id_col, text_col)
     later = groups.where(named(id_col) != F.col("component_id")).select(named(id_col))
-    return docs.join(later, id_col, "anti").dropDuplicates([id_col, text_col])
+    kept = docs.join(later, id_col, "anti")
+    repeated_ids = groups.groupBy(named(id_col)).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return kept if repeated_ids.isEmpty() else kept.dropDuplicates([id_col, text_col])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
