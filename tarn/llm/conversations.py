@@ -6,7 +6,7 @@ segments that are searched apart, between all pairs of states, and then chained
 no task gathers its turns.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import product
 
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tarn.functions.numbers import floor_div, or_zero, wide
+from tarn.functions.numbers import floor_div, or_zero, sum_or_zero, wide
 from tarn.llm import edit_lattice
 from tarn.llm.batches import named, text_of
 from tarn.llm.edit_lattice import DELETE, END, INSERT, KEEP, REROLE, START, STATES, VOID, Costs
 from tarn.operators.joins import lookup
 from tarn.operators.ordered import SHORT_SERIES, following, previous, scanner_for, total
+from tarn.plans.workspace import written_down
 
 SEGMENT_TURNS = 256
 BLANK, DUPLICATE, TRUNCATED = FAULTS = ("blank", "duplicate", "truncated")
@@ -46,9 +47,9 @@ def plan_repairs(
 
     ``conv_id``, a rising ``step``, the ``edit`` (Keep, Rerole, Delete or Insert, by its initial)
     and its ``cost``; the ``role`` that results (null if deleted) and the ``text`` (empty if
-    inserted); and of a given turn its ``turn``, its ``old_role``, its first ``fault``, and
-    whether its role is ``illegal`` after the one before. Of equally cheap scripts, the one with
-    the alphabetically least edits is chosen.
+    inserted); and of a given turn its ``turn``, its ``old_role``, its first ``fault``, the turn
+    numbers ``skipped`` ahead of it, and whether its role is ``illegal`` after the one before. Of
+    equally cheap scripts, the one with the alphabetically least edits is chosen.
 
     A turn is blank without a character besides white space, a duplicate if its role and text came
     earlier, and truncated unless it ends in ``.``, ``!`` or ``?``. The first two kinds are always
@@ -64,13 +65,22 @@ def plan_repairs(
         text_of(role_col).alias("role"),
         text_of(text_col).alias("text"),
     )
-    segments = _segments(_with_faults(rows, short_series), segment_turns)
-    searched = segments.withColumn("ways", _ways_through(lattice, F.col("symbols")))
-    if rows.groupBy("conv_id").count().where(F.col("count") > segment_turns).isEmpty():
-        chosen = searched.withColumn("way", F.col("ways")[0])
-    else:
-        chosen = _with_chained_way(searched)
-    return chosen.select("conv_id", F.inline(_edits(costs, segment_turns)))
+    scan = scanner_for(rows, ["conv_id"], short_series)
+
+    def searched(some: DataFrame) -> DataFrame:
+        segments = _segments(_with_faults(some, scan), segment_turns)
+        return segments.withColumn("ways", _ways_through(lattice, F.col("symbols")))
+
+    # A struct is equal to itself even if its field is null.
+    key = F.struct("conv_id").alias("key")
+    long = written_down(rows.groupBy(key).count().where(F.col("count") > segment_turns))
+    chosen = searched(rows).withColumn("choice", F.lit(0))
+    if not long.isEmpty():
+        of_long = lookup(rows.select("*", key), long, ["key"], "semi")
+        choices = written_down(_chained(searched(of_long).select("*", key)))
+        chosen = lookup(searched(rows).select("*", key), choices, ["key", "segment"], "left")
+    ways = chosen.withColumn("way", F.get("ways", or_zero("choice")))
+    return ways.select("conv_id", F.inline(_edits(costs, segment_turns)))
 
 
 def repaired_turns(script: DataFrame) -> DataFrame:
@@ -84,9 +94,8 @@ def summarise_repairs(script: DataFrame, *others: Column) -> DataFrame:
     ``gaps`` is 0 without any turn number, and null if it passes 64 bits. The audit has a letter
     per edit, and has to fit in one row.
     """
-    missing = wide(F.max("turn")) - F.min("turn") + 1 - F.count_distinct("turn")
     return script.groupBy("conv_id").agg(
-        or_zero(missing).try_cast("long").alias("gaps"),
+        sum_or_zero("skipped").try_cast("long").alias("gaps"),
         *[F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS],
         F.count_if("illegal").alias("illegal"),
         F.sum("cost").alias("cost"),
@@ -101,8 +110,8 @@ def in_step_order(text: Column, separator: str = "") -> Column:
     return F.array_join(steps["text"], separator)
 
 
-def _with_faults(rows: DataFrame, short_series: int) -> DataFrame:
-    scan, initial = scanner_for(rows, ["conv_id"], short_series), F.left("role", F.lit(1))
+def _with_faults(rows: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+    initial = F.left("role", F.lit(1))
     # Where it was read keeps the copies of a much repeated row from sorting into one slice.
     placed = scan(
         rows.withColumn("origin", F.spark_partition_id()),
@@ -110,6 +119,7 @@ def _with_faults(rows: DataFrame, short_series: int) -> DataFrame:
         ["turn", "role", "text", "origin"],
         place=total(F.lit(1)),
         before=previous(initial),
+        turn_before=previous("turn"),
         has_next=following(F.lit(True)),
     )
     sighted = scan(placed, ["conv_id", "role", "text"], ["place"], sighting=total(F.lit(1)))
@@ -122,14 +132,15 @@ def _with_faults(rows: DataFrame, short_series: int) -> DataFrame:
     illegal = F.coalesce(~F.concat("before", initial).isin(*_LEGAL_NEIGHBOURS), F.lit(False))
     speaker = F.when(initial.isin(*"sua"), initial).otherwise("o")
     symbol = F.when(fault.isNull(), speaker).when(fault == TRUNCATED, F.upper(speaker))
+    skipped = F.greatest(wide("turn") - F.col("turn_before") - 1, F.lit(0))
     return sighted.withColumns(
-        {"fault": fault, "illegal": illegal, "symbol": symbol.otherwise(VOID)}
+        {"fault": fault, "skipped": skipped, "illegal": illegal, "symbol": symbol.otherwise(VOID)}
     )
 
 
 def _segments(judged: DataFrame, segment_turns: int) -> DataFrame:
     """``conv_id``, ``segment``, its ``turns`` in order, and their ``symbols``."""
-    turn = F.struct("place", "turn", "role", "text", "fault", "illegal", "symbol")
+    turn = F.struct("place", "turn", "role", "text", "fault", "skipped", "illegal", "symbol")
     end = F.when(F.bool_or(F.col("has_next").isNull()), END).otherwise("")
     return (
         judged.groupBy("conv_id", floor_div(F.col("place") - 1, segment_turns).alias("segment"))
@@ -162,21 +173,15 @@ def _ways_through(lattice: edit_lattice.Lattice, symbols: Column) -> Column:
     return search(symbols, F.col("segment") == 0)
 
 
-def _with_chained_way(searched: DataFrame) -> DataFrame:
-    """Add each segment's ``way``. A long conversation gathers at most 16 costs per segment."""
+def _chained(searched: DataFrame) -> DataFrame:
+    """Each segment's ``choice`` of a way. A conversation gathers at most 16 costs per segment."""
     chain = F.udf(lambda segments: edit_lattice.chain(segments), "array<int>", useArrow=False)
-    # A struct is equal to itself even if its field is null.
-    keyed = searched.withColumn("key", F.struct("conv_id"))
-    is_whole = (F.col("segment") == 0) & F.col("symbols").endswith(END)
     costs = F.transform("ways", lambda way: way.dropFields("audit", "roles")).alias("costs")
-    choices = (
-        keyed.where(~is_whole)
-        .groupBy("key")
+    return (
+        searched.groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("segment", costs)))["costs"].alias("costs"))
         .select("key", F.posexplode(chain("costs")).alias("segment", "choice"))
     )
-    chosen = lookup(keyed, choices, ["key", "segment"], "left")
-    return chosen.withColumn("way", F.get("ways", or_zero("choice")))
 
 
 def _edits(costs: Costs, segment_turns: int) -> Column:
@@ -203,6 +208,7 @@ def _edits(costs: Costs, segment_turns: int) -> Column:
             turn["turn"].alias("turn"),
             turn["role"].alias("old_role"),
             turn["fault"].alias("fault"),
+            turn["skipped"].alias("skipped"),
             turn["illegal"].alias("illegal"),
         )
 
