@@ -52,7 +52,7 @@ def encode(
 
     There are no special tokens. A null or empty text has no ids, and of two pairs with the same
     rank the left one merges first. An empty table gives no rows. A text of any length is read
-    whole, and has to fit in a task's memory some fifty times over.
+    whole, and has to fit in a task's memory some tens of times.
     """
     encoder = per_worker(docs.sparkSession, (read_ranks(ranks_path), pattern), text_encoder)
     return map_texts(

@@ -52,7 +52,7 @@ def mine_collocations(
     A null language is ``und``, a null or blank text has no words, and a repeated row counts as
     often as it occurs. Other columns are ignored, and a table without a frequent phrase, an empty
     one included, gives no rows. A text of any length is read whole, and has to fit in a task's
-    memory some twenty times over.
+    memory some tens of times.
     """
     counts = count_phrases(docs, most_words, least_count, lang_col, text_col)
     return rank_collocations(written_down(counts), nested_percent, top)

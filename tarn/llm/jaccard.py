@@ -58,7 +58,7 @@ def similar_groups(
     letters A to Z are lowered. A text with too few words is a single shingle, and a null or blank
     one has none and links with nothing. Rows with the same id are one node, and a row without
     id has no component. An empty table gives no rows. A text of any length is read whole, and has
-    to fit in a task's memory some thirty times over.
+    to fit in a task's memory some tens of times.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -52,7 +52,7 @@ def extract_main_text(
     is null, is read by its own markup alone. Null or empty HTML gives an empty text. Of two
     containers with equal claims, the first is the article. Every row gets its text, but a host's
     equal pages count once for its template. An empty table gives no rows. A page of any length is
-    read whole, and has to fit in a task's memory some fifty times over.
+    read whole, and has to fit in a task's memory some tens of times.
     """
     addressed = _sources(pages, url_col, html_col)
     if templates is None:

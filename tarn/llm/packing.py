@@ -50,6 +50,9 @@ def cut_pieces(
     A document is its tokens and ``end_id``, so a null or empty one is a piece of length 1. One
     that exceeds the capacity is cut into full pieces after a first that takes the remainder.
     ``ids`` are unsigned little-endian 32-bit numbers.
+
+    An empty table gives no rows. A text of any length is read whole, and has to fit in a task's
+    memory some tens of times.
     """
     encoder = tokenizer.encoder(docs.sparkSession)
 

@@ -94,7 +94,7 @@ def find_personal_data(
     Offsets count code points and ends are exclusive. A null or empty text has no spans. Spans of
     different kinds may overlap, and a disguised span may contain a plain one of its own kind. An
     empty table gives no rows. A text of any length is read whole, and has to fit in a task's
-    memory some twenty times over.
+    memory some tens of times.
     """
     return map_texts(docs, text_col, lambda texts: [_spans_of_all(texts)], _SPANS, keep)
 

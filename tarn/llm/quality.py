@@ -69,6 +69,9 @@ def apply_quality_rules(
     ``base_failed`` is true for a text that is too short or too repetitive, so also for a null or
     empty one. ``rejected_by`` is the first learnt rule that holds. A document is ``kept`` if
     neither applies.
+
+    An empty table gives no rows. A text of any length is read whole, and has to fit in a task's
+    memory some tens of times.
     """
     rejected_by = first_match(rules, _features())
     return with_statistics(docs, text_col, keep).withColumns(

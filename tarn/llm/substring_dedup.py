@@ -36,6 +36,9 @@ def remove_repeated_words(
     id, whatever white space parts them. So repeats within a document, or among rows with the same
     id, stay, and a null id comes after all others. A null text has no words. Spans count words,
     and the remaining words are joined by single spaces.
+
+    An empty table gives no rows. A text of any length is read whole, and has to fit in a task's
+    memory some tens of times.
     """
     layout = Layout(docs, keep, f"n_words long, {SPANS}, remaining string")
     documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes)

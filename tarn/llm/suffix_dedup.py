@@ -41,7 +41,7 @@ def remove_repeated_bytes(
     id. So repeats within a document, or among rows with the same id, stay, and a null id comes
     after all others. A null text is empty. With ``whole_characters``, a character goes only if
     all its bytes do, and what remains is valid UTF-8. An empty table gives no rows. A text of any
-    length is read whole, and has to fit in a task's memory some fifty times over.
+    length is read whole, and has to fit in a task's memory some tens of times.
 
     ``indivisible`` finds, in some texts, the byte spans that go whole if any part of them does.
     With ``pii.byte_spans``, no cut leaves the unrecognisable rest of an address or number behind.

@@ -28,6 +28,9 @@ def count_tokens(
 
     Missing counts are computed and stored before this returns. A null text counts as empty.
     Ids may be null or repeated; they only choose which of several copies is encoded.
+
+    An empty table gives no rows. A text of any length is read whole, and has to fit in a task's
+    memory some tens of times.
     """
     spark = docs.sparkSession
     folder = f"{cache_dir}/tokenizer={tokenizer.digest()}"
