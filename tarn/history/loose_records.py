@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tarn.functions import variants
 from tarn.functions.columns import all_of
 from tarn.functions.variants import Path, at_path, json_type, scalar_text
-from tarn.plans.sizing import task_count
 from tarn.plans.workspace import Ledger
 from tarn.session import temporary_settings
 from tarn.sources.versions import publish
@@ -50,7 +49,7 @@ def store_records(lines: DataFrame, keys: Sequence[str], destination: str) -> Da
 
     Lines with the same keys are copies, and are stored once.
     """
-    distinct = lines.select(*keys, "line").repartition(task_count(lines), *keys).distinct()
+    distinct = lines.select(*keys, "line").distinct()
     parsed = F.array_compact(F.array(variants.parse_object(F.col("line"))))
     with temporary_settings(lines.sparkSession, variants.LENIENT_NAMES):
         return publish(distinct.select(*keys, F.explode(parsed).alias(RECORD)), destination)

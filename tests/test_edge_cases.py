@@ -4,11 +4,19 @@ import json
 import re
 from datetime import date
 
+import pytest
+
 from tarn.functions.addresses import with_address_parts
+from tarn.health.blocks import audit_replicas
+from tarn.health.scorecard import daily_scorecard
+from tarn.history import tasks
 from tarn.history.triage import diagnose
+from tarn.jobs import all_jobs
+from tarn.sources.schemas import SCHEMAS
 from tarn.usage import load
+from tarn.usage.summaries import compare_periods
 from tarn.warehouse.reports import lapsed_customers
-from tests.helpers import at, plan_of, rows_of
+from tests.helpers import at, plan_of, rows_of, small_table
 
 
 def test_subqueries_keep_the_three_values_of_sql_and_become_joins_on_keys(frame, as_at_scale):
@@ -103,3 +111,75 @@ def test_addresses_are_split_by_position_and_bad_ones_have_no_parts(frame):
     for url, parts in valid.items():
         assert found.pop(url) == (True, *(url.split("?", 1)[1] if p is ... else p for p in parts))
     assert found == dict.fromkeys(invalid, (False, *[None] * 7))
+
+
+def test_an_executors_figures_take_each_task_once_and_missing_metrics_as_zero(frame):
+    def task(number: int, executor: str | None, locality: str | None, *times: int) -> str:
+        info = {"Task ID": number, "Executor ID": executor, "Locality": locality}
+        metrics = dict(zip(["Executor Run Time", "JVM GC Time"], times))
+        fields = {"Task Info": {**info, "Failed": number == 2}, "Task Metrics": metrics}
+        return json.dumps({"Event": "SparkListenerTaskEnd", **fields})
+
+    ends = [task(1, "1", "NODE_LOCAL", 30, 10), task(1, "2", "ANY", 99, 99), task(2, "1", None, 10)]
+    ends += [task(3, "01", "process_local", 0, 5), task(4, None, "RACK_LOCAL", 1, 1)]
+    lines = frame("event_log_lines", *[("a", 1, number, end) for number, end in enumerate(ends)])
+    assert rows_of(tasks.executors(lines)) == [
+        ("a", "01", 1, 0, 0, 5, None, 0, 0, 0, 1),
+        ("a", "1", 2, 1, 40, 10, 0.25, 0, 1, 0, 1),
+    ]
+
+
+def test_an_audit_counts_distinct_live_holders_below_whole_folder_names(frame):
+    blocks = frame(
+        "block_id long, cluster_id long, path string, target_replicas int, size_bytes long",
+        *[(1, 1, "/d/a", 2), (2, 1, "/d", 1), (3, 1, "/d_old/a", 1), (4, 1, "/D/a", 1)],
+    )
+    reports = [(1, 1), (1, 1), (1, 3), (1, 9), (2, 3), (3, 1), (3, 2), (4, 2), (7, 1)]
+    nodes = frame("node_id long, state string", (1, "LIVE"), (2, "LIVE"), (3, "live"))
+    audit = audit_replicas(blocks, frame("block_replicas", *reports), nodes, ["/", "/d"])
+    assert rows_of(audit) == [("/", 1, 4, 1, 1, 1, 1, 25.0), ("/d", 1, 2, 1, 1, 0, 0, 50.0)]
+
+
+def test_a_scorecard_puts_errors_on_the_cluster_of_their_applications_first_container(frame):
+    captures = [(1, 1, at(), "/", "Under replicated blocks: 4")] * 2 + [(2, 1, at(9), "/", None)]
+    containers = frame(
+        "container_id long, cluster_id long, app_id string, requested_at timestamp_ntz, "
+        "exit_code int",
+        *[(2, 1, "a", at(), 0), (1, 2, "a", at(), 1)],
+    )
+    error = "25/03/10 00:00:00 ERROR L: m"
+    logs = frame("log_lines", *[("f", 1, "a", None, error)] * 2, ("f", 2, "other", None, error))
+    assert rows_of(daily_scorecard(frame("report_captures", *captures), containers, logs)) == [
+        (1, date(2025, 3, 9), 2, 4, 1, 0, 0),
+        (2, date(2025, 3, 9), 0, None, 1, 1, 0),
+        (2, date(2025, 3, 10), 0, None, 0, 0, 1),
+    ]
+
+
+def test_bags_keep_copies_and_null_users_equal_each_other(frame):
+    requests = [(1, None, at(-1))] * 3 + [(1, None, at()), (1, "u", at(-1)), (1, "U", at())]
+    containers = frame("cluster_id long, user_name string, requested_at timestamp_ntz", *requests)
+    assert rows_of(compare_periods(containers, at()), "operation", "user_name", "copies") == [
+        *[("except", "u", 1), ("except_all", None, 2), ("except_all", "u", 1)],
+        *[("intersect", None, 1), ("intersect_all", None, 1)],
+        *[("union", None, 1), ("union", "U", 1), ("union", "u", 1)],
+        *[("union_all", None, 4), ("union_all", "U", 1), ("union_all", "u", 1)],
+    ]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        small_table(spark, schema, []).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    "market_indicators backtest_moving_averages market_correlations value_daily_holdings "
+    "executor_lifetimes query_event_paths backlog_episode_workload map_reduce_turnover_bars "
+    "udaf_mergeable_memory_use stream_backlog_alerts stream_failure_errors update_rows".split(),
+)
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert all_jobs()[name](spark, empty_dir).collect() == []
