@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.numbers import floor_div
-from tarn.functions.times import from_epoch_millis, from_instant
+from tarn.functions.times import from_epoch_millis
 from tarn.history.events import first_of_kind, read_events
 from tarn.plans.workspace import checkpoint
-from tarn.streaming.runtime import duration, open_source, start_appending, start_batches
+from tarn.streaming.runtime import duration, open_source, start_batches
 from tarn.streaming.sinks import Upserts
 
 REFRESH_INTERVAL = timedelta(seconds=10)
 JOB_DEADLINE = timedelta(seconds=60)
 
 _JOB = ["app_id", "job_id"]
-_FINDINGS = "app_id string, job_id bigint, submitted_at timestamp_ntz, completed_at timestamp_ntz"
 _IDS_PER_PAGE = 2**12
 
 
@@ -74,45 +73,46 @@ def match_job_ends(
 ) -> StreamingQuery:
     """Join job starts to the ends that follow within the deadline; see ``job_deadlines``.
 
-    A start is written as soon as it is seen, and again with each end that matches, whichever
-    of the two arrived first. Without ``lateness`` no event is too late and all stay in state.
+    A start is written as soon as it is seen, and again when an end for it arrives, whichever of
+    the two came first. Lines are parsed once, and the only state is one row of times per job and
+    period of the deadline's length. Without ``lateness`` no event is too late and all rows stay.
     """
     lines = open_source(spark, source, "event_log_lines")
-
-    def events(kind: str, field: str) -> DataFrame:
-        timed = read_events(lines, [kind], "job_id", field).where(
-            F.col("job_id").isNotNull() & from_epoch_millis(field).isNotNull()
+    is_start, limit = F.col("kind") == "JobStart", JOB_DEADLINE // timedelta(milliseconds=1)
+    time = F.when(is_start, F.col("submitted")).otherwise(F.col("completed"))
+    own = time - F.pmod(time, F.lit(limit))
+    # An end matches starts of its own period and of the one before.
+    periods = F.when(is_start, F.array(own)).otherwise(F.array(own, own - limit))
+    events = (
+        read_events(lines, ["JobStart", "JobEnd"], "job_id", "submitted", "completed")
+        .where(F.col("job_id").isNotNull() & from_epoch_millis(time).isNotNull())
+        .withColumn("period", F.explode(periods))
+        .withColumn("period", F.timestamp_millis("period"))
+    )
+    if lateness is not None:
+        events = events.withWatermark("period", duration(lateness + 2 * JOB_DEADLINE))
+    start = F.col("start")
+    end = F.array_min(F.filter("ends", lambda end: end.between(start, start + limit)))
+    findings = (
+        events.groupBy(*_JOB, "period")
+        .agg(
+            F.collect_set(F.when(is_start, time)).alias("starts"),
+            F.collect_set(F.when(~is_start, time)).alias("ends"),
         )
-        rows = timed.select(*_JOB, F.timestamp_millis(field).alias(field))
-        return rows if lateness is None else rows.withWatermark(field, duration(lateness))
-
-    def period(time: str) -> Column:
-        return floor_div(F.unix_millis(time), JOB_DEADLINE // timedelta(milliseconds=1))
-
-    starts, ends = events("JobStart", "submitted"), events("JobEnd", "completed")
-    # A match lies in the same period or the next, so only those are compared.
-    waiting = starts.dropDuplicates().withColumn(
-        "period", F.explode(F.array(period("submitted"), period("submitted") + 1))
+        .withColumn("start", F.explode("starts"))
+        .select(*_JOB, from_epoch_millis(start), from_epoch_millis(end))
+        .toDF(*_JOB, "submitted_at", "completed_at")
     )
-    in_time = F.col("completed").between(F.col("submitted"), F.col("submitted") + JOB_DEADLINE)
-    matches = waiting.join(
-        ends.dropDuplicates().withColumn("period", period("completed")), [*_JOB, "period"]
-    ).where(in_time)
-
-    def finding(rows: DataFrame, completed_at: Column) -> DataFrame:
-        submitted_at = from_instant("submitted").alias("submitted_at")
-        return rows.select(*_JOB, submitted_at, completed_at.alias("completed_at"))
-
-    findings = finding(starts, F.lit(None)).unionByName(finding(matches, from_instant("completed")))
-    return start_appending(findings, destination, interval)
+    return start_batches(findings, _starts(destination).write, destination, interval, "update")
 
 
 def job_deadlines(spark: SparkSession, destination: str) -> DataFrame:
     """Each job start with its earliest end in time; ``overdue`` while none has been seen."""
-    findings = spark.read.schema(_FINDINGS).parquet(destination)
-    return findings.groupBy(*_JOB, "submitted_at").agg(
-        F.min("completed_at").alias("completed_at"), (F.count("completed_at") == 0).alias("overdue")
-    )
+    return _starts(destination).read(spark).withColumn("overdue", F.col("completed_at").isNull())
+
+
+def _starts(destination: str) -> Upserts:
+    return Upserts(f"{destination}/starts", [*_JOB, "submitted_at"])
 
 
 def _applications(pages: DataFrame) -> DataFrame:
