@@ -154,6 +154,18 @@ def scanner_for(
     return _scan_whole_series if is_short else scan
 
 
+def ready_to_scan(
+    stored: DataFrame, keys: Sequence[str], most_rows: int = SHORT_SERIES
+) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The rows and their ``scanner_for``, ahead of several scans with much work for each row.
+
+    Short series are dealt over all tasks, which Spark would not do for so few bytes. The windows
+    that follow then need no further shuffle.
+    """
+    scanner = scanner_for(stored, keys, most_rows)
+    return stored if scanner is scan else stored.repartition(task_count(stored), *keys), scanner
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The result stays sorted, also across partitions."""
     placed = checkpoint(in_slices(rows, order))

@@ -4,10 +4,10 @@ Rows are numbered from 0 within their key, without gaps, as ``ordered.scan`` can
 cuts a series into blocks of a fixed size, and no window is longer than a block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import floor_div, or_zero
@@ -77,26 +77,24 @@ def solve(
     return local.select(*kept, *[result.alias(name) for name, result in results.items()])
 
 
-def with_lags(
+def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
     place: str,
-    value: str,
-    offsets: Mapping[str, int],
+    reach: int,
+    figures: Callable[[WindowSpec], Mapping[str, Column]],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add, under each name, the value of so many rows before; null ahead of the series.
+    """Add window functions that look at most ``reach`` rows back, such as lags and moving frames.
 
-    The last rows of a block are also lent to the next one.
+    ``figures`` is given the ordered window. The last rows of a block are also lent to the next.
     """
-    reach = max(offsets.values())
     size = max(block_rows, 4 * reach)
     own = floor_div(place, size)
     blocks = F.explode(F.sequence(own, floor_div(F.col(place) + reach, size)))
-    inside = Window.partitionBy(*keys, "_block").orderBy(place)
     return (
         rows.withColumn("_block", blocks)
-        .withColumns({name: F.lag(value, back).over(inside) for name, back in offsets.items()})
+        .withColumns(dict(figures(Window.partitionBy(*keys, "_block").orderBy(place))))
         .where(F.col("_block") == own)
         .drop("_block")
     )

@@ -4,12 +4,12 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import or_zero, wide
-from tarn.operators.ordered import SHORT_SERIES, maximum, previous, scanner_for, total
-from tarn.operators.recurrences import BLOCK_ROWS, with_lags
+from tarn.operators.ordered import SHORT_SERIES, maximum, previous, ready_to_scan, total
+from tarn.operators.recurrences import BLOCK_ROWS, with_trailing
 from tarn.trades.candles import MARKET, MINUTE_START
 
 FAST, SLOW, FEE = (3, 5, 10), (20, 50, 200), 0.001
@@ -34,7 +34,7 @@ def moving_average_backtest(
     """
     if not fast or not slow or min(*fast, *slow) < 1 or not 0 <= fee < 1:
         raise ValueError("A backtest needs lengths of at least 1, and a fee from 0 to below 1")
-    scan, close = scanner_for(closes, MARKET, short_series), F.col("close_price")
+    (closes, scan), close = ready_to_scan(closes, MARKET, short_series), F.col("close_price")
     summed = scan(
         closes,
         MARKET,
@@ -44,8 +44,9 @@ def moving_average_backtest(
         before=previous(close),
     ).withColumn("place", F.col("seen") - 1)
     offsets = {length + back for length in (0, *fast, *slow) for back in (0, 1)}
-    lags = {f"ticks_{offset}": offset for offset in offsets}
-    history = with_lags(summed, MARKET, "place", "ticks", lags, block_rows)
+
+    def earlier_totals(window: WindowSpec) -> dict[str, Column]:
+        return {f"ticks_{offset}": F.lag("ticks", offset).over(window) for offset in offsets}
 
     def is_long(quick: int, steady: int, back: int) -> Column:
         def latest(length: int) -> Column:
@@ -58,6 +59,7 @@ def moving_average_backtest(
         held = [is_long(quick, steady, 0).alias("is_long"), is_long(quick, steady, 1).alias("was")]
         return F.struct(F.lit(quick).alias("fast"), F.lit(steady).alias("slow"), *held)
 
+    history = with_trailing(summed, MARKET, "place", max(offsets), earlier_totals, block_rows)
     grid = [positions(*pair) for pair in product(sorted(set(fast)), sorted(set(slow)))]
     gain = F.when(F.col("was"), F.ln(close.cast("double") / F.col("before").cast("double")))
     cost = F.when(F.col("is_long") != F.col("was"), math.log1p(-fee))

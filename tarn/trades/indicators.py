@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tarn.operators.ordered import SHORT_SERIES, maximum, previous, recent, scanner_for, total
-from tarn.operators.recurrences import BLOCK_ROWS, Step, smoothing, solve
+from tarn.operators.ordered import SHORT_SERIES, maximum, previous, ready_to_scan, total
+from tarn.operators.recurrences import BLOCK_ROWS, Step, smoothing, solve, with_trailing
 from tarn.trades.candles import MARKET, MINUTE_START
 
 
@@ -38,7 +38,7 @@ def indicators(
     both be rounded to 0. They are therefore held at their last move, which keeps their ratio,
     and shrunk only when the next move is added.
     """
-    scan, close = scanner_for(closes, MARKET, short_series), F.col("close_price")
+    (closes, scan), close = ready_to_scan(closes, MARKET, short_series), F.col("close_price")
     numbered = scan(
         closes,
         MARKET,
@@ -55,22 +55,19 @@ def indicators(
     )
     place, change = F.col("place"), F.col("change")
     counts = (change != 0) | (place == 1)
-    trailing = scan(
-        numbered,
-        MARKET,
-        ["place"],
-        moved_at=maximum(F.when(counts, place)),
-        returns=recent("log_return", periods.volatility),
-    )
-    spaced = scan(trailing, MARKET, ["place"], moved_before=previous("moved_at"))
+    moved = scan(numbered, MARKET, ["place"], moved_at=maximum(F.when(counts, place)))
+    spaced = scan(moved, MARKET, ["place"], moved_before=previous("moved_at"))
 
     def strength(move: Column) -> Step:
         amount = F.when(counts, F.greatest(move, F.lit(0.0)))
         return smoothing(amount, 1 / periods.rsi, place == 1, place - F.col("moved_before"))
 
-    volatility = F.when(place >= periods.volatility, _sample_deviation(F.col("returns")))
+    def volatility(window: WindowSpec) -> dict[str, Column]:
+        deviation = F.stddev_samp("log_return").over(window.rowsBetween(1 - periods.volatility, 0))
+        return {"volatility": F.when(place >= periods.volatility, deviation)}
+
     smoothed = solve(
-        spaced.withColumn("volatility", volatility).drop("returns"),
+        with_trailing(spaced, MARKET, "place", periods.volatility, volatility, block_rows),
         MARKET,
         "place",
         block_rows,
@@ -86,18 +83,3 @@ def indicators(
         "volatility",
         ((F.col("peak") - close).cast("double") / F.col("peak").cast("double")).alias("drawdown"),
     )
-
-
-def _sample_deviation(values: Column) -> Column:
-    """By Welford's updates, which give exactly 0 for equal values."""
-
-    def moments(count: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-    def add(seen: Column, value: Column) -> Column:
-        count, offset = seen["count"] + 1, value - seen["mean"]
-        squares = seen["squares"] + offset * offset * seen["count"] / count
-        return moments(count, seen["mean"] + offset / count, squares)
-
-    none = moments(*[F.lit(0.0)] * 3)
-    return F.aggregate(values, none, add, lambda seen: F.sqrt(seen.squares / (seen["count"] - 1)))

@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement, product
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.operators.recurrences import Step, solve, with_lags
+from tarn.operators.recurrences import Step, solve, with_trailing
 from tarn.trades.backtest import moving_average_backtest
 from tarn.trades.correlations import correlations
 from tarn.trades.indicators import indicators
@@ -51,7 +51,10 @@ def test_recurrences_and_lags_cross_blocks_of_blocks(frame, as_at_scale):
             expected.append((*rows[-1], result, terms[place - 3] if place >= 3 else None))
     table = frame("key string, place long, factor double, term double", *rows)
     solved = solve(table, ["key"], "place", 4, result=Step(F.col("factor"), F.col("term")))
-    assert_close(rows_of(with_lags(solved, ["key"], "place", "term", {"old": 3}, 4)), expected)
+    lagged = with_trailing(
+        solved, ["key"], "place", 3, lambda window: {"old": F.lag("term", 3).over(window)}, 4
+    )
+    assert_close(rows_of(lagged), expected)
 
 
 def test_indicators_of_a_long_market_with_a_standstill_equal_a_plain_loop(frame, as_at_scale):
