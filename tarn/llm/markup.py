@@ -34,20 +34,24 @@ _RAW = {
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in class names, ids and ARIA roles by which sites mark what is not their article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+_SURE_WORDS = frozenset(
+    "ad ads adv advert advertisement adverts breadcrumb breadcrumbs comments disqus gdpr masthead "
+    "navbar newsletter popup promo sidebar signup sponsored subscribe".split()
 )
-# Words that may stand beside those. With any other, as in "share-price", a name marks nothing.
+_FURNITURE_WORDS = _SURE_WORDS | frozenset(
+    "alert banner comment complementary consent contentinfo cookie cookies dialog foot footer "
+    "header menu modal nav navigation notice pager pagination related replies reply search share "
+    "sharing social sponsor toolbar widget".split()
+)
+# Beside any but these, as in "share-price", a word that is not a sure one marks nothing.
 _NEUTRAL_WORDS = frozenset(
     "area article articles b bar block body bottom box btn button buttons column container content "
     "entry form global icons inline inner item items js left link links list main media mobile "
-    "page panel post posts primary right secondary section site slot sticky stories text thread "
-    "tools top unit user wrap wrapper".split()
+    "news page panel post posts primary respond right secondary section site slot sticky stories "
+    "text thread tools top unit user wrap wrapper".split()
 )
+# Beside these, as in "category-ads", no word does.
+_DESCRIBING_WORDS = frozenset("category free has no tag with without".split())
 _HEADER_WORDS = frozenset(["banner", "header", "masthead"])
 _COMMENT_WORDS = frozenset(["comment", "comments", "replies", "reply"])
 # The names of these describe their part of a text, whatever they say.
@@ -128,6 +132,16 @@ def parse(source: str) -> Page:
     return reader.finish()
 
 
+class _Attributes(NamedTuple):
+    """What a start tag says of its element. ``name`` is its first class or id, without digits."""
+
+    name: str = ""
+    marks: frozenset[str] = frozenset()
+    is_doubtful: bool = False
+    is_hidden: bool = False
+    is_main: bool = False
+
+
 class _Open(NamedTuple):
     tag: str
     element: Element
@@ -161,16 +175,18 @@ class _Reader:
                 self._pop()
         elif attribute_text.endswith("/") and tag != "a":
             return
-        name, marks, is_doubtful, is_hidden = _read_attributes(attribute_text)
+        name, marks, is_doubtful, is_hidden, is_main = _read_attributes(attribute_text)
         if tag in _NEVER_MARKED or self._open_tags["pre"] or self._open_tags["code"]:
             marks = frozenset()
         elif tag == "article":
             marks &= _COMMENT_WORDS
+        elif marks and not is_block and tag != "a" and self._stack[-1].element.tag in PROSE:
+            marks &= _SURE_WORDS
         _, element, is_link, is_unseen = self._stack[-1]
         if is_block:
             marks |= {tag} & _FURNITURE_TAGS
-            role = _hash(f"{tag}.{name}", element.role)
-            element = Element(tag, role, element, bool(name), marks, is_doubtful)
+            kind, role = "main" if is_main else tag, _hash(f"{tag}.{name}", element.role)
+            element = Element(kind, role, element, bool(name), marks, is_doubtful)
             self._page.elements.append(element)
         is_unseen |= is_hidden or tag in _UNSEEN or (bool(marks) and not is_block)
         self._stack.append(_Open(tag, element, is_link or tag == "a", is_unseen))
@@ -226,22 +242,40 @@ def _is_marked(element: Element) -> bool:
     """Marks do not count on what wraps an article, as in ``<div class="has-sidebar">``."""
     if not element.marks or "main" in element.holds:
         return False
+    if element.is_in_article and _is_part_of_text(element):
+        return False
     if element.marks <= _HEADER_WORDS:
         return not (element.is_in_article and element.holds & HEADINGS)
     return element.tag in ("aside", "footer", "nav") or not {"h1", "p"} <= element.holds
 
 
-def _read_attributes(text: str) -> tuple[str, frozenset[str], bool, bool]:
-    """The element's name without digits, its marks, and whether it is doubtful and hidden."""
+def _is_part_of_text(element: Element) -> bool:
+    """A cell of data, a quotation's source, or a section that is named after its subject."""
+    if element.marks & _SURE_WORDS:
+        return False
+    if element.tag == "section":
+        is_apart = element.marks & (_COMMENT_WORDS | {"notice", "related", "sponsor"})
+        return not is_apart and "p" in element.holds and bool(element.holds & HEADINGS)
+    return (element.tag == "td" and not element.holds) or element.parent.tag == "blockquote"
+
+
+def _read_attributes(text: str) -> _Attributes:
     if not text:
-        return "", frozenset(), False, False
+        return _Attributes()
     values = {found[0].lower(): "".join(found[1:]) for found in _ATTRIBUTE.findall(text)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    telling = [set(map(str.lower, _NAME_WORD.findall(name))) - _NEUTRAL_WORDS for name in names]
-    marks = frozenset().union(*(words for words in telling if words <= _FURNITURE_WORDS))
-    is_doubtful = any(words & _FURNITURE_WORDS for words in telling)
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return re.sub(r"\d+", "", (names or [""])[0]), marks, is_doubtful, is_hidden
+    marks, is_doubtful = set(), False
+    for words in (set(map(str.lower, _NAME_WORD.findall(name))) for name in names):
+        if not words & _DESCRIBING_WORDS and (telling := words & _FURNITURE_WORDS):
+            marks |= telling if words - _NEUTRAL_WORDS == telling else telling & _SURE_WORDS
+            is_doubtful = True
+    return _Attributes(
+        name=re.sub(r"\d+", "", (names or [""])[0]),
+        marks=frozenset(marks),
+        is_doubtful=is_doubtful,
+        is_hidden="hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
+        is_main=values.get("role") == "main",
+    )
 
 
 def _without_huge_references(raw: str) -> str:

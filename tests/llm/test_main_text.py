@@ -77,15 +77,20 @@ def on_one_host(sources: dict[int, str]) -> list[tuple]:
         ("<blockquote>a" * 30_000, " ".join("a" * 30_000)),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
         ("<main><section class=intro><p>a</section><section class=method><p>b b</main>x", "a b b"),
-        ("<main><div><p>a</div><div class=k><p>b b</div><div class=big-promo><p>x</div>", "a b b"),
+        ("<main><div><p>a</div><div class=k><p>b b</div><div class=my-social><p>x</div>", "a b b"),
         ("<div><section class=k><p>a</section><section><div><p>b b</section><div>x", "a b b"),
         ("<article class='post category-social sponsored'><header><h2>A</header><p>b", "A b"),
         ("<article><section id=binary-search><h2 id=related-work>A</h2></section>", "A"),
         ("<article><table><tr class=header><th>a</table><p>b <i class=share-price>c", "a b c"),
         ("<article><pre><i class=hljs-comment>a</i> <i class=comment>b</pre><i class=ad>x", "a b"),
         ("<article>" + "<header>" * 20_000 + "<h1>deep", "deep"),
+        ("<div role=main><div class=k><p>a</div><div><p>b b</div></div><div>x</div>", "a b b"),
+        ("<article><section id=search><h2>A</h2><p>b</section><section id=comments><p>x", "A b"),
+        ("<article><table><td class=comment>a</table><blockquote>b<footer>c</footer>", "a b c"),
+        ("<article><p>a <span class=search>b</span><a class=share>x</a><p class=no-ads>c", "a b c"),
+        ("<article>a<div class=newsletter-cta>x</div><div class=comment-respond>x</div>", "a"),
     ],
-    ids=range(25),
+    ids=range(30),
 )
 def test_a_page_on_its_own(source, text):
     assert Template().main_text(parse(source)) == text
