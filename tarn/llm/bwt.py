@@ -5,6 +5,7 @@ its own, smaller than all others, so no common prefix reaches from one string in
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -47,26 +48,32 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     order by ``h`` symbols, then dealing them out stably by their preceding symbol puts the
     suffixes one longer in order by ``h + 1``. Two of these differ within ``h + 1`` symbols if they
     were dealt apart or differed before, and the pass that first parts them is their common length.
+
+    A row that is alone in its interval never moves again, and leaves the passes (after Egidi and
+    Manzini). The others keep the places that they hold together, so the work is the sum of the
+    common lengths and not ``depth`` times the rows.
     """
     symbols = np.concatenate(transforms)
     symbols = symbols.astype(np.min_scalar_type(symbols.max()))
-    longer, ends = np.empty(len(symbols), np.intp), []
-    for start, own in zip(offsets_of([len(own) for own in transforms]), transforms):
-        by_symbol = np.argsort(symbols[start : start + len(own)], kind="stable")
-        longer[start + by_symbol] = start + np.arange(len(own))
-        ends.append(start + np.arange(np.count_nonzero(own == 0)))
-    terminators = np.concatenate(ends)
-    strings = len(terminators)
+    longer, initials = np.empty(len(symbols), np.intp), np.empty_like(symbols)
+    for start, end in pairwise(offsets_of([len(own) for own in transforms])):
+        longer[start + np.argsort(symbols[start:end], kind="stable")] = np.arange(start, end)
+    initials[longer] = symbols
 
-    rows, interval = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
-    opens, common = np.ones(len(symbols), bool), np.zeros(len(symbols), np.min_scalar_type(depth))
-    for _ in range(depth):
-        before = symbols[rows]
-        dealt = np.argsort(before, kind="stable")[strings:]
-        rows[strings:], rows[:strings] = longer[rows[dealt]], terminators
-        opens[strings:] = changes(before[dealt]) | changes(interval[dealt])
+    rows, places = np.argsort(initials, kind="stable"), np.arange(len(symbols))
+    opens = changes(initials[rows]) | (initials[rows] == 0)
+    merged, common = rows.copy(), (~opens).astype(np.min_scalar_type(depth))
+    for _ in range(1, depth):
         if opens.all():
             break
-        common += ~opens
-        np.cumsum(opens, out=interval)
-    return rows, common
+        is_alone = opens & np.append(opens[1:], True)
+        # A settled row gets the initial of a terminator, so that dealing sets it aside.
+        initials[rows.compress(is_alone)] = 0
+        places, interval = places.compress(~is_alone), np.cumsum(opens, dtype=np.int32)
+        rows = longer.take(rows)
+        before = initials.take(rows)
+        dealt = np.argsort(before, kind="stable")[-len(places) :]
+        merged[places] = rows = rows.take(dealt)
+        opens = changes(before.take(dealt)) | changes(interval.take(dealt))
+        common[places] += ~opens
+    return merged, common
