@@ -1,10 +1,11 @@
 """Documents in blocks of bounded size, which exchange arrays through Spark's shuffle.
 
 A corpus has about as many windows as it has words or bytes, and a row for each would cost many
-times the text. So a block sends one row, a *parcel*, to each other block, with its windows in
-array columns. Blocks are chosen by a hash and sorted before use, so a task that is run again
-sends the same parcels, and an answer can refer to a window by its place alone. A row that is
-repeated, id and all, until it would fill a block is dealt over all blocks.
+times the text. So a block sends one *parcel* to each other block, with its windows in array
+columns, and ``tarn.llm.mail`` carries these in a bounded number of rows. Blocks are chosen by a
+hash and sorted before use, so a task that is run again sends the same parcels, and an answer can
+refer to a window by its place alone. A row that is repeated, id and all, until it would fill a
+block is dealt over all blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from tarn.llm.arrays import lists, offsets_of, runs_of
 from tarn.llm.batches import column_of, named, text_of
+from tarn.llm.mail import BUNDLES, FAN_OUT, Carrier, Mail
+from tarn.llm.parcel_sums import Network
 from tarn.plans.sizing import shuffle_partitions
 from tarn.plans.workspace import written_down
 
 BLOCK_BYTES = 2**22
-ROUTE = "receiver int, sender int"
 
 _ROW_BYTES, _SMALLEST_BLOCK = 64, 2**16
 _HALF = np.uint64(32)
@@ -37,7 +39,10 @@ class Blocks:
         text_col: str,
         carried: Sequence[Column] = (),
         block_bytes: int = BLOCK_BYTES,
+        fan_out: int = FAN_OUT,
     ):
+        if fan_out < 2:
+            raise ValueError("A block has to write to at least two others")
         rows = docs.select(
             named(id_col).cast("long").alias("id"),
             text_of(text_col).cast("binary").alias("text"),
@@ -50,6 +55,7 @@ class Blocks:
         total, most_repeated = loads.agg(F.sum("bytes"), F.max("repeated")).na.fill(1).first()
         busy = min(shuffle_partitions(docs.sparkSession), total // _SMALLEST_BLOCK)
         self.count = max(-(-total // block_bytes), busy)
+        self._network = Network.spanning(self.count, fan_out)
         if most_repeated > total // self.count:
             rows = _with_own_tickets(rows, loads.where(F.col("repeated") > total // self.count))
         block = F.pmod("ticket", F.lit(self.count)).cast("int")
@@ -58,36 +64,48 @@ class Blocks:
 
     def on_receipt(
         self,
-        parcels: DataFrame,
+        mail: Mail,
         handle: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
         """Call ``handle`` with each block and the parcels for it, in the order of their senders."""
+        carrier = mail.carrier
 
-        def in_order(docs: pa.Table, received: pa.Table) -> pa.Table:
-            return handle(_in_order(docs), received.sort_by("sender"))
+        def in_order(docs: pa.Table, bundles: pa.Table) -> pa.Table:
+            return handle(_in_order(docs), carrier.opened(bundles).sort_by("sender"))
 
-        paired = self._rows.groupBy("block").cogroup(parcels.groupBy("receiver"))
-        return paired.applyInArrow(in_order, schema)
+        return self._rows.groupBy("block").cogroup(mail.by_receiver).applyInArrow(in_order, schema)
 
-    def tally(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    def send_on_receipt(
+        self, mail: Mail, write: Callable[[pa.Table, pa.Table], pa.Table], contents: str
+    ) -> Mail:
+        """Like ``on_receipt``, where ``write`` gives new parcels with the columns ``contents``."""
+        carrier = Carrier.of(self._network, contents)
+
+        def send(docs: pa.Table, received: pa.Table) -> pa.Table:
+            return carrier.bundled(write(docs, received), number_of(docs))
+
+        return carrier.deliver(self.on_receipt(mail, send, BUNDLES))
+
+    def tally(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> Mail:
         """Parcels from which ``totals`` tells how often the whole corpus holds each hash.
 
         A block sends each hash once, with its count, so no hash is a hot key. Only 32 bits of it
         travel. A total may thus be too high, but is never too low, and is the same everywhere.
         """
-        count = self.count
+        count, carrier = self.count, Carrier.of(self._network, "keys array<int>, times array<int>")
 
         def send(docs: pa.Table) -> pa.Table:
             keys, repeats = runs_of(np.sort(keys_of(hashes_of(_in_order(docs)), count)))
             receivers, offsets = runs_of(receiver_of(keys))
-            return pa.table(
+            parcels = pa.table(
                 {
                     **route(receivers, docs),
                     "keys": lists(keys.astype(np.int32), offsets),
                     "times": lists(np.diff(repeats).astype(np.int32), offsets),
                 }
             )
+            return carrier.bundled(parcels, number_of(docs))
 
         def add_up(parcels: pa.Table) -> pa.Table:
             which = column_of(parcels, "keys").flatten().dictionary_encode().indices.to_numpy()
@@ -95,12 +113,8 @@ class Blocks:
             totals = lists(sums.astype(np.int32)[which], offsets_in(parcels, "keys"))
             return pa.table({**route_back(parcels), "totals": totals})
 
-        return (
-            self._rows.groupBy("block")
-            .applyInArrow(send, f"{ROUTE}, keys array<int>, times array<int>")
-            .groupBy("receiver")
-            .applyInArrow(add_up, f"{ROUTE}, totals array<int>")
-        )
+        sent = carrier.deliver(self._rows.groupBy("block").applyInArrow(send, BUNDLES))
+        return sent.answered(add_up, "totals array<int>")
 
 
 def totals(hashes: np.ndarray, answers: pa.Table, count: int) -> np.ndarray:
@@ -117,13 +131,17 @@ def receiver_of(keys: np.ndarray) -> np.ndarray:
     return (keys >> _HALF).astype(np.int32)
 
 
+def number_of(docs: pa.Table) -> int:
+    return docs["block"][0].as_py()
+
+
 def places_of(docs: pa.Table) -> np.ndarray:
     """A number for each row of a block that no other row of the corpus has."""
     return docs["block"].to_numpy().astype(np.int64) << 32 | np.arange(docs.num_rows)
 
 
 def route(receivers: np.ndarray, docs: pa.Table) -> dict[str, np.ndarray]:
-    sender = np.full(len(receivers), docs["block"][0].as_py(), np.int32)
+    sender = np.full(len(receivers), number_of(docs), np.int32)
     return {"receiver": receivers, "sender": sender}
 
 

@@ -30,6 +30,7 @@ from tarn.llm.adaptive_prefixes import AdaptiveJoin, least_overlap
 from tarn.llm.batches import column_of, named
 from tarn.llm.blocks import BLOCK_BYTES, Blocks
 from tarn.llm.components import join_labels, smallest_reachable
+from tarn.llm.mail import FAN_OUT
 from tarn.plans.sizing import shuffle_partitions
 from tarn.plans.workspace import checkpoint, written_down
 from tarn.session import temporary_settings
@@ -51,6 +52,7 @@ def similar_groups(
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = TILE_SHINGLES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For each row its id, ``n_shingles``, and ``component_id``, the least id that it is linked to.
 
@@ -63,7 +65,8 @@ def similar_groups(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    sets = _ordered_sets(Blocks(docs, id_col, text_col, (), block_bytes), shingle_words, share)
+    documents = Blocks(docs, id_col, text_col, (), block_bytes, fan_out)
+    sets = _ordered_sets(documents, shingle_words, share)
     candidates = sets.where(F.col("digest").isNotNull())
     # One row stands for each set. Its id would not do to find it, as ids may be repeated.
     distinct = written_down(
@@ -143,9 +146,10 @@ def _ordered_sets(documents: Blocks, width: int, threshold: Fraction) -> DataFra
         )
 
     tallied = documents.tally(lambda docs: shingle_sets(column_of(docs, "text"), width)[0])
+    sets = documents.on_receipt(tallied, order, _SETS)
     # The shuffles behind the checkpoint are the largest of the job, and are not needed again.
-    with temporary_settings(tallied.sparkSession, _FREE_SHUFFLES):
-        return checkpoint(documents.on_receipt(tallied, order, _SETS))
+    with temporary_settings(sets.sparkSession, _FREE_SHUFFLES):
+        return checkpoint(sets)
 
 
 def _cells(distinct: DataFrame) -> DataFrame:

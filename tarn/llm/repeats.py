@@ -21,13 +21,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from tarn.llm import arrays, blocks
-from tarn.llm.arrays import Bytes, Words, binaries, changes, expand, lists, offsets_of, runs_of
+from tarn.llm.arrays import Bytes, Words, changes, expand, lists, offsets_of, runs_of
 from tarn.llm.batches import Layout, column_of
-from tarn.llm.blocks import ROUTE, Blocks, contents
+from tarn.llm.blocks import Blocks, contents
 
 NOBODY = np.iinfo(np.int64).max
 SPANS = "spans array<struct<start: long, end: long>>"
@@ -37,8 +36,8 @@ Symbols = Bytes | Words
 
 _CHUNK, _SHARD_BYTES = 2**15, 2**17
 _PASSAGES = (
-    f"{ROUTE}, holders array<long>, starts array<int>, anchors array<int>, sizes array<int>, "
-    "text binary, settled array<int>"
+    "holders array<long>, starts array<int>, anchors array<int>, texts array<binary>, "
+    "settled array<int>"
 )
 
 
@@ -86,12 +85,9 @@ class RepeatSearch:
             is_repeat = arrays.covered(symbols.offsets[-1], starts, ends)
             return layout.table(docs, describe(symbols, is_repeat))
 
-        def search(parcels: pa.Table) -> pa.Table:
-            return self._search(parcels)
-
         tallied = documents.tally(self._anchors_by_document)
-        sent = documents.on_receipt(tallied, partial(self._send, documents.count), _PASSAGES)
-        found = sent.groupBy("receiver").applyInArrow(search, f"{ROUTE}, spans array<int>")
+        sent = documents.send_on_receipt(tallied, partial(self._send, documents.count), _PASSAGES)
+        found = sent.answered(self._search, "spans array<int>")
         return layout.restore(documents.on_receipt(found, finish, layout.schema))
 
     def _symbols(self, docs: pa.Table) -> Symbols:
@@ -158,26 +154,23 @@ class RepeatSearch:
         asking, keys = asking.take(np.argsort(keys)), np.sort(keys)
         receivers, offsets = runs_of(blocks.receiver_of(keys))
         # One more parcel, without passages, carries what is settled to the last step.
-        receivers = np.append(receivers, docs["block"][0].as_py()).astype(np.int32)
+        receivers = np.append(receivers, blocks.number_of(docs)).astype(np.int32)
         offsets = np.append(offsets, len(keys))
         copies = Passages(*map(np.concatenate, zip(*settled)))
         spans = np.column_stack(arrays.united(copies.starts, ends_of(copies))).ravel()
-        texts, compressor = texts_of(asking), zstandard.ZstdCompressor(level=1)
         return pa.table(
             {
                 **blocks.route(receivers, docs),
                 "holders": lists(holders_of(asking), offsets),
                 "starts": lists(asking.starts.astype(np.int32), offsets),
                 "anchors": lists(keys.astype(np.int32), offsets),
-                "sizes": lists(np.fromiter(map(len, texts), np.int32, len(texts)), offsets),
-                "text": [compressor.compress(b"".join(texts[a:b])) for a, b in pairwise(offsets)],
+                "texts": lists(pa.array(texts_of(asking), pa.binary()), offsets),
                 "settled": lists(spans.astype(np.int32), [0] * len(receivers) + [len(spans)]),
             }
         )
 
     def _search(self, parcels: pa.Table) -> pa.Table:
-        data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["text"].to_pylist()))
-        asked = binaries(np.frombuffer(data, np.uint8), offsets_of(contents(parcels, "sizes")))
+        asked = column_of(parcels, "texts").flatten()
         holders, anchors = contents(parcels, "holders"), contents(parcels, "anchors")
         order = np.argsort(anchors)
         distinct = asked.take(order).dictionary_encode()

@@ -16,6 +16,7 @@ from tarn.llm.arrays import Words, lists, offsets_of, split_words, sums, window_
 from tarn.llm.batches import Layout
 from tarn.llm.blocks import BLOCK_BYTES, Blocks
 from tarn.llm.fm_index import FmIndex
+from tarn.llm.mail import FAN_OUT
 from tarn.llm.repeats import CROWD, NOBODY, SPANS, RepeatSearch, spans_of
 
 LEAST_WORDS = 13
@@ -29,6 +30,7 @@ def remove_repeated_words(
     keep: Sequence[str] | None = None,
     block_bytes: int = BLOCK_BYTES,
     crowd: int = CROWD,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The columns ``keep`` (default: all), ``n_words``, removed ``spans`` and ``remaining`` text.
 
@@ -41,7 +43,7 @@ def remove_repeated_words(
     memory some tens of times.
     """
     layout = Layout(docs, keep, f"n_words long, {SPANS}, remaining string")
-    documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes)
+    documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes, fan_out)
     search = RepeatSearch(least_words, split_words, _earliest, crowd)
     return search.run(documents, layout, _describe)
 

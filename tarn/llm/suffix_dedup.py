@@ -16,6 +16,7 @@ from tarn.llm import bwt
 from tarn.llm.arrays import Bytes, binaries, offsets_of, runs_of, sums, united, window_starts
 from tarn.llm.batches import Layout
 from tarn.llm.blocks import BLOCK_BYTES, Blocks
+from tarn.llm.mail import FAN_OUT
 from tarn.llm.repeats import CROWD, SPANS, RepeatSearch, spans_of
 
 LEAST_BYTES = 50
@@ -34,6 +35,7 @@ def remove_repeated_bytes(
     block_bytes: int = BLOCK_BYTES,
     crowd: int = CROWD,
     indivisible: SpanFinder | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The columns ``keep`` (default: all), ``n_bytes``, removed ``spans`` and ``remaining`` bytes.
 
@@ -57,7 +59,7 @@ def remove_repeated_bytes(
         return [np.diff(texts.offsets), spans_of(is_repeat, texts.offsets), remaining]
 
     layout = Layout(docs, keep, f"n_bytes long, {SPANS}, remaining binary")
-    documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes)
+    documents = Blocks(docs, id_col, text_col, layout.carried(), block_bytes, fan_out)
     return RepeatSearch(least_bytes, Bytes, _earliest, crowd).run(documents, layout, describe)
 
 

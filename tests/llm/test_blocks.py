@@ -1,8 +1,15 @@
-"""Blocks stay even when one row makes up much of the corpus."""
+"""Blocks stay even, and their parcels arrive in few rows however many blocks there are."""
 
+from collections import Counter, defaultdict
+
+import numpy as np
 import pyarrow as pa
+import pytest
 
-from tarn.llm.blocks import ROUTE, Blocks
+from tarn.llm.arrays import mix
+from tarn.llm.blocks import Blocks, totals
+from tarn.llm.mail import Carrier
+from tarn.llm.parcel_sums import Network
 from tests.helpers import rows_of
 from tests.llm.samples import DOCS, corpus_with_a_crowded_row
 
@@ -10,10 +17,45 @@ from tests.llm.samples import DOCS, corpus_with_a_crowded_row
 def test_a_crowded_row_is_dealt_over_the_blocks(frame, as_at_scale):
     rows = corpus_with_a_crowded_row()
     documents = Blocks(frame(DOCS, *rows), "doc_id", "text", block_bytes=9000)
+    no_mail = documents.tally(lambda _: np.zeros(0, np.uint64))
     counted = documents.on_receipt(
-        frame(ROUTE), lambda docs, _: pa.table({"rows": [docs.num_rows]}), "rows long"
+        no_mail, lambda docs, _: pa.table({"rows": [docs.num_rows]}), "rows long"
     )
     sizes = [size for (size,) in rows_of(counted)]
     assert len(sizes) == documents.count > 10
     assert sum(sizes) == len(rows)
     assert max(sizes) < 2 * len(rows) / documents.count
+
+
+@pytest.mark.parametrize(("count", "fan_out"), [(1, 2), (7, 7), (8, 7), (27, 3), (50, 8), (33, 2)])
+def test_every_parcel_reaches_its_receiver_over_evenly_loaded_stations(count, fan_out):
+    network = Network.spanning(count, fan_out)
+    carrier = Carrier(network, pa.schema({"receiver": pa.int32(), "sender": pa.int32()}))
+    everyone = list(range(count))
+    held = {n: pa.table({"receiver": everyone[::-1], "sender": [n] * count}) for n in everyone}
+    for hop in range(network.hops):
+        arriving = defaultdict(list)
+        for station, parcels in held.items():
+            bundles = carrier.bundled(parcels, station, hop)
+            assert bundles.num_rows <= fan_out and parcels.num_rows <= 2 * count
+            for bundle in bundles.to_pylist():
+                arriving[bundle["station"]].append(bundle)
+        held = {n: carrier.opened(pa.Table.from_pylist(own)) for n, own in arriving.items()}
+    assert {n: own.sort_by("sender").to_pydict() for n, own in held.items()} == {
+        n: {"receiver": [n] * count, "sender": everyone} for n in everyone
+    }
+
+
+@pytest.mark.parametrize("fan_out", [3, 512])
+def test_a_tally_is_the_same_over_any_number_of_hops(frame, as_at_scale, fan_out):
+    def hashes_of(docs: pa.Table) -> np.ndarray:
+        return mix((docs["id"].to_numpy() ** 2 % 60).astype(np.uint64))
+
+    def report(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table({"id": docs["id"], "total": totals(hashes_of(docs), answers, count)})
+
+    docs = frame(DOCS, *[(n, "text") for n in range(300)])
+    documents = Blocks(docs, "doc_id", "text", block_bytes=1000, fan_out=fan_out)
+    count, expected = documents.count, Counter(n * n % 60 for n in range(300))
+    found = documents.on_receipt(documents.tally(hashes_of), report, "id long, total int")
+    assert count > 9 and rows_of(found) == [(n, expected[n * n % 60]) for n in range(300)]

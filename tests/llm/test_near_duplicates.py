@@ -58,7 +58,12 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
 
 @pytest.mark.parametrize(
     "width, threshold, layout",
-    [(3, "0.9", {}), (3, "0.9", {"block_bytes": 9000, "tile_shingles": 900}), (5, "0.8", {})],
+    [
+        (3, "0.9", {}),
+        (3, "0.9", {"block_bytes": 9000, "tile_shingles": 900}),
+        (3, "0.9", {"block_bytes": 4000, "fan_out": 3}),
+        (5, "0.8", {}),
+    ],
 )
 def test_groups_are_those_of_all_pairs(frame, as_at_scale, width, threshold, layout):
     rows = corpus_with_repeats() + [(1000, "Two words"), (1001, "two\tWORDS"), (1002, "two")]

@@ -16,7 +16,7 @@ from tarn.llm.suffix_dedup import remove_repeated_bytes
 from tests.helpers import in_order, rows_of
 from tests.llm.samples import DOCS, corpus_with_a_crowded_row, corpus_with_repeats, words_of
 
-LAYOUTS = [{}, {"block_bytes": 9000, "crowd": 3}]
+LAYOUTS = [{}, {"block_bytes": 9000, "crowd": 3}, {"block_bytes": 4000, "fan_out": 3}]
 STRINGS = st.lists(st.lists(st.integers(0, 2), max_size=9), min_size=1, max_size=5)
 
 
