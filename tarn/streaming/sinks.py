@@ -10,18 +10,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.columns import any_of
 from tarn.functions.times import day_of, epoch_micros
 from tarn.operators.latest import last_per_key
+from tarn.plans.pruning import MOST_RANGES, may_be_among, tight_ranges, within
 from tarn.plans.workspace import checkpoint
 from tarn.sources.versions import VERSION, AppendTable
 
 FAN_IN = 8
 _DAY, _AT = "day", "at_micros"
-_MOST_SPANS, _MOST_LISTED_KEYS = 64, 1024
 
 
 @dataclass(frozen=True)
@@ -58,13 +57,16 @@ class InsertOnce:
         return AppendTable(spark, self.root).read().drop(_DAY)
 
     def keys_around(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The keys stored ahead of a batch, from the rows' first to their last time of each day."""
+        """The keys stored ahead of a batch at the times of the rows, and at some between them."""
         at = epoch_micros(self.time)
-        spans = rows.groupBy(day_of(self.time)).agg(F.min(at), F.max(at)).collect()
+        days = rows.groupBy(day_of(self.time)).agg(F.min(at), F.max(at)).collect()
+        spans = [day[1:] for day in days]
+        # Finer ranges cost two more passes over the rows, and pay only in sorted summaries.
+        if batch >= self.fan_in or len(spans) > MOST_RANGES:
+            spans = tight_ranges(rows, at)
         known = self._keys_in(rows.sparkSession, covering(0, batch, self.fan_in))
-        if len(spans) <= _MOST_SPANS:
-            known = known.where(any_of(F.col(_AT).between(*span[1:]) for span in spans))
-        return known.where(F.col(_DAY).isin([span[0] for span in spans])).select(*self.keys)
+        is_near = F.col(_DAY).isin([day[0] for day in days]) & within(F.col(_AT), spans)
+        return known.where(is_near).select(*self.keys)
 
     def _keys_of(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.keys, epoch_micros(self.time).alias(_AT), _DAY)
@@ -113,7 +115,7 @@ class Upserts:
         versions = table.read(covering(0, batch + 1, self.fan_in), with_version=True)
         if only is not None:
             if batch + 1 >= self.fan_in and self.keys[0] in only.columns:
-                versions = versions.where(_may_be_among(only, self.keys[0]))
+                versions = versions.where(may_be_among(only, self.keys[0]))
             versions = versions.join(only.distinct(), only.columns, "semi").select(versions.columns)
         return self._latest(versions)
 
@@ -121,15 +123,6 @@ class Upserts:
         return last_per_key(versions, self.keys, [VERSION]).drop(VERSION)
 
 
-def _may_be_among(rows: DataFrame, name: str) -> Column:
-    """A condition that a scan can use: the rows' values of a column or, if many, their range."""
-    key = F.col(name)
-    listed = [row[0] for row in rows.select(key).distinct().take(_MOST_LISTED_KEYS + 1)]
-    if len(listed) <= _MOST_LISTED_KEYS:
-        return key.isin(listed) | key.isNull()
-    return key.between(*rows.agg(F.min(key), F.max(key)).first()) | key.isNull()
-
-
 def _span(batch: int, fan_in: int) -> int:
     """How many batches this one stands for, itself included."""
     span = 1
