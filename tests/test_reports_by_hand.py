@@ -1,12 +1,13 @@
 """Reports on a few made-up rows, with every answer worked out by hand."""
 
 import json
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tarn.health import blocks, heartbeats
-from tarn.history import tasks
+from tarn.history import applications, tasks
 from tarn.trades.candles import candles
 from tarn.usage import load
 from tarn.warehouse.reports import site_sections
@@ -160,3 +161,62 @@ def test_site_sections(frame):
         ("a.example.org", None, 1, 1, 1, 0, 0),
         ("a.example.org", "en", 3, 2, 2, 1, 1),
     ]
+
+
+def test_jobs_take_their_first_start_and_end(frame):
+    def start(job: int | None, millis: int, stages: list[int] | None) -> str:
+        fields = {"Job ID": job, "Submission Time": millis, "Stage IDs": stages}
+        return json.dumps({"Event": "SparkListenerJobStart", **fields})
+
+    def end(job: int, millis: int | None, result: str | None) -> str:
+        fields = {"Job ID": job, "Completion Time": millis, "Job Result": {"Result": result}}
+        return json.dumps({"Event": "SparkListenerJobEnd", **fields})
+
+    def second(number: int) -> datetime:
+        return datetime(1970, 1, 1, second=number)
+
+    lines = frame(
+        "event_log_lines",
+        ("a", 2, 1, start(0, 9000, [1])),
+        ("a", 1, 7, start(0, 1000, [1, 2, 2])),
+        ("a", 1, 8, end(0, 2000, "JobSucceeded")[:-1]),
+        ("a", 1, 9, end(0, 4000, "JobFailed")),
+        ("a", 2, 2, end(0, 3000, "JobSucceeded")),
+        ("a", 2, 3, end(1, 5000, "JobSucceeded")),
+        ("a", 2, 4, start(1, 7000, [])),
+        ("a", 2, 5, start(2, 8000, None)),
+        ("a", 2, 6, end(2, None, None)),
+        ("a", 2, 7, end(3, 9000, "JobSucceeded")),
+        ("a", 2, 8, start(None, 9000, [4])),
+        ("b", 1, 1, start(0, 2000, [0])),
+    )
+    assert rows_of(applications.jobs(lines)) == [
+        ("a", 0, second(1), second(4), 3000, "JobFailed", 3),
+        ("a", 1, second(7), second(5), -2000, "JobSucceeded", 0),
+        ("a", 2, second(8), None, None, None, None),
+        ("b", 0, second(2), None, None, "Unfinished", 1),
+    ]
+
+
+def test_stage_attempts_interpolate_quartiles_over_each_tasks_first_end(frame):
+    def task(number, attempt, millis, failed=False, moved=None) -> str:
+        info = {"Task ID": number, "Launch Time": 0, "Finish Time": millis, "Failed": failed}
+        metrics = moved and {
+            "Shuffle Read Metrics": {"Remote Bytes Read": moved},
+            "Shuffle Write Metrics": {"Shuffle Bytes Written": 10 * moved},
+            "Disk Bytes Spilled": 100 * moved,
+        }
+        fields = {"Stage Attempt ID": attempt, "Task Info": info, "Task Metrics": metrics}
+        return json.dumps({"Event": "SparkListenerTaskEnd", "Stage ID": 4, **fields})
+
+    events = [
+        *[task(1, 0, 10, moved=1), task(2, 0, 20, moved=2), task(3, 0, 20), task(4, 0, 100, True)],
+        *[task(5, 0, None), task(1, 0, 999, True, 7), task(None, 0, 999), task(6, None, 999)],
+        *[task(7, 1, 0), task(8, 1, 0), task(9, 1, 6), task(10, 2, None, True)],
+    ]
+    lines = frame("event_log_lines", *[("a", 1, n, line) for n, line in enumerate(events)])
+    assert rows_of(tasks.stage_attempts(lines)) == [
+        ("a", 4, 0, 5, 1, 17.5, 20.0, 40.0, 100, 5.0, 3, 30, 300),
+        ("a", 4, 1, 3, 0, 0.0, 0.0, 3.0, 6, None, 0, 0, 0),
+        ("a", 4, 2, 1, 1, None, None, None, None, None, 0, 0, 0),
+    ]
