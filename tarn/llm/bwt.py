@@ -17,21 +17,35 @@ def terminated(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort by ever longer prefixes, packing as many ranks into each key as 63 bits hold."""
-    ends = np.flatnonzero(text == 0)
+    """Sort by ever longer prefixes, packing as many ranks into each key as it has room for.
+
+    A rank is the first place of the suffixes that are still tied, so those that stand alone keep
+    theirs and are not sorted again (after Larsson and Sadakane). A key ends in its suffix's start,
+    since sorting numbers is several times faster than finding their order.
+    """
+    ends, start_bits = np.flatnonzero(text == 0), len(text).bit_length()
     ranks, length = text + len(ends), 1
     ranks[ends] = np.arange(len(ends))
-    while True:
+    order, places, tied = (np.arange(len(text)) for _ in range(3))
+    while len(tied):
         bits = max(int(ranks.max()).bit_length(), 1)
-        keys = ranks.copy()
-        for ahead in range(length, length * (63 // bits), length):
+        has_room = 2 * bits + start_bits <= 63
+        reach = length * ((63 - start_bits * has_room) // bits)
+        keys = ranks.take(tied)
+        for ahead in range(length, reach, length):
             keys <<= bits
-            keys[:-ahead] |= ranks[ahead:]
-        order, length = np.argsort(keys), length * (63 // bits)
-        opens = changes(keys[order])
-        if opens.all():
-            return order
-        ranks[order] = np.cumsum(opens) - 1
+            keys |= ranks[min(ahead, len(text) - 1) :].take(tied, mode="clip")
+        if has_room:
+            keys = np.sort(keys << start_bits | tied)
+            keys, tied = keys >> start_bits, keys & (1 << start_bits) - 1
+        else:
+            by_key = np.argsort(keys)
+            keys, tied = keys[by_key], tied[by_key]
+        opens = changes(keys)
+        order[places], ranks[tied] = tied, np.maximum.accumulate(places * opens)
+        still_tied = np.flatnonzero(~_is_alone(opens))
+        places, tied, length = places.take(still_tied), tied.take(still_tied), reach
+    return order
 
 
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +80,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     for _ in range(1, depth):
         if opens.all():
             break
-        is_alone = opens & np.append(opens[1:], True)
+        is_alone = _is_alone(opens)
         # A settled row gets the initial of a terminator, so that dealing sets it aside.
         initials[rows.compress(is_alone)] = 0
         places, interval = places.compress(~is_alone), np.cumsum(opens, dtype=np.int32)
@@ -77,3 +91,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
         opens = changes(before.take(dealt)) | changes(interval.take(dealt))
         common[places] += ~opens
     return merged, common
+
+
+def _is_alone(opens: np.ndarray) -> np.ndarray:
+    return opens & np.append(opens[1:], True)

@@ -78,6 +78,13 @@ def test_whole_characters_are_spared_on_request(frame):
     assert rows_of(whole, "remaining", "spans") == [("éè".encode(), [(2, 6)])]
 
 
+@given(STRINGS, st.sampled_from([1, 2**29]))
+def test_suffixes_are_sorted_over_small_and_large_alphabets(strings, spacing):
+    text = text_of([[symbol * spacing for symbol in string] for string in strings])
+    symbols = [(symbol, 0 if symbol else at) for at, symbol in enumerate(text.tolist())]
+    assert bwt.suffix_array(text).tolist() == sorted(range(len(text)), key=lambda at: symbols[at:])
+
+
 @given(st.lists(STRINGS, min_size=1, max_size=3), st.integers(1, 12))
 def test_merged_transforms_have_the_order_and_prefixes_of_sorted_suffixes(shards, depth):
     transforms, suffixes = [], []
