@@ -1,14 +1,23 @@
-"""Accept a column either as an expression or by name."""
+"""Columns by name, conditions on them, and columns of any type as text or as input to a hash."""
 
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
+from types import UnionType
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 ColumnOrName = Column | str
 
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -25,3 +34,30 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def holds(condition: Column) -> Column:
     """The condition, with unknown read as false, so that it can be negated safely."""
     return F.coalesce(condition, F.lit(False))
+
+
+def field_column(field: StructField) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col("`" + field.name.replace("`", "``") + "`")
+
+
+def exact_text(nested: Column) -> Column:
+    """JSON that tells any two values apart. Spark's default cuts times to milliseconds."""
+    return F.to_json(nested, _LOSSLESS_JSON)
+
+
+def has_type(outer: DataType, sought: type | UnionType) -> bool:
+    """Whether a type is one of those sought, or holds one at any depth."""
+    if isinstance(outer, sought):
+        return True
+    if isinstance(outer, StructType):
+        return any(has_type(field.dataType, sought) for field in outer)
+    if isinstance(outer, MapType):
+        return has_type(outer.keyType, sought) or has_type(outer.valueType, sought)
+    return isinstance(outer, ArrayType) and has_type(outer.elementType, sought)
+
+
+def hashable(field: StructField) -> Column:
+    """The column itself, or its text if it holds a map or variant, which Spark will not hash."""
+    value = field_column(field)
+    return exact_text(value) if has_type(field.dataType, MapType | VariantType) else value

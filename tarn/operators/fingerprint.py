@@ -6,15 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
+from tarn.functions.columns import exact_text, field_column
 from tarn.functions.numbers import sum_or_zero, wide
 
-_LOSSLESS_JSON = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 class Fingerprint(NamedTuple):
     row_count: int
@@ -33,7 +27,7 @@ def fingerprint(rows: DataFrame) -> Fingerprint:
 
 def _hashed_parts(field: StructField) -> tuple[Column, Column]:
     """Spark's hashes skip nulls, at any depth, so their places are spelt out."""
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = field_column(field)
     if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return value.isNull(), F.to_json(value, _LOSSLESS_JSON)
+        return value.isNull(), exact_text(value)
     return value.isNull(), value

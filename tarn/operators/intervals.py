@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.columns import exact_text
 from tarn.functions.numbers import floor_div, or_zero, wide
 from tarn.functions.times import epoch_micros, micros
 from tarn.operators.dominance import SLAB_ROWS, count_below
@@ -221,7 +222,7 @@ def _unfinished_milliseconds(spans: DataFrame, keys: Sequence[str], slab_rows: i
 
     def entry(way: str, applies: Column, x: Column, y: Column, z: Column, sign: int = 0) -> Column:
         """A point or, with a sign, a corner."""
-        group = F.to_json(F.struct(F.lit(way).alias("_way"), *keys))
+        group = exact_text(F.struct(F.lit(way).alias("_way"), *keys))
         numbers = {"x": x, "y": y, "z": z, "weight": F.lit(int(not sign)), "sign": F.lit(sign)}
         fields = [value.cast("long").alias(name) for name, value in numbers.items()]
         return F.when(applies, F.struct(group.alias("group"), *fields))

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.columns import hashable
 from tarn.operators.ordered import nearest, scan
 from tarn.plans.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
 from tarn.plans.workspace import checkpoint, written_down
@@ -51,7 +52,7 @@ def lookup(
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates exact copies. It is the same when a task is run again.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(hashable, facts.schema)), salts)
     copies = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return with_salt(facts, dealt).join(copies, [*on, "_salt"], how).drop("_salt")
 

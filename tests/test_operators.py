@@ -122,6 +122,16 @@ def test_salted_lookup_copes_with_keys_of_another_width_and_with_no_facts(spark,
     assert joins.lookup(facts.where("id < 0"), dimension, ["key"]).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "detail", ["map('n', id)", "parse_json(string(id))", "array(struct(map('n', id)))"]
+)
+def test_salted_lookup_spreads_facts_that_differ_only_in_maps_or_variants(spark, frame, detail):
+    facts = spark.range(0, 4_000, 1, 1).select(F.lit(7).alias("key"), F.expr(detail).alias("more"))
+    joined = joins.lookup(facts, frame("key int, label string", (7, "seven")), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000 and max(sizes) < 1_600
+
+
 def test_lookup_broadcasts_only_what_it_has_found_small(spark):
     facts = spark.range(50_000).withColumn("key", F.col("id") % 3)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
@@ -139,6 +149,13 @@ def test_as_of_join_includes_its_own_instant_and_the_edge_of_the_tolerance(frame
     assert [v for _, v in rows_of(joined, "id", "v")] == [None, 7, 7, None, None, None]
 
 
+def test_spans_of_keys_a_microsecond_apart_do_not_overlap(frame):
+    rows = [(at(0, n), n, at(0, 900), at(1, 100)) for n in range(3)]
+    spans = frame("key timestamp_ntz, id long, opened timestamp_ntz, closed timestamp_ntz", *rows)
+    found = intervals.overlaps_of_marked(spans, ["key"], "id", "opened", "closed", F.lit(True))
+    assert rows_of(found, "overlapping", "overlap_ms") == [(0, 0)] * 3
+
+
 def test_range_join_finds_each_pair_once_for_intervals_of_any_length(frame):
     rng = random.Random(3)
     points = [(rng.choice("ab"), rng.randrange(-50, 400)) for _ in range(150)]
