@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tarn.functions.columns import exact_text
 from tarn.operators.joins import lookup
 from tarn.operators.ordered import BLOCK, in_blocks
 from tarn.plans.workspace import checkpoint
@@ -105,7 +106,8 @@ def aggregate_mergeable(
         return pa.array(list(map(aggregate.finish, merged)), to_arrow_type(returns))
 
     group = F.struct(*keys)
-    source = rows.select(group.alias("group"), F.to_json(group).alias("label"), *inputs)
+    numbered = [F.col(given).alias(f"input_{number}") for number, given in enumerate(inputs)]
+    source = rows.select(group.alias("group"), exact_text(group).alias("label"), *numbered)
     return (
         source.mapInArrow(start, StructType([source.schema["group"]]).add("state", "binary"))
         .withColumn("lane", F.spark_partition_id() % _MERGING_LANES)

@@ -1,5 +1,6 @@
 """Run a user's mapper, combiner and reducer, as MapReduce would, with a secondary sort."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -9,7 +10,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType
+
+from tarn.functions.columns import has_type
 
 BUFFER_ROWS = 2**15
 _VALUE = "_value"
@@ -38,7 +41,9 @@ class MapReduce:
 
 
 def map_reduce(rows: DataFrame, job: MapReduce, buffer_rows: int = BUFFER_ROWS) -> DataFrame:
-    """The columns of the key, followed by those that the reducer yields. Null is a key too.
+    """The columns of the key, followed by those that the reducer yields.
+
+    Keys are equal where ``GROUP BY`` has them so: null is one key, and so is NaN.
 
     Spark sorts the pairs, on disk if need be, and they stream through the reducer, so a task
     holds at most ``buffer_rows`` of them however many a key has. One task does read all that the
@@ -48,6 +53,7 @@ def map_reduce(rows: DataFrame, job: MapReduce, buffer_rows: int = BUFFER_ROWS)
     sorted_by = StructType([*key, *(StructType.fromDDL(job.order) if job.order else [])])
     shuffled = StructType([*sorted_by]).add(_VALUE, "binary")
     result = StructType([*key, *returns])
+    width, may_hold_nan = len(key), has_type(key, FloatType | DoubleType)
 
     def map_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = chain.from_iterable(starmap(job.mapper, _tuples(batches)))
@@ -56,9 +62,11 @@ def map_reduce(rows: DataFrame, job: MapReduce, buffer_rows: int = BUFFER_ROWS)
         packed = ((*own, *order, pickle.dumps(value)) for own, order, value in pairs)
         return _batches(packed, shuffled, buffer_rows)
 
+    def key_of(pair: tuple) -> tuple:
+        return _with_one_nan(pair[:width]) if may_hold_nan else pair[:width]
+
     def reduced(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        width = len(key)
-        for own, group in groupby(pairs, lambda pair: pair[:width]):
+        for own, group in groupby(pairs, key_of):
             values = ((pair[width:-1], pickle.loads(pair[-1])) for pair in group)
             yield from ((*own, *row) for row in job.reducer(own, values))
 
@@ -84,6 +92,15 @@ def _combined(pairs: Iterable[Pair], combiner: Callable, most: int) -> Iterator[
     yield from ((*place, value) for place, value in held.items())
 
 
+def _with_one_nan(value: Any) -> Any:
+    """Containers with NaNs are equal only if these are the very same object."""
+    if isinstance(value, dict):
+        return {name: _with_one_nan(own) for name, own in value.items()}
+    if isinstance(value, list | tuple):
+        return type(value)(map(_with_one_nan, value))
+    return math.nan if isinstance(value, float) and math.isnan(value) else value
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -44,6 +44,20 @@ def test_posting_lists_equal_a_dictionary(frame, as_at_scale, combiner, buffer_r
     assert rows_of(map_reduce(frame("page int, text string", *pages), job, buffer_rows)) == expected
 
 
+@pytest.mark.parametrize("combiner", [None, add])
+def test_keys_are_equal_where_they_are_in_sql(frame, as_at_scale, combiner):
+    def mapper(x):
+        yield (x, (x, 1.0)), (), 1
+
+    def reducer(key, counts):
+        yield (sum(count for _, count in counts),)
+
+    values = [float("nan")] * 4 + [0.0, -0.0, 0.0] + [None] * 2 + [1.0]
+    job = MapReduce(mapper, reducer, "x double, xs array<float>", "n long", combiner=combiner)
+    counted = map_reduce(frame("x double", *zip(values)), job)
+    assert rows_of(counted, "n") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_huge_key_streams_through_its_reducer_in_order(spark):
     def reducer(key, values):
         tracemalloc.start()
@@ -95,3 +109,18 @@ def test_equal_values_have_a_spread_of_exactly_zero(frame, as_at_scale):
     spreads = aggregate_mergeable(table, ["key"], ["x", "w"], spread, "of", 7)
     found = rows_of(spreads, "key", "of.rows", "of.mean", "of.deviation")
     assert found == [(None, 199, 1 / 3, 0.0), ("a", 199, 1 / 3, 0.0)]
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
+def test_groups_a_microsecond_apart_stay_apart(frame, kind):
+    rows = [(at(0, n % 3), float(n % 3), 1.0) for n in range(12)]
+    table = frame(f"key {kind}, x double, w double", *rows).coalesce(1)
+    means = aggregate_mergeable(table, ["key"], ["x", "w"], examples.weighted_mean(), "mean")
+    assert rows_of(means, "mean") == [(0.0,), (1.0,), (2.0,)]
+
+
+def test_the_inputs_of_an_aggregate_may_have_any_name(frame):
+    table = frame("state int, label double, group double", (1, 1.0, 1.0), (1, 5.0, 3.0))
+    inputs = ["label", "group"]
+    means = aggregate_mergeable(table, ["state"], inputs, examples.weighted_mean(), "mean")
+    assert rows_of(means) == [(1, 4.0)]
