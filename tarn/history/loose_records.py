@@ -99,7 +99,7 @@ def frequencies(scalars: DataFrame, keys: Sequence[str]) -> DataFrame:
         "member",
         json_type(value).alias("json_type"),
         scalar_text(value).alias("value_text"),
-    ).agg(F.count("*").alias("occurrences"), F.count_distinct(*keys).alias("records"))
+    ).agg(F.count("*").alias("occurrences"), F.count_distinct(F.struct(*keys)).alias("records"))
 
 
 def answer(records: DataFrame, requests: Mapping[str, Request]) -> DataFrame:

@@ -78,6 +78,14 @@ def test_mixed_types_at_any_depth(frame, folder, as_at_scale):
     assert rows_of(loose_records.answer(records, narrow)) == plain_answer(lines, narrow)
 
 
+def test_a_record_with_a_null_in_its_key_is_counted(frame, folder):
+    rows = (None, 1, '{"a": [2, 2]}'), ("f", 1, '{"a": 2}')
+    lines = frame("file string, no int, line string", *rows)
+    records = loose_records.store_records(lines, ["file", "no"], folder)
+    found = loose_records.answer(records, {"twos": Request(["a"])})
+    assert rows_of(found) == [("twos", "a", "number", "2", 3, 2)]
+
+
 def test_the_standing_requests_on_the_rough_event_logs(spark, rough_dir):
     lines = rows_of(read_table(spark, rough_dir, "event_log_lines"))
     expected = plain_answer(lines, queries.EVENT_REQUESTS)
