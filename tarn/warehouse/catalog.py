@@ -3,14 +3,13 @@
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.columns import any_of
 from tarn.functions.numbers import BLOCK_BYTES
 from tarn.plans.sizing import estimated_bytes, gather_for_folders, split_bytes
-from tarn.plans.workspace import new_folder, unique_name
+from tarn.plans.workspace import checkpoint, new_folder, unique_name
 
 # The greatest power of two within spark.sql.sources.bucketing.maxBuckets.
 _MAX_BUCKETS = 2**16
@@ -121,11 +120,8 @@ def read_bucketed(spark: SparkSession, table: str) -> DataFrame:
 
 def route(rows: DataFrame, database: str, routes: Mapping[str, Column]) -> dict[str, DataFrame]:
     """Fill one table per route with the rows that meet its condition, reading the source once."""
-    wanted = rows.where(any_of(routes.values())).persist(StorageLevel.DISK_ONLY)
-    try:
-        return {
-            name: save_table(wanted.where(condition), identifier(database, name))
-            for name, condition in routes.items()
-        }
-    finally:
-        wanted.unpersist()
+    wanted = checkpoint(rows.where(any_of(routes.values())))
+    return {
+        name: save_table(wanted.where(condition), identifier(database, name))
+        for name, condition in routes.items()
+    }
