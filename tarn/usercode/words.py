@@ -1,30 +1,70 @@
 """The classic map and reduce jobs on texts: an inverted index and word counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.plans.sizing import measured_bytes, spread, task_count
+
 _WORD = r"[\p{L}\p{N}]+"
+_TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def inverted_index(documents: DataFrame) -> DataFrame:
     """How often each lower-cased run of letters and numbers occurs in each document.
 
-    The texts are shuffled by document, not their counted words, which take thrice the space.
+    A text is counted within its own row, so a task holds the words of one text at a time.
+    Rows that share a ``doc_id`` are one document, and only their counts are shuffled and added
+    up. To find them, the call itself reads the ids.
     """
-    words = F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0))
-    return (
-        documents.repartition("doc_id")
-        .select("doc_id", words.alias("word"))
-        .groupBy(F.lower("word").alias("word"), "doc_id")
-        .count()
+    texts = documents.select("doc_id", "text")
+    ids = texts.groupBy(F.col("doc_id").alias("shared_id")).count()
+    shared = ids.where(F.col("count") > 1).select("shared_id")
+    if shared.isEmpty():
+        return _counted_by_row(spread(texts))
+    is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    whole, parts = (texts.join(shared, is_shared, how) for how in ("left_anti", "left_semi"))
+    tasks = max(task_count(parts), measured_bytes(parts) // _TEXT_BYTES_PER_TASK)
+    added_up = (
+        _counted_by_row(parts)
+        .repartition(tasks, "word", "doc_id")
+        .groupBy("word", "doc_id")
+        .agg(F.sum("count").alias("count"))
     )
+    return _counted_by_row(whole).unionByName(added_up)
 
 
 def word_counts(index: DataFrame) -> DataFrame:
-    """Per word: its occurrences, its documents, and the first document that has it most often."""
+    """Per word: its occurrences, its documents, and the first document that has it most often.
+
+    Spark sorts its input to find the least of a struct. The documents that have a word equally
+    often are therefore folded into one row first, which takes no sort. A null id comes first.
+    """
+    ties = index.groupBy("word", "count").agg(
+        F.count("*").alias("documents"),
+        F.when(F.count("doc_id") == F.count("*"), F.min("doc_id")).alias("doc_id"),
+    )
     top = F.min(F.struct((-F.col("count")).alias("rarity"), "doc_id"))
-    return index.groupBy("word").agg(
-        F.sum("count").alias("occurrences"),
-        F.count("*").alias("doc_count"),
+    return ties.groupBy("word").agg(
+        F.sum(F.col("count") * F.col("documents")).alias("occurrences"),
+        F.sum("documents").alias("doc_count"),
         top["doc_id"].alias("top_doc_id"),
     )
+
+
+def _counted_by_row(texts: DataFrame) -> DataFrame:
+    """Sort each text's words, and measure the runs of equal ones."""
+
+    def end_of_run(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("words", place + 1)), place + 1)
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get("ends", number - 1), F.lit(0))
+        return F.struct(F.get("words", end - 1).alias("word"), length.cast("long").alias("count"))
+
+    words = F.transform(F.regexp_extract_all("text", F.lit(_WORD), 0), F.lower)
+    return (
+        texts.select("doc_id", F.sort_array(words).alias("words"))
+        .withColumn("ends", F.array_compact(F.transform("words", end_of_run)))
+        .select("doc_id", F.inline(F.transform("ends", run)))
+        .select("word", "doc_id", "count")
+    )

@@ -1,12 +1,14 @@
 """Functions and programs that a user brings."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tarn.usercode import examples, functions, notebooks, programs, words
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -85,3 +87,41 @@ def test_words_are_runs_of_letters_and_numbers_in_any_script(frame):
         ("οδος", 1, 1, 1),
         ("市場²", 1, 1, 1),
     ]
+
+
+def gathering_steps(table) -> list[str]:
+    """The steps of a plan that hold or move many rows, from the input upwards."""
+    return re.findall(r"^\(\d+\) (\w*Aggregate|Sort|Window|Exchange)\b", plan_of(table), re.M)
+
+
+def test_the_index_gathers_no_words_across_documents(frame, as_at_scale):
+    texts = [(1, "b a B c b"), (2, "a"), (3, ""), (4, "?!"), (5, None)]
+    index = words.inverted_index(frame("doc_id long, text string", *texts))
+    assert gathering_steps(index) == []
+    assert rows_of(index) == [("a", 1, 1), ("a", 2, 1), ("b", 1, 3), ("c", 1, 1)]
+
+
+def test_word_counts_fold_the_index_before_they_sort(frame, as_at_scale):
+    entries = [("a", 9, 2), ("a", 7, 2), ("a", 1, 1), ("a", 2, 1), ("b", 3, 1), ("b", 8, 5)]
+    counts = words.word_counts(frame("word string, doc_id long, count long", *entries))
+    assert gathering_steps(counts)[:3] == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert rows_of(counts) == [("a", 6, 4, 7), ("b", 6, 2, 8)]
+
+
+def test_rows_that_share_an_id_are_one_document(frame, as_at_scale):
+    texts = [(1, "a b"), (1, "a b"), (1, None), (2, "a a a c c"), (None, "c"), (None, "C d")]
+    index = words.inverted_index(frame("doc_id long, text string", *texts))
+    assert rows_of(index) == [
+        ("a", 1, 2),
+        ("a", 2, 3),
+        ("b", 1, 2),
+        ("c", None, 2),
+        ("c", 2, 2),
+        ("d", None, 1),
+    ]
+    assert rows_of(words.word_counts(index)) == [
+        ("a", 5, 2, 2),
+        ("b", 2, 1, 1),
+        ("c", 4, 2, None),
+        ("d", 1, 1, None),
+    ]
