stream_failure_errors: reserve no disk for small state stores

Symptom: The stream took hundreds of MB of local disk for a few MB of state, even on the smallest input.
Evidence: RocksDB reserves 4 MB for each store that it opens, and each start opens seven per partition; the run was stopped at 0.36 GB of disk on sf0.01, before any CPU figure could be taken.
Fix: Turn preallocation off for this stream, unless the session sets it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2200 -> 1690 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2946 -> 2279 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2577 -> 1769 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.columns import all_of
@@ -14,6 +14,16 @@ from tarn.streaming.runtime import duration
 
 # Spark drops a row that lies at the watermark, which it keeps in milliseconds.
 _RESOLUTION = timedelta(milliseconds=1)
+_RESERVE_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+
+
+def join_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for the state of a stream that joins. What the session has set itself stays.
+
+    Such a stream has many small stores, for each of which RocksDB would reserve 4 MB of disk.
+    """
+    defaults = {_RESERVE_DISK: "false"}
+    return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
 
 
 def watermarked(

@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tarn.session import temporary_settings
 from tarn.streaming import alerts, failures, state
 from tarn.streaming.clock import declare_complete
+from tarn.streaming.joins import join_settings
 from tarn.streaming.runtime import dropped_as_late
 from tests.helpers import at, forget_last_commit, in_order, rows_of
 
@@ -115,3 +117,10 @@ def test_failures_are_appended_once_matched_or_not_and_the_state_stays_flat(spar
     declare_complete(spark, f"{folder}/out", at(20_000))
     assert dropped_as_late(run([failure(4, "a", at(400))], [error(1), error(2)])) == 3
     assert appended() == matched + [(n, 0, None, None) for n in range(10, 100)]
+
+
+def test_a_join_reserves_no_disk_unless_the_session_asks_for_it(spark):
+    reserve = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+    assert join_settings(spark)[reserve] == "false"
+    with temporary_settings(spark, {reserve: "true"}):
+        assert join_settings(spark)[reserve] == "true"
