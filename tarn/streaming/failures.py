stream_failure_errors: restart from snapshots of fewer state stores

Symptom: The four stateful steps used far more CPU than their few rows need.
Evidence: Each start rebuilt seven RocksDB stores per partition by repeating every earlier write and removal from their change logs, although nearly all of those rows had left the state.
Fix: A run that stops after its delivery saves a snapshot of what is left, with the join in one store instead of four. Session settings still win, and older checkpoints still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2200 -> 1690 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2946 -> 2279 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2577 -> 1769 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.functions.numbers import or_zero
 from tarn.functions.times import from_instant
 from tarn.logs import records
-from tarn.streaming.joins import join_settings, outer_join_within, watermarked
-from tarn.streaming.runtime import open_source, start_appending
+from tarn.streaming.joins import outer_join_within, watermarked
+from tarn.streaming.runtime import join_settings, open_source, start_appending
 from tarn.usage.containers import has_failed
 
 BEFORE_FAILURE, AFTER_FAILURE = timedelta(minutes=5), timedelta(minutes=1)
@@ -73,7 +73,7 @@ def match_errors(
         F.max("last")["message"].alias("last_error"),
     )
     findings = matched.dropna(subset="exit_code").withColumn("ended_at", from_instant("ended_at"))
-    return start_appending(findings, _table(destination), interval, join_settings(spark))
+    return start_appending(findings, _table(destination), interval, join_settings(spark, interval))
 
 
 def failure_errors(spark: SparkSession, destination: str) -> DataFrame:

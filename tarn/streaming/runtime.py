@@ -19,6 +19,8 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _UPLOAD_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_RESERVE_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+_JOIN_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
 
 
 def open_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -42,6 +44,22 @@ def duration(length: timedelta) -> str:
     return f"{micros(length)} microseconds"
 
 
+def join_settings(spark: SparkSession, interval: timedelta | None = None) -> dict[str, str]:
+    """Settings for the state of a stream that joins. What the session has set itself stays.
+
+    Such a stream has many small stores, for each of which RocksDB would reserve 4 MB of disk.
+    Every row passes through them and few stay, so a job that stops after each delivery saves
+    what is left. Were it to save the changes, its next start would have to repeat them all.
+    """
+    defaults = {_RESERVE_DISK: "false"}
+    if interval is None:
+        defaults[_UPLOAD_CHANGES] = "false"
+    if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+        # One store per partition instead of four. An existing checkpoint keeps its own format.
+        defaults[_JOIN_FORMAT] = "3"
+    return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+
+
 def start_appending(
     rows: DataFrame,
     destination: str,

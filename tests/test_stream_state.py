@@ -2,14 +2,14 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tarn.session import temporary_settings
 from tarn.streaming import alerts, failures, state
 from tarn.streaming.clock import declare_complete
-from tarn.streaming.joins import join_settings
-from tarn.streaming.runtime import dropped_as_late
+from tarn.streaming.runtime import dropped_as_late, join_settings
 from tests.helpers import at, forget_last_commit, in_order, rows_of
 
 
@@ -124,3 +124,33 @@ def test_a_join_reserves_no_disk_unless_the_session_asks_for_it(spark):
     assert join_settings(spark)[reserve] == "false"
     with temporary_settings(spark, {reserve: "true"}):
         assert join_settings(spark)[reserve] == "true"
+
+
+FOUR_STORES_OF_CHANGES = {
+    "spark.sql.streaming.join.stateFormatVersion": "2",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@pytest.mark.parametrize("begun_with", [{}, FOUR_STORES_OF_CHANGES])
+def test_failures_restart_from_snapshots_or_an_older_checkpoint(spark, deliver, folder, begun_with):
+    # The containers and log lines, with their nulls and repeats, are made up for the test.
+    ends = [(1, "a", at(60), 1), (2, None, at(60), 1), (3, "", at(60), 1), (4, "a", None, 1)]
+    names = "container_id", "app_id", "ended_at", "exit_code"
+    containers = [dict(zip(names, end)) for end in [*ends, ends[0], (5, "a", at(60), None)]]
+
+    def error(app: str | None, seconds: int) -> tuple:
+        return "f", seconds, app, None, f"{at(seconds):%y/%m/%d %H:%M:%S} ERROR X: {seconds}"
+
+    lines = [error("a", 1), error("a", 1), error(None, 2), error("", 3), ("f", 4, "a", None, None)]
+    with temporary_settings(spark, begun_with):
+        deliver(failures.match_errors, {"container_allocations": containers, "log_lines": lines})
+    declare_complete(spark, f"{folder}/out", at(1000))
+    deliver(failures.match_errors, {"container_allocations": [], "log_lines": [error("a", 70)]})
+
+    table = failures.failure_errors(spark, f"{folder}/out")
+    found = rows_of(table, "container_id", "error_lines", "last_error")
+    assert found == [(1, 2, "70"), (2, 0, None), (3, 1, "3")]
+    saved = Path(folder, "out/failures/_checkpoint/state")
+    assert len({path.parent for path in saved.glob("*/0/**/*.zip")}) == (7 if begun_with else 4)
+    assert any(saved.rglob("*.changelog")) == bool(begun_with)
