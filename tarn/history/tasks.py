stage_metrics: rank the tasks of ordinary stages in one shuffle

Symptom: The report shuffled three times as much as it read.
Evidence: To find quartiles, nearly every task crossed three shuffles: by duration (21 MB, read twice), into sorted ranges (20 MB) and by slice (15 MB). Only a huge stage needs that.
Fix: Stages of up to about 65,536 tasks take one shuffle and a window; longer ones still go through the slices. The broadcast list of long stages holds at most four keys per shuffle partition.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 489 -> 356 s, shuffle 1.06 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 1473 -> 1146 s, shuffle 6.50 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 906 -> 411 MB; with hot keys, at 1 GB of input CPU 431 -> 352 s, shuffle 1.06 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.columns import holds
 from tarn.functions.numbers import sum_or_zero
 from tarn.history.events import read_tasks
 from tarn.operators.joins import lookup
+from tarn.operators.ordered import SHORT_SERIES
 from tarn.operators.quantiles import distribution, quantile, value_count
 from tarn.plans.workspace import checkpoint
 
@@ -22,16 +24,13 @@ def timed_tasks(lines: DataFrame, *names: str) -> DataFrame:
     return tasks.select("app_id", F.try_subtract("finished", "launched").alias("duration"), *names)
 
 
-def stage_attempts(lines: DataFrame) -> DataFrame:
+def stage_attempts(lines: DataFrame, short_series: int = SHORT_SERIES) -> DataFrame:
     """Per stage attempt: tasks, failures, exact quartiles of duration, skew and bytes moved."""
     tasks = timed_tasks(lines, "stage_id", "attempt", "failed", *_VOLUMES)
+    counts = {"tasks": F.lit(1), "failed_tasks": holds(F.col("failed")).cast("int")}
+    stored = checkpoint(tasks.dropna(subset=STAGE_ATTEMPT)).withColumns(counts)
     durations = distribution(
-        tasks.dropna(subset=STAGE_ATTEMPT),
-        STAGE_ATTEMPT,
-        "duration",
-        F.count("*").alias("tasks"),
-        F.count_if("failed").alias("failed_tasks"),
-        *[F.sum(name).alias(name) for name in _VOLUMES],
+        stored, STAGE_ATTEMPT, "duration", *counts, *_VOLUMES, short_series=short_series
     )
     median = quantile("duration", 0.5)
     return durations.groupBy(*STAGE_ATTEMPT).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.columns import ColumnOrName, all_of, column
 from tarn.functions.numbers import or_zero
-from tarn.plans.sizing import task_count
+from tarn.plans.sizing import shuffle_partitions, task_count
 from tarn.plans.workspace import checkpoint
 
 SLICE, BLOCK = "_slice", "_block"
@@ -21,6 +21,7 @@ SHORT_SERIES = 2**16
 _PLACE = "_place"
 # monotonically_increasing_id keeps the partition above this bit and the row below it.
 _ROW_BITS = 33
+_DRAWS_PER_SERIES, _LONG_KEYS_PER_TASK = 256, 4
 
 
 @dataclass(frozen=True)
@@ -166,6 +167,28 @@ def ready_to_scan(
     return stored if scanner is scan else stored.repartition(task_count(stored), *keys), scanner
 
 
+def split_by_length(
+    stored: DataFrame, keys: Sequence[str], most_rows: int = SHORT_SERIES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a plain window can take, and those of keys with over about ``most_rows``.
+
+    Lengths are estimated, like the boundaries of slices, but every key is whole in one of the two.
+    Only the few longest keys per shuffle partition are set apart, which bounds what is broadcast.
+    Any key after those is a fraction of a partition.
+    """
+    key, share = F.struct(*keys), min(1.0, _DRAWS_PER_SERIES / most_rows)
+    longest = (
+        stored.sample(share, seed=0)
+        .groupBy(key.alias("_long"))
+        .count()
+        .where(F.col("count") > share * most_rows)
+        .orderBy(F.desc("count"))
+        .limit(_LONG_KEYS_PER_TASK * shuffle_partitions(stored.sparkSession))
+    )
+    listed, is_long = F.broadcast(checkpoint(longest).select("_long")), key == F.col("_long")
+    return stored.join(listed, is_long, "anti"), stored.join(listed, is_long, "semi")
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The result stays sorted, also across partitions."""
     placed = checkpoint(in_slices(rows, order))

@@ -1,27 +1,41 @@
-"""Exact quantiles and ranks, without gathering a group's values in one task."""
+"""Exact quantiles and ranks, without gathering a large group's values in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import ceil_div, floor_div
-from tarn.operators.ordered import nearest, scan, total
+from tarn.operators.ordered import nearest, scan, split_by_length, total
 
 
 def distribution(
-    rows: DataFrame, keys: Sequence[str], value: str, *subtotals: Column
+    rows: DataFrame, keys: Sequence[str], value: str, *amounts: str, short_series: int = 0
 ) -> DataFrame:
-    """One row per key and distinct value, placed among the key's sorted values.
+    """Each value, placed among its key's sorted values.
 
     Group the result by ``keys`` and aggregate it with ``quantile`` and ``value_count``.
-    ``subtotals`` are further aggregates per row, for figures that are wanted alongside.
+    ``amounts`` are columns to be summed alongside, since rows of equal value may become one.
+
+    Keys of up to about ``short_series`` rows take a plain window, and so one shuffle instead of
+    three. That reads the rows several times, so it pays for stored rows with many small groups.
     """
+    if short_series:
+        short, long = split_by_length(rows.select(*keys, value, *amounts), keys, short_series)
+        in_order, first = Window.partitionBy(*keys).orderBy(value), Window.unboundedPreceding
+        so_far = in_order.rowsBetween(first, Window.currentRow)
+        whole = in_order.rowsBetween(first, Window.unboundedFollowing)
+        return short.withColumns(
+            {"_up_to": F.count(value).over(so_far), "_values": F.count(value).over(whole)}
+        ).unionByName(distribution(long, keys, value, *amounts))
+
+    subtotals = [F.sum(name).alias(name) for name in amounts]
     counts = rows.groupBy(*keys, value).agg(F.count(value).alias("_copies"), *subtotals)
     placed = scan(
         counts, keys, [value], _up_to=total("_copies"), _onward=total("_copies").backwards()
     )
-    return placed.withColumn("_values", F.col("_up_to") + F.col("_onward") - F.col("_copies"))
+    values = F.col("_up_to") + F.col("_onward") - F.col("_copies")
+    return placed.select(*keys, value, *amounts, "_up_to", values.alias("_values"))
 
 
 def value_count() -> Column:

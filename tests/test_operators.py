@@ -71,6 +71,16 @@ def test_rows_are_numbered_without_gaps_and_stay_in_order(spark):
     assert [tuple(row) for row in numbered] == [(n + 1, 499 - n) for n in range(500)]
 
 
+def test_only_the_longest_keys_are_set_apart_and_no_row_is_lost(frame):
+    lengths = {None: 60, "short": 2} | {f"k{n}": n for n in range(10, 30)}
+    rows = [(key, n % 2) for key, length in lengths.items() for n in range(length)]
+    short, long = map(rows_of, ordered.split_by_length(frame("k string, n int", *rows), ["k"], 5))
+    # The session has four shuffle partitions, so sixteen keys are listed.
+    assert {key for key, _ in long} == {None, *[f"k{n}" for n in range(15, 30)]}
+    assert {key for key, _ in short} == {"short", *[f"k{n}" for n in range(10, 15)]}
+    assert in_order(short + long) == in_order(rows)
+
+
 def test_quantiles_equal_numpy(frame):
     rows = [*series(400), ("single", 400, 5), ("no values", 401, None)]
     placed = quantiles.distribution(frame("key string, n int, value int", *rows), ["key"], "value")

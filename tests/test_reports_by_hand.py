@@ -220,3 +220,22 @@ def test_stage_attempts_interpolate_quartiles_over_each_tasks_first_end(frame):
         ("a", 4, 1, 3, 0, 0.0, 0.0, 3.0, 6, None, 0, 0, 0),
         ("a", 4, 2, 1, 1, None, None, None, None, None, 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("short_series", [0, 3, 100])
+def test_stage_attempts_are_the_same_whichever_stages_count_as_long(
+    frame, as_at_scale, short_series
+):
+    # The events are made up for the test: some repeated, one cut off, one without its times.
+    ends = [task_end("long", n, "h", 10 * (n // 2), failed=n == 0) for n in range(9)]
+    untimed = {"Event": "SparkListenerTaskEnd", "Stage ID": 0, "Stage Attempt ID": 0}
+    odd = [("untimed", 1, 1, json.dumps(untimed | {"Task Info": {"Task ID": 1}}))]
+    odd += [("long", 2, 1, ends[0][3][:-9]), ("long", 2, 2, None), task_end(None, 1, "h", 5)]
+    short = [task_end("short", 1, "h", 4), task_end("short", 2, "h", 12)]
+    lines = frame("event_log_lines", *ends, *ends[:4], *odd, *short, *short)
+    assert rows_of(tasks.stage_attempts(lines, short_series)) == [
+        ("long", 0, 0, 9, 1, 10.0, 20.0, 30.0, 40, 2.0, 0, 0, 0),
+        ("short", 0, 0, 2, 0, 6.0, 8.0, 10.0, 12, 1.5, 0, 0, 0),
+        ("untimed", 0, 0, 1, 0, None, None, None, None, None, 0, 0, 0),
+    ]
+    assert rows_of(tasks.stage_attempts(frame("event_log_lines"), short_series)) == []
