stage_metrics: shuffle narrower rows when dropping repeated tasks

Symptom: Dropping repeated task ends took 34 of the report's 53 MB of shuffle.
Evidence: Each row carried its file and line twice, inside two structs, and both timestamps although only their difference is used.
Fix: Shuffle plain columns, with the duration worked out first. A limit per group picks the first line, so repeats still collapse on the map side. The other task reports share this.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 489 -> 356 s, shuffle 1.06 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 1473 -> 1146 s, shuffle 6.50 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 906 -> 411 MB; with hot keys, at 1 GB of input CPU 431 -> 352 s, shuffle 1.06 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -105,10 +105,14 @@ def first_of_kind(kind: str, *names: str) -> Column:
     return F.min(F.when(F.col("kind") == kind, F.struct(*POSITION, *names)))
 
 
-def read_tasks(lines: DataFrame, *names: str) -> DataFrame:
-    """One row per task that ended, with the fields of the first line that logged it."""
+def read_tasks(lines: DataFrame, *names: str, **derived: Column) -> DataFrame:
+    """One row per task that ended, with the fields of the first line that logged it.
+
+    ``derived`` columns are added ahead of the shuffle, so the fields behind them need not cross it.
+    """
     ends = read_events(spread(lines), ["TaskEnd"], "task_id", *names).dropna(subset="task_id")
-    return first_per_key(ends.drop("kind"), ["app_id", "task_id"], POSITION).drop(*POSITION)
+    ends = ends.drop("kind").withColumns(derived)
+    return first_per_key(ends, ["app_id", "task_id"], POSITION, flat=True).drop(*POSITION)
 
 
 def load_events(lines: DataFrame, destination: str) -> DataFrame:

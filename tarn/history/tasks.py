@@ -20,8 +20,9 @@ _LOCALITIES = ("PROCESS_LOCAL", "NODE_LOCAL", "RACK_LOCAL")
 
 def timed_tasks(lines: DataFrame, *names: str) -> DataFrame:
     """The tasks with their ``duration`` in milliseconds, which is null if a time is missing."""
-    tasks = read_tasks(lines, "launched", "finished", *names)
-    return tasks.select("app_id", F.try_subtract("finished", "launched").alias("duration"), *names)
+    duration = F.try_subtract("finished", "launched")
+    tasks = read_tasks(lines, "launched", "finished", *names, duration=duration)
+    return tasks.select("app_id", "duration", *names)
 
 
 def stage_attempts(lines: DataFrame, short_series: int = SHORT_SERIES) -> DataFrame:

@@ -16,8 +16,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is least by ``order``."""
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flat: bool = False
+) -> DataFrame:
+    """The row of each key that is least by ``order``.
+
+    The aggregate packs all columns into a struct, which Spark cannot prune, and sends ``order``
+    a second time. With ``flat``, which streams cannot use, a task still sends one row per key at
+    most, but only the columns in use, each once.
+    """
+    if flat:
+        return _leading_row(rows, keys, order)
     return _one_per_key(rows, keys, order, F.min_by)
 
 
@@ -32,6 +41,11 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def _leading_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -81,6 +81,16 @@ def test_only_the_longest_keys_are_set_apart_and_no_row_is_lost(frame):
     assert in_order(short + long) == in_order(rows)
 
 
+@pytest.mark.parametrize("choose", [first_per_key])
+def test_flat_rows_are_those_that_the_aggregate_chooses(frame, choose):
+    rows = [("a", 1, 2, "x"), ("a", 1, None, None), ("a", 2, None, "y"), ("a", 2, 0, "z")]
+    rows += [(None, None, 5, "u"), (None, 0, 0, "v"), ("b", None, None, None)]
+    table = frame("key string, file int, line int, text string", *rows, *rows)
+    flat, packed = (choose(table, ["key"], ["file", "line"], flat) for flat in (True, False))
+    assert flat.dtypes == packed.dtypes and rows_of(flat) == rows_of(packed)
+    assert rows_of(choose(table.limit(0), ["key"], ["file", "line"], flat=True)) == []
+
+
 def test_quantiles_equal_numpy(frame):
     rows = [*series(400), ("single", 400, 5), ("no values", 401, None)]
     placed = quantiles.distribution(frame("key string, n int, value int", *rows), ["key"], "value")

@@ -43,6 +43,13 @@ def test_an_event_is_parsed_only_for_the_fields_in_use(plan):
     assert "StringContains(line,TaskEnd)" in text
 
 
+def test_a_task_is_shuffled_with_its_duration_and_without_its_repeats(plan):
+    text = plan("approx_task_quantiles")
+    shuffled = shuffled_columns(text)
+    assert "duration" in shuffled and not shuffled & {"launched", "finished"}
+    assert "row_number(), 1, Partial" in text
+
+
 def test_time_travel_pushes_its_bound_down_and_aggregates_before_shuffling(plan):
     text = plan("snapshot_as_of")
     assert "LessThanOrEqual(commit_version,20)" in text and "partial_max_by" in text
