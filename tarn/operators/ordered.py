market_indicators: carry averages across blocks without a shuffle

Symptom: Every finished feature row was checkpointed and shuffled once more, 19 of 89 MB.
Evidence: That shuffle only fed a join with 220 block results, although each market already lay in one task.
Fix: Where all markets are short, windows in that task hand on the block results, with the same arithmetic. Forward scans share one sort to leave room for them. Long markets keep the join.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 401 -> 380 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 189 MB; at 6 GB of input CPU 766 -> 670 s, shuffle 2.29 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 420 -> 363 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 189 MB.

@@ -222,11 +222,15 @@ def _scan_whole_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **figures: Running
 ) -> DataFrame:
     series = Window.partitionBy(*keys)
-    placed = rows.withColumn(_PLACE, F.row_number().over(series.orderBy(*order)))
+    placed, windows = rows, dict.fromkeys(figures, series.orderBy(*order))
+    # Numbering the rows lets their order be reversed, at the price of another sort.
+    if any(figure.is_backwards for figure in figures.values()):
+        placed = rows.withColumn(_PLACE, F.row_number().over(series.orderBy(*order)))
+        windows = {name: _directed(series, _PLACE, figure) for name, figure in figures.items()}
     return placed.select(
         *[name for name in rows.columns if name not in figures],
         *[
-            figure.finish(figure.fold(figure.value, _directed(series, _PLACE, figure))).alias(name)
+            figure.finish(figure.fold(figure.value, windows[name])).alias(name)
             for name, figure in figures.items()
         ],
     )

@@ -1,7 +1,8 @@
 """Figures that depend on earlier rows, or on their own earlier values, in series of any length.
 
 Rows are numbered from 0 within their key, without gaps, as ``ordered.scan`` can do. That number
-cuts a series into blocks of a fixed size, and no window is longer than a block.
+cuts a series into blocks of a fixed size, and no window is longer than a block unless the series
+are known to be short.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -35,7 +36,12 @@ def smoothing(value: Column, weight: float, is_first: Column, gap: Column | int
 
 
 def solve(
-    rows: DataFrame, keys: Sequence[str], place: str, block_rows: int = BLOCK_ROWS, **steps: Step
+    rows: DataFrame,
+    keys: Sequence[str],
+    place: str,
+    block_rows: int = BLOCK_ROWS,
+    longest: int | None = None,
+    **steps: Step,
 ) -> DataFrame:
     """Add the result of each linear recurrence as a column. A null factor is 1, a null term 0.
 
@@ -43,6 +49,9 @@ def solve(
     where it begins, which doubles its reach. The steps of whole blocks are a shorter series of the
     same kind, whose results are what the next block starts from. Nothing is divided by a power of
     a factor, so long series neither overflow nor lose digits. Null is a key like any other.
+
+    Give ``longest`` if the rows are already dealt out by key and no key has more rows than that.
+    The blocks then hand on their results where they lie, without a checkpoint or a shuffle.
     """
     if block_rows < 2:
         raise ValueError("A block needs at least two rows")
@@ -52,27 +61,16 @@ def solve(
         start[factor] = F.coalesce(steps[name].factor.cast("double"), F.lit(1.0))
         start[term] = or_zero(steps[name].term.cast("double"))
 
-    local, inside = rows.withColumns(start), Window.partitionBy(*keys, "_block").orderBy(place)
-    for reach in (2**power for power in range((block_rows - 1).bit_length())):
-        composed = {}
-        for factor, term in names.values():
-            composed[factor] = F.col(factor) * F.lag(factor, reach, 1.0).over(inside)
-            composed[term] = F.col(factor) * F.lag(term, reach, 0.0).over(inside) + F.col(term)
-        local = local.withColumns(composed)
-    local = checkpoint(local)
-
+    inside = Window.partitionBy(*keys, "_block").orderBy(place)
+    local = _composed(rows.withColumns(start), names, inside, block_rows)
+    if longest is None:
+        local = _carry_by_join(checkpoint(local), keys, place, names, block_rows)
+    else:
+        local = _carry_by_window(local, keys, place, names, block_rows, longest)
     results = {name: F.col(term) for name, (_, term) in names.items()}
-    ends = local.where(F.col(place) % block_rows == block_rows - 1)
-    if not ends.isEmpty():
-        blocks = ends.select(*keys, F.col("_block").alias(place), *sum(names.values(), ()))
-        whole = {name: Step(*map(F.col, step)) for name, step in names.items()}
-        carried = solve(blocks, keys, place, block_rows, **whole).select(
-            F.struct(*keys, (F.col(place) + 1).alias("_block")).alias("_part"),
-            F.struct(*steps).alias("_before"),
-        )
-        local = local.withColumn("_part", F.struct(*keys, "_block")).join(carried, "_part", "left")
-        for name, (factor, _) in names.items():
-            results[name] += F.col(factor) * or_zero(F.col("_before")[name])
+    for name, (factor, _) in names.items():
+        if f"_before_{name}" in local.columns:
+            results[name] += F.col(factor) * or_zero(f"_before_{name}")
     kept = [name for name in rows.columns if name not in steps]
     return local.select(*kept, *[result.alias(name) for name, result in results.items()])
 
@@ -98,3 +96,53 @@ def with_trailing(
         .where(F.col("_block") == own)
         .drop("_block")
     )
+
+
+def _composed(
+    rows: DataFrame, names: Mapping[str, Step], window: WindowSpec, length: int
+) -> DataFrame:
+    """Compose each row's steps with all before them, in windows of at most ``length`` rows."""
+    for reach in (2**power for power in range((length - 1).bit_length())):
+        composed = {}
+        for factor, term in names.values():
+            composed[factor] = F.col(factor) * F.lag(factor, reach, 1.0).over(window)
+            composed[term] = F.col(factor) * F.lag(term, reach, 0.0).over(window) + F.col(term)
+        rows = rows.withColumns(composed)
+    return rows
+
+
+def _carry_by_join(
+    stored: DataFrame, keys: Sequence[str], place: str, names: Mapping[str, Step], block_rows: int
+) -> DataFrame:
+    """Add the results that each row's block starts from, if any block is full."""
+    ends = stored.where(F.col(place) % block_rows == block_rows - 1)
+    if ends.isEmpty():
+        return stored
+    blocks = ends.select(*keys, F.col("_block").alias(place), *sum(names.values(), ()))
+    whole = {name: Step(*map(F.col, step)) for name, step in names.items()}
+    carried = solve(blocks, keys, place, block_rows, **whole).select(
+        F.struct(*keys, (F.col(place) + 1).alias("_block")).alias("_part"),
+        *[F.col(name).alias(f"_before_{name}") for name in names],
+    )
+    return stored.withColumn("_part", F.struct(*keys, "_block")).join(carried, "_part", "left")
+
+
+def _carry_by_window(
+    rows: DataFrame,
+    keys: Sequence[str],
+    place: str,
+    names: Mapping[str, Step],
+    block_rows: int,
+    longest: int,
+) -> DataFrame:
+    """Add the results that each row's block starts from, for series that lie in one task each."""
+    is_end = F.col(place) % block_rows == block_rows - 1
+    whole = {name: Step(*[f"_whole{part}" for part in step]) for name, step in names.items()}
+    copies = {f"_whole{part}": F.when(is_end, F.col(part)) for part in sum(names.values(), ())}
+    # The last rows of a key's blocks meet in one window. The other rows stay in their blocks.
+    ends = Window.partitionBy(*keys, "_within").orderBy(place)
+    marked = rows.withColumns({**copies, "_within": F.when(~is_end, F.col("_block"))})
+    earlier = Window.partitionBy(*keys).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    return _composed(marked, whole, ends, longest // block_rows).withColumns(
+        {f"_before_{name}": F.last(step.term, True).over(earlier) for name, step in whole.items()}
+    )

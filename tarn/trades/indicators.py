@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tarn.operators import ordered
 from tarn.operators.ordered import SHORT_SERIES, maximum, previous, ready_to_scan, total
 from tarn.operators.recurrences import BLOCK_ROWS, Step, smoothing, solve, with_trailing
 from tarn.trades.candles import MARKET, MINUTE_START
@@ -55,8 +56,8 @@ def indicators(
     )
     place, change = F.col("place"), F.col("change")
     counts = (change != 0) | (place == 1)
-    moved = scan(numbered, MARKET, ["place"], moved_at=maximum(F.when(counts, place)))
-    spaced = scan(moved, MARKET, ["place"], moved_before=previous("moved_at"))
+    moved = scan(numbered, MARKET, [MINUTE_START], moved_at=maximum(F.when(counts, place)))
+    spaced = scan(moved, MARKET, [MINUTE_START], moved_before=previous("moved_at"))
 
     def strength(move: Column) -> Step:
         amount = F.when(counts, F.greatest(move, F.lit(0.0)))
@@ -71,6 +72,7 @@ def indicators(
         MARKET,
         "place",
         block_rows,
+        longest=None if scan is ordered.scan else short_series,
         ema=smoothing(close.cast("double"), 2 / (periods.ema + 1), place == 0),
         rises=strength(change),
         falls=strength(-change),

@@ -15,7 +15,7 @@ from tarn.trades.backtest import moving_average_backtest
 from tarn.trades.correlations import correlations
 from tarn.trades.indicators import indicators
 from tarn.trades.valuation import refresh_valuation
-from tests.helpers import at, in_order, rows_of
+from tests.helpers import at, in_order, plan_of, rows_of
 
 CLOSES = "market string, minute_start timestamp_ntz, close_price decimal(18,8)"
 TRADES = "trade_id long, market string, traded_at timestamp_ntz, price decimal(18,8)"
@@ -79,6 +79,17 @@ def test_indicators_of_a_long_market_with_a_standstill_equal_a_plain_loop(frame,
     assert_close(rows_of(found), expected)
 
 
+def test_short_markets_take_one_shuffle_and_get_the_figures_of_long_ones(frame, as_at_scale):
+    markets = {"A": walk(0, 150), None: walk(1, 40), "whole": walk(2, 32), "one": walk(3, 1)}
+    markets |= {"gaps": [*walk(4, 15), None, None, *walk(5, 30)], "still": [Decimal(5)] * 40}
+    closes = frame(CLOSES, *closes_of(markets))
+    short = indicators(closes, short_series=150, block_rows=16)
+    plan = plan_of(short)
+    assert plan.count(") Exchange\n") == 1 and "Join" not in plan
+    assert rows_of(short) == rows_of(indicators(closes, short_series=149, block_rows=16))
+    assert rows_of(indicators(frame(CLOSES), short_series=5, block_rows=16)) == []
+
+
 def test_a_backtest_equals_a_plain_loop(frame, as_at_scale):
     markets = {"A": walk(2, 300), "B": [Decimal("0.1")] * 30, "C": walk(3, 2)}
     fee, expected = 0.01, []
