market_indicators: shuffle only the trade fields that are used

Symptom: Choosing the latest line of each trade took 28 of the job's 70 MB of shuffle.
Evidence: The fields travelled in a struct that Spark cannot prune, so quantity and side came along, and the arrival time, file name and line number were sent twice.
Fix: Shuffle plain columns, with a limit per group that still collapses repeats on the map side. The other trade jobs share this.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 401 -> 380 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 189 MB; at 6 GB of input CPU 766 -> 670 s, shuffle 2.29 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 420 -> 363 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 189 MB.

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tarn.functions.columns import ColumnOrName
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flat: bool = False
+) -> DataFrame:
     """The row of each key that is greatest by ``order``; nulls are least.
 
-    It is an aggregate, so each task sends at most one row per key into the shuffle.
+    It is an aggregate, so each task sends at most one row per key into the shuffle. ``flat`` is
+    as in ``first_per_key``.
     """
+    if flat:
+        return _leading_row(rows, keys, [F.desc(name) for name in order])
     return _one_per_key(rows, keys, order, F.max_by)
 
 

@@ -56,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def latest_trades(parsed: DataFrame) -> DataFrame:
     """Of the valid lines of each trade, the one that arrived last: corrections win."""
     valid = parsed.where(F.col("reason").isNull()).select(*TRADE, *ARRIVAL)
-    return last_per_key(valid, ["trade_id"], ARRIVAL).select(
+    return last_per_key(valid, ["trade_id"], ARRIVAL, flat=True).select(
         *TRADE, day_of("traded_at").alias("trade_date"), "file_name"
     )
 

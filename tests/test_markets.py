@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,6 +15,7 @@ from tarn.operators.recurrences import Step, solve, with_trailing
 from tarn.trades.backtest import moving_average_backtest
 from tarn.trades.correlations import correlations
 from tarn.trades.indicators import indicators
+from tarn.trades.promotion import kept_trades
 from tarn.trades.valuation import refresh_valuation
 from tests.helpers import at, in_order, plan_of, rows_of
 
@@ -90,6 +92,19 @@ def test_short_markets_take_one_shuffle_and_get_the_figures_of_long_ones(frame,
     assert rows_of(indicators(frame(CLOSES), short_series=5, block_rows=16)) == []
 
 
+def test_corrections_win_and_only_the_fields_in_use_are_shuffled(frame):
+    def line(file: str, landed: datetime | None, trade: int, price: str) -> tuple:
+        return file, trade, landed, f"{trade},a-b,2025-03-09 02:00:00.000,{price},1,buy"
+
+    lines = [line("z", at(0), 1, "1"), line("a", at(1), 1, "2"), line("b", at(2), 1, "-3")]
+    lines += [line("z", None, 2, "4"), line("a", at(0), 2, "5"), ("c", 1, at(3), None)]
+    prices = kept_trades(frame("landed_trades", *lines, *lines)).select("trade_id", "price")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan_of(prices))
+    arrival = {"landed_at", "file_name", "line_no"}
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"trade_id", "price", *arrival}
+    assert rows_of(prices) == [(1, 2), (2, 5)]
+
+
 def test_a_backtest_equals_a_plain_loop(frame, as_at_scale):
     markets = {"A": walk(2, 300), "B": [Decimal("0.1")] * 30, "C": walk(3, 2)}
     fee, expected = 0.01, []

@@ -81,7 +81,7 @@ def test_only_the_longest_keys_are_set_apart_and_no_row_is_lost(frame):
     assert in_order(short + long) == in_order(rows)
 
 
-@pytest.mark.parametrize("choose", [first_per_key])
+@pytest.mark.parametrize("choose", [first_per_key, last_per_key])
 def test_flat_rows_are_those_that_the_aggregate_chooses(frame, choose):
     rows = [("a", 1, 2, "x"), ("a", 1, None, None), ("a", 2, None, "y"), ("a", 2, 0, "z")]
     rows += [(None, None, 5, "u"), (None, 0, 0, "v"), ("b", None, None, None)]
