market_indicators: parse trade files where they are read

Symptom: Raw trade lines crossed a shuffle before they were parsed, 28 of the job's 59 MB.
Evidence: A small input was always dealt over the cores, although its eight files were already read by four tasks.
Fix: Leave trade lines in their splits when there is a file for each core. Inputs larger than one split were never dealt out, and do not change.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 401 -> 380 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 189 MB; at 6 GB of input CPU 766 -> 670 s, shuffle 2.29 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 420 -> 363 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 189 MB.

@@ -43,15 +43,17 @@ def task_count(rows: DataFrame) -> int:
     return min(shuffle_partitions(spark), useful)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, is_light: bool = False) -> DataFrame:
     """Give every core a share of an input that is too small to be split when it is read.
 
     Use it ahead of expensive parsing. A large input has enough splits and is not shuffled,
-    nor is one so tiny that the shuffle would take longer than the parsing.
+    nor is one so tiny that the shuffle would take longer than the parsing. Where that ``is_light``,
+    the splits of an input with a file for each core are enough too.
     """
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if _TINY_BYTES < estimated_bytes(rows) <= split_bytes(spark):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+        return rows if is_light and len(rows.inputFiles()) >= cores else rows.repartition(cores)
     return rows
 
 

@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     # Exploding the one-element array makes Spark split each line once, not once per use.
     split = F.explode(F.array(F.split("line", ",", len(TRADE) + 1)))
-    parsed = spread(lines).withColumn("_fields", split).withColumns(typed)
+    parsed = spread(lines, is_light=True).withColumn("_fields", split).withColumns(typed)
     return parsed.withColumn("reason", reason).drop("_fields")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tarn.jobs import all_jobs
 from tarn.session import temporary_settings
+from tarn.trades.promotion import parse_lines
 from tests.helpers import plan_of
 
 
@@ -37,6 +38,15 @@ def test_raw_lines_are_parsed_before_any_shuffle(plan, name):
     assert shuffled and "line" not in shuffled
 
 
+@pytest.mark.parametrize(("files", "is_spread"), [(1, True), (4, False)])
+def test_trade_lines_are_spread_only_if_there_are_too_few_files(spark, folder, files, is_spread):
+    # The lines are made up for the test, and only have to fill about a megabyte.
+    lines = spark.range(20_000, numPartitions=files).selectExpr("sha2(string(id), 256) AS line")
+    lines.write.parquet(f"{folder}/lines")
+    parsed = parse_lines(spark.read.parquet(f"{folder}/lines"))
+    assert ("line" in shuffled_columns(plan_of(parsed))) == is_spread
+
+
 def test_an_event_is_parsed_only_for_the_fields_in_use(plan):
     text = plan("executor_metrics")
     assert "JVM GC Time" in text and "Shuffle Write Metrics" not in text
